@@ -18,8 +18,18 @@ _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_MOMENT = rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?: {_CLOCK}:[0-5][0-9])?\z"
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read exactly ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``; anything else gives null."""
+def parse_timestamp(value: Column, date_format: str | None = None) -> Column:
+    """Read exactly ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``; anything else gives null.
+
+    Typed dates are accepted too. For exports that are written another way, name their
+    ``date_format``, such as ``d MMM yyyy``.
+    """
+    text = value.cast("string")
+    if date_format:
+        # Reading the text as UTC keeps a wall-clock time out of any daylight saving gap.
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{date_format} X"))
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        text = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
     well_formed = text.rlike(_ISO_MOMENT) & F.substring(text, 1, 4).between(FIRST_YEAR, LAST_YEAR)
     return F.when(well_formed, text.try_cast("timestamp_ntz"))
 

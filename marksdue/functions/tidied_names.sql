@@ -15,7 +15,7 @@ titled AS (
     FROM spellings
     WHERE spelling IS NOT NULL
 )
-SELECT spelling,
+SELECT spelling, title,
        trim(regexp_replace(regexp_replace(title, '\(.+\)', '', 'g'), spaces, ' ', 'g'), ' ') AS tidy_name,
        regexp_replace(title, '^' || spaces || '|' || spaces || '$', '', 'g') AS branch_key
 FROM titled

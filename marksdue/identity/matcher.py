@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from marksdue.functions.text import sorted_words, trigrams, words
 from marksdue.functions.values import fill_default, jaccard
-from marksdue.identity.names import distinct_values, unknown_names
+from marksdue.identity.names import unknown_names
 from marksdue.models.classifier import fit_classifier, probability
 from marksdue.models.scores import record_scores
 from marksdue.operators.columns import union_by_name
+from marksdue.operators.grouping import distinct_values
 from marksdue.operators.joins import with_tidy_names, without_listed
 from marksdue.operators.name_joins import abbreviations, lookalikes
 from marksdue.runtime import concurrently, materialize, output_folder

@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.operators.columns import union_by_name
-from marksdue.operators.filters import drop_null_keys
+from marksdue.operators.grouping import distinct_values
 from marksdue.operators.joins import with_clean_names, with_tidy_names, without_listed
 
 
-def distinct_values(rows: DataFrame, name: str) -> DataFrame:
-    """The distinct non-null values of one column."""
-    return drop_null_keys(rows.select(name), name).distinct()
-
-
 def unknown_names(exports: DataFrame, aliases: DataFrame, roster_names: DataFrame) -> DataFrame:
     """The non-empty clean names of the exports that no roster month lists, as ``teacher``."""
     clean = with_clean_names(distinct_values(exports, "teacher"), aliases).select("teacher")

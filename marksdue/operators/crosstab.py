@@ -49,14 +49,14 @@ class Crosstab:
 
     def wide(self, snapshot: date) -> DataFrame:
         """One snapshot as people read it: lines by area and teacher, the newest month first."""
-        return self._lines.where(F.col("snapshot_date") == snapshot).selectExpr(
-            "teacher_area AS `Teacher Area`",
-            "teacher AS Teacher",
-            *[
-                f"coalesce(try_element_at(by_month, DATE'{month.end}'), 0) AS `{month.label}`"
-                for month in self.months.get(snapshot, [])
-            ],
-        )
+        lines = self._lines.where(F.col("snapshot_date") == snapshot)
+        columns = _month_columns(self.months.get(snapshot, []))
+        return lines.selectExpr("teacher_area AS `Teacher Area`", "teacher AS Teacher", *columns)
+
+    def stacked(self) -> DataFrame:
+        """All snapshots below one another, with every month that any of them has."""
+        months = {month for months in self.months.values() for month in months}
+        return self._lines.selectExpr(*LINE_KEY, *_month_columns(sorted(months, reverse=True)))
 
     def cells(self) -> DataFrame:
         """Every cell of every snapshot as a row, zeros included; ``month_no`` is its column."""
@@ -73,3 +73,9 @@ class Crosstab:
         return self._lines.join(F.broadcast(columns), "snapshot_date").select(
             *LINE_KEY, "month_end", "month_label", "month_no", sessions.alias("sessions")
         )
+
+
+def _month_columns(months: list[Month]) -> list[str]:
+    return [
+        f"coalesce(try_element_at(by_month, DATE'{end}'), 0) AS `{label}`" for end, label in months
+    ]

@@ -11,6 +11,11 @@ def count_by(rows: DataFrame, keys: Sequence, name: str = "sessions") -> DataFra
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def distinct_values(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct non-null values of one column."""
+    return rows.select(name).where(F.col(name).isNotNull()).distinct()
+
+
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.errors import NoInputError
+from marksdue.functions.dates import LOOKBACK_DAYS
 from marksdue.operators.columns import restyle_headers, stamp_export_date, title_spaced
 from marksdue.operators.crosstab import Crosstab
 from marksdue.operators.filters import filter_equal, filter_in
@@ -51,6 +52,7 @@ class AreaRules:
     cleaning: CleaningRules
     routes: Routes
     excluded_teachers: DataFrame | None = None
+    lookback_days: int = LOOKBACK_DAYS
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, **given) -> "AreaRules":
@@ -129,7 +131,8 @@ class AreaReports:
 
     @cached_property
     def crosstab(self) -> Crosstab:
-        return Crosstab(count_by_month(summary_sessions(self.detail, self.rules.excluded_teachers)))
+        counted = summary_sessions(self.detail, self.rules.excluded_teachers, self.rules.lookback_days)
+        return Crosstab(count_by_month(counted))
 
     @property
     def passing(self) -> list[date]:

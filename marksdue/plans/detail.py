@@ -16,7 +16,8 @@ from marksdue.runtime import concurrently
 from marksdue.schemas import POSTING, RAW_SESSION_KEY, STAFF_APPOINTMENT, TABLES, require_columns
 from marksdue.sources.tables import Runs, read_table
 
-DETAIL_COLUMNS = ["row_no", "teacher", "class_ts", "start_time", "class_type", *POSTING]
+DETAIL_FIELDS = ["teacher", "class_ts", "start_time", "class_type", *POSTING]
+DETAIL_COLUMNS = ["row_no", *DETAIL_FIELDS]
 # The order of the detail. The last two columns only break ties.
 DETAIL_ORDER = [
     "teacher_area",
@@ -36,6 +37,7 @@ class CleaningRules:
     roster: DataFrame
     aliases: DataFrame
     excluded_sessions: DataFrame
+    date_format: str | None = None
 
     def __post_init__(self):
         require_columns(self.roster, ["roster_month", "roster_name", *POSTING], "the roster")
@@ -74,14 +76,16 @@ def taught(rows: DataFrame) -> DataFrame:
     return drop_null_keys(filter_not_equal(rows, "class_type", STAFF_APPOINTMENT), "teacher")
 
 
-def with_class_ts(rows: DataFrame) -> DataFrame:
+def with_class_ts(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add ``class_ts``, which is null where ``class_date`` is missing or unreadable."""
-    return rows.withColumn("class_ts", evaluated_once(parse_timestamp(F.col("class_date"))))
+    moment = parse_timestamp(F.col("class_date"), date_format)
+    return rows.withColumn("class_ts", evaluated_once(moment))
 
 
 def posted_sessions(sessions: DataFrame, rules: CleaningRules) -> DataFrame:
     """The runs' taught sessions with clean names, times and postings, before any exclusion."""
-    named = with_clean_names(with_class_ts(taught(rules.runs.select(sessions))), rules.aliases)
+    dated = with_class_ts(taught(rules.runs.select(sessions)), rules.date_format)
+    named = with_clean_names(dated, rules.aliases)
     posted = join_roster(rules.runs.with_roster_month(named), rules.runs.select_months(rules.roster))
     return posted.withColumn("session_id", session_identifier("class_ts"))
 
@@ -107,7 +111,7 @@ def numbered_detail(exports: DataFrame, rules: CleaningRules) -> DataFrame:
     posted = flag_excluded(posted_sessions(raw_sessions(exports), rules), rules)
     bad_date = F.col("class_date").isNotNull() & F.col("class_ts").isNull()
     narrow = posted.select(
-        "snapshot_date", *DETAIL_COLUMNS[1:], "src_order", "excluded", bad_date.alias("bad_date")
+        "snapshot_date", *DETAIL_FIELDS, "src_order", "excluded", bad_date.alias("bad_date")
     )
     numbered = number_rows(narrow, DETAIL_ORDER, "row_no")
     return numbered.where(~F.col("excluded")).select("snapshot_date", *DETAIL_COLUMNS, "bad_date")

@@ -6,7 +6,7 @@
 """
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,7 +18,7 @@ from marksdue.errors import ConfigurationError, NoInputError, ReportExistsError
 from marksdue.filesystem import FileSystem
 from marksdue.functions.values import lookup
 from marksdue.operators.filters import filter_in
-from marksdue.runtime import concurrently
+from marksdue.runtime import concurrently, small_table
 from marksdue.sinks.manifests import Manifests, new_edition
 
 SUMMARY = "Summary"
@@ -96,6 +96,34 @@ class ReportFolder:
                 return self.spark.read.load(path, file_format, **FORMATS[file_format])
         raise NoInputError(f"{self.root} has no finished table {table!r} for {snapshot}")
 
+    def contents(self, snapshots: Iterable[date]) -> DataFrame:
+        """The tables of the finished reports among ``snapshots``, with their order and sizes."""
+        return small_table(
+            self.spark,
+            [
+                (day, table["position"], table["name"], table["rows"])
+                for day, manifest in self.finished(snapshots).items()
+                for table in manifest["tables"]
+            ],
+            "snapshot_date date, position int, table_name string, row_count bigint",
+        )
+
+    def read_across(self, snapshots: Iterable[date], tables: Collection[str]) -> DataFrame:
+        """Detail tables of many finished reports in one scan, with date and ``table_name``."""
+        found = [
+            (day, table)
+            for day, manifest in self.finished(snapshots).items()
+            for table in manifest["tables"]
+            if table["name"] in tables
+        ]
+        if not found:
+            raise NoInputError(f"{self.root} has none of the finished tables that were asked for")
+        paths = [f"{self._folder(day)}/{table['path']}" for day, table in found]
+        reader = self.spark.read.options(basePath=self.root, **FORMATS[self.file_format])
+        names = {table["path"].rpartition("=")[2]: table["name"] for _, table in found}
+        rows = reader.load(paths, self.file_format).withColumn("table_name", lookup("table", names))
+        return rows.drop("edition", "table")
+
     def publish(self, reports: Reports, replace: bool = False) -> None:
         """Write all tables, empty buckets included, and then each report's manifest.
 

@@ -29,6 +29,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
+def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_export")
+
+
 def read_area_routes(spark: SparkSession, data_dir: str) -> Routes:
     return Routes.from_table(read_table(spark, data_dir, "area_routes"), "area_label")
 
