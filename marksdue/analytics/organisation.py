@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import age_days, date_array, month_key
 from marksdue.functions.values import fill_default
 from marksdue.operators.filters import drop_null_keys
@@ -116,23 +117,27 @@ def center_trend(detail: DataFrame) -> DataFrame:
     )
 
 
+@job
 def backlog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals of each run, from the whole chain down to bucket, area, center and teacher."""
     routes = read_area_routes(spark, data_dir)
     return subtotals(routes.route(read_detail(spark, data_dir), "teacher_area"))
 
 
+@job
 def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's backlog split by how long the sessions have been open."""
     return age_bands(read_detail(spark, data_dir))
 
 
+@job
 def backlog_per_working_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open sessions per day worked, which compares large and small centers fairly."""
     exports, rules = read_inputs(spark, data_dir)
     return workload(detail_rows(exports, rules), rules.roster, rules.runs)
 
 
+@job
 def backlog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each center's backlog from report to report."""
     return center_trend(read_detail(spark, data_dir))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.operators.grouping import count_by, with_running_counts
 from marksdue.plans.detail import clean_sessions
+from marksdue.runtime import broadcast_if_small
 
 ONE_IN = 50
 # Each stratum is cut into 2**LOT_BITS lots by the leading bits of its rows' tickets.
@@ -33,13 +35,14 @@ def stratified_sample(detail: DataFrame, one_in: int = ONE_IN, seed: int = 0) ->
         .where("wanted > 0")
     )
     return (
-        rows.join(lots, lot)
+        rows.join(broadcast_if_small(lots), lot)
         .withColumn("place", F.row_number().over(Window.partitionBy(*lot).orderBy("ticket", "row_no")))
         .where("place <= wanted")
         .selectExpr(*detail.columns, "total_count AS stratum_rows", "total_count / quota AS weight")
     )
 
 
+@job
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """One in fifty rows of every run and area, with the weight that scales them back up."""
     return stratified_sample(clean_sessions(spark, data_dir), seed=seed).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import age_days
 from marksdue.history.listings import trackable
 from marksdue.operators.filters import drop_null_keys
@@ -76,17 +77,20 @@ def heavy_teachers(exports: DataFrame, aliases: DataFrame, percent: int = HEAVY_
     )
 
 
+@job
 def approx_waiting_students(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a sketch per center and export, and estimate waiting students at any grain from them."""
     table = StoredTable(spark, output_folder(spark, out, "student-sketches"))
     return estimate_students(table.replace(student_sketches(read_table(spark, data_dir, "raw_export"))))
 
 
+@job
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long students have been waiting: the median, 90th and 99th percentile."""
     return age_percentiles(read_table(spark, data_dir, "raw_export"))
 
 
+@job
 def approx_heavy_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teachers or shared accounts behind a tenth or more of a center's export rows."""
     return heavy_teachers(*read_tables(spark, data_dir, "raw_export", "teacher_aliases"))

@@ -1,13 +1,13 @@
 """The backlog from the side of the students who wait for their marks."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.history.calendar import Calendar
 from marksdue.history.listings import listings, trackable
 from marksdue.operators.columns import union_by_name
+from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by
 from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
 from marksdue.sources.tables import periods, read_table, read_tables
@@ -68,45 +68,57 @@ def class_mix(exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Listings, sessions and students per snapshot and every subset of the ``MIX`` columns.
 
     ``rolled_up`` has one bit per column that is left out: 4, 2 and 1 in the order of ``MIX``.
-    Sessions and students are each made distinct before they are spread over the eight subsets.
     """
-    finest = ["snapshot_date", *MIX]
-    subsets = [["snapshot_date", *kept] for size in range(4) for kept in combinations(MIX, size)]
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    as_typed = count_by(exports, ["snapshot_date", "channel", "service_type", *RAW_SESSION_KEY], "export_rows")
-    sessions = (
-        listings(as_typed, aliases)
-        .groupingSets(subsets, *finest)
-        .agg(
-            rolled_up,
-            F.sum("export_rows").alias("export_rows"),
-            F.count_distinct(*SESSION_KEY).alias("sessions"),
-        )
-    )
-    students = (
-        trackable(exports)
-        .select(*finest, "code")
-        .distinct()
-        .groupingSets(subsets, *finest)
-        .agg(rolled_up, F.count_distinct("code").alias("students"))
+    typed_key = ["snapshot_date", "channel", "service_type", *RAW_SESSION_KEY]
+    sessions = listings(exports.select(typed_key).distinct(), aliases)
+    rows = trackable(exports)
+    sizes = count_by(rows, ["snapshot_date", F.array(F.struct(MIX)).alias("mixes")], "export_rows")
+    profiles = union_by_name(
+        sizes,
+        _mix_profiles(sessions, SESSION_KEY, "sessions"),
+        _mix_profiles(drop_null_keys(rows, "code"), ["code"], "students"),
     )
+    measures = ["export_rows", "sessions", "students"]
+    blanked = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(MIX))
+    }
     return (
-        union_by_name(sessions, students)
+        profiles.select("*", F.inline("mixes"))
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(MIX))))))
+        .withColumns(blanked)
+        .distinct()
         .groupBy("snapshot_date", "rolled_up", *MIX)
-        .agg(*[F.sum(name).alias(name) for name in ("export_rows", "sessions", "students")])
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .fillna(0, measures)
     )
 
 
+def _mix_profiles(rows: DataFrame, identity: list[str], name: str) -> DataFrame:
+    """Count sessions or students by ``mixes``, the set of ``MIX`` combinations that each has.
+
+    Those with the same set fall into the same groups. The few sets can therefore be spread over
+    the eight subsets in their place, where a distinct count in a cube would shuffle all rows
+    eight times.
+    """
+    key = ["snapshot_date", *identity]
+    mixes = F.sort_array(F.collect_set(F.struct(MIX))).alias("mixes")
+    return count_by(rows.groupBy(key).agg(mixes), ["snapshot_date", "mixes"], name)
+
+
+@job
 def student_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who waits for marks, for how many classes and since when."""
     return waiting_students(*read_tables(spark, data_dir, "raw_export", "teacher_aliases"))
 
 
+@job
 def session_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole export row per session, with the number of students who wait for it."""
     return first_rows(read_table(spark, data_dir, "raw_export"))
 
 
+@job
 def class_mix_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open sessions and waiting students by channel, class type and service type."""
     return class_mix(*read_tables(spark, data_dir, "raw_export", "teacher_aliases"))

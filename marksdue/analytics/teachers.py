@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.values import fill_default
 from marksdue.operators.crosstab import LINE_KEY
 from marksdue.operators.grouping import count_by, keep_first, percentile, with_running_counts
@@ -90,21 +91,25 @@ def reminders(detail: DataFrame, excluded_teachers: DataFrame, shown: int = DIGE
     return count_by(lines, key).join(digests, key).withColumn("not_shown", not_shown)
 
 
+@job
 def backlog_recent_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """A compact summary of the teachers who have something open from the last three months."""
     return recent_crosstab(read_summary_sessions(spark, data_dir))
 
 
+@job
 def top_backlog_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest trailing-year backlogs of each area and run."""
     return largest_backlogs(read_summary_sessions(spark, data_dir))
 
 
+@job
 def backlog_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teachers whose backlog is far above what is usual in their area."""
     return unusual_backlogs(read_summary_sessions(spark, data_dir))
 
 
+@job
 def teacher_reminder_digest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write one reminder per teacher and run, in a folder per snapshot, and return them."""
     rows = reminders(read_detail(spark, data_dir), read_table(spark, data_dir, "excluded_teachers"))

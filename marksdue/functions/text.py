@@ -49,13 +49,13 @@ def tidy_name(name: Column) -> Column:
 
 def is_nameless(name: Column) -> Column:
     """Whether a name is null or would be tidied to nothing, found without tidying it."""
-    return name.isNull() | name.rlike(rf"\A(?:{WHITE_SPACE}|{TAG})*+\z")
+    starts_with_letter = name.between("A", "z")
+    return name.isNull() | (~starts_with_letter & name.rlike(rf"\A(?:{WHITE_SPACE}|{TAG})*+\z"))
 
 
 def branch_key(name: Column) -> Column:
     """The branch report's lighter clean-up: title case and stripped ends, with tags kept."""
-    in_order = name.rlike(rf"\A{_TIDY_WORDS}\z")
-    return F.when(in_order, name).otherwise(strip_whitespace(title_case(name)))
+    return strip_whitespace(title_case(name))
 
 
 def words(name: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.sessions import session_identifier
 from marksdue.functions.text import pipe_list
 from marksdue.history.calendar import Calendar
@@ -106,26 +107,31 @@ def double_bookings(sessions: DataFrame) -> DataFrame:
     return slots.where("sessions > 1").withColumn("last_together", F.array_max(listed_twice)).drop("seen")
 
 
+@job
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each teacher opened, cleared and carried over between one export and the next."""
     return movements(*read_history(spark, data_dir))
 
 
+@job
 def reopened_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that left the export and came back: candidates for the exclusion list."""
     return returns(*read_history(spark, data_dir), read_table(spark, data_dir, "excluded_sessions"))
 
 
+@job
 def late_listed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that reached the export late, so that earlier reports understated the backlog."""
     return late_listings(*read_history(spark, data_dir))
 
 
+@job
 def teacher_overdue_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teachers with sessions over 30 days old in three or more exports in a row."""
     return overdue_streaks(*read_history(spark, data_dir))
 
 
+@job
 def teacher_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teachers booked for several class types at once, which inflates their backlog."""
     sessions, _ = read_history(spark, data_dir)

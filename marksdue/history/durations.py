@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.history.calendar import Calendar
 from marksdue.history.ledger import ledger_rows
 from marksdue.history.listings import read_history
@@ -52,12 +53,14 @@ def turnaround(ledger: DataFrame) -> DataFrame:
     )
 
 
+@job
 def clearance_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class type, the share of new sessions that is still open after so many days."""
     sessions, calendar = read_history(spark, data_dir)
     return survival(ledger_rows(sessions, calendar), calendar)
 
 
+@job
 def teacher_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each teacher takes to clear a session."""
     return turnaround(ledger_rows(*read_history(spark, data_dir)))

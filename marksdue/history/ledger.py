@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.history.calendar import Calendar
 from marksdue.history.listings import tracked_sessions
 from marksdue.operators.filters import filter_in
@@ -49,6 +50,7 @@ def merge_into_ledger(ledger: StoredTable, exports: DataFrame, aliases: DataFram
     return ledger.read().drop("seen")
 
 
+@job
 def session_ledger_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Bring the ledger at ``out`` up to date with the exports, and return it."""
     ledger = StoredTable(spark, output_folder(spark, out, "ledger"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import month_key
 from marksdue.functions.values import lookup
 from marksdue.history.calendar import Calendar
@@ -114,24 +115,28 @@ def area_transfers(sessions: DataFrame, calendar: Calendar, roster: DataFrame, r
     )
 
 
+@job
 def roster_current_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Bring the table of all teachers ever listed up to date with the rosters, and return it."""
     current = StoredTable(spark, output_folder(spark, out, "current-roster"))
     return upsert_roster(current, read_table(spark, data_dir, "roster"))
 
 
+@job
 def roster_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each teacher's positions, centers and areas with their periods, and return them."""
     history = StoredTable(spark, output_folder(spark, out, "roster-history"))
     return history.replace(posting_periods(read_table(spark, data_dir, "roster")))
 
 
+@job
 def backlog_by_roster_at_class_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge each session to the center and area that its teacher had when it took place."""
     exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
     return posting_at_class_time(distinct_listings(exports, aliases), roster)
 
 
+@job
 def backlog_area_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog that moved between areas only because the roster changed."""
     roster, runs = read_table(spark, data_dir, "roster"), Runs.read(spark, data_dir)

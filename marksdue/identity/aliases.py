@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.identity.names import unknown_names
 from marksdue.operators.graphs import follow_chains
 from marksdue.operators.grouping import distinct_values
@@ -48,6 +49,7 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
+@job
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster names to propose for the teachers whom no roster knows."""
     exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
@@ -55,6 +57,7 @@ def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_aliases(materialize(unknown_names(exports, aliases, roster_names)), roster_names)
 
 
+@job
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each alias finally leads. The report applies aliases once, so chains need flattening."""
     return resolve_alias_chains(read_table(spark, data_dir, "teacher_aliases"))

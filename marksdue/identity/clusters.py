@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.text import sorted_words
 from marksdue.identity.names import alias_links, all_tidy_names, tidy_names
 from marksdue.operators.graphs import connected_components
@@ -34,6 +35,7 @@ def cluster_names(names: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(clusters, "cluster").drop("cluster", "in_roster")
 
 
+@job
 def teacher_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One identity per teacher across the exports, both rosters and the alias list."""
     exports, aliases, roster, branch_roster = read_tables(
@@ -43,6 +45,7 @@ def teacher_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_names(names, alias_links(aliases))
 
 
+@job
 def approx_similar_names(spark: SparkSession, data_dir: str, threshold: float = SIMILARITY) -> DataFrame:
     """Near-duplicate names across exports and rosters, found without comparing every pair."""
     exports, roster = read_tables(spark, data_dir, "raw_export", "roster")

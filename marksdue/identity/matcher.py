@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.text import sorted_words, trigrams, words
 from marksdue.functions.values import fill_default, jaccard
 from marksdue.identity.names import unknown_names
@@ -86,6 +87,7 @@ def match_names(names: DataFrame, roster_names: DataFrame) -> DataFrame:
     return names.select("teacher", "known_match").join(guesses, "teacher", "left")
 
 
+@job
 def learned_name_matcher(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pick a roster name for each unknown name, and record how often known aliases are hit."""
     exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")

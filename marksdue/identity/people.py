@@ -8,12 +8,13 @@ roster, speaks for two.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.history.listings import trackable
 from marksdue.identity.names import alias_links, all_tidy_names
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.graphs import follow_chains
 from marksdue.operators.grouping import keep_first
-from marksdue.operators.joins import with_tidy_names
+from marksdue.operators.joins import per_distinct, with_tidy_names
 from marksdue.operators.name_joins import abbreviations, lookalikes, word_set
 from marksdue.runtime import materialize
 from marksdue.schemas import RAW_SESSION_KEY
@@ -48,9 +49,8 @@ def footprints(exports: DataFrame, roster: DataFrame) -> DataFrame:
     months have the ``first_place`` and ``last_place`` at which the name stood, which differ if it
     stood in several. An online class has no center of its own, so its place is its class type.
     """
-    taught = with_tidy_names(
-        trackable(exports.select(*RAW_SESSION_KEY, "channel", "center_name", "code").distinct())
-    ).selectExpr(
+    as_typed = exports.select(*RAW_SESSION_KEY, "channel", "center_name", "code").distinct()
+    taught = trackable(per_distinct(as_typed, ["teacher"], with_tidy_names)).selectExpr(
         "tidy_name AS name",
         """stack(3,
             'student', code, NULL,
@@ -59,7 +59,8 @@ def footprints(exports: DataFrame, roster: DataFrame) -> DataFrame:
                 CASE channel WHEN 'offline' THEN center_name WHEN 'online' THEN trim(class_type) END
         ) AS (kind, value, place)""",
     )
-    listed = with_tidy_names(roster, "roster_name").selectExpr(
+    staff = roster.withColumnRenamed("roster_name", "teacher")
+    listed = per_distinct(staff, ["teacher"], with_tidy_names).selectExpr(
         "tidy_name AS name",
         "stack(2, 'center', teacher_center, NULL, 'month', roster_month, teacher_center) AS (kind, value, place)",
     )
@@ -168,6 +169,7 @@ def resolve_people(names: DataFrame, traces: DataFrame, aliases: DataFrame) -> D
     )
 
 
+@job
 def teacher_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every name form to a person, and flag the names that several people go by."""
     exports, aliases, roster, branch_roster = read_tables(

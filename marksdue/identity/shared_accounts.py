@@ -8,6 +8,7 @@ point at nobody, the regular teachers of the students' centers are asked instead
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import month_key
 from marksdue.history.listings import distinct_listings
 from marksdue.operators.grouping import count_by
@@ -96,6 +97,7 @@ def attribute_sessions(exports: DataFrame, aliases: DataFrame, roster: DataFrame
     )
 
 
+@job
 def shared_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest whom to ask for the marks of each session that was booked on a shared account."""
     return attribute_sessions(*read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.history.listings import listings
 from marksdue.history.roster import chosen_rows
 from marksdue.models.scores import record_scores
@@ -80,6 +81,7 @@ def predict_areas(profiles: DataFrame, known: DataFrame) -> DataFrame:
     return profiles.select("teacher", "known_area").distinct().join(best, "teacher", "left")
 
 
+@job
 def infer_teacher_area(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Suggest an area for every teacher, and record how often the known ones are hit."""
     exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")

@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.errors import NoInputError
 from marksdue.functions.values import fill_default
 from marksdue.history.calendar import Calendar
@@ -113,6 +114,7 @@ def score_open_sessions(sessions: DataFrame, calendar: Calendar, trained: str) -
     return latest.select(*SESSION_KEY, probability(model, list(FEATURES)).alias("p_cleared"))
 
 
+@job
 def predict_session_clearance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and store the clearance model; return its held-out predictions beside the outcomes."""
     return train_and_test(*read_history(spark, data_dir), output_folder(spark, out, "clearance-model"))

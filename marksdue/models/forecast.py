@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.values import fill_default
 from marksdue.history.calendar import Calendar
 from marksdue.history.listings import read_history, sightings
@@ -87,6 +88,7 @@ def forecast_backlog(sessions: DataFrame, calendar: Calendar, out: str) -> DataF
     return forecasts
 
 
+@job
 def forecast_teacher_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each teacher's forecast for the last export, beside the previous and the actual count."""
     return forecast_backlog(*read_history(spark, data_dir), output_folder(spark, out, "forecast"))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.history.ledger import ledger_rows
 from marksdue.history.listings import read_history
 from marksdue.operators.grouping import count_by
@@ -61,6 +62,7 @@ def segment_teachers(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return best.transform(teachers.withColumn("features", features)).select(*traits.columns, "segment")
 
 
+@job
 def teacher_backlog_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Put each teacher in one of four segments, and write every segment's size and mean traits."""
     segmented = segment_teachers(backlog_traits(ledger_rows(*read_history(spark, data_dir))))

@@ -14,7 +14,7 @@ from marksdue.schemas import require_columns
 
 def column(name: str) -> Column:
     """The column of exactly this name, whatever dots or backticks it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def snake_case(header: str) -> str:

@@ -5,14 +5,35 @@ a list whose measured size allows it, and otherwise shuffles and splits the part
 teacher. The sessions are always the left side, which is the one it can split in these joins.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.functions.text import branch_key, tidy_name
 from marksdue.functions.values import evaluated_once
+from marksdue.operators.columns import column
 from marksdue.schemas import POSTING
 
 
+def per_distinct(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The same as ``derive(rows)`` for a step that looks only at ``keys``, but done once per key.
+
+    A teacher's spelling recurs on dozens of sessions, and tidying it costs ten times as much as
+    looking it up. Several joins within ``derive`` also cost the sessions just one.
+    """
+    copies = {f"_{key}": F.col(key) for key in keys}
+    derived = derive(rows.select(*keys).distinct().withColumns(copies))
+    # The results come out of a generator so that no later filter turns this into an inner join,
+    # in which Spark might choose to broadcast the rows.
+    results = F.array(F.struct(*map(column, derived.drop(*copies).columns))).alias("_results")
+    same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
+    joined = rows.join(derived.select(*copies, results), same_key, "left")
+    return joined.select(*map(column, rows.drop(*keys).columns), F.inline_outer("_results"))
+
+
 def with_tidy_names(rows: DataFrame, name: str = "teacher") -> DataFrame:
     """Add ``tidy_name``, the tidied form of the column ``name``."""
     return rows.withColumn("tidy_name", evaluated_once(tidy_name(F.col(name))))
@@ -54,9 +75,13 @@ def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
 
 def join_normalized_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join after title-casing and stripping ``key`` on both sides. Null matches null."""
-    left = rows.withColumn(key, branch_key(F.col(key)))
-    right = dimension.withColumn("_key", branch_key(F.col(key))).drop(key)
-    return left.join(right, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    listed = dimension.withColumn("_listed", branch_key(F.col(key))).drop(key)
+
+    def match(keys: DataFrame) -> DataFrame:
+        normalized = keys.withColumn(key, branch_key(F.col(key)))
+        return normalized.join(listed, F.col(key).eqNullSafe(F.col("_listed")), "left")
+
+    return per_distinct(rows, [key], match).drop("_listed")
 
 
 def without_listed(rows: DataFrame, value: Column, entries: DataFrame | None) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.errors import NoInputError
 from marksdue.functions.dates import LOOKBACK_DAYS
 from marksdue.operators.columns import restyle_headers, stamp_export_date, title_spaced
@@ -243,6 +244,7 @@ def backfill(exports: DataFrame, rules: AreaRules, folder: ReportFolder) -> Data
     )
 
 
+@job
 def area_report(
     spark: SparkSession,
     data_dir: str,
@@ -263,6 +265,7 @@ def area_report(
     return rows.select(*DETAIL_COLUMNS, "date_exported", "bucket_name", "published")
 
 
+@job
 def area_report_backfill(
     spark: SparkSession, data_dir: str, out: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.values import fill_default
 from marksdue.operators.columns import label_columns, title_spaced
 from marksdue.operators.filters import filter_equal, filter_in
@@ -123,6 +124,7 @@ def _row_counts(summary: DataFrame) -> dict[date, Counter]:
     return counts
 
 
+@job
 def branch_report(
     spark: SparkSession,
     data_dir: str,
@@ -141,6 +143,7 @@ def branch_report(
     return detail
 
 
+@job
 def branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open sessions per snapshot and branch label, numbered by label."""
     counts = sessions_per_branch(*read_tables(spark, data_dir, "raw_export", "branch_roster"))

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.errors import NoInputError
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.filters import filter_equal
 from marksdue.plans.area import AreaReports, AreaRules, record_statuses
-from marksdue.plans.branch import branch_detail, publish_branch_reports
-from marksdue.plans.detail import DETAIL_COLUMNS
-from marksdue.runtime import concurrently, output_folder
+from marksdue.plans.branch import branch_detail, feed_sessions, publish_branch_reports
+from marksdue.plans.detail import DETAIL_COLUMNS, raw_sessions
+from marksdue.runtime import concurrently, materialize, output_folder
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.csv_exports import incomplete_folders, parse_channel_files, parse_csv_exports
@@ -93,6 +94,7 @@ def _read_exports(
     return files if snapshot is None else filter_equal(files, "snapshot_date", snapshot)
 
 
+@job
 def ingest_export_files(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +107,7 @@ def ingest_export_files(
     return load_csv_exports(files, output_folder(spark, out, "exports")).read()
 
 
+@job
 def ingest_export_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -117,6 +120,7 @@ def ingest_export_workbooks(
     return load_export_workbooks(files, output_folder(spark, out, "exports")).read()
 
 
+@job
 def ingest_roster_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -129,6 +133,7 @@ def ingest_roster_workbooks(
     return load_roster_workbooks(files, output_folder(spark, out, "roster"), roster_month).read()
 
 
+@job
 def area_report_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -138,13 +143,16 @@ def area_report_from_files(
 ) -> DataFrame:
     """Publish every run's area report from CSV exports, and return the summaries' filled cells."""
     lines = parse_csv_exports(read_delivered(spark, data_dir, "export_files", folders))
-    reports = AreaReports(in_file_order(lines), AreaRules.read(spark, data_dir))
+    # The report reads its input more than once, and the files should be parsed only once.
+    sessions = materialize(raw_sessions(in_file_order(lines)))
+    reports = AreaReports(sessions, AreaRules.read(spark, data_dir))
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"), file_format)
     reports.publish(folder)
     record_statuses(reports, folder)
     return reports.with_published(reports.crosstab.cells().where("sessions > 0").drop("month_no"))
 
 
+@job
 def area_report_from_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -174,6 +182,7 @@ def area_report_from_workbooks(
     return reports.with_published(reports.detail.select("snapshot_date", *DETAIL_COLUMNS, "bucket_name"))
 
 
+@job
 def branch_report_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -186,6 +195,7 @@ def branch_report_from_files(
     routes = read_branch_routes(spark, data_dir)
     branch_roster = read_table(spark, data_dir, "branch_roster")
     folder = ReportFolder(spark, output_folder(spark, out, "branch-reports"), file_format)
-    detail = branch_detail(parse_channel_files(files), branch_roster, routes)
+    sessions = materialize(feed_sessions(parse_channel_files(files)))
+    detail = branch_detail(sessions, branch_roster, routes)
     skipped_folders(spark, folder.root).replace(incomplete_folders(files))
     return publish_branch_reports(detail, routes, folder)

@@ -6,11 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import parse_timestamp
 from marksdue.functions.sessions import session_identifier
 from marksdue.functions.values import evaluated_once
 from marksdue.operators.filters import drop_null_keys, filter_not_equal
-from marksdue.operators.joins import flag_listed, join_roster, with_clean_names, without_listed
+from marksdue.operators.joins import (
+    flag_listed,
+    join_roster,
+    per_distinct,
+    with_clean_names,
+    without_listed,
+)
 from marksdue.operators.ordering import number_rows
 from marksdue.runtime import concurrently
 from marksdue.schemas import POSTING, RAW_SESSION_KEY, STAFF_APPOINTMENT, TABLES, require_columns
@@ -84,10 +91,16 @@ def with_class_ts(rows: DataFrame, date_format: str | None = None) -> DataFrame:
 
 def posted_sessions(sessions: DataFrame, rules: CleaningRules) -> DataFrame:
     """The runs' taught sessions with clean names, times and postings, before any exclusion."""
-    dated = with_class_ts(taught(rules.runs.select(sessions)), rules.date_format)
-    named = with_clean_names(dated, rules.aliases)
-    posted = join_roster(rules.runs.with_roster_month(named), rules.runs.select_months(rules.roster))
-    return posted.withColumn("session_id", session_identifier("class_ts"))
+    runs = rules.runs
+
+    def post(spellings: DataFrame) -> DataFrame:
+        named = with_clean_names(spellings, rules.aliases)
+        return join_roster(named, runs.select_months(rules.roster))
+
+    in_runs = runs.with_roster_month(taught(runs.select(sessions)))
+    posted = per_distinct(in_runs, ["roster_month", "teacher"], post)
+    dated = with_class_ts(posted, rules.date_format)
+    return dated.withColumn("session_id", session_identifier("class_ts"))
 
 
 def flag_excluded(posted: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -133,6 +146,7 @@ def read_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_rows(*read_inputs(spark, data_dir))
 
 
+@job
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered detail behind the area report, for every run."""
     return numbered_detail(*read_inputs(spark, data_dir)).drop("bad_date")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import age_days, format_day, format_month, month_end, within_lookback
 from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by
@@ -33,6 +34,7 @@ def date_fields(exports: DataFrame) -> DataFrame:
     )
 
 
+@job
 def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean name behind every spelling of a teacher."""
     exports, aliases = read_tables(spark, data_dir, "raw_export", "teacher_aliases")
@@ -41,6 +43,7 @@ def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def class_date_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text with its labels and age; the unreadable ones have nulls."""
     return date_fields(read_table(spark, data_dir, "raw_export"))

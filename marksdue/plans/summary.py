@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import LOOKBACK_DAYS, month_end
 from marksdue.operators.crosstab import LINE_KEY, Crosstab
 from marksdue.operators.filters import drop_null_keys, filter_trailing_days
@@ -58,6 +59,7 @@ def read_summary_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_sessions(detail, resigned)
 
 
+@job
 def monthly_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write every run's summary as a cross-tab, and return its cells."""
     crosstab = Crosstab(count_by_month(read_summary_sessions(spark, data_dir)))

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import within_lookback
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.joins import flag_listed, with_clean_names, with_tidy_names
@@ -105,16 +106,19 @@ def reconcile(exports: DataFrame, rules: CleaningRules, branch_roster: DataFrame
     )
 
 
+@job
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that each run loses or gains between its export and its summary."""
     return funnel(*read_inputs(spark, data_dir), read_table(spark, data_dir, "excluded_teachers"))
 
 
+@job
 def rule_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alias and exclusion matches; entries without hits are stale or mistyped."""
     return rule_usage(*read_inputs(spark, data_dir), read_table(spark, data_dir, "excluded_teachers"))
 
 
+@job
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two reports teacher by teacher, as they define a session differently."""
     return reconcile(*read_inputs(spark, data_dir), read_table(spark, data_dir, "branch_roster"))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.text import pipe_list
 from marksdue.operators.columns import drop_null_columns, union_by_name
 from marksdue.operators.filters import filter_equal
@@ -109,16 +110,19 @@ def file_without_empty_columns(exports: DataFrame, snapshot: date, file_name: st
     return drop_null_columns(in_order, protected=RAW_SESSION_KEY)
 
 
+@job
 def export_file_audit(spark: SparkSession, data_dir: str, folders: str | None = None) -> DataFrame:
     """What became of every delivered CSV file."""
     return audit_csv_files(read_delivered(spark, data_dir, "export_files", folders))
 
 
+@job
 def check_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unexpected and twice-downloaded files of every snapshot."""
     return snapshot_files(*read_tables(spark, data_dir, "raw_export", "report_runs"))
 
 
+@job
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each file can do without. Those that identify a session always stay."""
     return column_usage(read_table(spark, data_dir, "raw_export"))

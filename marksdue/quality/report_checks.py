@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.text import pipe_list
 from marksdue.history.listings import listings
 from marksdue.operators.filters import drop_null_keys, filter_equal
@@ -83,12 +84,14 @@ def double_counted_sessions(exports: DataFrame, aliases: DataFrame) -> DataFrame
     )
 
 
+@job
 def check_unmapped_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teachers who would stop each run's report, with the cause."""
     exports, rules = read_inputs(spark, data_dir)
     return unmapped_teachers(detail_rows(exports, rules), rules.roster)
 
 
+@job
 def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's buckets add up to its detail."""
     exports, rules = read_inputs(spark, data_dir)
@@ -96,12 +99,14 @@ def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_conservation(routed, rules.runs)
 
 
+@job
 def check_roster_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated roster names, which pass the report's gates and yet multiply its rows."""
     exports, rules = read_inputs(spark, data_dir)
     return roster_repeats(detail_rows(exports, rules), rules.roster)
 
 
+@job
 def check_double_counted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that the area report counts twice, since it removes repeats before it cleans."""
     return double_counted_sessions(*read_tables(spark, data_dir, "raw_export", "teacher_aliases"))

@@ -1,20 +1,22 @@
 """Row-level validation of the exports, with a quarantine for the rows that fail."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import is_clock_time, parse_timestamp
 from marksdue.functions.text import is_nameless
-from marksdue.runtime import concurrently, materialize, output_folder
+from marksdue.operators.filters import filter_equal
+from marksdue.runtime import output_folder
 from marksdue.schemas import EXPORT_COLUMNS
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.tables import read_table
+from marksdue.sources.tables import read_exports
+
+SOUND, QUARANTINED = "sound", "quarantined"
 
 
 def with_reasons(exports: DataFrame) -> DataFrame:
-    """Add ``reasons``, the rules that a row breaks. A blank row breaks only ``blank_row``.
+    """Add ``reasons``, the broken rules joined with ``|``. A blank row breaks no other rule.
 
     Repeats are found by looking a row's unique ``src_order`` up among the first ones of each
     content, so that a row with countless copies never brings them together in one task.
@@ -33,28 +35,25 @@ def with_reasons(exports: DataFrame) -> DataFrame:
         "bad_start_time": ~is_clock_time(F.col("start_time")),
         "repeated_row": F.col("original").isNull(),
     }
-    broken = F.array_compact(F.array([F.when(breaks, name) for name, breaks in rules.items()]))
-    reasons = F.when(F.coalesce(*EXPORT_COLUMNS).isNull(), F.lit(["blank_row"])).otherwise(broken)
-    return exports.join(originals, "src_order", "left").select(*exports.columns, reasons.alias("reasons"))
-
-
-def quarantine(exports: DataFrame, out: str) -> DataFrame:
-    """Write each row to either ``<out>/sound`` or ``<out>/quarantine``, and return the latter."""
-    spark = exports.sparkSession
-    judged = materialize(with_reasons(exports))
-    sound = F.size("reasons") == 0
-    quarantined, _ = concurrently(
-        spark,
-        [
-            partial(StoredTable(spark, f"{out}/quarantine").replace, judged.where(~sound)),
-            partial(StoredTable(spark, f"{out}/sound").replace, judged.where(sound).drop("reasons")),
-        ],
-    )
-    return quarantined
+    broken = F.concat_ws("|", *[F.when(breaks, name) for name, breaks in rules.items()])
+    reasons = F.when(F.coalesce(*EXPORT_COLUMNS).isNull(), "blank_row").otherwise(broken)
+    # The originals are nearly all rows, though their one narrow column looks small to Spark.
+    marked = exports.join(originals.hint("merge"), "src_order", "left")
+    return marked.select(*exports.columns, reasons.alias("reasons"))
+
+
+def quarantine(exports: DataFrame, out: str) -> StoredTable:
+    """Write all rows in one pass to a table split by ``verdict``: sound or quarantined."""
+    verdict = F.when(F.col("reasons") == "", SOUND).otherwise(QUARANTINED)
+    table = StoredTable(exports.sparkSession, out, split_by="verdict")
+    table.replace(with_reasons(exports).withColumn("verdict", verdict))
+    return table
 
 
+@job
 def validate_export_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Separate sound export rows from faulty ones, and return one row per broken rule."""
-    exports = read_table(spark, data_dir, "raw_export")
-    quarantined = quarantine(exports, output_folder(spark, out, "validated"))
-    return quarantined.select("src_order", F.explode("reasons").alias("rule_name"), "snapshot_date")
+    table = quarantine(read_exports(spark, data_dir), output_folder(spark, out, "validated"))
+    rule_name = F.explode(F.split("reasons", r"\|")).alias("rule_name")
+    faulty = filter_equal(table.read(), "verdict", QUARANTINED)
+    return faulty.select("src_order", rule_name, "snapshot_date")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from marksdue.errors import ConfigurationError
 
+MAX_BROADCAST_ROWS = 200_000
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_CONCURRENT_STEPS = 8
 
@@ -52,6 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows and count them: few are broadcast in a join, many are shuffled."""
+    rows = materialize(rows)
+    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a table that is small by nature, such as dates or routes. Fail if it is not."""
     collected = rows.coalesce(1).limit(limit + 1).collect()

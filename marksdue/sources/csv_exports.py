@@ -115,4 +115,4 @@ def parse_channel_files(files: DataFrame, channels: Mapping[str, str] = CSV_CHAN
     """The student lines of the named files of every complete folder, each with its ``channel``."""
     named = filter_in(files, "file_name", channels)
     lines = parse_csv_exports(named.withColumn("channel", lookup("file_name", channels)), "channel")
-    return lines.join(incomplete_folders(files, channels), FOLDER, "left_anti")
+    return lines.join(incomplete_folders(files, channels), FOLDER, "left_anti").select(lines.columns)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.operators.columns import snake_case
 from marksdue.runtime import collect_small
 from marksdue.sources.csv_exports import LINE, cell_at, cells, split_records
@@ -146,6 +147,7 @@ def _by_column_name(fields: list[Field]) -> dict[str, Field]:
     return named
 
 
+@job
 def stack_files_open_schema(spark: SparkSession, data_dir: str, folders: str | None = None) -> DataFrame:
     """Stack all CSV exports by header, keeping every column, with types and date formats inferred."""
     return stack_files(read_delivered(spark, data_dir, "export_files", folders))

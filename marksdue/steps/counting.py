@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.dates import format_month
 from marksdue.operators import grouping, ordering
 from marksdue.operators.crosstab import LINE_KEY, Crosstab
@@ -12,49 +13,58 @@ from marksdue.sources.tables import read_branch_routes, read_exports, read_table
 from marksdue.steps.matching import join_normalized_key, route_by_area
 
 
+@job
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first student row of every session as typed."""
     key = ["snapshot_date", *RAW_SESSION_KEY]
     return grouping.keep_first(read_exports(spark, data_dir), key, ["src_order"])
 
 
+@job
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions as the branch report tells them apart."""
     return branch.feed_sessions(read_exports(spark, data_dir))
 
 
+@job
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every teacher who appears in some area report."""
     return grouping.distinct_values(detail.read_detail(spark, data_dir), "teacher")
 
 
+@job
 def count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries before they are pivoted."""
     return summary.count_by_month(summary.read_summary_sessions(spark, data_dir))
 
 
+@job
 def pivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of all runs as one cross-tab with a column per month, the newest first."""
     return Crosstab(count_by_month(spark, data_dir)).stacked()
 
 
+@job
 def count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per snapshot and branch label."""
     return branch.sessions_per_branch(*read_tables(spark, data_dir, "raw_export", "branch_roster"))
 
 
+@job
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each run's buckets, null standing for none, beside that of its whole detail."""
     sizes = grouping.count_by(route_by_area(spark, data_dir), ["snapshot_date", "bucket_name"])
     return sizes.withColumn("total", F.sum("sessions").over(Window.partitionBy("snapshot_date")))
 
 
+@job
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch report's rows in their published order."""
     order = ["snapshot_date", *branch.BRANCH_ORDER]
     return ordering.sort_rows(join_normalized_key(spark, data_dir), order)
 
 
+@job
 def sort_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month columns of each run's summary, numbered by date and not by label."""
     months = summary.read_summary_sessions(spark, data_dir).select("snapshot_date", "month_end")
@@ -64,12 +74,14 @@ def sort_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def sort_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each run's summary with their totals, numbered by area and teacher."""
     lines = grouping.count_by(summary.read_summary_sessions(spark, data_dir), LINE_KEY)
     return ordering.number_rows(lines, ["teacher_area", "teacher"], "line_no", start=1)
 
 
+@job
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area report's row numbers before exclusions leave gaps, with the row each came from."""
     exports, rules = detail.read_inputs(spark, data_dir)
@@ -78,6 +90,7 @@ def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.number_rows(keys, detail.DETAIL_ORDER, "row_no")
 
 
+@job
 def number_rows_across_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch report's index, which does not start again in each bucket."""
     exports, branch_roster = read_tables(spark, data_dir, "raw_export", "branch_roster")

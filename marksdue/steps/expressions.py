@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions import sessions, text, values
 from marksdue.operators import joins
 from marksdue.plans.branch import DEFAULT_BRANCH
@@ -13,26 +14,31 @@ from marksdue.plans.fields import class_date_fields, spellings
 from marksdue.sources.tables import read_exports, read_tables
 
 
+@job
 def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a teacher in title case."""
     return _rewritten(spark, data_dir, text.title_case)
 
 
+@job
 def strip_parenthetical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling without its tags."""
     return _rewritten(spark, data_dir, text.strip_parenthetical)
 
 
+@job
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling with single plain spaces."""
     return _rewritten(spark, data_dir, text.collapse_whitespace)
 
 
+@job
 def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling without white space at its ends."""
     return _rewritten(spark, data_dir, text.strip_whitespace)
 
 
+@job
 def replace_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tidy name with what the alias list makes of it."""
     exports, aliases = read_tables(spark, data_dir, "raw_export", "teacher_aliases")
@@ -40,17 +46,20 @@ def replace_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.replace_aliases(tidy, "tidy_name", aliases)
 
 
+@job
 def canonical_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean name of each session, by the session's first row."""
     return _named_sessions(spark, data_dir).select("src_order", "raw_teacher", "teacher")
 
 
+@job
 def session_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that would exclude each session, by its first row; null if nothing can."""
     identifier = sessions.session_identifier("class_ts").alias("session_id")
     return with_class_ts(_named_sessions(spark, data_dir)).select("src_order", identifier)
 
 
+@job
 def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling's branch as listed, and as reported once the gaps are filled."""
     exports, branch_roster = read_tables(spark, data_dir, "raw_export", "branch_roster")
@@ -58,26 +67,31 @@ def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.withColumn("reported_branch", values.fill_default("branch", DEFAULT_BRANCH))
 
 
+@job
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text as a moment, null if it is unreadable."""
     return _date_field(spark, data_dir, "class_ts")
 
 
+@job
 def format_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text as it stands in a session's identifier."""
     return _date_field(spark, data_dir, "day_label")
 
 
+@job
 def format_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary column that each date text falls under."""
     return _date_field(spark, data_dir, "month_label")
 
 
+@job
 def month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day by which each date text is grouped into a month."""
     return _date_field(spark, data_dir, "month_end")
 
 
+@job
 def age_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many whole days old each date text was when it was exported."""
     return _date_field(spark, data_dir, "age_days")

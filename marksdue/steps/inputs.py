@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marksdue.catalog import job
 from marksdue.operators.columns import restyle_headers, snake_case
 from marksdue.plans.area import CURRENT_ROSTER_MONTH, CURRENT_SNAPSHOT, area_report_backfill
 from marksdue.plans.branch import branch_report
@@ -14,6 +15,7 @@ from marksdue.sources.csv_exports import parse_channel_files, parse_csv_exports
 from marksdue.sources.folders import read_delivered
 
 
+@job
 def scan_snapshot(
     spark: SparkSession, data_dir: str, snapshot: date = CURRENT_SNAPSHOT
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def scan_snapshot(
     return tables.select_snapshot(tables.read_exports(spark, data_dir), snapshot)
 
 
+@job
 def scan_roster_month(
     spark: SparkSession, data_dir: str, roster_month: str = CURRENT_ROSTER_MONTH
 ) -> DataFrame:
@@ -28,27 +31,32 @@ def scan_roster_month(
     return tables.select_roster_month(tables.read_table(spark, data_dir, "roster"), roster_month)
 
 
+@job
 def scan_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unversioned teacher list that the branch report joins."""
     return tables.read_table(spark, data_dir, "branch_roster")
 
 
+@job
 def scan_skip_banner(spark: SparkSession, data_dir: str, folders: str | None = None) -> DataFrame:
     """The student lines below the banner and header of every CSV export, without loading them."""
     return parse_csv_exports(read_delivered(spark, data_dir, "export_files", folders))
 
 
+@job
 def scan_channel_files(spark: SparkSession, data_dir: str, folders: str | None = None) -> DataFrame:
     """The offline and online feed that the branch report makes of each complete folder."""
     return parse_channel_files(read_delivered(spark, data_dir, "export_files", folders))
 
 
+@job
 def sink_report_bundle(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the area reports that pass, and list their tables as the manifests have them."""
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"))
     return folder.contents(tables.periods(area_report_backfill(spark, data_dir, folder.root)))
 
 
+@job
 def sink_partitioned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the branch reports, and read back what each branch gets to see."""
     folder = ReportFolder(spark, output_folder(spark, out, "branch-reports"))

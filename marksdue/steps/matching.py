@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.operators.filters import filter_equal
 from marksdue.operators.joins import without_listed
 from marksdue.plans.branch import BRANCH_COLUMNS, attach_branches, feed_sessions
@@ -16,12 +17,14 @@ from marksdue.plans.detail import (
 from marksdue.sources.tables import read_area_routes, read_branch_routes, read_table, read_tables
 
 
+@job
 def join_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's sessions with their roster posting, before any is excluded."""
     exports, rules = read_inputs(spark, data_dir)
     return posted_sessions(raw_sessions(exports), rules).select("snapshot_date", *DETAIL_FIELDS)
 
 
+@job
 def join_normalized_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of both feeds with their branch."""
     exports, branch_roster = read_tables(spark, data_dir, "raw_export", "branch_roster")
@@ -29,11 +32,13 @@ def join_normalized_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("snapshot_date", *BRANCH_COLUMNS)
 
 
+@job
 def anti_join_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that are not excluded, each with the identifier that would exclude it."""
     return read_detail(spark, data_dir).select("snapshot_date", *DETAIL_FIELDS, "session_id")
 
 
+@job
 def anti_join_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail without the people who have resigned."""
     resigned = read_table(spark, data_dir, "excluded_teachers").select("teacher")
@@ -41,17 +46,20 @@ def anti_join_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return staying.select("snapshot_date", *DETAIL_FIELDS)
 
 
+@job
 def route_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail with the table of the area report that each row goes to, if any."""
     detail = read_detail(spark, data_dir).select("snapshot_date", *DETAIL_FIELDS)
     return read_area_routes(spark, data_dir).route(detail, "teacher_area")
 
 
+@job
 def route_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with the table of the branch report that each goes to, if any."""
     return read_branch_routes(spark, data_dir).route(join_normalized_key(spark, data_dir), "branch")
 
 
+@job
 def check_unmapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names to give an area in each roster month, so that all runs on that month can pass."""
     unmapped = filter_equal(read_detail(spark, data_dir), "teacher_area", None)

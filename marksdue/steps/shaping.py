@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marksdue.catalog import job
 from marksdue.operators import columns, filters
 from marksdue.plans.branch import feed_sessions
 from marksdue.plans.detail import DETAIL_FIELDS, read_detail, with_class_ts
@@ -13,58 +14,69 @@ from marksdue.sources.tables import read_area_routes, read_exports, read_table,
 STUDENT_COLUMNS = ["level_unit", "first_name", "last_name", "code", "service_type"]
 
 
+@job
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports without what they say about single students."""
     return columns.drop_columns(read_exports(spark, data_dir), STUDENT_COLUMNS)
 
 
+@job
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the columns of the exports that the area report reads."""
     needed = ["snapshot_date", *RAW_SESSION_KEY, "src_order"]
     return columns.select_columns(read_exports(spark, data_dir), needed)
 
 
+@job
 def restyle_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rosters under the kind of header that reports show."""
     return columns.restyle_headers(read_table(spark, data_dir, "roster"), columns.title_spaced)
 
 
+@job
 def label_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports under the headers of the downloaded files."""
     return columns.label_columns(read_exports(spark, data_dir), EXPORT_HEADERS)
 
 
+@job
 def stamp_export_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row's typed class time and export date."""
     stamped = columns.stamp_export_date(with_class_ts(read_exports(spark, data_dir)))
     return stamped.select("src_order", "class_ts", "date_exported")
 
 
+@job
 def drop_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports without the optional columns that no row fills."""
     return columns.drop_null_columns(read_exports(spark, data_dir), protected=RAW_SESSION_KEY)
 
 
+@job
 def filter_not_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports without staff appointments; rows without a class type stay."""
     return filters.filter_not_equal(read_exports(spark, data_dir), "class_type", STAFF_APPOINTMENT)
 
 
+@job
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export rows that name a teacher."""
     return filters.drop_null_keys(read_exports(spark, data_dir), "teacher")
 
 
+@job
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export rows that hold anything at all."""
     return filters.drop_blank_rows(read_exports(spark, data_dir), EXPORT_COLUMNS)
 
 
+@job
 def filter_equal(spark: SparkSession, data_dir: str, area: str = "JKT 1") -> DataFrame:
     """One area's part of every run's detail."""
     return filters.filter_equal(_detail(spark, data_dir), "teacher_area", area)
 
 
+@job
 def filter_in(spark: SparkSession, data_dir: str, bucket: str = "Online") -> DataFrame:
     """The detail of all the areas that share one bucket."""
     routes = read_area_routes(spark, data_dir).bucket_of
@@ -72,22 +84,26 @@ def filter_in(spark: SparkSession, data_dir: str, bucket: str = "Online") -> Dat
     return filters.filter_in(_detail(spark, data_dir), "teacher_area", areas)
 
 
+@job
 def filter_is_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail rows without an area, which hold their report back."""
     return filters.filter_equal(_detail(spark, data_dir), "teacher_area", None)
 
 
+@job
 def filter_trailing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail rows that are recent enough for the summary."""
     return filters.filter_trailing_days(_detail(spark, data_dir))
 
 
+@job
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded export rows and the lines of the delivered CSV files as one table."""
     loaded, files = read_tables(spark, data_dir, "raw_export", "export_files")
     return columns.union_by_name(loaded, parse_csv_exports(files))
 
 
+@job
 def union_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline sessions, which have no service type, stacked on the online ones."""
     sessions = feed_sessions(read_exports(spark, data_dir))

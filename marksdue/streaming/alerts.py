@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.functions.sessions import session_identifier
 from marksdue.functions.values import lookup
 from marksdue.history.listings import distinct_listings
@@ -16,14 +17,14 @@ from marksdue.streaming.job import StreamJob, stream_table
 ESCALATIONS = {2: "remind", 4: "warn", 8: "escalate"}
 
 
-def announce_sessions(job: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
+def announce_sessions(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Append each tracked session when it first arrives; return all announced so far."""
-    sessions = job.condense(exports, lambda batch: distinct_listings(batch, aliases))
-    return job.append(sessions.dropDuplicates().withColumn("session_id", session_identifier("class_day")))
+    sessions = stream.condense(exports, lambda batch: distinct_listings(batch, aliases))
+    return stream.append(sessions.dropDuplicates().withColumn("session_id", session_identifier("class_day")))
 
 
 def alert_unmapped(
-    job: StreamJob, exports: DataFrame, aliases: DataFrame, roster: DataFrame, runs: Runs
+    stream: StreamJob, exports: DataFrame, aliases: DataFrame, roster: DataFrame, runs: Runs
 ) -> DataFrame:
     """Append one alert per roster month and teacher without an area; return all raised so far."""
 
@@ -38,10 +39,10 @@ def alert_unmapped(
             .distinct()
         )
 
-    return job.append(job.condense(exports, alerts).dropDuplicates())
+    return stream.append(stream.condense(exports, alerts).dropDuplicates())
 
 
-def escalate(job: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
+def escalate(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Append a row whenever a session reaches one of ``ESCALATIONS``; return all of them so far."""
 
     def overdue(batch: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def escalate(job: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFram
     this_batch = F.current_timestamp()
     counted_before = F.size(F.array_remove("arrivals", this_batch))
     reached = (
-        job.condense(exports, overdue)
+        stream.condense(exports, overdue)
         .dropDuplicates()
         .withColumn("arrival", this_batch)
         .groupBy(*SESSION_KEY)
@@ -61,9 +62,10 @@ def escalate(job: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFram
         .where(F.col("threshold").between(counted_before + 1, F.size("arrivals")))
         .select(*SESSION_KEY, "threshold", lookup("threshold", ESCALATIONS).alias("escalation"))
     )
-    return job.append_updates(reached)
+    return stream.append_updates(reached)
 
 
+@job
 def stream_new_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Emit each open session once, however often later exports repeat it."""
     return announce_sessions(
@@ -73,6 +75,7 @@ def stream_new_sessions(spark: SparkSession, data_dir: str, out: str | None = No
     )
 
 
+@job
 def stream_unmapped_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Warn of a teacher without an area as soon as a row names them, before it stops a report."""
     return alert_unmapped(
@@ -83,6 +86,7 @@ def stream_unmapped_alerts(spark: SparkSession, data_dir: str, out: str | None =
     )
 
 
+@job
 def stream_escalations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Escalate a session step by step as more and more exports keep listing it."""
     return escalate(

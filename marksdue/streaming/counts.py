@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.history.listings import distinct_listings
 from marksdue.operators.grouping import count_by
 from marksdue.plans.detail import CleaningRules, detail_rows
@@ -14,7 +15,7 @@ WINDOW_WEEKS = 4
 
 
 def maintain_summary(
-    job: StreamJob, exports: DataFrame, rules: CleaningRules, excluded_teachers: DataFrame | None
+    stream: StreamJob, exports: DataFrame, rules: CleaningRules, excluded_teachers: DataFrame | None
 ) -> DataFrame:
     """Keep the filled cells of every run's summary equal to the rows so far; return them."""
 
@@ -24,11 +25,11 @@ def maintain_summary(
         counted = summary_sessions(detail_rows(batch, rules), excluded_teachers)
         return count_by(counted, [*CELL_KEY, "raw_teacher", "class_type", "class_date", "start_time"])
 
-    sessions = job.condense(exports, contributions).dropDuplicates()
-    return job.upsert(sessions.groupBy(*CELL_KEY).agg(F.sum("sessions").alias("sessions")), CELL_KEY)
+    sessions = stream.condense(exports, contributions).dropDuplicates()
+    return stream.upsert(sessions.groupBy(*CELL_KEY).agg(F.sum("sessions").alias("sessions")), CELL_KEY)
 
 
-def maintain_windows(job: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
+def maintain_windows(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Keep the sessions per center in windows of class time that start every Monday; return them.
 
     The windows are worked out on dates, as Spark's ``window`` would move with the time zone.
@@ -36,14 +37,15 @@ def maintain_windows(job: StreamJob, exports: DataFrame, aliases: DataFrame) ->
     key = ["window_start", "center_name"]
     starts = [F.date_sub(F.trunc("class_day", "week"), 7 * weeks) for weeks in range(WINDOW_WEEKS)]
     windowed = (
-        job.condense(exports, lambda batch: distinct_listings(batch, aliases, "center_name"))
+        stream.condense(exports, lambda batch: distinct_listings(batch, aliases, "center_name"))
         .dropDuplicates()
         .withColumn("window_start", F.explode(F.array(starts)))
         .withColumn("window_end", F.date_add("window_start", 7 * WINDOW_WEEKS))
     )
-    return job.upsert(count_by(windowed, [*key, "window_end"]), key)
+    return stream.upsert(count_by(windowed, [*key, "window_end"]), key)
 
 
+@job
 def stream_monthly_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the teacher-by-month summary up to date while export rows stream in."""
     return maintain_summary(
@@ -54,6 +56,7 @@ def stream_monthly_backlog(spark: SparkSession, data_dir: str, out: str | None =
     )
 
 
+@job
 def stream_class_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count the sessions that await marks per center in sliding four-week windows."""
     return maintain_windows(

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksdue.catalog import job
 from marksdue.runtime import collect_small, small_table
 from marksdue.schemas import RAW_SESSION_KEY
 from marksdue.sinks.tables import StoredTable
@@ -12,9 +13,9 @@ from marksdue.sources.csv_exports import FOLDER, parse_csv_exports
 from marksdue.streaming.job import StreamJob, has_batch, stream_table
 
 
-def ingest_files(job: StreamJob, files: DataFrame) -> DataFrame:
+def ingest_files(stream: StreamJob, files: DataFrame) -> DataFrame:
     """Append the lines of each arriving CSV export, once, to a table split by date; return it."""
-    return job.append(parse_csv_exports(files), "snapshot_date")
+    return stream.append(parse_csv_exports(files), "snapshot_date")
 
 
 def folder_totals(lines: DataFrame) -> DataFrame:
@@ -34,16 +35,16 @@ class LateRows:
     snapshot starts, so a batch is never sorted, and all that is carried over is the newest date.
     """
 
-    def __init__(self, job: StreamJob):
-        self._job = job
-        self._counts = StoredTable(job.spark, job.result_path)
-        self.late = StoredTable(job.spark, f"{job.folder}/late")
+    def __init__(self, stream: StreamJob):
+        self._stream = stream
+        self._counts = StoredTable(stream.spark, stream.result_path)
+        self.late = StoredTable(stream.spark, f"{stream.folder}/late")
 
     def follow(self, exports: DataFrame) -> DataFrame:
         """Work off the stream; return the on-time and late rows of every file so far."""
-        self._job.for_each_batch("result", exports, self._take)
+        self._stream.for_each_batch("result", exports, self._take)
         if not self._counts.exists():
-            nothing = small_table(self._job.spark, [], exports.schema.toDDL())
+            nothing = small_table(self._stream.spark, [], exports.schema.toDDL())
             return _punctuality(nothing, F.lit(0))
         return self._counts.read().groupBy("snapshot_date", "file_name").agg(
             F.sum("on_time_rows").alias("on_time_rows"),
@@ -73,12 +74,14 @@ def _punctuality(rows: DataFrame, delay: Column) -> DataFrame:
     )
 
 
+@job
 def stream_export_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load export files as they arrive, and return what each site and snapshot now holds."""
     files = stream_table(spark, data_dir, "export_files")
     return folder_totals(ingest_files(StreamJob(spark, out, "export-ingest"), files))
 
 
+@job
 def stream_late_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Find the files that were loaded too late for their report, so that it can be issued again."""
     # The files of one load may interleave in src_order, so all that has arrived is one batch.
