@@ -19,7 +19,7 @@ MOVING_AVERAGE_REPORTS = 4
 
 
 def subtotals(routed: DataFrame) -> DataFrame:
-    """Totals from a whole snapshot (``depth`` 0) down to teachers (4), with shares of the parent."""
+    """Totals from a snapshot (``depth`` 0) down to its teachers (4), with shares of the parent."""
     teachers = routed.groupBy("snapshot_date", *LEVELS).agg(
         F.count("*").alias("sessions"), F.min("class_ts").alias("oldest_class_ts")
     )
@@ -38,9 +38,9 @@ def subtotals(routed: DataFrame) -> DataFrame:
         F.array(LEVELS).alias("parent"),
         F.col("sessions").alias("parent_sessions"),
     )
-    parent = F.array([F.when(F.col("depth") > at, F.col(level)) for at, level in enumerate(LEVELS, 1)])
+    above = [F.when(F.col("depth") > depth, F.col(level)) for depth, level in enumerate(LEVELS, 1)]
     return (
-        totals.withColumn("parent", parent)
+        totals.withColumn("parent", F.array(above))
         .join(parents, ["snapshot_date", "depth", "parent"], "left")
         .selectExpr(
             "snapshot_date",
@@ -61,10 +61,11 @@ def age_bands(detail: DataFrame) -> DataFrame:
     for name, oldest in AGE_BANDS.items():
         band = band.when(age <= oldest, name)
     area = ["snapshot_date", "teacher_area"]
+    area_sessions = F.sum("sessions").over(Window.partitionBy(*area))
     return (
         detail.groupBy(*area, band.otherwise("over_365").alias("age_band"))
         .agg(F.count("*").alias("sessions"), F.count_distinct("teacher").alias("teachers"))
-        .withColumn("area_share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy(*area)))
+        .withColumn("area_share", F.col("sessions") / area_sessions)
     )
 
 
@@ -95,24 +96,26 @@ def workload(detail: DataFrame, roster: DataFrame, runs: Runs) -> DataFrame:
 
 
 def center_trend(detail: DataFrame) -> DataFrame:
-    """Every center's backlog at every report, zeros included, with its change and moving average."""
+    """Every center's backlog at every report, zeros included, with change and moving average."""
     counts = materialize(count_by(detail, ["snapshot_date", "teacher_center"]))
+    by_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "sessions")))
     every_date = (
         drop_null_keys(counts, "teacher_center")
         .groupBy("teacher_center")
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "sessions"))).alias("by_date"))
+        .agg(by_date.alias("by_date"))
         .withColumn("snapshot_date", F.explode(date_array(periods(counts))))
         .withColumn("sessions", fill_default(F.try_element_at("by_date", "snapshot_date"), 0))
     )
     sessions = F.col("sessions")
     history = Window.partitionBy("teacher_center").orderBy("snapshot_date")
+    lately = history.rowsBetween(1 - MOVING_AVERAGE_REPORTS, 0)
     earlier_high = F.max(sessions).over(history.rowsBetween(Window.unboundedPreceding, -1))
     return every_date.select(
         "snapshot_date",
         "teacher_center",
         sessions,
         (sessions - F.lag(sessions).over(history)).alias("growth"),
-        F.avg(sessions).over(history.rowsBetween(1 - MOVING_AVERAGE_REPORTS, 0)).alias("moving_average"),
+        F.avg(sessions).over(lately).alias("moving_average"),
         fill_default(sessions > earlier_high, False).alias("new_high"),
     )
 

@@ -34,9 +34,10 @@ def stratified_sample(detail: DataFrame, one_in: int = ONE_IN, seed: int = 0) ->
         .withColumn("wanted", F.expr("quota - (running_count - size)"))
         .where("wanted > 0")
     )
+    by_ticket = Window.partitionBy(*lot).orderBy("ticket", "row_no")
     return (
         rows.join(broadcast_if_small(lots), lot)
-        .withColumn("place", F.row_number().over(Window.partitionBy(*lot).orderBy("ticket", "row_no")))
+        .withColumn("place", F.row_number().over(by_ticket))
         .where("place <= wanted")
         .selectExpr(*detail.columns, "total_count AS stratum_rows", "total_count / quota AS weight")
     )

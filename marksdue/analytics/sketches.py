@@ -8,10 +8,10 @@ from marksdue.functions.dates import age_days
 from marksdue.history.listings import trackable
 from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by, percentile, with_running_counts
-from marksdue.operators.joins import with_clean_names
+from marksdue.operators.joins import join_lookup, with_clean_names
 from marksdue.runtime import materialize, output_folder
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.tables import read_table, read_tables
+from marksdue.sources.tables import read_exports, read_tables
 
 # 2**14 registers keep a sketch under 16 KiB and its standard error under 1%.
 SKETCH_BITS = 14
@@ -46,19 +46,20 @@ def age_percentiles(exports: DataFrame) -> DataFrame:
     key = ["snapshot_date", "class_type"]
     age = age_days(F.col("class_ts"), F.col("snapshot_date")).alias("age_days")
     histogram = count_by(trackable(exports), [*key, age], "export_rows")
-    ages = F.map_from_arrays(
-        F.lit(AGE_PERCENTILES), F.array([percentile("age_days", percent) for percent in AGE_PERCENTILES])
-    )
+    ages = F.array([percentile("age_days", percent) for percent in AGE_PERCENTILES])
+    by_percentile = F.map_from_arrays(F.lit(AGE_PERCENTILES), "ages")
     return (
         with_running_counts(histogram, key, "age_days", "export_rows")
         .groupBy(*key)
         .agg(F.sum("export_rows").alias("export_rows"), ages.alias("ages"))
-        .select("*", F.explode("ages").alias("percentile", "age_days"))
+        .select("*", F.explode(by_percentile).alias("percentile", "age_days"))
         .select(*key, "percentile", "export_rows", "age_days")
     )
 
 
-def heavy_teachers(exports: DataFrame, aliases: DataFrame, percent: int = HEAVY_PERCENT) -> DataFrame:
+def heavy_teachers(
+    exports: DataFrame, aliases: DataFrame, percent: int = HEAVY_PERCENT
+) -> DataFrame:
     """Clean names with at least ``percent`` of a center's rows.
 
     A teacher may be heavy only once their spellings are added up, which a sketch over the raw
@@ -71,23 +72,26 @@ def heavy_teachers(exports: DataFrame, aliases: DataFrame, percent: int = HEAVY_
         with_clean_names(spellings, aliases)
         .groupBy(*key)
         .agg(F.sum("export_rows").alias("teacher_rows"))
-        .join(centers, "center_name")
+        .transform(join_lookup, centers, ["center_name"])
         .where(F.col("teacher_rows") * 100 >= F.col("center_rows") * percent)
         .select(*key, "center_rows", "teacher_rows")
     )
 
 
 @job
-def approx_waiting_students(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a sketch per center and export, and estimate waiting students at any grain from them."""
+def approx_waiting_students(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Store a sketch per center and export, and estimate the waiting students from them."""
     table = StoredTable(spark, output_folder(spark, out, "student-sketches"))
-    return estimate_students(table.replace(student_sketches(read_table(spark, data_dir, "raw_export"))))
+    table.replace(student_sketches(read_exports(spark, data_dir)))
+    return estimate_students(table.read())
 
 
 @job
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long students have been waiting: the median, 90th and 99th percentile."""
-    return age_percentiles(read_table(spark, data_dir, "raw_export"))
+    return age_percentiles(read_exports(spark, data_dir))
 
 
 @job

@@ -10,13 +10,13 @@ from marksdue.operators.columns import union_by_name
 from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by
 from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
-from marksdue.sources.tables import periods, read_table, read_tables
+from marksdue.sources.tables import periods, read_exports, read_tables
 
 MIX = ["channel", "class_type", "service_type"]
 
 
 def waiting_students(exports: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Per student code: the latest name, all sessions ever listed, and those that are still open."""
+    """Per student code: the latest name, all sessions ever listed, and those still open."""
     last_snapshot = Calendar(periods(exports)).last
     listing = F.struct("snapshot_date", "src_order", "first_name", "last_name")
     latest = F.max("latest").alias("latest")
@@ -87,6 +87,7 @@ def class_mix(exports: DataFrame, aliases: DataFrame) -> DataFrame:
         profiles.select("*", F.inline("mixes"))
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(MIX))))))
         .withColumns(blanked)
+        # A profile counts once in a group, however many of its combinations fall into it.
         .distinct()
         .groupBy("snapshot_date", "rolled_up", *MIX)
         .agg(*[F.sum(name).alias(name) for name in measures])
@@ -115,7 +116,7 @@ def student_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def session_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole export row per session, with the number of students who wait for it."""
-    return first_rows(read_table(spark, data_dir, "raw_export"))
+    return first_rows(read_exports(spark, data_dir))
 
 
 @job

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
-from marksdue.functions.values import fill_default
+from marksdue.functions.values import fill_default, sum_if
 from marksdue.operators.crosstab import LINE_KEY
 from marksdue.operators.grouping import count_by, keep_first, percentile, with_running_counts
-from marksdue.operators.joins import without_listed
+from marksdue.operators.joins import join_lookup, without_listed
 from marksdue.plans.detail import read_detail
-from marksdue.plans.summary import read_summary_sessions
+from marksdue.plans.summary import read_summary_counts
 from marksdue.runtime import materialize, output_folder
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import read_table
@@ -20,44 +20,46 @@ FENCE_FACTOR = 1.5
 DIGEST_LINES = 20
 
 
-def recent_crosstab(sessions: DataFrame) -> DataFrame:
+def recent_crosstab(cells: DataFrame) -> DataFrame:
     """The summary in fixed columns, without the teachers who have nothing from three months."""
     months_back = F.expr(
         "12 * (year(snapshot_date) - year(month_end)) + month(snapshot_date) - month(month_end)"
     )
-    columns = {
-        "later": months_back < 0,
-        "this_month": months_back == 0,
-        "month_1": months_back == 1,
-        "month_2": months_back == 2,
-        "earlier": months_back > 2,
-        "total": F.lit(True),
-    }
-    lines = sessions.groupBy(*LINE_KEY).agg(*[F.count_if(test).alias(name) for name, test in columns.items()])
+    lines = cells.groupBy(*LINE_KEY).agg(
+        sum_if(months_back < 0, "sessions").alias("later"),
+        sum_if(months_back == 0, "sessions").alias("this_month"),
+        sum_if(months_back == 1, "sessions").alias("month_1"),
+        sum_if(months_back == 2, "sessions").alias("month_2"),
+        sum_if(months_back > 2, "sessions").alias("earlier"),
+        F.sum("sessions").alias("total"),
+    )
     return lines.where("this_month + month_1 + month_2 > 0")
 
 
-def largest_backlogs(sessions: DataFrame, top: int = TOP_TEACHERS) -> DataFrame:
-    """The teachers ranked up to ``top`` in their area; ties share a rank.
+def largest_backlogs(totals: DataFrame, top: int = TOP_TEACHERS) -> DataFrame:
+    """Of the ``sessions`` per summary line, those ranked up to ``top`` in their area.
 
-    Ranks come from a histogram of backlog sizes, so an area's teachers never meet in one task,
-    not even if they all tie.
+    Ties share a rank. Ranks come from a histogram of backlog sizes, so an area's teachers never
+    meet in one task, not even if they all tie.
     """
-    totals = materialize(count_by(sessions, LINE_KEY))
+    totals = materialize(totals)
     area = Window.partitionBy(*AREA)
     ahead = F.sum("teachers").over(area.orderBy(F.desc("sessions"))) - F.col("teachers")
     area_sessions = F.sum(F.col("sessions") * F.col("teachers")).over(area)
-    sizes = count_by(totals, [*AREA, "sessions"], "teachers").withColumns(
-        {"ahead": ahead, "area_share": F.col("sessions") / area_sessions}
+    top_sizes = (
+        count_by(totals, [*AREA, "sessions"], "teachers")
+        .withColumn("backlog_rank", ahead + 1)
+        .withColumn("area_share", F.col("sessions") / area_sessions)
+        .where(F.col("backlog_rank") <= top)
     )
-    return totals.join(sizes.where(F.col("ahead") < top), [*AREA, "sessions"]).selectExpr(
-        *LINE_KEY, "sessions", "CAST(ahead + 1 AS int) AS backlog_rank", "area_share"
+    return join_lookup(totals, top_sizes, [*AREA, "sessions"], "inner").select(
+        *LINE_KEY, "sessions", F.col("backlog_rank").cast("int"), "area_share"
     )
 
 
-def unusual_backlogs(sessions: DataFrame) -> DataFrame:
-    """Teachers above their area's upper Tukey fence, from exact quartiles."""
-    totals = materialize(count_by(sessions, LINE_KEY))
+def unusual_backlogs(totals: DataFrame) -> DataFrame:
+    """Of the ``sessions`` per summary line, those above their area's upper Tukey fence."""
+    totals = materialize(totals)
     histogram = count_by(totals, [*AREA, "sessions"], "teachers")
     fences = (
         with_running_counts(histogram, AREA, "sessions", "teachers")
@@ -65,16 +67,19 @@ def unusual_backlogs(sessions: DataFrame) -> DataFrame:
         .agg(percentile("sessions", 25).alias("q1"), percentile("sessions", 75).alias("q3"))
         .withColumn("upper_fence", F.col("q3") + FENCE_FACTOR * (F.col("q3") - F.col("q1")))
     )
-    return totals.join(fences, AREA).where("sessions > upper_fence")
+    return join_lookup(totals, fences, AREA).where("sessions > upper_fence")
 
 
-def reminders(detail: DataFrame, excluded_teachers: DataFrame, shown: int = DIGEST_LINES) -> DataFrame:
+def reminders(
+    detail: DataFrame, excluded_teachers: DataFrame | None, shown: int = DIGEST_LINES
+) -> DataFrame:
     """Per snapshot and teacher, a text of the oldest classes that have taken place unmarked."""
-    key = ["snapshot_date", "teacher"]
-    line = F.concat_ws(" ", "class_day", fill_default("start_time", "?"), fill_default("class_type", "?"))
+    key = ["teacher", "snapshot_date"]
+    line = F.concat_ws(
+        " ", "class_day", fill_default("start_time", "?"), fill_default("class_type", "?")
+    )
     lines = materialize(
-        without_listed(detail, F.col("teacher"), excluded_teachers.select("teacher"))
-        .withColumn("class_day", F.to_date("class_ts"))
+        detail.withColumn("class_day", F.to_date("class_ts"))
         .where("class_day < snapshot_date")
         .select(*key, "class_day", line.alias("line"))
         .distinct()
@@ -87,31 +92,37 @@ def reminders(detail: DataFrame, excluded_teachers: DataFrame, shown: int = DIGE
             F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("digest"),
         )
     )
+    everyone = count_by(lines, key).join(digests, key)
     not_shown = F.greatest(F.col("sessions") - shown, F.lit(0))
-    return count_by(lines, key).join(digests, key).withColumn("not_shown", not_shown)
+    return without_listed(everyone, "teacher", excluded_teachers).select(
+        "snapshot_date", "teacher", "sessions", "oldest_day", "digest", not_shown.alias("not_shown")
+    )
 
 
 @job
 def backlog_recent_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """A compact summary of the teachers who have something open from the last three months."""
-    return recent_crosstab(read_summary_sessions(spark, data_dir))
+    return recent_crosstab(read_summary_counts(spark, data_dir))
 
 
 @job
 def top_backlog_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest trailing-year backlogs of each area and run."""
-    return largest_backlogs(read_summary_sessions(spark, data_dir))
+    return largest_backlogs(read_summary_counts(spark, data_dir, LINE_KEY))
 
 
 @job
 def backlog_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teachers whose backlog is far above what is usual in their area."""
-    return unusual_backlogs(read_summary_sessions(spark, data_dir))
+    return unusual_backlogs(read_summary_counts(spark, data_dir, LINE_KEY))
 
 
 @job
-def teacher_reminder_digest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def teacher_reminder_digest(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Write one reminder per teacher and run, in a folder per snapshot, and return them."""
     rows = reminders(read_detail(spark, data_dir), read_table(spark, data_dir, "excluded_teachers"))
     table = StoredTable(spark, output_folder(spark, out, "reminders"), split_by="snapshot_date")
-    return table.replace(rows.hint("rebalance", "snapshot_date"))
+    table.replace(rows.hint("rebalance", "snapshot_date"))
+    return table.read()

@@ -18,7 +18,12 @@ OPTION_HELP = {
     "roster_month": "the month of the roster, as yyyy-MM",
     "folders": "read exports from <folders>/[<site id>/]<yyyy-MM-dd>/ and not from their table",
     "roster_folders": "read rosters from <roster_folders>/[<site id>/] and not from their table",
-    "file_format": "parquet or csv",
+    "file_format": "parquet, csv or xlsx",
+    "extension": "the extension of the four expected files",
+    "threshold": "the least similarity of a pair, from 0 to 1",
+    "seed": "another seed draws another sample",
+    "area": "an area as the roster names it",
+    "bucket": "a table of the area report",
 }
 # Whoever runs a report by hand or on a schedule needs a failed check to fail the command.
 _ALWAYS = {"strict": True}

@@ -12,6 +12,9 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
@@ -22,6 +25,10 @@ class FileSystem:
         """The path with its scheme, as Spark's file sources report it."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The absolute path with spaces and the like escaped."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The names directly within a folder; none if it does not exist."""
         if not self.is_folder(folder):

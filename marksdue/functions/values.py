@@ -1,6 +1,6 @@
-"""General expressions: defaults, lookups and ratios."""
+"""General expressions: defaults, lookups, sums, ratios and fingerprints."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -20,6 +20,22 @@ def lookup(key: Column | str, mapping: Mapping, kind: str = "string") -> Column:
     return F.try_element_at(F.create_map(entries), key).cast(kind)
 
 
+def sum_if(condition: Column, name: str) -> Column:
+    """The sum of a column over the rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+
+def fingerprint(names: Sequence[str]) -> dict[str, Column]:
+    """A 128-bit hash of the named columns, as two ``bigint`` columns by name.
+
+    The chance that any two of a trillion different rows share one is about 1e-15. ``xxhash64``
+    skips nulls, so it is also told which of the columns are null.
+    """
+    nulls = " + ".join(f"IF({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(names))
+    values = ", ".join(names)
+    return {f"_hash_{seed}": F.expr(f"xxhash64({seed}, {nulls}, {values})") for seed in (1, 2)}
+
+
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The Jaccard index of two arrays without repeats; null if both are empty."""
     shared = F.size(F.array_intersect(left, right))

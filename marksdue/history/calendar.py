@@ -7,8 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marksdue.functions.dates import date_array
+from marksdue.functions.values import lookup
 
-_WORD_BITS = 64
+_WORD_BITS = 63
+_NO_SNAPSHOT = "DATE'0000-01-01'"
 
 
 class Calendar:
@@ -19,6 +21,10 @@ class Calendar:
         self.array = date_array(self.dates)
         self.first = F.array_min(self.array)
         self.last = F.array_max(self.array)
+        self._words: dict[str, dict[date, int]] = {"_word_0": {}}
+        for position, day in enumerate(self.dates):
+            word, bit = divmod(position, _WORD_BITS)
+            self._words.setdefault(f"_word_{word}", {})[day] = 1 << bit
 
     def position(self, day: Column | str) -> Column:
         """A snapshot's place in the calendar, from 0."""
@@ -33,24 +39,19 @@ class Calendar:
         """The previous snapshot; null before the first."""
         return F.get(self.array, self.position(day) - 1)
 
-    def mark(self, day: Column | str) -> list[Column]:
-        """A snapshot as one bit in a row of 64-bit words.
+    def to_bits(self, day: str) -> dict[str, Column]:
+        """A snapshot as one bit in a few ``bigint`` columns, by column name.
 
         Sets of snapshots in this form merge with ``bit_or``, which Spark aggregates by hashing,
         whereas ``collect_set`` makes it sort every student row.
         """
-        position = self.position(day)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % _WORD_BITS)
-        return [
-            F.when(position.between(start, start + _WORD_BITS - 1), bit).otherwise(0)
-            for start in range(0, len(self.dates) or 1, _WORD_BITS)
+        return {word: lookup(day, bits, "bigint") for word, bits in self._words.items()}
+
+    def from_bits(self) -> Column:
+        """The snapshots whose bits are set in the columns of ``to_bits``, in order."""
+        slots = [
+            f"IF({word} & {bit} > 0, DATE'{day}', {_NO_SNAPSHOT})"
+            for word, bits in self._words.items()
+            for day, bit in bits.items()
         ]
-
-    def marked(self, words: list[str]) -> Column:
-        """The snapshots whose bits are set in the named words, in order."""
-
-        def is_set(_: Column, position: Column) -> Column:
-            word = F.get(F.array(words), (position / _WORD_BITS).cast("int"))
-            return F.getbit(word, position % _WORD_BITS) == 1
-
-        return F.filter(self.array, is_set)
+        return F.expr(f"array_remove(array({', '.join([_NO_SNAPSHOT, *slots])}), {_NO_SNAPSHOT})")

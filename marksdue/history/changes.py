@@ -47,8 +47,7 @@ def returns(sessions: DataFrame, calendar: Calendar, excluded_sessions: DataFram
         .where("missed_snapshots > 0")
         .withColumn("session_id", session_identifier("class_day"))
     )
-    closed = excluded_sessions.select("session_id")
-    return flag_listed(gaps, F.col("session_id"), closed, "already_excluded")
+    return flag_listed(gaps, "session_id", excluded_sessions, "already_excluded")
 
 
 def late_listings(sessions: DataFrame, calendar: Calendar) -> DataFrame:
@@ -76,7 +75,8 @@ def overdue_streaks(
     shortest: int = SHORTEST_STREAK,
 ) -> DataFrame:
     """Runs of consecutive snapshots in each of which a teacher had some overdue session."""
-    overdue = sightings(sessions).where(F.datediff("snapshot_date", "class_day") > overdue_after_days)
+    age = F.datediff("snapshot_date", "class_day")
+    overdue = sightings(sessions).where(age > overdue_after_days)
     in_time_order = Window.partitionBy("teacher").orderBy("snapshot_date")
     # Within a streak the calendar position and the row number rise in step.
     streak = calendar.position("snapshot_date") - F.row_number().over(in_time_order)
@@ -104,7 +104,8 @@ def double_bookings(sessions: DataFrame) -> DataFrame:
         F.sort_array(F.flatten(F.collect_list("seen"))).alias("seen"),
     )
     listed_twice = F.filter("seen", lambda day, at: day == F.get("seen", at + 1))
-    return slots.where("sessions > 1").withColumn("last_together", F.array_max(listed_twice)).drop("seen")
+    booked_twice = slots.where("sessions > 1")
+    return booked_twice.withColumn("last_together", F.array_max(listed_twice)).drop("seen")
 
 
 @job

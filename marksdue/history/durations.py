@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
+from marksdue.functions.values import sum_if
 from marksdue.history.calendar import Calendar
 from marksdue.history.ledger import ledger_rows
 from marksdue.history.listings import read_history
@@ -25,11 +26,12 @@ def survival(ledger: DataFrame, calendar: Calendar) -> DataFrame:
         .groupBy("class_type", days_open.alias("days_open"))
         .agg(F.count_if(cleared).alias("cleared"), F.count_if(~cleared).alias("censored"))
     )
-    class_type = Window.partitionBy("class_type")
-    at_risk = F.sum(F.col("cleared") + F.col("censored")).over(class_type.orderBy(F.desc("days_open")))
-    still_open = F.product(1 - F.col("cleared") / F.col("at_risk")).over(class_type.orderBy("days_open"))
-    return outcomes.withColumn("at_risk", at_risk).select(
-        "class_type", "days_open", "at_risk", "cleared", "censored", still_open.alias("still_open")
+    up_to_here = Window.partitionBy("class_type").orderBy("days_open")
+    from_here_on = Window.partitionBy("class_type").orderBy(F.desc("days_open"))
+    return (
+        outcomes.withColumn("at_risk", F.expr("sum(cleared + censored)").over(from_here_on))
+        .withColumn("still_open", F.product(F.expr("1 - cleared / at_risk")).over(up_to_here))
+        .select("class_type", "days_open", "at_risk", "cleared", "censored", "still_open")
     )
 
 
@@ -38,8 +40,8 @@ def turnaround(ledger: DataFrame) -> DataFrame:
     waited = F.datediff("cleared_on", "class_day")
     days = F.when(waited < 0, 0).otherwise(waited)
     histogram = count_by(ledger, ["teacher", days.alias("days")])
-    cleared = F.sum(F.when(F.col("days").isNotNull(), F.col("sessions")).otherwise(0))
-    prompt = F.sum(F.when(F.col("days") <= PROMPT_DAYS, F.col("sessions")).otherwise(0))
+    cleared = sum_if(F.col("days").isNotNull(), "sessions")
+    prompt = sum_if(F.col("days") <= PROMPT_DAYS, "sessions")
     return (
         with_running_counts(histogram, ["teacher"], "days", "sessions")
         .groupBy("teacher")

@@ -16,7 +16,7 @@ from marksdue.sources.tables import read_tables
 
 
 def ledger_rows(sessions: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add each tracked session's life span. It is cleared by the first export after its last one."""
+    """Add each tracked session's life span. The first export after its last one clears it."""
     last_seen = F.array_max("seen")
     return sessions.withColumns(
         {

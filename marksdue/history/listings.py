@@ -46,12 +46,12 @@ def distinct_listings(exports: DataFrame, aliases: DataFrame, *columns: str) ->
 
 def tracked_sessions(exports: DataFrame, aliases: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per tracked session, with ``seen``: the snapshots that list it, in order."""
-    marks = {f"mark_{number}": word for number, word in enumerate(calendar.mark("snapshot_date"))}
-    merged = [F.bit_or(name).alias(name) for name in marks]
-    as_typed = exports.withColumns(marks).groupBy(*RAW_SESSION_KEY).agg(*merged)
+    words = calendar.to_bits("snapshot_date")
+    merged = [F.bit_or(word).alias(word) for word in words]
+    as_typed = exports.withColumns(words).groupBy(*RAW_SESSION_KEY).agg(*merged)
     # So few rows per spelling are left by now that a lookup would not pay for its extra scan.
     sessions = with_clean_names(trackable(as_typed), aliases).groupBy(*SESSION_KEY).agg(*merged)
-    return sessions.select(*SESSION_KEY, calendar.marked(list(marks)).alias("seen"))
+    return sessions.select(*SESSION_KEY, calendar.from_bits().alias("seen"))
 
 
 def sightings(sessions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from marksdue.history.changes import movements
 from marksdue.history.listings import distinct_listings, read_history
 from marksdue.operators.filters import drop_null_keys, filter_in
 from marksdue.operators.grouping import keep_first
+from marksdue.operators.joins import join_lookup
 from marksdue.runtime import output_folder
 from marksdue.schemas import POSTING, SESSION_KEY
 from marksdue.sinks.tables import StoredTable
@@ -39,18 +40,25 @@ def upsert_roster(current: StoredTable, roster: DataFrame) -> DataFrame:
     months = sorted({*applied, *offered})
     due = chosen_rows(filter_in(roster, "roster_month", set(offered) - set(applied[:-1])))
     rows = due.selectExpr(
-        "roster_name", "roster_month AS first_month", "roster_month AS last_month", *_FACTS, "true AS fresh"
+        "roster_name",
+        "roster_month AS first_month",
+        "roster_month AS last_month",
+        *_FACTS,
+        "true AS fresh",
     )
     if applied:
         rows = rows.unionByName(current.read().drop("active").withColumn("fresh", F.lit(False)))
-    names = rows.groupBy("roster_name").agg(
-        F.min("first_month").alias("first_month"),
-        F.max_by(F.struct("last_month", *_FACTS), F.struct("last_month", "fresh")).alias("latest"),
-    )
-    active = F.col("latest.last_month").isin(months[-1:])
-    return current.replace(
-        names.select("roster_name", "first_month", "latest.*", active.alias("active")), months=months
+    names = (
+        rows.groupBy("roster_name")
+        .agg(
+            F.min("first_month").alias("first_month"),
+            F.max_by(F.struct("last_month", *_FACTS), F.struct("last_month", "fresh")).alias("row"),
+        )
+        .select("roster_name", "first_month", "row.*")
+        .withColumn("active", F.col("last_month").isin(months[-1:]))
     )
+    current.replace(names, months=months)
+    return current.read()
 
 
 def posting_periods(roster: DataFrame) -> DataFrame:
@@ -66,11 +74,12 @@ def posting_periods(roster: DataFrame) -> DataFrame:
         .groupBy("roster_name", *POSTING, "run")
         .agg(F.min("roster_month").alias("valid_from"), F.max("roster_month").alias("valid_to"))
     )
+    in_time_order = Window.partitionBy("roster_name").orderBy("valid_from")
     return runs.select(
         "roster_name",
         "valid_from",
         "valid_to",
-        F.row_number().over(Window.partitionBy("roster_name").orderBy("valid_from")).alias("version_no"),
+        F.row_number().over(in_time_order).alias("version_no"),
         *POSTING,
         F.col("valid_to").isin(months[-1:]).alias("is_current"),
     )
@@ -82,20 +91,22 @@ def posting_at_class_time(sessions: DataFrame, roster: DataFrame) -> DataFrame:
     Each roster row is valid until the name's next one, which makes this as-of join a join on the
     name with at most one match.
     """
-    in_time_order = Window.partitionBy("roster_name").orderBy("roster_month")
-    postings = chosen_rows(roster).withColumn("next_month", F.lead("roster_month").over(in_time_order))
-    in_force = F.expr(
-        "teacher = roster_name AND roster_month <= class_month"
-        " AND (next_month IS NULL OR class_month < next_month)"
+    in_time_order = Window.partitionBy("teacher").orderBy("roster_month")
+    postings = (
+        chosen_rows(roster)
+        .withColumnRenamed("roster_name", "teacher")
+        .withColumn("next_month", F.lead("roster_month").over(in_time_order))
     )
-    return (
-        sessions.withColumn("class_month", month_key("class_day"))
-        .join(postings, in_force, "left")
-        .select(*SESSION_KEY, "roster_month", "teacher_center", "teacher_area")
+    in_force = F.expr("roster_month <= class_month AND coalesce(class_month < next_month, true)")
+    dated = sessions.withColumn("class_month", month_key("class_day"))
+    return join_lookup(dated, postings, ["teacher"], where=in_force).select(
+        *SESSION_KEY, "roster_month", "teacher_center", "teacher_area"
     )
 
 
-def area_transfers(sessions: DataFrame, calendar: Calendar, roster: DataFrame, runs: Runs) -> DataFrame:
+def area_transfers(
+    sessions: DataFrame, calendar: Calendar, roster: DataFrame, runs: Runs
+) -> DataFrame:
     """Carried-over sessions whose teacher's area differs between two runs in a row."""
     areas = chosen_rows(runs.select_months(roster)).withColumnRenamed("roster_name", "teacher")
 
@@ -126,13 +137,16 @@ def roster_current_upsert(spark: SparkSession, data_dir: str, out: str | None =
 def roster_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each teacher's positions, centers and areas with their periods, and return them."""
     history = StoredTable(spark, output_folder(spark, out, "roster-history"))
-    return history.replace(posting_periods(read_table(spark, data_dir, "roster")))
+    history.replace(posting_periods(read_table(spark, data_dir, "roster")))
+    return history.read()
 
 
 @job
 def backlog_by_roster_at_class_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge each session to the center and area that its teacher had when it took place."""
-    exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
+    exports, aliases, roster = read_tables(
+        spark, data_dir, "raw_export", "teacher_aliases", "roster"
+    )
     return posting_at_class_time(distinct_listings(exports, aliases), roster)
 
 

@@ -52,12 +52,14 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
 @job
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster names to propose for the teachers whom no roster knows."""
-    exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
+    exports, aliases, roster = read_tables(
+        spark, data_dir, "raw_export", "teacher_aliases", "roster"
+    )
     roster_names = materialize(distinct_values(roster, "roster_name"))
     return suggest_aliases(materialize(unknown_names(exports, aliases, roster_names)), roster_names)
 
 
 @job
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each alias finally leads. The report applies aliases once, so chains need flattening."""
+    """Where each alias finally leads. Reports apply aliases once, so chains need flattening."""
     return resolve_alias_chains(read_table(spark, data_dir, "teacher_aliases"))

@@ -7,6 +7,7 @@ from marksdue.catalog import job
 from marksdue.functions.text import sorted_words
 from marksdue.identity.names import alias_links, all_tidy_names, tidy_names
 from marksdue.operators.graphs import connected_components
+from marksdue.operators.joins import join_lookup
 from marksdue.operators.minhash import similar_pairs
 from marksdue.runtime import materialize
 from marksdue.sources.tables import read_tables
@@ -32,7 +33,7 @@ def cluster_names(names: DataFrame, links: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.count_if("in_roster").alias("roster_names"),
     )
-    return members.join(clusters, "cluster").drop("cluster", "in_roster")
+    return join_lookup(members, clusters, ["cluster"]).drop("cluster", "in_roster")
 
 
 @job
@@ -46,7 +47,9 @@ def teacher_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_similar_names(spark: SparkSession, data_dir: str, threshold: float = SIMILARITY) -> DataFrame:
+def approx_similar_names(
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY
+) -> DataFrame:
     """Near-duplicate names across exports and rosters, found without comparing every pair."""
     exports, roster = read_tables(spark, data_dir, "raw_export", "roster")
     names = tidy_names(roster, exports.select("teacher")).select("tidy_name")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from marksdue.catalog import job
 from marksdue.functions.text import sorted_words, trigrams, words
 from marksdue.functions.values import fill_default, jaccard
-from marksdue.identity.names import unknown_names
+from marksdue.identity.names import off_roster, unknown_names
 from marksdue.models.classifier import fit_classifier, probability
-from marksdue.models.scores import record_scores
+from marksdue.models.scores import record_accuracy
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.grouping import distinct_values
-from marksdue.operators.joins import with_tidy_names, without_listed
-from marksdue.operators.name_joins import abbreviations, lookalikes
+from marksdue.operators.joins import with_tidy_names
+from marksdue.operators.name_joins import variants
 from marksdue.runtime import concurrently, materialize, output_folder
 from marksdue.sources.tables import read_tables
 
@@ -23,10 +23,9 @@ FOLDS = 3
 
 def names_to_match(exports: DataFrame, aliases: DataFrame, roster_names: DataFrame) -> DataFrame:
     """The unknown names, and the aliases that lead onto the roster with their ``known_match``."""
-    labelled = (
-        without_listed(aliases, F.col("alias_name"), roster_names)
-        .join(roster_names.toDF("canonical_name"), "canonical_name", "left_semi")
-        .selectExpr("alias_name AS teacher", "canonical_name AS known_match")
+    corrections = aliases.selectExpr("alias_name AS teacher", "canonical_name AS known_match")
+    labelled = off_roster(corrections, roster_names).join(
+        roster_names.toDF("known_match"), "known_match", "left_semi"
     )
     both = union_by_name(labelled, unknown_names(exports, aliases, roster_names))
     return both.groupBy("teacher").agg(F.max("known_match").alias("known_match"))
@@ -49,53 +48,54 @@ def pair_features() -> dict[str, Column]:
     }
 
 
+def candidate_matches(names: DataFrame, roster_names: DataFrame) -> DataFrame:
+    """Each of ``names_to_match`` with every ``roster_name`` that it may be a variant of."""
+    names = materialize(with_tidy_names(names, into="name").where("name <> ''"))
+    roster = materialize(with_tidy_names(roster_names, "roster_name", "other").where("other <> ''"))
+    pairs = variants(names.select("name").distinct(), roster.select("other").distinct())
+    return pairs.join(names, "name").join(roster, "other")
+
+
 def match_names(names: DataFrame, roster_names: DataFrame) -> DataFrame:
     """Add the likeliest roster name and its ``score`` to ``names_to_match``.
 
     The names are split into folds, and each is scored by a model that was trained on the others,
-    so no name's own alias has a part in its prediction. A name without a lookalike gets no guess.
+    so no name's own alias has a part in its prediction. A name without candidates gets no guess.
     """
-    spark, features = names.sparkSession, pair_features()
-    names = materialize(with_tidy_names(names).withColumnRenamed("tidy_name", "name"))
-    roster = materialize(with_tidy_names(roster_names, "roster_name").withColumnRenamed("tidy_name", "other"))
-    typed = names.select("name").where("name <> ''").distinct()
-    listed = roster.select("other").where("other <> ''").distinct()
+    names, features = materialize(names), pair_features()
     pairs = materialize(
-        lookalikes(typed, listed)
-        .union(abbreviations(typed, listed))
-        .distinct()
-        .join(names, "name")
-        .join(roster, "other")
+        candidate_matches(names, roster_names)
         .withColumns(features)
         .withColumn("fold", F.pmod(F.hash("teacher"), F.lit(FOLDS)))
-        .selectExpr("teacher", "roster_name", "fold", "roster_name = known_match AS right", *features)
+        .withColumn("correct", F.col("roster_name") == F.col("known_match"))
+        .select("teacher", "roster_name", "fold", "correct", *features)
     )
-    examples = pairs.where(F.col("right").isNotNull())
-    models = concurrently(
-        spark,
-        [
-            partial(fit_classifier, examples.where(F.col("fold") != fold), list(features), "right")
-            for fold in range(FOLDS)
-        ],
-    )
-    chance = F.get(F.array([probability(model, list(features)) for model in models]), "fold")
-    # Only one candidate can be right, so several likely ones have to share their confidence.
-    guesses = pairs.withColumn("chance", chance).groupBy("teacher").agg(
-        F.min_by("roster_name", F.struct(-F.col("chance"), "roster_name")).alias("predicted_match"),
-        (F.max("chance") / F.greatest(F.sum("chance"), F.lit(1.0))).alias("score"),
+
+    def chance_in(fold: int) -> Column:
+        examples = pairs.where(f"correct IS NOT NULL AND fold <> {fold}")
+        return probability(fit_classifier(examples, list(features), "correct"), list(features))
+
+    chances = concurrently(names.sparkSession, [partial(chance_in, fold) for fold in range(FOLDS)])
+    guesses = (
+        pairs.withColumn("chance", F.get(F.array(chances), "fold"))
+        .groupBy("teacher")
+        .agg(
+            F.expr("min_by(roster_name, struct(-chance, roster_name)) AS predicted_match"),
+            # Only one candidate can be right, so several likely ones share their confidence.
+            F.expr("max(chance) / greatest(sum(chance), 1D) AS score"),
+        )
     )
-    return names.select("teacher", "known_match").join(guesses, "teacher", "left")
+    return names.join(guesses, "teacher", "left")
 
 
 @job
 def learned_name_matcher(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pick a roster name for each unknown name, and record how often known aliases are hit."""
-    exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
+    exports, aliases, roster = read_tables(
+        spark, data_dir, "raw_export", "teacher_aliases", "roster"
+    )
     roster_names = materialize(distinct_values(roster, "roster_name"))
     matches = materialize(match_names(names_to_match(exports, aliases, roster_names), roster_names))
-    scores = matches.selectExpr(
-        "count(known_match) AS labelled_names",
-        "try_divide(count_if(predicted_match = known_match), count(known_match)) AS accuracy",
-    )
-    record_scores(spark, output_folder(spark, out, "name-matcher"), **scores.first().asDict())
+    folder = output_folder(spark, out, "name-matcher")
+    record_accuracy(matches, "known_match", "predicted_match", folder)
     return matches

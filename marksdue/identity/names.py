@@ -8,10 +8,15 @@ from marksdue.operators.grouping import distinct_values
 from marksdue.operators.joins import with_clean_names, with_tidy_names, without_listed
 
 
+def off_roster(rows: DataFrame, roster_names: DataFrame) -> DataFrame:
+    """The rows whose ``teacher`` is not in a one-column table of roster names."""
+    return without_listed(rows, "teacher", roster_names.toDF("teacher"))
+
+
 def unknown_names(exports: DataFrame, aliases: DataFrame, roster_names: DataFrame) -> DataFrame:
     """The non-empty clean names of the exports that no roster month lists, as ``teacher``."""
     clean = with_clean_names(distinct_values(exports, "teacher"), aliases).select("teacher")
-    return without_listed(clean.where("teacher <> ''").distinct(), F.col("teacher"), roster_names)
+    return off_roster(clean.where("teacher <> ''").distinct(), roster_names)
 
 
 def tidy_names(roster: DataFrame, *others: DataFrame) -> DataFrame:
@@ -40,6 +45,6 @@ def all_tidy_names(
 
 def alias_links(aliases: DataFrame) -> DataFrame:
     """The tidied, non-empty ends of every alias, as ``name`` and ``other``."""
-    ends = with_tidy_names(aliases, "alias_name").withColumnRenamed("tidy_name", "name")
-    ends = with_tidy_names(ends, "canonical_name").withColumnRenamed("tidy_name", "other")
+    ends = with_tidy_names(aliases, "alias_name", into="name")
+    ends = with_tidy_names(ends, "canonical_name", into="other")
     return ends.where("name <> '' AND other <> ''").select("name", "other")

@@ -15,7 +15,7 @@ from marksdue.operators.columns import union_by_name
 from marksdue.operators.graphs import follow_chains
 from marksdue.operators.grouping import keep_first
 from marksdue.operators.joins import per_distinct, with_tidy_names
-from marksdue.operators.name_joins import abbreviations, lookalikes, word_set
+from marksdue.operators.name_joins import variants, word_set
 from marksdue.runtime import materialize
 from marksdue.schemas import RAW_SESSION_KEY
 from marksdue.sources.tables import read_tables
@@ -62,16 +62,18 @@ def footprints(exports: DataFrame, roster: DataFrame) -> DataFrame:
     staff = roster.withColumnRenamed("roster_name", "teacher")
     listed = per_distinct(staff, ["teacher"], with_tidy_names).selectExpr(
         "tidy_name AS name",
-        "stack(2, 'center', teacher_center, NULL, 'month', roster_month, teacher_center) AS (kind, value, place)",
+        """stack(2,
+            'center', teacher_center, NULL,
+            'month', roster_month, teacher_center
+        ) AS (kind, value, place)""",
     )
+    # Values and places are only ever compared, so their hashes do, and are cheaper to group.
+    place = F.when(F.col("place").isNotNull(), F.xxhash64("place"))
     return (
         taught.union(listed)
         .where("name <> '' AND value IS NOT NULL")
         .groupBy("name", "kind", F.xxhash64("value").alias("value"))
-        .agg(
-            F.expr("min(nvl2(place, xxhash64(place), NULL)) AS first_place"),
-            F.expr("max(nvl2(place, xxhash64(place), NULL)) AS last_place"),
-        )
+        .agg(F.min(place).alias("first_place"), F.max(place).alias("last_place"))
     )
 
 
@@ -85,7 +87,16 @@ def describe_names(names: DataFrame, traces: DataFrame) -> DataFrame:
         F.expr("count_if(kind = 'month') AS months"),
         F.expr("count_if(kind = 'month' AND first_place <> last_place) AS conflicting_months"),
     )
-    return names.withColumnRenamed("tidy_name", "name").join(counts, "name", "left").fillna(0)
+    several_people = (
+        f"clashing_slots >= greatest({FEWEST_CONFLICTS}, {CLASHING_SLOT_SHARE} * slots) OR"
+        f" conflicting_months >= greatest({FEWEST_CONFLICTS}, {CONFLICTING_MONTH_SHARE} * months)"
+    )
+    return (
+        names.withColumnRenamed("tidy_name", "name")
+        .join(counts, "name", "left")
+        .fillna(0)
+        .withColumn("several_people", F.expr(several_people))
+    )
 
 
 def candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -94,14 +105,12 @@ def candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
     Each pair comes once, with the better established name as ``other``.
     """
     strays, everyone = names.where("NOT in_roster").select("name"), names.select("name")
-    pairs = union_by_name(
-        lookalikes(strays, everyone),
-        abbreviations(strays, everyone),
-        alias_links(aliases).withColumn("aliased", F.lit(True)),
-    ).where("name <> other")
+    aliased = alias_links(aliases).withColumn("aliased", F.lit(True))
     standing = names.select("name", F.struct("in_roster", "traces", "name", "centers"))
     return (
-        pairs.join(standing.toDF("name", "one"), "name")
+        union_by_name(variants(strays, everyone), aliased)
+        .where("name <> other")
+        .join(standing.toDF("name", "one"), "name")
         .join(standing.toDF("other", "two"), "other")
         .groupBy(
             F.least("one", "two")["name"].alias("name"),
@@ -112,30 +121,38 @@ def candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def weigh_pairs(pairs: DataFrame, traces: DataFrame) -> DataFrame:
-    """Add each pair's ``log_odds`` of being one person, and the ``evidence`` behind them.
+def shared_traces(pairs: DataFrame, traces: DataFrame) -> DataFrame:
+    """What the two names of a pair have in common, for the pairs that have anything.
 
     Only the traces of the lesser name are copied per pair and looked up among the other's.
     """
     theirs = traces.toDF("other", "kind", "value", "their_first", "their_last")
-    together = "(first_place IN (their_first, their_last) OR last_place IN (their_first, their_last))"
-    shared = (
+    together = "first_place IN (their_first, their_last) OR last_place IN (their_first, their_last)"
+    return (
         pairs.join(traces, "name")
-        .join(theirs, ["other", "kind", "value"])
+        .join(theirs, ["value", "other", "kind"])
         .groupBy("name", "other")
         .agg(
-            *[F.count_if(F.col("kind") == kind).alias(f"shared_{kind}s") for kind in ("student", "center", "month")],
-            F.expr(f"count_if(kind = 'slot' AND {together}) AS shared_sessions"),
-            F.expr(f"count_if(kind = 'slot' AND NOT {together}) AS clashes"),
+            F.expr("count_if(kind = 'student') AS shared_students"),
+            F.expr("count_if(kind = 'center') AS shared_centers"),
+            F.expr("count_if(kind = 'month') AS shared_months"),
+            F.expr(f"count_if(kind = 'slot' AND ({together})) AS shared_sessions"),
+            F.expr(f"count_if(kind = 'slot' AND NOT ({together})) AS clashes"),
         )
     )
-    facts = pairs.join(shared, ["name", "other"], "left").fillna(0).withColumns(
-        {"edits": F.levenshtein("name", "other"), "same_words": word_set("name") == word_set("other")}
-    )
-    weights = " + ".join(f"IF({test}, {weight}D, 0D)" for test, weight in EVIDENCE.values())
-    found = ", ".join(f"IF({test}, '{label}', NULL)" for label, (test, _) in EVIDENCE.items())
-    return facts.selectExpr(
-        "name", "other", f"{PRIOR_LOG_ODDS}D + {weights} AS log_odds", f"concat_ws('|', {found}) AS evidence"
+
+
+def weigh_pairs(pairs: DataFrame, traces: DataFrame) -> DataFrame:
+    """Each pair with its ``log_odds`` of being one person, and the ``evidence`` behind them."""
+    weights = [F.when(F.expr(test), weight).otherwise(0.0) for test, weight in EVIDENCE.values()]
+    found = [F.when(F.expr(test), label) for label, (test, _) in EVIDENCE.items()]
+    return (
+        pairs.join(shared_traces(pairs, traces), ["name", "other"], "left")
+        .fillna(0)
+        .withColumn("edits", F.levenshtein("name", "other"))
+        .withColumn("same_words", word_set("name") == word_set("other"))
+        .withColumn("log_odds", sum(weights, F.lit(PRIOR_LOG_ODDS)))
+        .select("name", "other", "log_odds", F.concat_ws("|", *found).alias("evidence"))
     )
 
 
@@ -148,24 +165,25 @@ def resolve_people(names: DataFrame, traces: DataFrame, aliases: DataFrame) -> D
     """
     traces = materialize(traces)
     names = materialize(describe_names(names, traces))
-    likely = weigh_pairs(materialize(candidate_pairs(names, aliases)), traces).where("log_odds > 0")
-    links = materialize(keep_first(likely.withColumn("doubt", -F.col("log_odds")), ["name"], ["doubt", "other"]))
-    people = follow_chains(links.selectExpr("name AS node", "other AS target")).selectExpr("node AS name", "target")
-    several_people = (
-        f"clashing_slots >= greatest({FEWEST_CONFLICTS}, {CLASHING_SLOT_SHARE} * slots)"
-        f" OR conflicting_months >= greatest({FEWEST_CONFLICTS}, {CONFLICTING_MONTH_SHARE} * months)"
-    )
-    return names.join(links, "name", "left").join(people, "name", "left").selectExpr(
-        "name AS tidy_name",
-        "coalesce(target, name) AS person",
-        "in_roster",
-        "other AS linked_to",
-        "1 / (1 + exp(-log_odds)) AS link_confidence",
-        "evidence",
-        "slots",
-        "clashing_slots",
-        "conflicting_months",
-        f"{several_people} AS several_people",
+    weighed = weigh_pairs(materialize(candidate_pairs(names, aliases)), traces)
+    likely = weighed.where("log_odds > 0").withColumn("doubt", -F.col("log_odds"))
+    links = materialize(keep_first(likely, ["name"], ["doubt", "other"]))
+    chains = follow_chains(links.selectExpr("name AS node", "other AS target"))
+    return (
+        names.join(links, "name", "left")
+        .join(chains.withColumnRenamed("node", "name"), "name", "left")
+        .selectExpr(
+            "name AS tidy_name",
+            "coalesce(target, name) AS person",
+            "in_roster",
+            "other AS linked_to",
+            "1 / (1 + exp(-log_odds)) AS link_confidence",
+            "evidence",
+            "slots",
+            "clashing_slots",
+            "conflicting_months",
+            "several_people",
+        )
     )
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.functions.dates import month_key
+from marksdue.functions.values import fill_default
 from marksdue.history.listings import distinct_listings
 from marksdue.operators.grouping import count_by
+from marksdue.operators.joins import flag_listed, join_lookup
 from marksdue.runtime import materialize
 from marksdue.schemas import SESSION_KEY
 from marksdue.sources.tables import periods, read_tables
@@ -21,83 +23,111 @@ SHARED_AREA = "Shared Account"
 # A student's or center's regular teachers are those who hold at least this share of its sessions.
 REGULAR_SHARE = 0.05
 # How much a center's vote is worth beside a student's.
-CENTER_SAY = 0.05
+CENTER_WEIGHT = 0.05
 # How much of a vote is left for a teacher who, by the roster, had not joined yet or had left.
-OFF_ROSTER_SAY = 0.25
+OFF_ROSTER_WEIGHT = 0.25
 # The votes that go to "somebody else", so that thin evidence gives low confidence.
 DOUBT = 0.5
 
+_WITNESS = ["witness", "is_student"]
 
-def roster_spans(roster: DataFrame) -> DataFrame:
-    """Per name: whether its latest month makes it a ``shared`` account, and when it was listed.
 
-    ``left_after`` is null for a name that the newest roster still lists.
-    """
-    is_shared = F.col("teacher_area").eqNullSafe(SHARED_AREA)
+def shared_accounts(roster: DataFrame) -> DataFrame:
+    """The names, as ``teacher``, whose latest known area is the one for shared accounts."""
+    return (
+        roster.where("teacher_area IS NOT NULL")
+        .groupBy(F.col("roster_name").alias("teacher"))
+        .agg(
+            F.max("roster_month").alias("last_listed"),
+            F.max(F.when(F.col("teacher_area") == SHARED_AREA, F.col("roster_month"))).alias(
+                "last_shared"
+            ),
+        )
+        .where("last_shared = last_listed")
+        .select("teacher")
+    )
+
+
+def employment(roster: DataFrame) -> DataFrame:
+    """Per ``candidate``, the months ``joined_in`` and ``left_after``; null if still listed."""
     last_month = F.max("roster_month")
-    return roster.groupBy(F.col("roster_name").alias("teacher")).agg(
-        F.max(F.when(F.col("teacher_area").isNotNull(), F.struct("roster_month", is_shared.alias("shared")))).shared.alias("shared"),
-        F.min("roster_month").alias("joined_in"),
-        F.when(~last_month.isin(periods(roster, "roster_month")[-1:]), last_month).alias("left_after"),
+    has_left = ~last_month.isin(periods(roster, "roster_month")[-1:])
+    return roster.groupBy(F.col("roster_name").alias("candidate")).agg(
+        F.min("roster_month").alias("joined_in"), F.when(has_left, last_month).alias("left_after")
     )
 
 
 def witnesses(attendance: DataFrame) -> DataFrame:
     """One row per session and student or center that takes part in it."""
     both = attendance.selectExpr(
-        *SESSION_KEY, "stack(2, true, code, false, center_name) AS (is_student, witness)"
+        *SESSION_KEY, "stack(2, code, true, center_name, false) AS (witness, is_student)"
     )
     return both.where("witness IS NOT NULL").distinct()
 
 
 def regular_teachers(personal: DataFrame) -> DataFrame:
     """Each witness's regular teachers as ``candidate``, with their ``share`` of its sessions."""
-    key = ["is_student", "witness"]
-    counts = count_by(witnesses(personal), [*key, F.col("teacher").alias("candidate")])
-    totals = counts.groupBy(*key).agg(F.sum("sessions").alias("total"))
-    shares = counts.join(totals, key).selectExpr(*key, "candidate", "sessions / total AS share")
-    return shares.where(F.col("share") >= REGULAR_SHARE)
+    counts = count_by(witnesses(personal), [*_WITNESS, F.col("teacher").alias("candidate")])
+    totals = counts.groupBy(*_WITNESS).agg(F.sum("sessions").alias("total"))
+    return (
+        join_lookup(counts, totals, _WITNESS)
+        .selectExpr(*_WITNESS, "candidate", "sessions / total AS share")
+        .where(F.col("share") >= REGULAR_SHARE)
+    )
 
 
-def attribute_sessions(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> DataFrame:
-    """One row per session of a shared account, with a ``suggested_teacher`` if there is one."""
-    spans = materialize(roster_spans(roster))
-    attendance = materialize(
-        distinct_listings(exports, aliases, "code", "center_name").join(spans.select("teacher", "shared"), "teacher", "left")
-    )
-    shared, personal = attendance.where("shared"), attendance.where("shared IS NOT TRUE AND teacher <> ''")
+def count_votes(shared: DataFrame, personal: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per shared session and free ``candidate``, the ``votes`` and how many ``students`` voted."""
+    vote = F.col("share") * F.when(F.col("is_student"), 1.0).otherwise(CENTER_WEIGHT)
     busy = personal.selectExpr("teacher AS candidate", "class_day", "start_time").distinct()
     month = month_key("class_day")
     employed = month.between(F.col("joined_in"), F.coalesce("left_after", month))
-    votes = (
-        witnesses(shared)
-        .join(regular_teachers(personal), ["is_student", "witness"])
+    return (
+        join_lookup(witnesses(shared), regular_teachers(personal), _WITNESS, "inner")
         .groupBy(*SESSION_KEY, "candidate")
         .agg(
-            F.expr(f"sum(CAST(share * IF(is_student, 1, {CENTER_SAY}) AS decimal(8, 6))) AS votes"),
+            # Decimals add up to the same sum in any order, so ties always fall the same way.
+            F.sum(vote.cast("decimal(8, 6)")).alias("votes"),
             F.count_if("is_student").alias("students"),
         )
         .join(busy, busy.columns, "left_anti")
-        .join(spans.withColumnRenamed("teacher", "candidate"), "candidate", "left")
-        .withColumn("votes", F.col("votes") * F.when(employed, 1.0).otherwise(OFF_ROSTER_SAY))
+        .transform(join_lookup, employment(roster), ["candidate"])
+        .withColumn("votes", F.col("votes") * F.when(employed, 1.0).otherwise(OFF_ROSTER_WEIGHT))
     )
-    verdicts = votes.groupBy(*SESSION_KEY).agg(
-        F.max(F.struct("votes", "students", "candidate")).alias("best"),
-        F.sum("votes").alias("all_votes"),
-        F.count("*").alias("candidates"),
+
+
+def attribute_sessions(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per session of a shared account, with a ``suggested_teacher`` if there is one."""
+    listed = distinct_listings(exports, aliases, "code", "center_name")
+    attendance = materialize(flag_listed(listed, "teacher", shared_accounts(roster), "shared"))
+    shared, personal = attendance.where("shared"), attendance.where("NOT shared AND teacher <> ''")
+    verdicts = (
+        count_votes(shared, personal, roster)
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.max(F.struct("votes", "students", "candidate")).alias("best"),
+            F.sum("votes").alias("all_votes"),
+            F.count("*").alias("candidates"),
+        )
     )
-    return shared.select(*SESSION_KEY).distinct().join(verdicts, SESSION_KEY, "left").selectExpr(
-        "teacher AS shared_account",
-        *SESSION_KEY[1:],
-        "best.candidate AS suggested_teacher",
-        f"best.votes / (all_votes + {DOUBT}) AS confidence",
-        "CASE WHEN best.students > 0 THEN 'students' WHEN best.students = 0 THEN 'center' ELSE 'none' END AS basis",
-        "coalesce(best.students, 0) AS shared_students",
-        "coalesce(candidates, 0) AS candidates",
+    students = F.col("best.students")
+    basis = F.when(students > 0, "students").when(students == 0, "center").otherwise("none")
+    sessions = shared.select(*SESSION_KEY).distinct()
+    return sessions.join(verdicts, SESSION_KEY, "left").select(
+        F.col("teacher").alias("shared_account"),
+        "class_day",
+        "start_time",
+        "class_type",
+        F.col("best.candidate").alias("suggested_teacher"),
+        (F.col("best.votes") / (F.col("all_votes") + DOUBT)).alias("confidence"),
+        basis.alias("basis"),
+        fill_default(students, 0).alias("shared_students"),
+        fill_default("candidates", 0).alias("candidates"),
     )
 
 
 @job
 def shared_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest whom to ask for the marks of each session that was booked on a shared account."""
-    return attribute_sessions(*read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster"))
+    tables = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
+    return attribute_sessions(*tables)

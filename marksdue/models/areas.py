@@ -6,23 +6,26 @@ from pyspark.sql import functions as F
 from marksdue.catalog import job
 from marksdue.history.listings import listings
 from marksdue.history.roster import chosen_rows
-from marksdue.models.scores import record_scores
+from marksdue.models.scores import record_accuracy
 from marksdue.operators.filters import filter_in
 from marksdue.operators.grouping import count_by
+from marksdue.operators.joins import join_lookup
 from marksdue.operators.routing import Routes
 from marksdue.runtime import materialize, output_folder
 from marksdue.schemas import RAW_SESSION_KEY
 from marksdue.sources.tables import read_area_routes, read_tables
 
-# What a teacher's sessions are matched on, from sharp to vague, and the say that each match has.
+# What a teacher's sessions are matched on, from sharp to vague, and the weight of each match.
 CLUES = {
-    "center_name, channel": 1.0,
-    "center_name, NULL": 0.5,
-    "class_type, channel": 0.05,
-    "NULL, NULL": 0.01,
+    ("center_name", "channel"): 1.0,
+    ("center_name",): 0.5,
+    ("class_type", "channel"): 0.05,
+    (): 0.01,
 }
 # Votes are whole numbers, so that taking one out again leaves no trace of it.
 VOTES_PER_TEACHER = 1_000
+# These keep a clue that few teachers show from counting for much.
+UNDECIDED_VOTES = 500
 
 
 def known_areas(roster: DataFrame, routes: Routes) -> DataFrame:
@@ -35,14 +38,18 @@ def known_areas(roster: DataFrame, routes: Routes) -> DataFrame:
 def teaching_profiles(exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per teacher and ``clue``, the ``share`` of their sessions that show it."""
     as_typed = exports.select(*RAW_SESSION_KEY, "center_name", "channel").distinct()
-    counts = count_by(listings(as_typed, aliases), ["teacher", "center_name", "channel", "class_type"])
-    clues = ", ".join(f"array('{kind}', {clue}), {say}D" for kind, (clue, say) in enumerate(CLUES.items()))
+    clues = [
+        F.struct(F.array(F.lit(str(kind)), *names).alias("clue"), F.lit(weight).alias("weight"))
+        for kind, (names, weight) in enumerate(CLUES.items())
+    ]
+    all_sessions = F.max("sessions").over(Window.partitionBy("teacher"))
     return (
-        counts.repartition("teacher")
-        .selectExpr("teacher", "sessions", f"stack({len(CLUES)}, {clues}) AS (clue, say)")
-        .groupBy("teacher", "clue", "say")
+        count_by(listings(as_typed, aliases), ["teacher", "center_name", "channel", "class_type"])
+        .repartition("teacher")
+        .select("teacher", "sessions", F.inline(F.array(clues)))
+        .groupBy("teacher", "clue", "weight")
         .agg(F.sum("sessions").alias("sessions"))
-        .withColumn("share", F.col("sessions") / F.max("sessions").over(Window.partitionBy("teacher")))
+        .withColumn("share", F.col("sessions") / all_sessions)
     )
 
 
@@ -64,10 +71,9 @@ def predict_areas(profiles: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.sum("own_votes").alias("votes"))
         .withColumn("all_votes", F.sum("votes").over(Window.partitionBy("clue")))
     )
-    # Half a teacher's worth of undecided votes keeps a thinly attested clue from having much say.
-    support = F.expr(f"say * share * others / (all_votes - own_votes + {VOTES_PER_TEACHER // 2})")
+    support = F.expr(f"weight * share * others / (all_votes - own_votes + {UNDECIDED_VOTES})")
     best = (
-        profiles.join(votes, "clue")
+        join_lookup(profiles, votes, ["clue"], "inner")
         .withColumn("others", F.expr("votes - IF(area = known_area, own_votes, 0)"))
         .where("others > 0")
         .groupBy("teacher", "area")
@@ -84,12 +90,11 @@ def predict_areas(profiles: DataFrame, known: DataFrame) -> DataFrame:
 @job
 def infer_teacher_area(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Suggest an area for every teacher, and record how often the known ones are hit."""
-    exports, aliases, roster = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
+    exports, aliases, roster = read_tables(
+        spark, data_dir, "raw_export", "teacher_aliases", "roster"
+    )
     known = known_areas(roster, read_area_routes(spark, data_dir))
     predictions = materialize(predict_areas(teaching_profiles(exports, aliases), known))
-    scores = predictions.selectExpr(
-        "count(known_area) AS labelled_teachers",
-        "try_divide(count_if(predicted_area = known_area), count(known_area)) AS accuracy",
-    )
-    record_scores(spark, output_folder(spark, out, "area-model"), **scores.first().asDict())
+    folder = output_folder(spark, out, "area-model")
+    record_accuracy(predictions, "known_area", "predicted_area", folder)
     return predictions

@@ -7,28 +7,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksdue.runtime import small_table
-
 RIDGE_PENALTY = 1e-3
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], label: str
+) -> LogisticRegressionModel:
     """Learn the boolean ``label``.
 
     One featureless example of each outcome is added as a prior, so that a table with one outcome,
     or none, still gives a model that is not certain.
     """
-    prior = small_table(
-        examples.sparkSession,
-        [([0.0] * len(features), outcome) for outcome in (0.0, 1.0)],
-        "features array<double>, label double",
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        F.lit([0.0] * len(features)), F.col("id") == 1
+    )
+    rows = examples.select(F.array(*features).alias("values"), label).union(prior)
+    vectors = rows.select(
+        array_to_vector(F.col("values")).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
-    rows = examples.select(F.array(*features).alias("features"), F.col(label).cast("double").alias("label"))
-    vectors = rows.union(prior.coalesce(1)).withColumn("features", array_to_vector(F.col("features")))
     return LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(vectors)
 
 
 def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
     """The model as a plain expression, so that scoring stays within generated code."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    weights = zip(features, model.coefficients, strict=True)
+    log_odds = sum((F.col(name) * float(weight) for name, weight in weights), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))

@@ -14,6 +14,7 @@ from marksdue.history.listings import read_history, sightings
 from marksdue.models.classifier import fit_classifier, probability
 from marksdue.models.scores import read_scores, record_scores
 from marksdue.operators.filters import filter_equal
+from marksdue.operators.joins import join_lookup
 from marksdue.runtime import collect_small, concurrently, materialize, output_folder
 from marksdue.schemas import SESSION_KEY
 from marksdue.sinks.manifests import new_edition
@@ -51,17 +52,25 @@ def session_features(sessions: DataFrame, calendar: Calendar) -> DataFrame:
         "fresh_cleared_before": fresh & cleared,
         "fresh_kept_before": fresh & ~cleared,
     }
-    past = Window.partitionBy("teacher").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    counts = [F.count_if(test).alias(name) for name, test in outcomes.items()]
+    in_time_order = Window.partitionBy("teacher").orderBy("snapshot_date")
+    past = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
     habits = (
         listed.groupBy("teacher", "snapshot_date")
-        .agg(F.count("*").alias("backlog"), *[F.count_if(test).alias(name) for name, test in outcomes.items()])
+        .agg(F.count("*").alias("backlog"), *counts)
         .withColumns({name: fill_default(F.sum(name).over(past), 0) for name in outcomes})
     )
-    return listed.join(habits, ["teacher", "snapshot_date"]).selectExpr(
-        *SESSION_KEY, "snapshot_date", "cleared", *[f"{sql} AS {name}" for name, sql in FEATURES.items()]
+    features = [f"{formula} AS {name}" for name, formula in FEATURES.items()]
+    return join_lookup(listed, habits, ["teacher", "snapshot_date"]).selectExpr(
+        *SESSION_KEY, "snapshot_date", "cleared", *features
     )
 
 
+def with_chances(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add ``p_cleared`` to ``session_features``."""
+    return rows.withColumn("p_cleared", probability(model, list(FEATURES)))
+
+
 def held_out_scores(scored: DataFrame) -> dict:
     """The area under the ROC curve and the squared error, beside that of the best constant.
 
@@ -92,29 +101,45 @@ def train_and_test(sessions: DataFrame, calendar: Calendar, out: str) -> DataFra
     """
     if len(calendar.dates) < 3:
         return sessions.limit(0).selectExpr(*SESSION_KEY, "false AS cleared", "0D AS p_cleared")
-    held_out = calendar.dates[-2]
-    rows = materialize(session_features(sessions, calendar).where(F.col("snapshot_date") <= held_out))
+    spark, held_out = sessions.sparkSession, calendar.dates[-2]
+    rows = materialize(session_features(sessions, calendar).where("cleared IS NOT NULL"))
     model = fit_classifier(rows.where(F.col("snapshot_date") < held_out), list(FEATURES), "cleared")
-    scored = filter_equal(rows, "snapshot_date", held_out).select(
-        *SESSION_KEY, "cleared", probability(model, list(FEATURES)).alias("p_cleared")
-    )
-    spark, name = sessions.sparkSession, f"model={new_edition()}"
-    scores, _ = concurrently(spark, [partial(held_out_scores, scored), partial(model.save, f"{out}/{name}")])
+    scored = with_chances(filter_equal(rows, "snapshot_date", held_out), model)
+    name = f"model={new_edition()}"
+    steps = [partial(held_out_scores, scored), partial(model.save, f"{out}/{name}")]
+    scores, _ = concurrently(spark, steps)
     record_scores(spark, out, model=name, held_out=held_out, **scores)
-    return scored
+    return scored.select(*SESSION_KEY, "cleared", "p_cleared")
 
 
-def score_open_sessions(sessions: DataFrame, calendar: Calendar, trained: str) -> DataFrame:
+def score_latest(sessions: DataFrame, calendar: Calendar, trained: str) -> DataFrame:
     """Score the last snapshot's sessions with the model that was last stored in ``trained``."""
     scores = read_scores(sessions.sparkSession, trained)
     if scores is None:
-        raise NoInputError(f"no model has been stored in {trained}")
+        raise NoInputError(f"{trained} holds no model, and training one takes three snapshots")
     model = LogisticRegressionModel.load(f"{trained}/{scores['model']}")
     latest = session_features(sessions, calendar).where(F.col("snapshot_date") == calendar.last)
-    return latest.select(*SESSION_KEY, probability(model, list(FEATURES)).alias("p_cleared"))
+    return with_chances(latest, model).select(*SESSION_KEY, "p_cleared")
 
 
 @job
-def predict_session_clearance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def predict_session_clearance(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Train and store the clearance model; return its held-out predictions beside the outcomes."""
-    return train_and_test(*read_history(spark, data_dir), output_folder(spark, out, "clearance-model"))
+    sessions, calendar = read_history(spark, data_dir)
+    return train_and_test(sessions, calendar, output_folder(spark, out, "clearance-model"))
+
+
+@job
+def score_open_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The chance that each session of the latest export is cleared by the next one.
+
+    It uses the model stored in ``out``, and trains one first if there is none.
+    """
+    sessions, calendar = read_history(spark, data_dir)
+    folder = output_folder(spark, out, "clearance-model")
+    if read_scores(spark, folder) is None:
+        sessions = materialize(sessions)
+        train_and_test(sessions, calendar, folder)
+    return score_latest(sessions, calendar, folder)

@@ -29,12 +29,13 @@ def teacher_series(sessions: DataFrame, calendar: Calendar) -> DataFrame:
         F.count_if(age < 0).alias("upcoming"),
         F.count_if(age.between(0, 6)).alias("intake"),
     )
+    by_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "counts")))
     series = (
         sightings(sessions)
         .groupBy("teacher", "snapshot_date")
         .agg(counts.alias("counts"))
         .groupBy("teacher")
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "counts"))).alias("by_date"))
+        .agg(by_date.alias("by_date"))
         .withColumn("snapshot_date", F.explode(calendar.array))
         .where(F.col("snapshot_date") >= F.array_min(F.map_keys("by_date")))
     )
@@ -59,7 +60,7 @@ def teacher_series(sessions: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def forecast_backlog(sessions: DataFrame, calendar: Calendar, out: str) -> DataFrame:
-    """Forecast the last snapshot from the earlier ones, and record the error in ``out``.
+    """Forecast the last snapshot from the earlier ones; record the squared log error in ``out``.
 
     The regression learns the change from one export to the next, so where there is nothing to
     learn from it repeats the last count. With fewer than three snapshots no row is returned.
@@ -81,14 +82,16 @@ def forecast_backlog(sessions: DataFrame, calendar: Calendar, out: str) -> DataF
     forecasts = latest.selectExpr(*shown, "greatest(expm1(now + prediction), 0D) AS forecast")
     errors = forecasts.selectExpr(
         "count(*) AS teachers",
-        "avg(pow(log1p(forecast) - log1p(actual_sessions), 2)) AS squared_log_error",
-        "avg(pow(log1p(previous_sessions) - log1p(actual_sessions), 2)) AS repeat_squared_log_error",
+        "avg(pow(log1p(forecast) - log1p(actual_sessions), 2)) AS error",
+        "avg(pow(log1p(previous_sessions) - log1p(actual_sessions), 2)) AS error_of_repeating",
     )
     record_scores(sessions.sparkSession, out, **errors.first().asDict())
     return forecasts
 
 
 @job
-def forecast_teacher_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def forecast_teacher_backlog(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Each teacher's forecast for the last export, beside the previous and the actual count."""
     return forecast_backlog(*read_history(spark, data_dir), output_folder(spark, out, "forecast"))

@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marksdue.sinks.manifests import Manifests
 
@@ -15,6 +16,13 @@ def record_scores(spark: SparkSession, out: str, **scores) -> None:
     Manifests(spark, out).add(scores)
 
 
+def record_accuracy(rows: DataFrame, known: str, predicted: str, out: str) -> None:
+    """Record how many rows have a ``known`` answer, and in what share of them it was predicted."""
+    labelled, hits = rows.agg(F.count(known), F.count_if(F.col(predicted) == F.col(known))).first()
+    accuracy = hits / labelled if labelled else None
+    record_scores(rows.sparkSession, out, labelled=labelled, accuracy=accuracy)
+
+
 def read_scores(spark: SparkSession, out: str) -> dict | None:
     """The scores of the last training that was completed in ``out``."""
     return Manifests(spark, out).latest()

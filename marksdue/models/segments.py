@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +40,21 @@ def with_points(teachers: DataFrame) -> DataFrame:
     return teachers.withColumn("point", F.array(scaled))
 
 
+def best_k_means(points: DataFrame, segments: int) -> KMeansModel:
+    """Of a few runs from different starts, the tightest among those that use the most segments."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="weight", maxIter=100, tol=1e-2, seed=seed).fit(points)
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+    models = concurrently(points.sparkSession, [partial(fit, seed) for seed in range(STARTS)])
+    return min(models, key=flaws)
+
+
 def segment_teachers(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add ``segment``, from the best of a few k-means runs.
+    """Add ``segment`` to ``backlog_traits``.
 
     K-means sees each distinct point once, weighted by its teachers. That is the same problem but
     smaller, and no two starting centres can coincide.
@@ -53,17 +66,15 @@ def segment_teachers(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
         return teachers.select(*traits.columns, (place - 1).cast("int").alias("segment"))
     features = array_to_vector(F.col("point"))
-    k_means = partial(KMeans, k=segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-2)
-    models = concurrently(
-        traits.sparkSession,
-        [partial(k_means(seed=seed).fit, points.withColumn("features", features)) for seed in range(STARTS)],
-    )
-    best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
-    return best.transform(teachers.withColumn("features", features)).select(*traits.columns, "segment")
+    model = best_k_means(points.withColumn("features", features), segments)
+    segmented = model.transform(teachers.withColumn("features", features))
+    return segmented.select(*traits.columns, F.col("prediction").alias("segment"))
 
 
 @job
-def teacher_backlog_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def teacher_backlog_segments(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Put each teacher in one of four segments, and write every segment's size and mean traits."""
     segmented = segment_teachers(backlog_traits(ledger_rows(*read_history(spark, data_dir))))
     StoredTable(spark, output_folder(spark, out, "segments")).replace(

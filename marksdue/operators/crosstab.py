@@ -28,7 +28,7 @@ class Crosstab:
     """
 
     def __init__(self, counts: DataFrame):
-        """``counts`` has one row per snapshot, area, teacher and ``month_end`` with ``sessions``."""
+        """``counts`` has the ``sessions`` per snapshot, area, teacher and ``month_end``."""
         by_month = F.map_from_entries(F.collect_list(F.struct("month_end", "sessions")))
         self._lines = materialize(
             counts.repartitionByRange(*LINE_KEY)
@@ -37,9 +37,10 @@ class Crosstab:
             .sortWithinPartitions(*LINE_KEY)
         )
         observed = (
-            self._lines.select("snapshot_date", F.posexplode(F.map_keys("by_month")))
-            .groupBy("snapshot_date", "col")
-            .agg(format_month("col"), F.count_if(F.col("pos") == 0))
+            self._lines.select("*", F.posexplode(F.map_keys("by_month")).alias("at", "month_end"))
+            .groupBy("snapshot_date", "month_end")
+            # Counting each line under its first month only makes the counts add up to the lines.
+            .agg(format_month("month_end"), F.count_if(F.col("at") == 0))
         )
         self.months: dict[date, list[Month]] = defaultdict(list)
         self.line_counts: Counter[date] = Counter()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marksdue.operators.joins import join_lookup
 from marksdue.runtime import materialize
 
 
@@ -13,7 +14,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     false on the way into a loop. A link to itself is an end. Every pass doubles the distance
     covered; once a pass ends no further chain, only loops are left.
     """
-    reach = links.selectExpr("node", "target", "CAST(node <> target AS bigint) AS hops", "node = target AS ended")
+    reach = links.selectExpr(
+        "node", "target", "CAST(node <> target AS bigint) AS hops", "node = target AS ended"
+    )
     unfinished = None
     while True:
         onward = reach.toDF("target", "next_target", "next_hops", "next_ended")
@@ -51,18 +54,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node around it."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_lookup(edges, least, ["low"]).selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low")
-    return moved.distinct()
+    linked = join_lookup(edges, least, ["high"])
+    return linked.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lesser)")
-    nodes = ends.groupBy("node").agg(F.bool_or("has_lesser").alias("has_lesser"), F.count("*").alias("degree"))
-    return nodes.where("has_lesser AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_lesser) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

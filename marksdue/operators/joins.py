@@ -1,8 +1,7 @@
 """Joins of sessions to the lists that are kept by hand.
 
 Every list grows with the number of teachers, so none carries a broadcast hint. Spark broadcasts
-a list whose measured size allows it, and otherwise shuffles and splits the partitions of a hot
-teacher. The sessions are always the left side, which is the one it can split in these joins.
+a list whose size allows it, and otherwise shuffles and splits the partition of a hot key.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +12,30 @@ from pyspark.sql import functions as F
 from marksdue.functions.text import branch_key, tidy_name
 from marksdue.functions.values import evaluated_once
 from marksdue.operators.columns import column
+from marksdue.operators.filters import drop_null_keys
 from marksdue.schemas import POSTING
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join a table of few rows per key, even if one key holds most of ``rows``. Null matches null.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no
+    later step relies on their partitioning. Null-safe keys see to both, because Spark then
+    shuffles on expressions that no grouping or window shares.
+    """
+    theirs = {key: f"_{key}" for key in keys}
+    matches = [F.expr(f"{key} <=> {theirs[key]}") for key in keys]
+    if where is not None:
+        matches.append(where)
+    return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
 def per_distinct(
     rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -24,19 +44,17 @@ def per_distinct(
     A teacher's spelling recurs on dozens of sessions, and tidying it costs ten times as much as
     looking it up. Several joins within ``derive`` also cost the sessions just one.
     """
-    copies = {f"_{key}": F.col(key) for key in keys}
-    derived = derive(rows.select(*keys).distinct().withColumns(copies))
+    derived = derive(rows.select(*keys).distinct().withColumn("_key", F.struct(*keys)))
     # The results come out of a generator so that no later filter turns this into an inner join,
     # in which Spark might choose to broadcast the rows.
-    results = F.array(F.struct(*map(column, derived.drop(*copies).columns))).alias("_results")
-    same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
-    joined = rows.join(derived.select(*copies, results), same_key, "left")
+    results = F.array(F.struct(*map(column, derived.drop("_key").columns)))
+    joined = join_lookup(rows, derived.select("_key.*", results.alias("_results")), keys)
     return joined.select(*map(column, rows.drop(*keys).columns), F.inline_outer("_results"))
 
 
-def with_tidy_names(rows: DataFrame, name: str = "teacher") -> DataFrame:
-    """Add ``tidy_name``, the tidied form of the column ``name``."""
-    return rows.withColumn("tidy_name", evaluated_once(tidy_name(F.col(name))))
+def with_tidy_names(rows: DataFrame, name: str = "teacher", into: str = "tidy_name") -> DataFrame:
+    """Add the tidied form of the column ``name``."""
+    return rows.withColumn(into, evaluated_once(tidy_name(F.col(name))))
 
 
 def replace_aliases(rows: DataFrame, name: str, aliases: DataFrame) -> DataFrame:
@@ -44,11 +62,11 @@ def replace_aliases(rows: DataFrame, name: str, aliases: DataFrame) -> DataFrame
 
     Corrections apply once and do not chain. ``aliased`` tells whether one matched.
     """
-    corrections = aliases.select(F.col("alias_name").alias(name), "canonical_name")
+    corrections = aliases.selectExpr(f"alias_name AS {name}", "canonical_name")
     corrected = rows.join(corrections, name, "left").withColumns(
         {
             "teacher": F.coalesce("canonical_name", name),
-            "aliased": F.col("canonical_name").isNotNull(),
+            "aliased": F.isnotnull("canonical_name"),
         }
     )
     return corrected.drop("canonical_name")
@@ -66,32 +84,36 @@ def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     Roster names are taken as they are, and a name that is listed twice doubles the row.
     ``listed`` tells a teacher whom the roster lacks from one whose posting is blank.
     """
-    postings = roster.select(
-        "roster_month", F.col("roster_name").alias("teacher"), *POSTING, F.lit(True).alias("listed")
+    postings = roster.selectExpr(
+        "roster_name AS teacher", "roster_month", *POSTING, "true AS listed"
     )
-    joined = rows.join(postings, ["roster_month", "teacher"], "left")
-    return joined.withColumn("listed", F.col("listed").isNotNull())
+    joined = rows.join(postings, ["teacher", "roster_month"], "left")
+    return joined.withColumn("listed", F.isnotnull("listed"))
 
 
 def join_normalized_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join after title-casing and stripping ``key`` on both sides. Null matches null."""
-    listed = dimension.withColumn("_listed", branch_key(F.col(key))).drop(key)
+    normalized = evaluated_once(branch_key(F.col(key)))
+
+    def match(spellings: DataFrame) -> DataFrame:
+        return join_lookup(
+            spellings.withColumn(key, normalized), dimension.withColumn(key, normalized), [key]
+        )
 
-    def match(keys: DataFrame) -> DataFrame:
-        normalized = keys.withColumn(key, branch_key(F.col(key)))
-        return normalized.join(listed, F.col(key).eqNullSafe(F.col("_listed")), "left")
+    return per_distinct(rows, [key], match)
 
-    return per_distinct(rows, [key], match).drop("_listed")
 
+def without_listed(rows: DataFrame, name: str, entries: DataFrame | None) -> DataFrame:
+    """Remove rows whose ``name`` occurs in the same column of ``entries``.
 
-def without_listed(rows: DataFrame, value: Column, entries: DataFrame | None) -> DataFrame:
-    """Remove rows whose ``value`` is in a one-column list. Nulls stay; no list removes nothing."""
+    Nulls stay, whereas SQL's ``NOT IN`` loses them. Without a list, nothing is removed.
+    """
     if entries is None:
         return rows
-    return rows.join(entries.toDF("_entry"), value == F.col("_entry"), "left_anti")
+    return join_lookup(rows, drop_null_keys(entries.select(name), name), [name], "left_anti")
 
 
-def flag_listed(rows: DataFrame, value: Column, entries: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``value`` is in a one-column list. Repeated entries add no rows."""
-    joined = rows.join(entries.toDF("_entry").distinct(), value == F.col("_entry"), "left")
-    return joined.withColumn(flag, F.col("_entry").isNotNull()).drop("_entry")
+def flag_listed(rows: DataFrame, name: str, entries: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``without_listed`` would remove the row."""
+    listed = drop_null_keys(entries.select(name), name).distinct().withColumn(flag, F.lit(True))
+    return join_lookup(rows, listed, [name]).withColumn(flag, F.isnotnull(flag))

@@ -5,17 +5,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marksdue.functions.text import trigrams
 from marksdue.functions.values import evaluated_once, jaccard
+from marksdue.operators.grouping import count_by
+from marksdue.operators.joins import join_lookup, without_listed
 from marksdue.runtime import materialize, spread
 
 # The chance of missing a pair that lies right on the threshold; closer pairs are missed less.
 MISS_RATE = 0.02
 # The similarity of two different people's names that happen to share a word.
 CHANCE_SIMILARITY = 0.2
+# A bucket of more names than this is split before its names are compared.
+CROWD = 100
 
 
 class Banding(NamedTuple):
@@ -49,20 +53,55 @@ def band_keys(hashes: Column, banding: Banding) -> Column:
     return keys_of(hashes)
 
 
+def rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
+    """So many of each name's rarest trigrams that any similar ``name`` shares such a ``gram``.
+
+    This is the prefix filter of Chaudhuri et al. (2006): a similar name lacks at most the share
+    1 - ``threshold`` of a name's trigrams, so one more than that must include a common one.
+    """
+    grams = names.withColumn("gram", F.explode(trigrams("name")))
+    name = Window.partitionBy("name")
+    return (
+        join_lookup(grams, count_by(grams, ["gram"], "uses"), ["gram"])
+        .withColumn("size", F.count("*").over(name))
+        .withColumn("rarer", F.row_number().over(name.orderBy("uses", "gram")) - 1)
+        .where((F.col("size") - F.col("rarer")) / F.col("size") >= threshold)
+        .select("name", "gram")
+    )
+
+
+def split_crowded_buckets(keyed: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Split each ``key`` that more than ``crowd`` names have, keeping similar names together.
+
+    Buckets get crowded when many names have a long part in common. Their rarest trigrams are the
+    ones outside that part.
+    """
+    crowded = materialize(count_by(keyed, ["key"], "names").where(F.col("names") > crowd))
+    if crowded.isEmpty():
+        return keyed
+    members = materialize(keyed.join(crowded, "key", "left_semi"))
+    grams = rarest_trigrams(members.select("name").distinct(), threshold)
+    split = members.join(grams.hint("merge"), "name").select("name", F.xxhash64("key", "gram"))
+    return without_listed(keyed, "key", crowded).union(split)
+
+
+def candidate_pairs(names: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
+    """The distinct pairs ``name < other`` that share a bucket."""
+    hashes = F.transform(trigrams("name"), lambda gram: F.xxhash64(gram))
+    keys = band_keys(hashes, Banding.choose(names.count(), threshold))
+    signed = materialize(spread(names).withColumn("keys", keys))
+    keyed = signed.select("name", F.explode("keys").alias("key"))
+    keyed = split_crowded_buckets(keyed, threshold, crowd)
+    pairs = keyed.join(keyed.toDF("other", "key").hint("merge"), "key")
+    return pairs.where("name < other").select("name", "other").distinct()
+
+
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``name < other`` of a one-column table of distinct texts, with their ``similarity``.
 
     Candidates are verified, so every pair that is returned reaches the threshold.
     """
     names = materialize(texts.toDF("name").where(F.length("name") >= 3))
-    hashes = F.transform(trigrams("name"), lambda gram: F.xxhash64(gram))
-    keys = band_keys(hashes, Banding.choose(names.count(), threshold))
-    keyed = spread(names).select("name", F.explode_outer(keys).alias("key"))
-    candidates = (
-        keyed.join(keyed.toDF("other", "key").hint("merge"), "key")
-        .where("name < other")
-        .select("name", "other")
-        .distinct()
-    )
     similarity = evaluated_once(jaccard(trigrams("name"), trigrams("other")))
-    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    verified = candidate_pairs(names, threshold).withColumn("similarity", similarity)
+    return verified.where(F.col("similarity") >= threshold)

@@ -41,7 +41,9 @@ def within_two_edits(names: DataFrame, others: DataFrame) -> DataFrame:
         if abs(one) + abs(two) <= MAX_EDITS
     ]
     # Between adjacent segments there is nothing that could move.
-    guesses = {(i, j, one if j > i + 1 else 0, one + two) for i, j in edited for one, two in growths}
+    guesses = {
+        (i, j, one if j > i + 1 else 0, one + two) for i, j in edited for one, two in growths
+    }
     left = _segment_keys(names, "name", sorted(guesses))
     right = _segment_keys(others, "other", [(i, j, 0, 0) for i, j in edited])
     close = F.levenshtein("name", "other", MAX_EDITS) >= 0
@@ -98,22 +100,12 @@ def _subsets(names: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def abbreviations(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs in which ``name`` has a lone initial, and ``other`` has a word with that initial as
-    well as the longest word of ``name``."""
-    longest = F.array_max(F.transform(words("name"), lambda word: F.struct(F.length(word), word.alias("word"))))
-    left = (
-        names.toDF("name")
-        .withColumn("initial", F.explode(word_set("name")))
-        .where(F.length("initial") == 1)
-        .select("name", F.array(longest.word, "initial").alias("key"))
-    )
-    right = (
-        others.toDF("other")
-        .withColumn("word", F.explode(word_set("other")))
-        .withColumn("shortened", F.explode(F.array_remove(word_set("other"), F.col("word"))))
-        .select("other", F.array("word", F.substring("shortened", 1, 1)).alias("key"))
-    )
-    return _join_keys(left, right).select("name", "other").distinct()
+    """Pairs that have the same words once one word of ``other`` is cut down to its initial."""
+    rest = F.array_remove(word_set("other"), F.col("word"))
+    shortened = F.sort_array(F.array_union(rest, F.array(F.substring("word", 1, 1))))
+    left = names.toDF("name").withColumn("key", word_set("name"))
+    right = others.toDF("other").withColumn("word", F.explode(word_set("other")))
+    return _join_keys(left, right.withColumn("key", shortened)).select("name", "other").distinct()
 
 
 def lookalikes(names: DataFrame, others: DataFrame) -> DataFrame:
@@ -122,6 +114,11 @@ def lookalikes(names: DataFrame, others: DataFrame) -> DataFrame:
     return by_words.union(within_two_edits(names, others)).distinct()
 
 
+def variants(names: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct pairs that are lookalikes or abbreviations."""
+    return lookalikes(names, others).union(abbreviations(names, others)).distinct()
+
+
 def _join_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     """Spark's size estimates overlook exploded rows, so it must not broadcast on their strength."""
     return left.join(right.hint("merge"), "key")

@@ -14,29 +14,35 @@ def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, order))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Number the rows of each ``snapshot_date`` from ``start`` without gaps, in ``order``.
-
-    A window would send a whole snapshot to one task. Here the rows are sorted into ranges, each
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    start: int = 0,
+    per: Sequence[str] = ("snapshot_date",),
+) -> DataFrame:
+    """Number the rows from ``start`` without gaps, in ``order``, anew for each of a few groups.
+
+    A window would send a whole group to one task. Here the rows are sorted into ranges, each
     range numbers its own rows, and is then shifted by the sizes of the ranges before it. The
     sorted rows are checkpointed, because range bounds are sampled and would differ on a rerun.
-    The result is still sorted and is cheap to read again.
+    The result is still sorted and is cheap to read again. The ``per`` columns hold no nulls.
     """
     ranges = materialize(
-        sort_rows(rows, ["snapshot_date", *order]).withColumns(
+        sort_rows(rows, [*per, *order]).withColumns(
             {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
         )
     )
-    shifted = ranges.join(F.broadcast(_shifts(ranges, name, start)), ["snapshot_date", "_range"])
+    shifted = ranges.join(F.broadcast(_shifts(ranges, per, name, start)), [*per, "_range"])
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
 
 
-def _shifts(ranges: DataFrame, name: str, start: int) -> DataFrame:
-    """What to add to the local numbers: fewer rows than ranges and snapshots taken together."""
-    spans = ranges.groupBy("snapshot_date", "_range").agg(F.min(name), F.count("*"))
+def _shifts(ranges: DataFrame, per: Sequence[str], name: str, start: int) -> DataFrame:
+    """What to add to the local numbers: fewer rows than ranges and groups taken together."""
+    spans = ranges.groupBy(*per, "_range").agg(F.min(name).alias("_shift"), F.count("*"))
     rows_before = Counter()
     shifts = []
-    for day, range_no, first, size in sorted(collect_small(spans, "sorted ranges")):
-        shifts.append((day, range_no, start + rows_before[day] - first))
-        rows_before[day] += size
-    return small_table(ranges.sparkSession, shifts, "snapshot_date date, _range int, _shift bigint")
+    for *group, range_no, first, size in sorted(collect_small(spans, "sorted ranges")):
+        shifts.append((*group, range_no, start + rows_before[tuple(group)] - first))
+        rows_before[tuple(group)] += size
+    return small_table(ranges.sparkSession, shifts, spans.schema[:-1].toDDL())

@@ -19,12 +19,13 @@ from marksdue.operators.crosstab import Crosstab
 from marksdue.operators.filters import filter_equal, filter_in
 from marksdue.operators.routing import Routes
 from marksdue.plans.detail import DETAIL_COLUMNS, CleaningRules, numbered_detail
-from marksdue.plans.summary import count_by_month, summary_sessions
+from marksdue.plans.summary import summary_counts
 from marksdue.quality import gates
 from marksdue.runtime import collect_small, concurrently, output_folder, small_table
+from marksdue.sinks.bundle import PLACEMENT, SUMMARY, Reports
 from marksdue.sinks.manifests import Manifests
-from marksdue.sinks.reports import SUMMARY, ReportFolder, Reports
-from marksdue.sources.tables import Runs, periods, read_area_routes, read_table
+from marksdue.sinks.reports import WORKBOOKS, ReportFolder
+from marksdue.sources.tables import Runs, periods, read_area_routes, read_exports, read_table
 
 log = logging.getLogger(__name__)
 
@@ -86,12 +87,11 @@ class Findings:
 
 
 class AreaReports:
-    """The reports of all runs, built and checked in one pass over the exports but not yet written."""
+    """The reports of all runs, built and checked together but not yet written."""
 
     def __init__(self, exports: DataFrame, rules: AreaRules, damaged: Collection[date] = ()):
         """``damaged`` names the snapshots for which a delivered file could not be read."""
         self.rules = rules
-        self.tables = [SUMMARY, ALL_AREA, *rules.routes.buckets]
         numbered, roster_months = concurrently(
             exports.sparkSession,
             [
@@ -132,11 +132,13 @@ class AreaReports:
 
     @cached_property
     def crosstab(self) -> Crosstab:
-        counted = summary_sessions(self.detail, self.rules.excluded_teachers, self.rules.lookback_days)
-        return Crosstab(count_by_month(counted))
+        """The summaries of all runs."""
+        resigned, lookback_days = self.rules.excluded_teachers, self.rules.lookback_days
+        return Crosstab(summary_counts(self.detail, resigned, lookback_days=lookback_days))
 
     @property
     def passing(self) -> list[date]:
+        """The snapshots whose reports may be published."""
         return [day for day, findings in self.findings.items() if not findings.faults]
 
     def row_counts(self, snapshot: date) -> dict[str, int]:
@@ -162,7 +164,8 @@ class AreaReports:
             case Status.NO_EXPORT:
                 raise NoInputError(f"there are no export rows for {snapshot}")
             case Status.NO_ROSTER:
-                raise NoInputError(f"there is no roster for {self.rules.runs.roster_months[snapshot]}")
+                month = self.rules.runs.roster_months[snapshot]
+                raise NoInputError(f"there is no roster for {month}")
             case Status.BAD_DATE:
                 gates.require_readable_dates(rows)
             case Status.UNMAPPED:
@@ -170,20 +173,22 @@ class AreaReports:
             case Status.UNROUTED:
                 gates.require_rows_conserved(rows)
 
+    def content(self) -> Reports:
+        """The tables of the reports that passed, under the headers that people see."""
+        detail = self.detail.drop("bad_date").withColumnRenamed("class_ts", "date")
+        return Reports(
+            tables=[SUMMARY, ALL_AREA, *self.rules.routes.buckets],
+            full_table=ALL_AREA,
+            detail=restyle_headers(stamp_export_date(detail), title_spaced, keep=PLACEMENT),
+            numbered_by="Row No",
+            summary=self.crosstab.wide,
+            row_counts={day: self.row_counts(day) for day in self.passing},
+        )
+
     def publish(self, folder: ReportFolder) -> None:
         """Write the reports that passed. If one of them exists already, write none and fail."""
         if self.passing:
-            shown = stamp_export_date(self.detail.drop("bad_date")).withColumnRenamed("class_ts", "date")
-            folder.publish(
-                Reports(
-                    tables=self.tables,
-                    full_table=ALL_AREA,
-                    detail=restyle_headers(shown, title_spaced, keep=["snapshot_date", "bucket_name"]),
-                    numbered_by="Row No",
-                    summary=self.crosstab.wide,
-                    row_counts={day: self.row_counts(day) for day in self.passing},
-                )
-            )
+            folder.publish(self.content())
 
 
 def record_statuses(reports: AreaReports, folder: ReportFolder) -> None:
@@ -240,7 +245,8 @@ def backfill(exports: DataFrame, rules: AreaRules, folder: ReportFolder) -> Data
             for day, (status, sizes) in sorted(outcomes.items())
             for table, rows in sizes.items()
         ],
-        "snapshot_date date, table_name string, roster_month string, status string, row_count bigint",
+        "snapshot_date date, table_name string, roster_month string, status string,"
+        " row_count bigint",
     )
 
 
@@ -260,7 +266,7 @@ def area_report(
     """
     rules = AreaRules.read(spark, data_dir, runs=Runs({snapshot: roster_month}))
     folder = ReportFolder(spark, output_folder(spark, out, "area-report"), file_format)
-    reports = publish_area_report(read_table(spark, data_dir, "raw_export"), rules, folder, strict)
+    reports = publish_area_report(read_exports(spark, data_dir), rules, folder, strict)
     rows = reports.with_published(stamp_export_date(reports.detail))
     return rows.select(*DETAIL_COLUMNS, "date_exported", "bucket_name", "published")
 
@@ -269,6 +275,15 @@ def area_report(
 def area_report_backfill(
     spark: SparkSession, data_dir: str, out: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Publish the area report of every listed run, going past failures and resuming after a stop."""
+    """Publish the area report of every listed run, skipping failures and resuming after a stop."""
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"), file_format)
-    return backfill(read_table(spark, data_dir, "raw_export"), AreaRules.read(spark, data_dir), folder)
+    return backfill(read_exports(spark, data_dir), AreaRules.read(spark, data_dir), folder)
+
+
+@job
+def area_report_workbooks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish every passing run's area report as spreadsheets, and return the files to send out."""
+    rules = AreaRules.read(spark, data_dir)
+    folder = ReportFolder(spark, output_folder(spark, out, "area-workbooks"), WORKBOOKS)
+    backfill(read_exports(spark, data_dir), rules, folder)
+    return folder.workbooks(rules.runs.dates)

@@ -20,7 +20,8 @@ from marksdue.operators.ordering import number_rows, sort_rows
 from marksdue.operators.routing import Routes
 from marksdue.runtime import collect_small, materialize, output_folder
 from marksdue.schemas import EXPORT_HEADERS, RAW_SESSION_KEY, TABLES, require_columns
-from marksdue.sinks.reports import SUMMARY, ReportFolder, Reports
+from marksdue.sinks.bundle import PLACEMENT, SUMMARY, Reports
+from marksdue.sinks.reports import ReportFolder
 from marksdue.sources.tables import read_branch_routes, read_tables, select_snapshot
 
 ALL_CENTER = "All Center"
@@ -70,11 +71,12 @@ def branch_detail(exports: DataFrame, branch_roster: DataFrame, routes: Routes)
     rows = attach_branches(feed_sessions(exports), branch_roster)
     extras = [name for name in branch_roster.columns if name not in TABLES["branch_roster"]]
     numbered = number_rows(rows, [*BRANCH_ORDER, *extras], "row_index", start=1)
-    return routes.route(numbered.select("snapshot_date", "row_index", *BRANCH_COLUMNS, *extras), "branch")
+    detail = numbered.select("snapshot_date", "row_index", *BRANCH_COLUMNS, *extras)
+    return routes.route(detail, "branch")
 
 
 def sessions_per_spelling(exports: DataFrame, branch_roster: DataFrame) -> DataFrame:
-    """The size of the detail per snapshot, ``raw_teacher`` and roster row, counted before the join."""
+    """The detail's size per snapshot, ``raw_teacher`` and roster row, counted before the join."""
     counts = count_by(feed_sessions(exports), ["snapshot_date", "teacher"])
     named = counts.withColumn("raw_teacher", F.col("teacher"))
     return attach_branches(named, branch_roster.select(*TABLES["branch_roster"]))
@@ -87,7 +89,7 @@ def sessions_per_branch(exports: DataFrame, branch_roster: DataFrame) -> DataFra
 
 
 def publish_branch_reports(detail: DataFrame, routes: Routes, folder: ReportFolder) -> DataFrame:
-    """Write the report of every snapshot in ``detail``, replacing earlier ones; return the summary."""
+    """Write each snapshot's report in the place of any earlier one, and return the summaries."""
     by_branch = ["snapshot_date", "branch"]
     summary = materialize(sort_rows(count_by(detail, [*by_branch, "bucket_name"]), by_branch))
 
@@ -108,12 +110,11 @@ def publish_branch_reports(detail: DataFrame, routes: Routes, folder: ReportFold
 
 
 def _with_headers(detail: DataFrame) -> DataFrame:
-    placement = ["snapshot_date", "bucket_name"]
-    extras = detail.drop(*placement, "row_index", *BRANCH_COLUMNS).columns
+    extras = detail.drop(*PLACEMENT, "row_index", *BRANCH_COLUMNS).columns
     shown = [*RAW_SESSION_KEY, "level_unit", "branch", *extras, "service_type"]
     headers = {name: EXPORT_HEADERS.get(name, title_spaced(name)) for name in shown}
     headers["row_index"] = "Index"
-    return label_columns(detail.select(*placement, *headers), headers)
+    return label_columns(detail.select(*PLACEMENT, *headers), headers)
 
 
 def _row_counts(summary: DataFrame) -> dict[date, Counter]:

@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.errors import NoInputError
+from marksdue.functions.values import lookup
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.filters import filter_equal
+from marksdue.operators.ordering import number_rows
 from marksdue.plans.area import AreaReports, AreaRules, record_statuses
 from marksdue.plans.branch import branch_detail, feed_sessions, publish_branch_reports
 from marksdue.plans.detail import DETAIL_COLUMNS, raw_sessions
 from marksdue.runtime import concurrently, materialize, output_folder
+from marksdue.schemas import TABLES
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.csv_exports import incomplete_folders, parse_channel_files, parse_csv_exports
+from marksdue.sources.csv_exports import (
+    CHANNELS,
+    incomplete_folders,
+    parse_channel_files,
+    parse_csv_exports,
+)
 from marksdue.sources.folders import EXPORT_PREFIX, is_export, read_delivered
 from marksdue.sources.tables import (
     Runs,
@@ -87,6 +95,14 @@ def in_file_order(lines: DataFrame) -> DataFrame:
     )
 
 
+def as_raw_export(lines: DataFrame) -> DataFrame:
+    """Parsed lines with their ``file_name`` in the shape of ``raw_export``, in file order."""
+    without_extension = F.regexp_replace("file_name", r"\.(?:csv|xlsx)\z", "")
+    numbered = number_rows(lines, ["file_id", "line_no"], "src_order", start=1, per=[])
+    with_channel = numbered.withColumn("channel", lookup(without_extension, CHANNELS))
+    return with_channel.select(*TABLES["raw_export"])
+
+
 def _read_exports(
     spark: SparkSession, data_dir: str, table: str, folders: str | None, snapshot: date | None
 ) -> DataFrame:
@@ -128,11 +144,20 @@ def ingest_roster_workbooks(
     roster_folders: str | None = None,
     roster_month: str | None = None,
 ) -> DataFrame:
-    """Load the month sheets of the roster workbooks into one table split by month, and return it."""
+    """Load the roster workbooks' month sheets into one table split by month, and return it."""
     files = read_delivered(spark, data_dir, "roster_workbooks", roster_folders)
     return load_roster_workbooks(files, output_folder(spark, out, "roster"), roster_month).read()
 
 
+@job
+def raw_export_from_files(
+    spark: SparkSession, data_dir: str, folders: str | None = None
+) -> DataFrame:
+    """Turn CSV exports into the table ``raw_export``, which most other jobs start from."""
+    files = read_delivered(spark, data_dir, "export_files", folders)
+    return as_raw_export(parse_csv_exports(files, "file_name"))
+
+
 @job
 def area_report_from_files(
     spark: SparkSession,
@@ -170,16 +195,18 @@ def area_report_from_workbooks(
     export_files = runs.select(read_delivered(spark, data_dir, "export_workbooks", folders))
     roster_files = read_delivered(spark, data_dir, "roster_workbooks", roster_folders)
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"), file_format)
-    exports, rosters = concurrently(
-        spark,
-        [partial(parse_export_workbooks, export_files), partial(parse_roster_workbooks, roster_files)],
-    )
+    parsers = [
+        partial(parse_export_workbooks, export_files),
+        partial(parse_roster_workbooks, roster_files),
+    ]
+    exports, rosters = concurrently(spark, parsers)
     rules = AreaRules.read(spark, data_dir, runs=runs, roster=rosters.rows)
     reports = AreaReports(in_file_order(exports.rows), rules, damaged=periods(exports.damaged))
     reports.publish(folder)
     record_statuses(reports, folder)
     damaged_workbooks(spark, folder.root).replace(union_by_name(exports.damaged, rosters.damaged))
-    return reports.with_published(reports.detail.select("snapshot_date", *DETAIL_COLUMNS, "bucket_name"))
+    detail = reports.detail.select("snapshot_date", *DETAIL_COLUMNS, "bucket_name")
+    return reports.with_published(detail)
 
 
 @job

@@ -21,7 +21,7 @@ from marksdue.operators.joins import (
 from marksdue.operators.ordering import number_rows
 from marksdue.runtime import concurrently
 from marksdue.schemas import POSTING, RAW_SESSION_KEY, STAFF_APPOINTMENT, TABLES, require_columns
-from marksdue.sources.tables import Runs, read_table
+from marksdue.sources.tables import Runs, read_exports, read_table
 
 DETAIL_FIELDS = ["teacher", "class_ts", "start_time", "class_type", *POSTING]
 DETAIL_COLUMNS = ["row_no", *DETAIL_FIELDS]
@@ -98,21 +98,20 @@ def posted_sessions(sessions: DataFrame, rules: CleaningRules) -> DataFrame:
         return join_roster(named, runs.select_months(rules.roster))
 
     in_runs = runs.with_roster_month(taught(runs.select(sessions)))
-    posted = per_distinct(in_runs, ["roster_month", "teacher"], post)
+    posted = per_distinct(in_runs, ["teacher", "roster_month"], post)
     dated = with_class_ts(posted, rules.date_format)
     return dated.withColumn("session_id", session_identifier("class_ts"))
 
 
 def flag_excluded(posted: DataFrame, rules: CleaningRules) -> DataFrame:
     """Add ``excluded``: whether the session is listed as closed although it is still exported."""
-    closed = rules.excluded_sessions.select("session_id")
-    return flag_listed(posted, F.col("session_id"), closed, "excluded")
+    return flag_listed(posted, "session_id", rules.excluded_sessions, "excluded")
 
 
 def detail_rows(exports: DataFrame, rules: CleaningRules) -> DataFrame:
     """The detail without row numbers, for jobs that only count and so need no sort."""
     posted = posted_sessions(raw_sessions(exports), rules)
-    return without_listed(posted, F.col("session_id"), rules.excluded_sessions.select("session_id"))
+    return without_listed(posted, "session_id", rules.excluded_sessions)
 
 
 def numbered_detail(exports: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -130,15 +129,10 @@ def numbered_detail(exports: DataFrame, rules: CleaningRules) -> DataFrame:
     return numbered.where(~F.col("excluded")).select("snapshot_date", *DETAIL_COLUMNS, "bad_date")
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> list:
+def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CleaningRules]:
     """The export rows and the cleaning rules."""
-    return concurrently(
-        spark,
-        [
-            partial(read_table, spark, data_dir, "raw_export"),
-            partial(CleaningRules.read, spark, data_dir),
-        ],
-    )
+    readers = [partial(read, spark, data_dir) for read in (read_exports, CleaningRules.read)]
+    return tuple(concurrently(spark, readers))
 
 
 def read_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The area report's summary: open sessions per area, teacher and month of the trailing year."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.functions.dates import LOOKBACK_DAYS, month_end
@@ -14,54 +14,53 @@ from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import without_listed
 from marksdue.plans.detail import read_detail
 from marksdue.runtime import concurrently, output_folder
+from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import read_table
 
 CELL_KEY = [*LINE_KEY, "month_end"]
 
 
-def summary_sessions(
-    detail: DataFrame, excluded_teachers: DataFrame | None, lookback_days: int = LOOKBACK_DAYS
+def summary_counts(
+    detail: DataFrame,
+    excluded_teachers: DataFrame | None,
+    keys: Sequence[str] = CELL_KEY,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """The detail rows that the summary counts, each with its ``month_end``.
+    """The ``sessions`` that the summary counts, per filled cell or per other ``keys``.
 
     It leaves out people who have resigned, teachers without an area, and classes that are undated
-    or too old. All of these stay in the detail.
+    or too old. All of these stay in the detail. ``keys`` must include the teacher.
     """
     recent = filter_trailing_days(drop_null_keys(detail, "teacher_area"), lookback_days)
-    resigned = None if excluded_teachers is None else excluded_teachers.select("teacher")
-    counted = without_listed(recent, F.col("teacher"), resigned)
-    return counted.withColumn("month_end", month_end("class_ts"))
+    counts = count_by(recent.withColumn("month_end", month_end("class_ts")), keys)
+    return without_listed(counts, "teacher", excluded_teachers)
 
 
-def count_by_month(sessions: DataFrame) -> DataFrame:
-    """The summary's cells that are above zero."""
-    return count_by(sessions, CELL_KEY)
+def stored_crosstab(spark: SparkSession, out: str, snapshot: date) -> StoredTable:
+    """One snapshot's cross-tab in ``out``. Each is a table of its own, as their columns differ."""
+    return StoredTable(spark, f"{out}/{snapshot}")
 
 
 def write_crosstabs(spark: SparkSession, crosstab: Crosstab, out: str) -> None:
-    """Write each snapshot's cross-tab to ``<out>/<snapshot date>``, as their columns differ."""
+    """Write the cross-tab of every snapshot, in the place of any earlier one."""
 
     def write(snapshot: date) -> None:
-        crosstab.wide(snapshot).write.parquet(f"{out}/{snapshot}")
+        stored_crosstab(spark, out, snapshot).replace(crosstab.wide(snapshot))
 
     concurrently(spark, [partial(write, snapshot) for snapshot in crosstab.months])
 
 
-def read_summary_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that the summaries of all runs count."""
-    detail, resigned = concurrently(
-        spark,
-        [
-            partial(read_detail, spark, data_dir),
-            partial(read_table, spark, data_dir, "excluded_teachers"),
-        ],
-    )
-    return summary_sessions(detail, resigned)
+def read_summary_counts(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = CELL_KEY
+) -> DataFrame:
+    """The ``summary_counts`` of all runs."""
+    resigned = read_table(spark, data_dir, "excluded_teachers")
+    return summary_counts(read_detail(spark, data_dir), resigned, keys)
 
 
 @job
 def monthly_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write every run's summary as a cross-tab, and return its cells."""
-    crosstab = Crosstab(count_by_month(read_summary_sessions(spark, data_dir)))
+    crosstab = Crosstab(read_summary_counts(spark, data_dir))
     write_crosstabs(spark, crosstab, output_folder(spark, out, "summaries"))
     return crosstab.cells()

@@ -1,4 +1,4 @@
-"""Audits that explain a report's figures: where rows go, which rules bite, how the reports differ."""
+"""Audits that explain the figures: where rows go, which rules apply, how the reports differ."""
 
 from itertools import accumulate
 from operator import and_
@@ -42,7 +42,7 @@ def funnel(exports: DataFrame, rules: CleaningRules, excluded_teachers: DataFram
         "summary_sessions": F.col("teacher_area").isNotNull(),
     }
     posted = flag_excluded(posted_sessions(sessions, rules), rules)
-    flagged = flag_listed(posted, F.col("teacher"), excluded_teachers.select("teacher"), "resigned")
+    flagged = flag_listed(posted, "teacher", excluded_teachers, "resigned")
     survivors = zip(hurdles, accumulate(hurdles.values(), and_))
     after_roster = flagged.groupBy("snapshot_date").agg(
         *[F.count_if(survives).alias(name) for name, survives in survivors]
@@ -109,16 +109,19 @@ def reconcile(exports: DataFrame, rules: CleaningRules, branch_roster: DataFrame
 @job
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that each run loses or gains between its export and its summary."""
-    return funnel(*read_inputs(spark, data_dir), read_table(spark, data_dir, "excluded_teachers"))
+    exports, rules = read_inputs(spark, data_dir)
+    return funnel(exports, rules, read_table(spark, data_dir, "excluded_teachers"))
 
 
 @job
 def rule_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alias and exclusion matches; entries without hits are stale or mistyped."""
-    return rule_usage(*read_inputs(spark, data_dir), read_table(spark, data_dir, "excluded_teachers"))
+    exports, rules = read_inputs(spark, data_dir)
+    return rule_usage(exports, rules, read_table(spark, data_dir, "excluded_teachers"))
 
 
 @job
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two reports teacher by teacher, as they define a session differently."""
-    return reconcile(*read_inputs(spark, data_dir), read_table(spark, data_dir, "branch_roster"))
+    exports, rules = read_inputs(spark, data_dir)
+    return reconcile(exports, rules, read_table(spark, data_dir, "branch_roster"))

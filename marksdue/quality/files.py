@@ -2,39 +2,36 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.functions.text import pipe_list
+from marksdue.functions.values import evaluated_once, fill_default, fingerprint
 from marksdue.operators.columns import drop_null_columns, union_by_name
 from marksdue.operators.filters import filter_equal
+from marksdue.operators.grouping import count_by
+from marksdue.operators.joins import join_lookup
 from marksdue.runtime import materialize
 from marksdue.schemas import EXPORT_COLUMNS, EXPORT_HEADERS, RAW_SESSION_KEY
 from marksdue.sources.csv_exports import CHANNELS, align_headers, student_records
 from marksdue.sources.folders import is_export, read_delivered
-from marksdue.sources.tables import read_table, read_tables
+from marksdue.sources.tables import read_exports, read_tables
+from marksdue.sources.workbooks import parse_export_workbooks
 
 FILE = ["snapshot_date", "file_name"]
-EXPECTED_FILES = [f"{name}.xls" for name in CHANNELS]
+# The kind of file that the school system exports.
+EXTENSION = "xls"
 
 
 def audit_csv_files(files: DataFrame) -> DataFrame:
     """Per file: whether it is read, how many rows it gives, and how its header has drifted."""
     known = F.lit(list(EXPORT_HEADERS.values()))
-    has_header = F.col("header").isNotNull()
-    measured = align_headers(files.where(is_export())).select(
-        "file_id",
-        "file_name",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.when(has_header, F.size(student_records())).cast("bigint").alias("data_rows"),
-                    pipe_list(F.array_except(known, "header")).alias("missing_headers"),
-                    pipe_list(F.array_except(F.array_remove("header", ""), known)).alias("extra_headers"),
-                )
-            )
-        ),
+    data_rows = F.when(F.col("header").isNotNull(), F.size(student_records()))
+    findings = F.struct(
+        data_rows.cast("bigint").alias("data_rows"),
+        pipe_list(F.array_except(known, "header")).alias("missing_headers"),
+        pipe_list(F.array_except(F.array_remove("header", ""), known)).alias("extra_headers"),
     )
     status = (
         F.when(F.col("data_rows").isNull(), "no_header")
@@ -42,50 +39,80 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
         .when(F.col("data_rows") == 0, "no_rows")
         .otherwise("ok")
     )
-    ignored = files.where(~is_export()).select("file_id", "file_name", F.lit("ignored").alias("status"))
-    return union_by_name(ignored, measured.withColumn("status", status))
-
+    exports = (
+        align_headers(files.where(is_export()))
+        .withColumn("findings", evaluated_once(findings))
+        .select("file_id", "file_name", "findings.*")
+        .withColumn("status", status)
+    )
+    others = files.where(~is_export()).selectExpr("file_id", "file_name", "'ignored' AS status")
+    return union_by_name(others, exports)
 
-def _content_sum(seed: int) -> Column:
-    """The sum of a file's row hashes, which counts repeats and ignores order.
 
-    ``xxhash64`` skips nulls, so each value is preceded by whether it is one.
-    """
-    parts = ", ".join(f"isnull({name}), {name}" for name in EXPORT_COLUMNS)
-    return F.expr(f"sum(CAST(xxhash64({seed}, {parts}) AS decimal(28, 0)))")
+def audit_workbooks(files: DataFrame) -> DataFrame:
+    """Per workbook: whether it is read, how many rows it gives, and why it is damaged if it is."""
+    decoded = parse_export_workbooks(files)
+    status = (
+        F.when(~is_export(), "ignored")
+        .when(F.col("reason").isNotNull(), "damaged")
+        .when(F.col("data_rows") == 0, "no_rows")
+        .otherwise("ok")
+    )
+    return (
+        files.drop("file_bytes")
+        .join(count_by(decoded.rows, ["file_id"], "data_rows"), "file_id", "left")
+        .join(decoded.damaged.select("file_id", "reason"), "file_id", "left")
+        .fillna(0, "data_rows")
+        .withColumn("status", status)
+    )
 
 
-def snapshot_files(exports: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every file that a snapshot has or should have, and the original of each copy.
+def file_contents(exports: DataFrame) -> DataFrame:
+    """Per file, its size, its ``first`` row, and a ``content`` that only its copies share.
 
-    Files are compared by their size and two independent 64-bit sums of row hashes. These add up
-    before the shuffle, so no file is ever gathered in one place.
+    The content is the sum of the rows' fingerprints, which counts repeats and ignores order. It
+    adds up before the shuffle, so no file is ever gathered in one place. The fingerprints are
+    summed in pieces of 16 bits, which cannot overflow.
     """
-    content = F.struct(F.count("*"), _content_sum(1), _content_sum(2))
-    found = materialize(
-        exports.groupBy(*FILE).agg(
-            F.count("*").alias("export_rows"), F.min("src_order").alias("first"), content.alias("content")
+    hashes = fingerprint(EXPORT_COLUMNS)
+    sums = [f"sum(({half} >> {shift}) & 65535)" for half in hashes for shift in range(0, 64, 16)]
+    return (
+        exports.withColumns(hashes)
+        .groupBy(*FILE)
+        .agg(
+            F.count("*").alias("export_rows"),
+            F.min("src_order").alias("first"),
+            F.array(F.count("*"), *map(F.expr, sums)).alias("content"),
         )
     )
-    originals = found.groupBy("snapshot_date", "content").agg(
-        F.min_by("file_name", "first").alias("original")
-    )
-    delivered = found.join(originals, ["snapshot_date", "content"])
+
+
+def snapshot_files(exports: DataFrame, runs: DataFrame, extension: str = EXTENSION) -> DataFrame:
+    """Every file that a snapshot has or should have, and the original of each copy."""
+    expected_names = [f"{name}.{extension}" for name in CHANNELS]
+    found = materialize(file_contents(exports))
+    copies = ["snapshot_date", "content"]
+    originals = found.groupBy(*copies).agg(F.min_by("file_name", "first").alias("original"))
     expected = (
         runs.select("snapshot_date")
         .union(found.select("snapshot_date"))
         .distinct()
-        .withColumn("file_name", F.explode(F.lit(EXPECTED_FILES)))
+        .withColumn("file_name", F.explode(F.lit(expected_names)))
     )
     status = (
         F.when(F.col("export_rows").isNull(), "missing")
-        .when(F.col("file_name").isin(EXPECTED_FILES), "ok")
+        .when(F.col("file_name").isin(expected_names), "ok")
         .otherwise("unexpected")
     )
     return (
-        delivered.join(expected, FILE, "full")
-        .select(*FILE, status.alias("status"), "export_rows", F.nullif("original", "file_name").alias("copy_of"))
-        .fillna(0)
+        join_lookup(found, originals, copies)
+        .join(expected, FILE, "full")
+        .select(
+            *FILE,
+            status.alias("status"),
+            fill_default("export_rows", 0).alias("export_rows"),
+            F.nullif("original", "file_name").alias("copy_of"),
+        )
     )
 
 
@@ -117,12 +144,22 @@ def export_file_audit(spark: SparkSession, data_dir: str, folders: str | None =
 
 
 @job
-def check_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_workbook_audit(
+    spark: SparkSession, data_dir: str, folders: str | None = None
+) -> DataFrame:
+    """What became of every delivered workbook, so that sites can be asked to send theirs again."""
+    return audit_workbooks(read_delivered(spark, data_dir, "export_workbooks", folders))
+
+
+@job
+def check_snapshot_files(
+    spark: SparkSession, data_dir: str, extension: str = EXTENSION
+) -> DataFrame:
     """Missing, unexpected and twice-downloaded files of every snapshot."""
-    return snapshot_files(*read_tables(spark, data_dir, "raw_export", "report_runs"))
+    return snapshot_files(*read_tables(spark, data_dir, "raw_export", "report_runs"), extension)
 
 
 @job
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each file can do without. Those that identify a session always stay."""
-    return column_usage(read_table(spark, data_dir, "raw_export"))
+    return column_usage(read_exports(spark, data_dir))

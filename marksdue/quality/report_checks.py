@@ -1,17 +1,21 @@
 """What would stop an area report or inflate it, for all runs at once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.functions.text import pipe_list
+from marksdue.functions.values import sum_if
 from marksdue.history.listings import listings
 from marksdue.operators.filters import drop_null_keys, filter_equal
 from marksdue.operators.grouping import count_by
-from marksdue.operators.joins import flag_listed
-from marksdue.plans.detail import detail_rows, raw_sessions, read_inputs
+from marksdue.operators.joins import flag_listed, with_clean_names
+from marksdue.plans.detail import CleaningRules, detail_rows, raw_sessions, read_inputs, taught
+from marksdue.runtime import materialize
 from marksdue.schemas import POSTING, SESSION_KEY
-from marksdue.sources.tables import Runs, read_area_routes, read_tables
+from marksdue.sources.tables import Runs, periods, read_area_routes, read_tables
 
 
 def unmapped_teachers(detail: DataFrame, roster: DataFrame) -> DataFrame:
@@ -28,45 +32,72 @@ def unmapped_teachers(detail: DataFrame, roster: DataFrame) -> DataFrame:
         .when(F.col("ever_listed"), "other_month")
         .otherwise("unknown")
     )
-    known = flag_listed(unmapped, F.col("teacher"), roster.select("roster_name"), "ever_listed")
+    listed = roster.selectExpr("roster_name AS teacher")
+    known = flag_listed(unmapped, "teacher", listed, "ever_listed")
     return known.select("snapshot_date", "teacher", reason.alias("reason"), "sessions")
 
 
+def month_fit(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per snapshot and roster month, how many of the snapshot's teachers would have no area.
+
+    ``best_fit`` marks the month that leaves the fewest, and the latest of several such months.
+    """
+    key = ["teacher", "snapshot_date"]
+    spellings = taught(exports).select(*key).distinct()
+    teachers = materialize(with_clean_names(spellings, aliases).select(*key).distinct())
+    placed = (
+        roster.groupBy(F.col("roster_name").alias("teacher"), "roster_month")
+        .agg(F.every(F.col("teacher_area").isNotNull()).alias("has_area"))
+        .where("has_area")
+    )
+    pair = ["snapshot_date", "roster_month"]
+    months = F.lit(periods(roster, "roster_month")).cast("array<string>")
+    by_fit = Window.partitionBy("snapshot_date").orderBy(F.desc("mapped"), F.desc("roster_month"))
+    return (
+        count_by(teachers, ["snapshot_date"], "teachers")
+        .withColumn("roster_month", F.explode(months))
+        .join(count_by(teachers.join(placed, "teacher"), pair, "mapped"), pair, "left")
+        .fillna(0)
+        .withColumn("best_fit", F.row_number().over(by_fit) == 1)
+        .selectExpr(*pair, "teachers", "teachers - mapped AS unmapped_teachers", "best_fit")
+    )
+
+
 def row_conservation(routed: DataFrame, runs: Runs) -> DataFrame:
     """Per run, how many detail rows reach a bucket, and why the others do not."""
     areas = count_by(routed, ["snapshot_date", "teacher_area", "bucket_name"])
     unrouted = F.col("teacher_area").isNotNull() & F.col("bucket_name").isNull()
-    kinds = {
-        "total_rows": F.lit(True),
-        "routed_rows": F.col("bucket_name").isNotNull(),
-        "null_area_rows": F.col("teacher_area").isNull(),
-        "unrouted_rows": unrouted,
-    }
+    unrouted_labels = F.collect_list(F.when(unrouted, F.col("teacher_area")))
     return (
         runs.table(routed.sparkSession)
         .join(areas, "snapshot_date", "left")
+        .fillna(0)
         .groupBy("snapshot_date")
         .agg(
-            *[F.sum(F.when(kind, F.col("sessions"))).alias(name) for name, kind in kinds.items()],
-            pipe_list(F.collect_list(F.when(unrouted, F.col("teacher_area")))).alias("unrouted_labels"),
+            F.sum("sessions").alias("total_rows"),
+            sum_if(F.col("bucket_name").isNotNull(), "sessions").alias("routed_rows"),
+            sum_if(F.col("teacher_area").isNull(), "sessions").alias("null_area_rows"),
+            sum_if(unrouted, "sessions").alias("unrouted_rows"),
+            pipe_list(unrouted_labels).alias("unrouted_labels"),
         )
-        .fillna(0)
         .withColumn("passed", F.col("routed_rows") == F.col("total_rows"))
     )
 
 
-def roster_repeats(detail: DataFrame, roster: DataFrame) -> DataFrame:
+def roster_repeats(exports: DataFrame, rules: CleaningRules) -> DataFrame:
     """Names that stand more than once in a roster month, and the detail rows that this adds."""
     key = ["roster_month", "roster_name"]
     repeats = (
-        count_by(drop_null_keys(roster, "roster_name"), [*key, *POSTING], "roster_rows")
+        count_by(drop_null_keys(rules.roster, "roster_name"), [*key, *POSTING], "roster_rows")
         .groupBy(*key)
         .agg(F.sum("roster_rows").alias("roster_rows"), F.count("*").alias("variants"))
         .where("roster_rows > 1")
     )
-    reported = count_by(detail, ["roster_month", F.col("teacher").alias("roster_name")])
-    return repeats.join(reported, key, "left").selectExpr(
-        *repeats.columns, "coalesce(sessions - sessions div roster_rows, 0) AS extra_rows"
+    # Sessions are counted without the roster, so the check is cheap however bad the repeats are.
+    sessions = detail_rows(exports, replace(rules, roster=rules.roster.limit(0)))
+    counts = count_by(sessions.withColumnRenamed("teacher", "roster_name"), key)
+    return repeats.join(counts, key, "left").selectExpr(
+        *repeats.columns, "coalesce(sessions, 0) * (roster_rows - 1) AS extra_rows"
     )
 
 
@@ -91,6 +122,12 @@ def check_unmapped_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmapped_teachers(detail_rows(exports, rules), rules.roster)
 
 
+@job
+def roster_month_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which roster month to use for each snapshot, since the month that is set by hand may lag."""
+    return month_fit(*read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster"))
+
+
 @job
 def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's buckets add up to its detail."""
@@ -102,8 +139,7 @@ def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_roster_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated roster names, which pass the report's gates and yet multiply its rows."""
-    exports, rules = read_inputs(spark, data_dir)
-    return roster_repeats(detail_rows(exports, rules), rules.roster)
+    return roster_repeats(*read_inputs(spark, data_dir))
 
 
 @job

@@ -6,26 +6,35 @@ from pyspark.sql import functions as F
 from marksdue.catalog import job
 from marksdue.functions.dates import is_clock_time, parse_timestamp
 from marksdue.functions.text import is_nameless
-from marksdue.operators.filters import filter_equal
+from marksdue.functions.values import fingerprint
+from marksdue.operators.joins import join_lookup
 from marksdue.runtime import output_folder
 from marksdue.schemas import EXPORT_COLUMNS
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import read_exports
 
-SOUND, QUARANTINED = "sound", "quarantined"
 
+def flag_repeats(exports: DataFrame) -> DataFrame:
+    """Add ``repeated``: whether an earlier row of the same snapshot holds the same values.
 
-def with_reasons(exports: DataFrame) -> DataFrame:
-    """Add ``reasons``, the broken rules joined with ``|``. A blank row breaks no other rule.
-
-    Repeats are found by looking a row's unique ``src_order`` up among the first ones of each
-    content, so that a row with countless copies never brings them together in one task.
+    Only fingerprints are grouped, and only those that occur twice are joined back. A row with
+    countless copies therefore never brings them together in one task.
     """
+    content = fingerprint(["snapshot_date", *EXPORT_COLUMNS])
+    rows = exports.withColumns(content)
     originals = (
-        exports.groupBy("snapshot_date", *EXPORT_COLUMNS)
-        .agg(F.min("src_order").alias("src_order"))
-        .select("src_order", F.lit(True).alias("original"))
+        rows.groupBy(*content)
+        .agg(F.min("src_order").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    return join_lookup(rows, originals, list(content)).select(
+        *exports.columns, F.expr("coalesce(src_order > original, false) AS repeated")
     )
+
+
+def with_reasons(exports: DataFrame) -> DataFrame:
+    """Add ``reasons``, the broken rules joined with ``|``. A blank row breaks no other rule."""
     class_date = F.col("class_date")
     rules = {
         "no_teacher": is_nameless(F.col("teacher")),
@@ -33,27 +42,39 @@ def with_reasons(exports: DataFrame) -> DataFrame:
         "no_date": class_date.isNull(),
         "bad_date": class_date.isNotNull() & parse_timestamp(class_date).isNull(),
         "bad_start_time": ~is_clock_time(F.col("start_time")),
-        "repeated_row": F.col("original").isNull(),
+        "repeated_row": F.col("repeated"),
     }
     broken = F.concat_ws("|", *[F.when(breaks, name) for name, breaks in rules.items()])
     reasons = F.when(F.coalesce(*EXPORT_COLUMNS).isNull(), "blank_row").otherwise(broken)
-    # The originals are nearly all rows, though their one narrow column looks small to Spark.
-    marked = exports.join(originals.hint("merge"), "src_order", "left")
-    return marked.select(*exports.columns, reasons.alias("reasons"))
+    return flag_repeats(exports).select(*exports.columns, reasons.alias("reasons"))
+
+
+class ValidatedExports:
+    """The sound rows and the quarantine, stored as the two partitions of one table.
+
+    They are written in one pass and take effect together, so every row is in exactly one of them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = StoredTable(spark, folder, split_by="quarantined")
+
+    def replace(self, exports: DataFrame) -> None:
+        """Validate ``exports`` and store them in the place of the earlier ones."""
+        self._table.replace(with_reasons(exports).withColumn("quarantined", F.col("reasons") != ""))
 
+    def sound(self) -> DataFrame:
+        """The rows that break no rule."""
+        return self._table.read().where("NOT quarantined").drop("quarantined", "reasons")
 
-def quarantine(exports: DataFrame, out: str) -> StoredTable:
-    """Write all rows in one pass to a table split by ``verdict``: sound or quarantined."""
-    verdict = F.when(F.col("reasons") == "", SOUND).otherwise(QUARANTINED)
-    table = StoredTable(exports.sparkSession, out, split_by="verdict")
-    table.replace(with_reasons(exports).withColumn("verdict", verdict))
-    return table
+    def quarantine(self) -> DataFrame:
+        """The other rows, unchanged, with their ``reasons``."""
+        return self._table.read().where("quarantined").drop("quarantined")
 
 
 @job
 def validate_export_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Separate sound export rows from faulty ones, and return one row per broken rule."""
-    table = quarantine(read_exports(spark, data_dir), output_folder(spark, out, "validated"))
+    validated = ValidatedExports(spark, output_folder(spark, out, "validated"))
+    validated.replace(read_exports(spark, data_dir))
     rule_name = F.explode(F.split("reasons", r"\|")).alias("rule_name")
-    faulty = filter_equal(table.read(), "verdict", QUARANTINED)
-    return faulty.select("src_order", rule_name, "snapshot_date")
+    return validated.quarantine().select("src_order", rule_name, "snapshot_date")

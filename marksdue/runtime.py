@@ -1,4 +1,4 @@
-"""Helpers for running jobs: durable intermediate results, small parameter tables, parallel steps."""
+"""Helpers for running jobs: durable intermediate results, small tables and parallel steps."""
 
 import atexit
 import re
@@ -61,7 +61,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a table that is small by nature, such as dates or routes. Fail if it is not."""
-    collected = rows.coalesce(1).limit(limit + 1).collect()
+    collected = rows.take(limit + 1)
     if len(collected) > limit:
         raise ConfigurationError(f"found more than {limit:,} {what}")
     return collected
@@ -77,9 +77,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a scan that has too few splits to keep every core busy with costly rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:

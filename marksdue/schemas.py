@@ -31,6 +31,15 @@ SESSION_KEY = ["teacher", "class_day", "start_time", "class_type"]
 # Where the roster places a teacher.
 POSTING = ["teacher_position", "teacher_center", "teacher_area"]
 
+# The CSV options under which any text survives being written and read again.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _DELIVERED_FILE = {
     "file_id": "bigint",
     "site_id": "bigint",

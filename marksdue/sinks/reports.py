@@ -3,63 +3,31 @@
     <root>/snapshot_date=2024-03-24/edition=<id>/table=01_Summary/part-*.parquet
     <root>/snapshot_date=2024-03-24/edition=<id>/table=02_All_Area/part-*.parquet
     <root>/snapshot_date=2024-03-24/_manifests/00000001.json
+
+In the format ``xlsx``, an edition holds ``report-00001.xlsx`` and so on in the place of tables.
 """
 
-import re
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.errors import ConfigurationError, NoInputError, ReportExistsError
 from marksdue.filesystem import FileSystem
 from marksdue.functions.values import lookup
-from marksdue.operators.filters import filter_in
 from marksdue.runtime import concurrently, small_table
+from marksdue.schemas import CSV_OPTIONS
+from marksdue.sinks.bundle import PLACEMENT, SUMMARY, Reports
+from marksdue.sinks.files import write_files
 from marksdue.sinks.manifests import Manifests, new_edition
+from marksdue.sinks.workbooks import report_workbooks
 
-SUMMARY = "Summary"
-
-# Options under which text survives being written and read again.
-FORMATS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
-
-@dataclass(frozen=True)
-class Reports:
-    """The content of the reports of one or more snapshots.
-
-    ``tables`` names a report's tables in order: ``SUMMARY``, ``full_table`` and the buckets.
-    ``detail`` holds ``snapshot_date``, ``bucket_name`` and the columns to show, among them the
-    row number ``numbered_by``. ``row_counts`` has the size of each table per snapshot, and
-    decides which snapshots are written.
-    """
-
-    tables: Sequence[str]
-    full_table: str
-    detail: DataFrame
-    numbered_by: str
-    summary: Callable[[date], DataFrame]
-    row_counts: Mapping[date, Mapping[str, int]]
-
-    def __post_init__(self):
-        if len(set(self.tables)) < len(self.tables):
-            raise ConfigurationError(f"two tables of the report share a name: {self.tables}")
-
-    def folder_name(self, table: str) -> str:
-        """A name that is safe on any file system and sorts in report order."""
-        return f"{self.tables.index(table) + 1:02d}_{re.sub('[^A-Za-z0-9]+', '_', table)}"
+# The formats in which each table is a dataset, with their options.
+DATASETS = {"parquet": {}, "csv": CSV_OPTIONS}
+WORKBOOKS = "xlsx"
+FORMATS = [*DATASETS, WORKBOOKS]
 
 
 class ReportFolder:
@@ -67,7 +35,7 @@ class ReportFolder:
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         if file_format not in FORMATS:
-            raise ConfigurationError(f"reports are written as {list(FORMATS)}, not {file_format}")
+            raise ConfigurationError(f"reports are written as {FORMATS}, not {file_format}")
         self.spark = spark
         self.root = root
         self.file_format = file_format
@@ -87,15 +55,6 @@ class ReportFolder:
         if taken := sorted(map(str, self.finished(snapshots))):
             raise ReportExistsError(f"{self.root} already holds the report of {', '.join(taken)}")
 
-    def read(self, snapshot: date, table: str) -> DataFrame:
-        """One table of a finished report."""
-        manifest = self.manifest(snapshot) or {"tables": []}
-        for entry in manifest["tables"]:
-            if entry["name"] == table:
-                path, file_format = f"{self._folder(snapshot)}/{entry['path']}", manifest["format"]
-                return self.spark.read.load(path, file_format, **FORMATS[file_format])
-        raise NoInputError(f"{self.root} has no finished table {table!r} for {snapshot}")
-
     def contents(self, snapshots: Iterable[date]) -> DataFrame:
         """The tables of the finished reports among ``snapshots``, with their order and sizes."""
         return small_table(
@@ -108,21 +67,27 @@ class ReportFolder:
             "snapshot_date date, position int, table_name string, row_count bigint",
         )
 
+    def read(self, snapshot: date, table: str) -> DataFrame:
+        """One table of a finished report."""
+        return self._reader().load(list(self._locate([snapshot], [table])))
+
     def read_across(self, snapshots: Iterable[date], tables: Collection[str]) -> DataFrame:
         """Detail tables of many finished reports in one scan, with date and ``table_name``."""
-        found = [
-            (day, table)
-            for day, manifest in self.finished(snapshots).items()
-            for table in manifest["tables"]
-            if table["name"] in tables
-        ]
-        if not found:
-            raise NoInputError(f"{self.root} has none of the finished tables that were asked for")
-        paths = [f"{self._folder(day)}/{table['path']}" for day, table in found]
-        reader = self.spark.read.options(basePath=self.root, **FORMATS[self.file_format])
-        names = {table["path"].rpartition("=")[2]: table["name"] for _, table in found}
-        rows = reader.load(paths, self.file_format).withColumn("table_name", lookup("table", names))
-        return rows.drop("edition", "table")
+        found = self._locate(snapshots, tables)
+        names = {path.rpartition("=")[2]: name for path, name in found.items()}
+        rows = self._reader().load(list(found), basePath=self.root)
+        return rows.withColumn("table_name", lookup("table", names)).drop("edition", "table")
+
+    def workbooks(self, snapshots: Iterable[date]) -> DataFrame:
+        """The workbooks of the finished reports among ``snapshots``, one row per file."""
+        finished = self.finished(snapshots)
+        if not finished:
+            schema = "snapshot_date date, file_name string, file_bytes binary"
+            return small_table(self.spark, [], schema)
+        editions = list(self._locate(finished, [SUMMARY]))
+        files = self.spark.read.load(editions, "binaryFile", basePath=self.root)
+        name = F.substring_index("path", "/", -1).alias("file_name")
+        return files.select("snapshot_date", name, F.col("content").alias("file_bytes"))
 
     def publish(self, reports: Reports, replace: bool = False) -> None:
         """Write all tables, empty buckets included, and then each report's manifest.
@@ -137,9 +102,22 @@ class ReportFolder:
         if not snapshots:
             return
         edition = new_edition()
+        if self.file_format == WORKBOOKS:
+            self._write_workbooks(reports, edition)
+        else:
+            self._write_datasets(reports, edition)
+        finish = partial(self._finish, reports, edition)
+        concurrently(self.spark, [partial(finish, day) for day in snapshots])
+
+    def _write_workbooks(self, reports: Reports, edition: str) -> None:
+        pattern = f"snapshot_date=%s/edition={edition}/report-%05d.xlsx"
+        place = F.format_string(pattern, F.col("snapshot_date").cast("string"), "volume")
+        write_files(report_workbooks(reports).withColumn("place", place), self.root)
+
+    def _write_datasets(self, reports: Reports, edition: str) -> None:
         # The writes run side by side and must not race to create their common parent.
         files = FileSystem(self.spark, self.root)
-        for day in snapshots:
+        for day in reports.row_counts:
             files.make_folder(f"{self._folder(day)}/edition={edition}")
         one_by_one = [
             partial(self._write_table, reports, edition, day, table)
@@ -148,37 +126,24 @@ class ReportFolder:
             if table == SUMMARY or not counts[table]
         ]
         concurrently(self.spark, [partial(self._write_detail, reports, edition), *one_by_one])
-        concurrently(self.spark, [partial(self._finish, reports, edition, day) for day in snapshots])
 
     def _write_detail(self, reports: Reports, edition: str) -> None:
         """Write every snapshot's full table and buckets in one pass and without a shuffle.
 
         The detail lies in sorted ranges, so a large bucket is written by many tasks.
         """
-        bucket = lookup("bucket_name", {name: reports.folder_name(name) for name in reports.tables})
-        full_table = F.lit(reports.folder_name(reports.full_table))
         levels = ["snapshot_date", "edition", "table"]
-        rows = (
-            filter_in(reports.detail, "snapshot_date", reports.row_counts)
-            .select(
-                "*",
-                F.stack(F.lit(2), F.lit(edition), full_table, F.lit(edition), bucket).alias(
-                    "edition", "table"
-                ),
-            )
-            .where(F.col("table").isNotNull())
-            .drop("bucket_name")
-            .sortWithinPartitions(*levels, reports.numbered_by)
-        )
-        self._writer(rows).save(self.root, mode="append", partitionBy=levels)
+        rows = reports.fan_out(reports.detail).withColumn("edition", F.lit(edition))
+        in_order = rows.sortWithinPartitions(*levels, reports.numbered_by)
+        self._writer(in_order).save(self.root, mode="append", partitionBy=levels)
 
     def _write_table(self, reports: Reports, edition: str, snapshot: date, table: str) -> None:
         """Write a summary, or a detail table that has headers but no rows."""
         if table == SUMMARY:
             rows = reports.summary(snapshot)
         else:
-            rows = reports.detail.drop("snapshot_date", "bucket_name").limit(0)
-        self._writer(rows).save(f"{self._folder(snapshot)}/{_place(reports, edition, table)}")
+            rows = reports.detail.drop(*PLACEMENT).limit(0)
+        self._writer(rows).save(f"{self._folder(snapshot)}/{self._place(reports, edition, table)}")
 
     def _finish(self, reports: Reports, edition: str, snapshot: date) -> None:
         tables = [
@@ -186,7 +151,7 @@ class ReportFolder:
                 "position": position,
                 "name": table,
                 "rows": reports.row_counts[snapshot][table],
-                "path": _place(reports, edition, table),
+                "path": self._place(reports, edition, table),
             }
             for position, table in enumerate(reports.tables, 1)
         ]
@@ -194,12 +159,31 @@ class ReportFolder:
             {"snapshot_date": snapshot, "format": self.file_format, "tables": tables}
         )
 
+    def _locate(self, snapshots: Iterable[date], tables: Collection[str]) -> dict[str, str]:
+        """The names of the wanted tables by path. There must be at least one."""
+        found = {}
+        for day, manifest in self.finished(snapshots).items():
+            if manifest["format"] != self.file_format:
+                raise ConfigurationError(f"the report of {day} was written as {manifest['format']}")
+            for table in manifest["tables"]:
+                if table["name"] in tables:
+                    found[f"{self._folder(day)}/{table['path']}"] = table["name"]
+        if not found:
+            raise NoInputError(f"{self.root} has no finished {list(tables)} for those snapshots")
+        return found
+
     def _folder(self, snapshot: date) -> str:
         return f"{self.root}/snapshot_date={snapshot}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**FORMATS[self.file_format])
+    def _place(self, reports: Reports, edition: str, table: str) -> str:
+        if self.file_format == WORKBOOKS:
+            return f"edition={edition}"
+        return f"edition={edition}/table={reports.folder_name(table)}"
 
+    def _reader(self) -> DataFrameReader:
+        if self.file_format == WORKBOOKS:
+            raise ConfigurationError("workbooks are read as whole files, not table by table")
+        return self.spark.read.format(self.file_format).options(**DATASETS[self.file_format])
 
-def _place(reports: Reports, edition: str, table: str) -> str:
-    return f"edition={edition}/table={reports.folder_name(table)}"
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**DATASETS[self.file_format])

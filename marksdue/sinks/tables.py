@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marksdue.errors import NoInputError
 from marksdue.filesystem import FileSystem
 from marksdue.operators.filters import filter_in
+from marksdue.operators.joins import join_lookup
 from marksdue.runtime import collect_small, materialize
 from marksdue.sinks.manifests import Manifests, new_edition
 
@@ -14,7 +15,7 @@ from marksdue.sinks.manifests import Manifests, new_edition
 class StoredTable:
     """A table whose every change shows whole or not at all.
 
-    ``split_by`` names a date or month column without nulls that the table is partitioned by.
+    ``split_by`` names a date, month or flag without nulls that the table is partitioned by.
     Each change may carry ``notes``, such as the last batch applied, which are committed with it.
     """
 
@@ -25,6 +26,7 @@ class StoredTable:
         self._manifests = Manifests(spark, path)
 
     def exists(self) -> bool:
+        """Whether any change has been completed."""
         return self._manifests.latest() is not None
 
     def notes(self) -> dict:
@@ -40,10 +42,9 @@ class StoredTable:
         folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
         return reader.parquet(*folders).select(manifest["columns"])
 
-    def replace(self, rows: DataFrame, **notes) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Make ``rows`` the whole table."""
         self._commit(rows, notes, keep=lambda folder: False)
-        return self.read()
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows`` to the table."""
@@ -62,8 +63,7 @@ class StoredTable:
         rows = changes
         if self.exists():
             stored = filter_in(self.read(), self.split_by, touched)
-            same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-            rows = stored.join(changes, same_key, "left_anti").unionByName(changes)
+            rows = join_lookup(stored, changes, keys, "left_anti").unionByName(changes)
         self.replace_splits(rows.repartitionByRange(self.split_by, *keys), touched, **notes)
 
     def _commit(self, rows: DataFrame, notes: dict, keep: Callable[[str], bool]) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marksdue.functions.text import pipe_list
 from marksdue.functions.values import lookup
 from marksdue.operators.filters import filter_in
+from marksdue.operators.joins import join_lookup
 from marksdue.runtime import spread
 from marksdue.schemas import EXPORT_HEADERS
 from marksdue.sources.folders import is_export
@@ -38,10 +39,17 @@ def cells(record: Column) -> Column:
     """The cells of one record, with their quoting undone."""
 
     def unquoted(cell: Column) -> Column:
-        return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+        without_quotes = F.regexp_replace(cell, r'\A"|"("?)', "$1")
+        return F.when(cell.startswith('"'), without_quotes).otherwise(cell)
 
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(record, ","))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
+
+
+def header_position(header: Column | str) -> Column:
+    """Where a header first stands in the column ``header``, from 0; -1 if nowhere."""
+    return F.array_position("header", header).cast("int") - 1
 
 
 def cell_at(position: Column) -> Column:
@@ -67,7 +75,7 @@ def split_records(files: DataFrame) -> DataFrame:
 
 def align_headers(files: DataFrame) -> DataFrame:
     """Split the files and add ``positions``: where each export column stands, -1 if nowhere."""
-    positions = [F.array_position("header", name).cast("int") - 1 for name in EXPORT_HEADERS.values()]
+    positions = [header_position(header) for header in EXPORT_HEADERS.values()]
     return split_records(files).withColumn("positions", F.array(positions))
 
 
@@ -87,20 +95,23 @@ def student_records() -> Column:
     return F.filter("records", has_value)
 
 
+def explode_lines(files: DataFrame, records: Column) -> DataFrame:
+    """One row per file and each of its ``records``, with ``line_no``, from 1, and ``cells``."""
+    lines = files.select("*", F.posexplode(records).alias("line_no", "record"))
+    return lines.withColumns(
+        {"line_no": F.col("line_no").cast("bigint") + 1, "cells": cells(F.col("record"))}
+    )
+
+
 def parse_csv_exports(files: DataFrame, *carried: str) -> DataFrame:
-    """One row per student line of the exports among ``files``, as a batch or as a stream.
+    """One row per student line of the exports among ``files``.
 
     Values stay text, untrimmed. ``line_no`` counts a file's student lines from 1. Columns of
     ``files`` that are named in ``carried`` are passed on.
     """
-    lines = align_headers(files.where(is_export())).select(
-        "*", F.posexplode(student_records()).alias("line_no", "record")
-    )
-    split = lines.withColumns(
-        {"line_no": F.col("line_no").cast("bigint") + 1, "cells": cells(F.col("record"))}
-    )
+    lines = explode_lines(align_headers(files.where(is_export())), student_records())
     values = [cell_at(F.get("positions", at)).alias(name) for at, name in enumerate(EXPORT_HEADERS)]
-    return split.select(*LINE, *values, *carried)
+    return lines.select(*LINE, *values, *carried)
 
 
 def incomplete_folders(files: DataFrame, channels: Mapping[str, str] = CSV_CHANNELS) -> DataFrame:
@@ -115,4 +126,5 @@ def parse_channel_files(files: DataFrame, channels: Mapping[str, str] = CSV_CHAN
     """The student lines of the named files of every complete folder, each with its ``channel``."""
     named = filter_in(files, "file_name", channels)
     lines = parse_csv_exports(named.withColumn("channel", lookup("file_name", channels)), "channel")
-    return lines.join(incomplete_folders(files, channels), FOLDER, "left_anti").select(lines.columns)
+    incomplete = incomplete_folders(files, channels)
+    return join_lookup(lines, incomplete, FOLDER, "left_anti")

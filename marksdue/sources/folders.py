@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from marksdue.errors import NoInputError
 from marksdue.filesystem import FileSystem
 from marksdue.functions.values import fill_default
+from marksdue.sources.streams import file_stream
 from marksdue.sources.tables import read_table
 
 # What the name of every export starts with.
 EXPORT_PREFIX = "Pending"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SITE = r"(?s)\A(?:([0-9]{1,18})/)?"
 _DATED_FILE = _SITE + r"([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)\z"
 _SITE_FILE = _SITE + r"([^/]+)\z"
@@ -25,16 +27,18 @@ def is_export() -> Column:
     return F.col("file_name").startswith(EXPORT_PREFIX) & ~F.col("file_name").contains("/")
 
 
-def read_csv_folders(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+def read_csv_folders(
+    spark: SparkSession, root: str, pattern: str = "*.csv", as_stream: bool = False
+) -> DataFrame:
     """The UTF-8 files in the dated folders under ``root``, shaped like ``export_files``."""
-    files = _dated_files(spark, root, pattern)
+    files = _dated(_files(spark, root, pattern, as_stream))
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.withColumn("file_text", text).drop("content")
 
 
 def read_workbook_folders(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
     """The workbooks in the dated folders under ``root``, shaped like ``export_workbooks``."""
-    return _dated_files(spark, root, pattern).withColumnRenamed("content", "file_bytes")
+    return _dated(_files(spark, root, pattern)).withColumnRenamed("content", "file_bytes")
 
 
 def read_roster_folders(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -59,27 +63,28 @@ def read_delivered(spark: SparkSession, data_dir: str, table: str, root: str | N
     return readers[table](spark, root)
 
 
-def _dated_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def _dated(files: DataFrame) -> DataFrame:
     """A file's id is a hash of its place, so it stays the same as other files come and go."""
-    files = _files(spark, root, pattern).select(
+    described = files.select(
         F.xxhash64("place").alias("file_id"),
         _site_id(),
         F.regexp_extract("place", _DATED_FILE, 2).try_cast("date").alias("snapshot_date"),
         F.regexp_extract("place", _DATED_FILE, 3).alias("file_name"),
         "content",
     )
-    return files.where(F.col("snapshot_date").isNotNull())
+    return described.where(F.col("snapshot_date").isNotNull())
 
 
 def _site_id() -> Column:
     return fill_default(F.regexp_extract("place", _SITE, 1).try_cast("bigint"), 0).alias("site_id")
 
 
-def _files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def _files(spark: SparkSession, root: str, pattern: str, as_stream: bool = False) -> DataFrame:
     """The ``content`` of each matching file, with its ``place`` relative to ``root``."""
     system = FileSystem(spark, root)
     if not system.is_folder(root):
         raise NoInputError(f"there is no folder {root}")
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = file_stream(spark, _BINARY_FILE) if as_stream else spark.read
+    files = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     place = F.substr("path", F.lit(len(system.absolute(root).rstrip("/")) + 2))
     return files.select(place.alias("place"), "content")

@@ -8,15 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
+from marksdue.functions.values import sum_if
 from marksdue.operators.columns import snake_case
 from marksdue.runtime import collect_small
-from marksdue.sources.csv_exports import LINE, cell_at, cells, split_records
+from marksdue.sources.csv_exports import (
+    LINE,
+    cell_at,
+    cells,
+    explode_lines,
+    header_position,
+    split_records,
+)
 from marksdue.sources.folders import is_export, read_delivered
 
 MAX_COLUMNS = 2_000
 # A column takes a type if this share of its values has it. The others are kept in ``misfits``.
 TYPED_SHARE = 0.95
 
+_BLANK_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
+
 
 class Notation(NamedTuple):
     """One way to write a value: the pattern of its text, and its date format if it needs one."""
@@ -64,11 +74,14 @@ def infer_field(header: tuple[str, int], values: int, written_as: Counter[str])
     Digits with leading zeros are codes and stay text. Whether ``03/04/2024`` has the day or the
     month first is decided for the whole column, by which reading fits more of it.
     """
-    days = ["iso_day", "month_name", max(["day_first", "month_first"], key=written_as.__getitem__)]
-    kinds = {"boolean": ["boolean"]}
-    if not written_as["padded"]:
-        kinds |= {"bigint": ["integer"]} if not written_as["fraction"] else {"double": ["integer", "fraction"]}
-    kinds |= {"timestamp_ntz": [*days, "iso_moment"]} if written_as["iso_moment"] else {"date": days}
+    slashed = max(["day_first", "month_first"], key=lambda name: written_as[name])
+    number = "double" if written_as["fraction"] else "bigint"
+    moment = "timestamp_ntz" if written_as["iso_moment"] else "date"
+    kinds = {
+        "boolean": ["boolean"],
+        number: [] if written_as["padded"] else ["integer", "fraction"],
+        moment: ["iso_day", "iso_moment", "month_name", slashed],
+    }
     for kind, notations in kinds.items():
         used = [name for name in notations if written_as[name]]
         if used and sum(written_as[name] for name in used) >= TYPED_SHARE * values:
@@ -76,13 +89,17 @@ def infer_field(header: tuple[str, int], values: int, written_as: Counter[str])
     return Field(header, "string", [])
 
 
+def _header(name: Column, use: Column) -> Column:
+    return F.struct(name.alias("name"), use.alias("use"))
+
+
 def with_distinct_headers(files: DataFrame) -> DataFrame:
     """Call an empty header ``Unnamed``, and number the repeats of a header within its file."""
     named = F.transform("header", lambda name: F.when(name == "", "Unnamed").otherwise(name))
 
     def numbered(name: Column, at: Column) -> Column:
-        uses = F.size(F.filter(F.slice(named, 1, at + 1), lambda earlier: earlier == name))
-        return F.struct(name.alias("name"), uses.alias("use"))
+        so_far = F.slice(named, 1, at + 1)
+        return _header(name, F.size(F.filter(so_far, lambda earlier: earlier == name)))
 
     return files.withColumn("header", F.transform(named, numbered))
 
@@ -91,17 +108,21 @@ def discover_fields(files: DataFrame) -> list[Field]:
     """Profile every cell of every file. Only one count per header and notation is collected."""
     values = (
         files.select("header", F.explode_outer("records").alias("record"))
-        .select(F.inline(F.arrays_zip("header", F.coalesce(cells(F.col("record")), F.array()).alias("text"))))
+        .withColumn("text", F.coalesce(cells(F.col("record")), F.array()))
+        .select(F.inline(F.arrays_zip("header", "text")))
         .where(F.col("header").isNotNull())
-        .groupBy("header", "text")
+        .groupBy("header.name", "header.use", "text")
         .count()
     )
     text = F.col("text")
-    tests = [text != "", *[notation.matches(text) for notation in NOTATIONS.values()]]
-    profile = values.groupBy("header").agg(*[F.sum(F.when(test, F.col("count")).otherwise(0)) for test in tests])
+    profile = values.groupBy("name", "use").agg(
+        sum_if(text != "", "count"),
+        *[sum_if(notation.matches(text), "count") for notation in NOTATIONS.values()],
+    )
+    headers = sorted(collect_small(profile, "different headers", MAX_COLUMNS))
     return [
-        infer_field(tuple(header), filled, Counter(dict(zip(NOTATIONS, counts))))
-        for header, filled, *counts in sorted(collect_small(profile, "different headers", MAX_COLUMNS))
+        infer_field((name, use), filled, Counter(dict(zip(NOTATIONS, counts))))
+        for name, use, filled, *counts in headers
     ]
 
 
@@ -113,28 +134,19 @@ def stack_files(files: DataFrame) -> DataFrame:
     """
     split = with_distinct_headers(split_records(files.where(is_export())))
     fields = _by_column_name(discover_fields(split))
-    positions = [
-        F.array_position("header", F.struct(F.lit(name).alias("name"), F.lit(use).alias("use"))).cast("int") - 1
-        for name, use in (field.header for field in fields.values())
-    ]
-    filled = F.filter("records", lambda record: ~record.rlike(r'\A(?:"")?+(?:,(?:"")?+)*+\z'))
-    lines = (
-        split.withColumn("positions", F.array(positions))
-        .select("*", F.posexplode(filled).alias("line_no", "record"))
-        .withColumns({"line_no": F.col("line_no").cast("bigint") + 1, "cells": cells(F.col("record"))})
-    )
-    texts = {name: cell_at(F.get("positions", at)) for at, name in enumerate(fields)}
-    values = {name: field.read(texts[name]) for name, field in fields.items()}
+    positions = [header_position(_header(*map(F.lit, field.header))) for field in fields.values()]
+    filled = F.filter("records", lambda record: ~record.rlike(_BLANK_RECORD))
+    lines = explode_lines(split.withColumn("positions", F.array(positions)), filled)
+    values, misfits = [], []
+    for at, (name, field) in enumerate(fields.items()):
+        text = cell_at(F.get("positions", at))
+        values.append(field.read(text).alias(name))
+        if field.notations:
+            misfits.append(F.when(field.read(text).isNull(), text).alias(name))
     surplus = F.array_remove(F.slice("cells", F.size("header") + 1, F.size("cells")), "")
-    misfits = F.struct(
-        *[F.when(values[name].isNull(), texts[name]).alias(name) for name, field in fields.items() if field.notations],
-        F.when(F.size(surplus) > 0, surplus).alias("_surplus"),
-    )
-    return lines.select(
-        *LINE,
-        *[value.alias(name) for name, value in values.items()],
-        F.nullif(F.to_json(misfits, {"ignoreNullFields": "true"}), F.lit("{}")).alias("misfits"),
-    )
+    misfits.append(F.when(F.size(surplus) > 0, surplus).alias("_surplus"))
+    as_json = F.to_json(F.struct(misfits), {"ignoreNullFields": "true"})
+    return lines.select(*LINE, *values, F.nullif(as_json, F.lit("{}")).alias("misfits"))
 
 
 def _by_column_name(fields: list[Field]) -> dict[str, Field]:
@@ -148,6 +160,8 @@ def _by_column_name(fields: list[Field]) -> dict[str, Field]:
 
 
 @job
-def stack_files_open_schema(spark: SparkSession, data_dir: str, folders: str | None = None) -> DataFrame:
-    """Stack all CSV exports by header, keeping every column, with types and date formats inferred."""
+def stack_files_open_schema(
+    spark: SparkSession, data_dir: str, folders: str | None = None
+) -> DataFrame:
+    """Stack all CSV exports by header, keeping every column and inferring types and formats."""
     return stack_files(read_delivered(spark, data_dir, "export_files", folders))

@@ -1,4 +1,7 @@
-"""The input tables, each stored as ``<data_dir>/<name>.parquet``: a file or a dataset folder."""
+"""The input tables, each stored as ``<data_dir>/<name>.parquet``: a file or a dataset folder.
+
+A list that is kept by hand may instead be ``<data_dir>/<name>.csv``, with a header.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -6,22 +9,30 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marksdue.errors import ConfigurationError, NoInputError
+from marksdue.filesystem import FileSystem
 from marksdue.functions.values import lookup
 from marksdue.operators.filters import filter_equal, filter_in
 from marksdue.operators.routing import Routes
 from marksdue.runtime import collect_small, concurrently, small_table
-from marksdue.schemas import TABLES, declared_schema, require_columns
+from marksdue.schemas import CSV_OPTIONS, TABLES, declared_schema, require_columns
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
+    return f"{data_dir}/{name}.{extension}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a table, failing at once if it lacks a declared column."""
-    return require_columns(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
+    """Open a table, failing at once if it is absent or lacks a declared column."""
+    files, types = FileSystem(spark, data_dir), TABLES[name]
+    if files.exists(path := table_path(data_dir, name)):
+        return require_columns(spark.read.parquet(path), types, name)
+    if files.exists(path := table_path(data_dir, name, "csv")):
+        texts = require_columns(spark.read.options(**CSV_OPTIONS).csv(path), types, name)
+        return texts.withColumns({field: F.col(field).cast(kind) for field, kind in types.items()})
+    raise NoInputError(f"{data_dir} has no table {name}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -70,6 +81,7 @@ class Runs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Runs":
+        """The runs that ``report_runs`` lists."""
         table = read_table(spark, data_dir, "report_runs").select("snapshot_date", "roster_month")
         rows = collect_small(table, "report runs")
         runs = cls(dict(sorted(rows)))
@@ -82,6 +94,7 @@ class Runs:
         return sorted(self.roster_months)
 
     def table(self, spark: SparkSession) -> DataFrame:
+        """The runs in the shape of ``report_runs``."""
         return small_table(spark, self.roster_months.items(), declared_schema("report_runs"))
 
     def select(self, rows: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ def parse_export_workbooks(files: DataFrame) -> Decoded:
 
 def parse_roster_workbooks(files: DataFrame) -> Decoded:
     """The lines of every sheet that is named for a month."""
-    decoded = decode_workbooks(files.select(*TABLES["roster_workbooks"]), ROSTER_LAYOUT, _ROSTER_TYPES)
+    rosters = files.select(*TABLES["roster_workbooks"])
+    decoded = decode_workbooks(rosters, ROSTER_LAYOUT, _ROSTER_TYPES)
     month = F.col("sheet_name").alias("roster_month")
     return decoded._replace(rows=decoded.rows.select("site_id", month, "line_no", *_ROSTER_TYPES))

@@ -39,7 +39,7 @@ class Number(str):
 
 
 def date_text(cell: str) -> str:
-    """A serial number as ``yyyy-MM-dd``. Text, and numbers beyond the calendar, stay as they are."""
+    """A serial number as ``yyyy-MM-dd``. Text and numbers beyond the calendar stay as they are."""
     if not isinstance(cell, Number):
         return cell
     try:
@@ -83,8 +83,8 @@ class Workbook:
             row_no = int(row.get("r", row_no + 1))
             cells, column_no = {}, 0
             for cell in row:
-                address = cell.get("r")
-                column_no = _column_number(address) if address else column_no + 1
+                letters = cell.get("r", "").rstrip("0123456789")
+                column_no = _column_number(letters) if letters else column_no + 1
                 if value := self._value(cell):
                     cells[column_no] = value
             yield row_no, cells
@@ -122,9 +122,9 @@ def _text(item: ElementTree.Element) -> str:
     return text
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -35,7 +35,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries before they are pivoted."""
-    return summary.count_by_month(summary.read_summary_sessions(spark, data_dir))
+    return summary.read_summary_counts(spark, data_dir)
 
 
 @job
@@ -67,7 +67,7 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sort_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month columns of each run's summary, numbered by date and not by label."""
-    months = summary.read_summary_sessions(spark, data_dir).select("snapshot_date", "month_end")
+    months = count_by_month(spark, data_dir).select("snapshot_date", "month_end")
     newest_first = Window.partitionBy("snapshot_date").orderBy(F.desc("month_end"))
     return months.distinct().withColumns(
         {"month_label": format_month("month_end"), "month_no": F.row_number().over(newest_first)}
@@ -77,7 +77,7 @@ def sort_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sort_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each run's summary with their totals, numbered by area and teacher."""
-    lines = grouping.count_by(summary.read_summary_sessions(spark, data_dir), LINE_KEY)
+    lines = summary.read_summary_counts(spark, data_dir, LINE_KEY)
     return ordering.number_rows(lines, ["teacher_area", "teacher"], "line_no", start=1)
 
 

@@ -1,7 +1,6 @@
 """Steps that match sessions against rosters, exclusion lists and routes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.operators.filters import filter_equal
@@ -41,8 +40,8 @@ def anti_join_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def anti_join_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail without the people who have resigned."""
-    resigned = read_table(spark, data_dir, "excluded_teachers").select("teacher")
-    staying = without_listed(read_detail(spark, data_dir), F.col("teacher"), resigned)
+    resigned = read_table(spark, data_dir, "excluded_teachers")
+    staying = without_listed(read_detail(spark, data_dir), "teacher", resigned)
     return staying.select("snapshot_date", *DETAIL_FIELDS)
 
 

@@ -10,8 +10,9 @@ from marksdue.history.listings import distinct_listings
 from marksdue.operators.joins import join_roster, with_clean_names
 from marksdue.plans.detail import taught
 from marksdue.schemas import SESSION_KEY
+from marksdue.sources.streams import stream_table
 from marksdue.sources.tables import Runs, read_table, read_tables
-from marksdue.streaming.job import StreamJob, stream_table
+from marksdue.streaming.job import StreamJob
 
 # The step that is taken when so many exports have listed a session after its class.
 ESCALATIONS = {2: "remind", 4: "warn", 8: "escalate"}
@@ -20,7 +21,8 @@ ESCALATIONS = {2: "remind", 4: "warn", 8: "escalate"}
 def announce_sessions(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Append each tracked session when it first arrives; return all announced so far."""
     sessions = stream.condense(exports, lambda batch: distinct_listings(batch, aliases))
-    return stream.append(sessions.dropDuplicates().withColumn("session_id", session_identifier("class_day")))
+    new = sessions.dropDuplicates()
+    return stream.append(new.withColumn("session_id", session_identifier("class_day")))
 
 
 def alert_unmapped(
@@ -62,7 +64,7 @@ def escalate(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataF
         .where(F.col("threshold").between(counted_before + 1, F.size("arrivals")))
         .select(*SESSION_KEY, "threshold", lookup("threshold", ESCALATIONS).alias("escalation"))
     )
-    return stream.append_updates(reached)
+    return stream.append_batches(reached)
 
 
 @job

@@ -7,9 +7,10 @@ from marksdue.catalog import job
 from marksdue.history.listings import distinct_listings
 from marksdue.operators.grouping import count_by
 from marksdue.plans.detail import CleaningRules, detail_rows
-from marksdue.plans.summary import CELL_KEY, summary_sessions
+from marksdue.plans.summary import CELL_KEY, summary_counts
+from marksdue.sources.streams import stream_table
 from marksdue.sources.tables import read_table
-from marksdue.streaming.job import StreamJob, stream_table
+from marksdue.streaming.job import StreamJob
 
 WINDOW_WEEKS = 4
 
@@ -22,11 +23,12 @@ def maintain_summary(
     def contributions(batch: DataFrame) -> DataFrame:
         # A session as typed adds the same to the same cells in every batch that holds any of its
         # students, so equal contributions are one and the same.
-        counted = summary_sessions(detail_rows(batch, rules), excluded_teachers)
-        return count_by(counted, [*CELL_KEY, "raw_teacher", "class_type", "class_date", "start_time"])
+        key = [*CELL_KEY, "raw_teacher", "class_type", "class_date", "start_time"]
+        return summary_counts(detail_rows(batch, rules), excluded_teachers, key)
 
     sessions = stream.condense(exports, contributions).dropDuplicates()
-    return stream.upsert(sessions.groupBy(*CELL_KEY).agg(F.sum("sessions").alias("sessions")), CELL_KEY)
+    cells = sessions.groupBy(*CELL_KEY).agg(F.sum("sessions").alias("sessions"))
+    return stream.upsert(cells, CELL_KEY)
 
 
 def maintain_windows(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:

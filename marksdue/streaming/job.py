@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their source, their folder layout and exactly-once sinks.
+"""What the streaming jobs share: their folder layout and their exactly-once sinks.
 
 No job sets a watermark, because a class can be exported more than a year after it took place.
 """
@@ -11,34 +11,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marksdue.filesystem import FileSystem
 from marksdue.runtime import output_folder, small_table
-from marksdue.schemas import declared_schema
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.tables import table_path
+from marksdue.sources.streams import file_stream
 
-BYTES_PER_BATCH = 256 * 2**30
-# By default a file source skips files that are a week older than the newest it has seen.
-_NEVER_TOO_OLD = {"maxFileAge": "36500d"}
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH
-) -> DataFrame:
-    """An input table as a stream of its files, present and future, with its declared schema."""
-    path = table_path(data_dir, name)
-    if not FileSystem(spark, path).is_folder(path):
-        # A file source takes a folder or a pattern, but not the plain name of one file.
-        path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(declared_schema(name)).options(**_NEVER_TOO_OLD)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path)
+BatchStep = Callable[[DataFrame], DataFrame]
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether a batch has reached the table already, as happens when it is replayed after a stop."""
+    """Whether a batch has reached the table already, as when it is replayed after a stop."""
     return table.notes().get("batch", -1) >= batch_id
 
 
+def empty_batch(stream: DataFrame) -> DataFrame:
+    """A batch with the stream's columns and no rows."""
+    return small_table(stream.sparkSession, [], stream.schema.toDDL())
+
+
 class StreamJob:
     """A job's folder: its result in ``result``, and the progress of each step in ``checkpoints``.
 
@@ -46,12 +34,12 @@ class StreamJob:
     folder, on a schedule or after a failure, continues from there.
     """
 
-    def __init__(self, spark: SparkSession, out: str | None, label: str):
+    def __init__(self, spark: SparkSession, out: str | None, label: str = "stream"):
         self.spark = spark
         self.folder = output_folder(spark, out, label)
         self.result_path = f"{self.folder}/result"
 
-    def condense(self, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def condense(self, stream: DataFrame, reduce: BatchStep) -> DataFrame:
         """Reduce each batch with ordinary batch code, and stream the reduced rows on.
 
         A stateful query can neither split a skewed join nor combine rows before it deduplicates.
@@ -59,26 +47,33 @@ class StreamJob:
         A replayed batch is passed on twice, so the next step must drop duplicates.
         """
         staged = f"{self.folder}/condensed"
-        FileSystem(self.spark, staged).make_folder(staged)
-        self.for_each_batch(
-            "condense", stream, lambda batch, _: reduce(batch).write.parquet(staged, mode="append")
-        )
-        return self.spark.readStream.schema(reduce(stream).schema).options(**_NEVER_TOO_OLD).parquet(staged)
 
-    def append(self, stream: DataFrame, *split_by: str) -> DataFrame:
+        def stage(batch: DataFrame, _: int) -> None:
+            reduce(batch).write.parquet(staged, mode="append")
+
+        self.for_each_batch("condense", stream, stage)
+        if not FileSystem(self.spark, staged).exists(staged):
+            stage(empty_batch(stream), 0)
+        return file_stream(self.spark, self.spark.read.parquet(staged).schema).parquet(staged)
+
+    def append(self, stream: DataFrame) -> DataFrame:
         """Append each row to the result exactly once, and return the result."""
-        self._run("result", stream.writeStream.partitionBy(*split_by).format("parquet").option("path", self.result_path))
-        return self.spark.read.schema(stream.schema).parquet(self.result_path).select(stream.columns)
+        self._run("result", stream.writeStream.format("parquet").option("path", self.result_path))
+        return self.spark.read.schema(stream.schema).parquet(self.result_path)
 
-    def append_updates(self, stream: DataFrame) -> DataFrame:
-        """Like ``append``, for a stream that follows from a running aggregate."""
-        table = StoredTable(self.spark, self.result_path)
-        return self._store(stream, table, table.append)
+    def append_batches(
+        self, stream: DataFrame, prepare: BatchStep = lambda rows: rows, split_by: str | None = None
+    ) -> DataFrame:
+        """Like ``append``, for rows that need batch code or follow from a running aggregate."""
+        table = StoredTable(self.spark, self.result_path, split_by)
+        self._write_once(stream, table, lambda rows, **notes: table.append(prepare(rows), **notes))
+        return table.read() if table.exists() else prepare(empty_batch(stream))
 
     def upsert(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep the result equal to a running aggregate, split by the first key, and return it."""
         table = StoredTable(self.spark, self.result_path, split_by=keys[0])
-        return self._store(stream, table, partial(table.upsert, keys=keys))
+        self._write_once(stream, table, partial(table.upsert, keys=keys))
+        return table.read() if table.exists() else empty_batch(stream)
 
     def for_each_batch(
         self, step: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
@@ -86,16 +81,15 @@ class StreamJob:
         """Hand each batch of new or changed rows to ``handle``, with its number."""
         self._run(step, stream.writeStream.outputMode("update").foreachBatch(handle))
 
-    def _store(self, stream: DataFrame, table: StoredTable, write: Callable) -> DataFrame:
-        def write_once(batch: DataFrame, batch_id: int) -> None:
+    def _write_once(self, stream: DataFrame, table: StoredTable, write: Callable) -> None:
+        def handle(batch: DataFrame, batch_id: int) -> None:
             if has_batch(table, batch_id):
                 # The state only moves on if the batch is computed.
                 batch.write.format("noop").save(mode="append")
             else:
                 write(batch, batch=batch_id)
 
-        self.for_each_batch("result", stream, write_once)
-        return table.read() if table.exists() else small_table(self.spark, [], stream.schema.toDDL())
+        self.for_each_batch("result", stream, handle)
 
     def _run(self, step: str, writer: DataStreamWriter) -> None:
         checkpoint = f"{self.folder}/checkpoints/{step}"

@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
-from marksdue.runtime import collect_small, small_table
+from marksdue.runtime import collect_small
 from marksdue.schemas import RAW_SESSION_KEY
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.csv_exports import FOLDER, parse_csv_exports
-from marksdue.streaming.job import StreamJob, has_batch, stream_table
+from marksdue.sources.folders import read_csv_folders
+from marksdue.sources.streams import stream_table
+from marksdue.streaming.job import StreamJob, empty_batch, has_batch
 
 
 def ingest_files(stream: StreamJob, files: DataFrame) -> DataFrame:
     """Append the lines of each arriving CSV export, once, to a table split by date; return it."""
-    return stream.append(parse_csv_exports(files), "snapshot_date")
+    return stream.append_batches(files, parse_csv_exports, split_by="snapshot_date")
 
 
 def folder_totals(lines: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def folder_totals(lines: DataFrame) -> DataFrame:
 class LateRows:
     """Sets aside rows that are loaded after a newer snapshot has begun.
 
-    Batches must come in ascending ``src_order``. To judge a row it is enough to know where each
-    snapshot starts, so a batch is never sorted, and all that is carried over is the newest date.
+    Batches must come in ascending ``src_order``. It is enough to know where each snapshot starts,
+    so a batch is never sorted, and all that is carried over is the newest date.
     """
 
     def __init__(self, stream: StreamJob):
@@ -44,9 +46,9 @@ class LateRows:
         """Work off the stream; return the on-time and late rows of every file so far."""
         self._stream.for_each_batch("result", exports, self._take)
         if not self._counts.exists():
-            nothing = small_table(self._stream.spark, [], exports.schema.toDDL())
-            return _punctuality(nothing, F.lit(0))
-        return self._counts.read().groupBy("snapshot_date", "file_name").agg(
+            return _punctuality(empty_batch(exports), F.lit(0))
+        per_batch = self._counts.read()
+        return per_batch.groupBy("snapshot_date", "file_name").agg(
             F.sum("on_time_rows").alias("on_time_rows"),
             F.sum("late_rows").alias("late_rows"),
             F.max("max_delay_days").alias("max_delay_days"),
@@ -56,14 +58,21 @@ class LateRows:
         if has_batch(self._counts, batch_id):
             return
         newest = date.fromisoformat(self._counts.notes().get("newest", date.min.isoformat()))
-        starts = dict(collect_small(batch.groupBy("snapshot_date").min("src_order"), "snapshot dates"))
-        begun = [F.when(F.col("src_order") > start, day) for day, start in starts.items() if day > newest]
-        carried_over = F.lit(newest.isoformat()).cast("date")
-        delay = F.datediff(F.greatest("snapshot_date", carried_over, *begun), "snapshot_date")
+        first_rows = batch.groupBy("snapshot_date").min("src_order")
+        starts = dict(collect_small(first_rows, "snapshot dates"))
+        delay = _delay_days(newest, starts)
         if not has_batch(self.late, batch_id):
             self.late.append(batch.where(delay > 0), batch=batch_id)
         # This comes last: once it is written, the batch is not looked at again.
-        self._counts.append(_punctuality(batch, delay), batch=batch_id, newest=max([newest, *starts]))
+        counts = _punctuality(batch, delay)
+        self._counts.append(counts, batch=batch_id, newest=max([newest, *starts]))
+
+
+def _delay_days(newest: date, starts: dict[date, int]) -> Column:
+    """Days to the latest snapshot begun before the row, be it in this batch or an earlier one."""
+    begun = [F.when(F.col("src_order") > row, day) for day, row in starts.items() if day > newest]
+    carried_over = F.lit(newest.isoformat()).cast("date")
+    return F.datediff(F.greatest("snapshot_date", carried_over, *begun), "snapshot_date")
 
 
 def _punctuality(rows: DataFrame, delay: Column) -> DataFrame:
@@ -75,9 +84,14 @@ def _punctuality(rows: DataFrame, delay: Column) -> DataFrame:
 
 
 @job
-def stream_export_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None, folders: str | None = None
+) -> DataFrame:
     """Load export files as they arrive, and return what each site and snapshot now holds."""
-    files = stream_table(spark, data_dir, "export_files")
+    if folders is None:
+        files = stream_table(spark, data_dir, "export_files")
+    else:
+        files = read_csv_folders(spark, folders, as_stream=True)
     return folder_totals(ingest_files(StreamJob(spark, out, "export-ingest"), files))
 
 
