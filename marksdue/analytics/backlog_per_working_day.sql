@@ -10,5 +10,6 @@ SELECT snapshot_date, teacher_center, teachers, working_days,
        count(teacher) AS sessions, count(DISTINCT teacher) AS teachers_behind,
        CASE WHEN working_days > 0 THEN sessions / working_days END AS sessions_per_day
 FROM staffing
-LEFT JOIN (FROM area_detail WHERE strftime(class_ts, '%Y-%m') = roster_month) USING (snapshot_date, teacher_center)
+LEFT JOIN (FROM area_detail WHERE strftime(class_ts, '%Y-%m') = roster_month)
+    USING (snapshot_date, teacher_center)
 GROUP BY 1, 2, 3, 4

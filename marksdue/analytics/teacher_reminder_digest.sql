@@ -4,7 +4,8 @@ SELECT snapshot_date, teacher, count(*) AS sessions, min(class_day) AS oldest_da
        greatest(count(*) - 20, 0) AS not_shown
 FROM (
     SELECT DISTINCT snapshot_date, teacher, class_ts::DATE AS class_day,
-           strftime(class_ts, '%Y-%m-%d ') || coalesce(start_time, '?') || ' ' || coalesce(class_type, '?') AS line
+           strftime(class_ts, '%Y-%m-%d ') || coalesce(start_time, '?') || ' '
+               || coalesce(class_type, '?') AS line
     FROM area_detail ANTI JOIN excluded_teachers USING (teacher)
     WHERE class_ts < snapshot_date
 )

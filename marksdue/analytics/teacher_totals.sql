@@ -1,2 +1,3 @@
 -- uses: monthly_backlog
-SELECT snapshot_date, teacher_area, teacher, sum(sessions)::BIGINT AS sessions FROM monthly_backlog GROUP BY ALL
+SELECT snapshot_date, teacher_area, teacher, sum(sessions)::BIGINT AS sessions
+FROM monthly_backlog GROUP BY ALL

@@ -16,6 +16,7 @@ titled AS (
     WHERE spelling IS NOT NULL
 )
 SELECT spelling, title,
-       trim(regexp_replace(regexp_replace(title, '\(.+\)', '', 'g'), spaces, ' ', 'g'), ' ') AS tidy_name,
+       trim(regexp_replace(regexp_replace(title, '\(.+\)', '', 'g'), spaces, ' ', 'g'), ' ')
+           AS tidy_name,
        regexp_replace(title, '^' || spaces || '|' || spaces || '$', '', 'g') AS branch_key
 FROM titled

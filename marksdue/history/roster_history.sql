@@ -13,5 +13,9 @@ steps AS (
 SELECT roster_name, min(roster_month) AS valid_from, max(roster_month) AS valid_to, version_no,
        teacher_position, teacher_center, teacher_area,
        max(roster_month) = (SELECT max(roster_month) FROM roster) AS is_current
-FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY roster_name ORDER BY roster_month)::INT AS version_no FROM steps)
+FROM (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY roster_name ORDER BY roster_month)::INT
+           AS version_no
+    FROM steps
+)
 GROUP BY roster_name, version_no, teacher_position, teacher_center, teacher_area

@@ -35,11 +35,14 @@ EVIDENCE = {
     "same_roster_month": ("shared_months > 0", -6.0),
 }
 PRIOR_LOG_ODDS = -2.0
-# A name stands for several people if it is in two places at once this often, and in at least this
-# share of its time slots or roster months. Less than that is taken for slips in the booking.
-FEWEST_CONFLICTS = 3
-CLASHING_SLOT_SHARE = 0.1
-CONFLICTING_MONTH_SHARE = 0.5
+# Any of these marks a name that several people go by. Slips in the booking make up to a twentieth
+# of anybody's slots clash, so clashes count only from four standard deviations above that.
+SIGNS_OF_SEVERAL = {
+    "timetable": "clashing_slots >= greatest(3, slots / 20 + 4 * sqrt(slots / 20))",
+    "roster": "conflicting_months >= greatest(3, months / 2)",
+    "students": "students > 3 * students_of_a_busy_teacher",
+}
+BUSY_PERCENTILE = 0.95
 
 
 def footprints(exports: DataFrame, roster: DataFrame) -> DataFrame:
@@ -81,22 +84,22 @@ def describe_names(names: DataFrame, traces: DataFrame) -> DataFrame:
     """Add to ``tidy_names`` how many traces each has, and how often it is in two places at once."""
     counts = traces.groupBy("name").agg(
         F.count("*").alias("traces"),
+        F.expr("count_if(kind = 'student') AS students"),
         F.expr("count_if(kind = 'center') AS centers"),
         F.expr("count_if(kind = 'slot') AS slots"),
         F.expr("count_if(kind = 'slot' AND first_place <> last_place) AS clashing_slots"),
         F.expr("count_if(kind = 'month') AS months"),
         F.expr("count_if(kind = 'month' AND first_place <> last_place) AS conflicting_months"),
     )
-    several_people = (
-        f"clashing_slots >= greatest({FEWEST_CONFLICTS}, {CLASHING_SLOT_SHARE} * slots) OR"
-        f" conflicting_months >= greatest({FEWEST_CONFLICTS}, {CONFLICTING_MONTH_SHARE} * months)"
-    )
-    return (
-        names.withColumnRenamed("tidy_name", "name")
-        .join(counts, "name", "left")
-        .fillna(0)
-        .withColumn("several_people", F.expr(several_people))
-    )
+    return names.withColumnRenamed("tidy_name", "name").join(counts, "name", "left").fillna(0)
+
+
+def with_signs(names: DataFrame) -> DataFrame:
+    """Add to ``describe_names`` the ``SIGNS_OF_SEVERAL`` that each name shows, as ``signs``."""
+    [busy] = names.where("students > 0").agg(F.percentile("students", BUSY_PERCENTILE)).first()
+    shown = [F.when(F.expr(test), sign) for sign, test in SIGNS_OF_SEVERAL.items()]
+    compared = names.withColumn("students_of_a_busy_teacher", F.lit(busy))
+    return compared.withColumn("signs", F.concat_ws("|", *shown))
 
 
 def candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -170,7 +173,8 @@ def resolve_people(names: DataFrame, traces: DataFrame, aliases: DataFrame) -> D
     links = materialize(keep_first(likely, ["name"], ["doubt", "other"]))
     chains = follow_chains(links.selectExpr("name AS node", "other AS target"))
     return (
-        names.join(links, "name", "left")
+        with_signs(names)
+        .join(links, "name", "left")
         .join(chains.withColumnRenamed("node", "name"), "name", "left")
         .selectExpr(
             "name AS tidy_name",
@@ -179,10 +183,12 @@ def resolve_people(names: DataFrame, traces: DataFrame, aliases: DataFrame) -> D
             "other AS linked_to",
             "1 / (1 + exp(-log_odds)) AS link_confidence",
             "evidence",
+            "students",
             "slots",
             "clashing_slots",
             "conflicting_months",
-            "several_people",
+            "signs <> '' AS several_people",
+            "signs",
         )
     )
 

@@ -1,6 +1,7 @@
 -- uses: tidied_names
 WITH RECURSIVE names AS (
-    SELECT tidy_name, list_sort(string_split(tidy_name, ' ')) AS words, count(roster_name) > 0 AS in_roster
+    SELECT tidy_name, list_sort(string_split(tidy_name, ' ')) AS words,
+           count(roster_name) > 0 AS in_roster
     FROM tidied_names LEFT JOIN roster ON roster_name = spelling
     WHERE tidy_name <> ''
     GROUP BY tidy_name

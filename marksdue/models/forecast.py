@@ -14,7 +14,7 @@ from marksdue.operators.filters import filter_equal
 from marksdue.runtime import materialize, output_folder
 
 STALE_DAYS = 14
-FEATURES = ["now", "before", "usual", "stale", "upcoming", "usual_intake"]
+FEATURES = ["now", "before", "usual", "stale", "upcoming", "usual_intake", "fleeting"]
 
 
 def teacher_series(sessions: DataFrame, calendar: Calendar) -> DataFrame:
@@ -45,6 +45,8 @@ def teacher_series(sessions: DataFrame, calendar: Calendar) -> DataFrame:
 
     so_far = Window.partitionBy("teacher").orderBy("snapshot_date")
     now = F.log1p(count("listed"))
+    # Some teachers drop out of the exports again and again, and take their whole backlog along.
+    absence = F.avg((count("listed") == 0).cast("int")).over(so_far)
     return series.select(
         "teacher",
         "snapshot_date",
@@ -56,6 +58,7 @@ def teacher_series(sessions: DataFrame, calendar: Calendar) -> DataFrame:
         F.log1p(count("stale")).alias("stale"),
         F.log1p(count("upcoming")).alias("upcoming"),
         F.log1p(F.avg(count("intake")).over(so_far)).alias("usual_intake"),
+        (now * absence).alias("fleeting"),
     )
 
 

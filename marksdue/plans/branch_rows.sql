@@ -8,5 +8,7 @@ FROM (
     FROM interpreted_rows
     WHERE channel IN ('offline', 'online')
 ) sessions
-LEFT JOIN (SELECT branch_key, branch FROM branch_roster LEFT JOIN tidied_names ON spelling = teacher) listed
+LEFT JOIN (
+    SELECT branch_key, branch FROM branch_roster LEFT JOIN tidied_names ON spelling = teacher
+) listed
     ON sessions.branch_key IS NOT DISTINCT FROM listed.branch_key

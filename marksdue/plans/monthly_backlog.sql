@@ -1,6 +1,7 @@
 -- uses: area_detail
 WITH counts AS (
-    SELECT snapshot_date, teacher_area, teacher, last_day(class_ts) AS month_end, count(*) AS sessions
+    SELECT snapshot_date, teacher_area, teacher, last_day(class_ts) AS month_end,
+           count(*) AS sessions
     FROM area_detail ANTI JOIN excluded_teachers USING (teacher)
     WHERE teacher_area IS NOT NULL AND age_days <= 365
     GROUP BY ALL

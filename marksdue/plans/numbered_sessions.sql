@@ -4,7 +4,8 @@ WITH sessions AS (
     SELECT * FROM interpreted_rows
     WHERE teacher IS NOT NULL AND class_type IS DISTINCT FROM 'Staff Appointment'
     QUALIFY row_number() OVER (
-        PARTITION BY snapshot_date, teacher, class_type, class_date, start_time ORDER BY src_order) = 1
+        PARTITION BY snapshot_date, teacher, class_type, class_date, start_time ORDER BY src_order
+    ) = 1
 )
 SELECT snapshot_date,
        row_number() OVER (
@@ -14,7 +15,8 @@ SELECT snapshot_date,
        clean_name AS teacher, class_ts, start_time, class_type,
        teacher_position, teacher_center, teacher_area,
        report_runs.roster_month, src_order, class_date, age_days,
-       clean_name || strftime(class_ts, ' %d %b %Y ') || start_time || ' ' || class_type AS session_id
+       clean_name || strftime(class_ts, ' %d %b %Y ') || start_time || ' '
+           || class_type AS session_id
 FROM sessions
 JOIN report_runs USING (snapshot_date)
 LEFT JOIN roster ON roster.roster_month = report_runs.roster_month AND roster_name = clean_name

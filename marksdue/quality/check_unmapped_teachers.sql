@@ -1,6 +1,7 @@
 -- uses: area_detail
 SELECT snapshot_date, teacher,
-       CASE WHEN EXISTS (FROM roster WHERE roster_name = teacher AND roster.roster_month = d.roster_month)
+       CASE WHEN EXISTS (FROM roster
+           WHERE roster_name = teacher AND roster.roster_month = d.roster_month)
                 THEN 'blank_area'
             WHEN EXISTS (FROM roster WHERE roster_name = teacher) THEN 'other_month'
             ELSE 'unknown' END AS reason,

@@ -1,11 +1,13 @@
 -- uses: ingest_export_files
 WITH headers AS (
     SELECT file_id,
-           ['Teacher', 'Class Type', 'Date', 'Start Time', 'Level / Unit', 'First Name', 'Last Name',
-            'Code', 'Service Type', 'Center Name'] AS known,
-           (SELECT count(*) FROM ingest_export_files i WHERE i.file_id = csv_records.file_id) AS data_rows,
+           ['Teacher', 'Class Type', 'Date', 'Start Time', 'Level / Unit', 'First Name',
+            'Last Name', 'Code', 'Service Type', 'Center Name'] AS known,
+           (SELECT count(*)
+               FROM ingest_export_files i WHERE i.file_id = csv_records.file_id) AS data_rows,
            list_sort(list_filter(known, lambda name: NOT list_contains(cells, name))) AS missing,
-           list_sort(list_distinct(list_filter(cells, lambda name: name <> '' AND NOT list_contains(known, name)))) AS extra,
+           list_sort(list_distinct(list_filter(cells,
+               lambda name: name <> '' AND NOT list_contains(known, name)))) AS extra,
            coalesce(array_to_string(missing, '|'), '') AS missing_headers,
            coalesce(array_to_string(extra, '|'), '') AS extra_headers
     FROM csv_records

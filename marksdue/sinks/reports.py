@@ -183,7 +183,9 @@ class ReportFolder:
     def _reader(self) -> DataFrameReader:
         if self.file_format == WORKBOOKS:
             raise ConfigurationError("workbooks are read as whole files, not table by table")
-        return self.spark.read.format(self.file_format).options(**DATASETS[self.file_format])
+        # Spark reads a quoted empty CSV cell as null too, unless null is given another spelling.
+        options = {**DATASETS[self.file_format], "nullValue": "\0"}
+        return self.spark.read.format(self.file_format).options(**options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**DATASETS[self.file_format])

@@ -32,6 +32,7 @@ CSV_CHANNELS = {f"{name}.csv": channel for name, channel in CHANNELS.items()}
 
 # All quantifiers are possessive, so matching takes linear time and constant stack.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_CELL = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*+)'
 _RECORD = rf'(?:\A\x{{FEFF}})?+(?!\z)([^"\r\n]*+|{_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)'
 
 
@@ -39,8 +40,9 @@ def cells(record: Column) -> Column:
     """The cells of one record, with their quoting undone."""
 
     def unquoted(cell: Column) -> Column:
-        without_quotes = F.regexp_replace(cell, r'\A"|"("?)', "$1")
-        return F.when(cell.startswith('"'), without_quotes).otherwise(cell)
+        inside, trailing = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)
+        return F.when(cell.startswith('"'), text).otherwise(cell)
 
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
     plain = F.split(record, ",")

@@ -1,2 +1,3 @@
 -- uses: monthly_backlog
-SELECT snapshot_date, teacher_area, teacher, month_end, sessions FROM monthly_backlog WHERE sessions > 0
+SELECT snapshot_date, teacher_area, teacher, month_end, sessions
+FROM monthly_backlog WHERE sessions > 0

@@ -64,7 +64,8 @@ def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling's branch as listed, and as reported once the gaps are filled."""
     exports, branch_roster = read_tables(spark, data_dir, "raw_export", "branch_roster")
     listed = joins.join_normalized_key(spellings(exports), branch_roster, "teacher")
-    return listed.withColumn("reported_branch", values.fill_default("branch", DEFAULT_BRANCH))
+    reported = values.fill_default("branch", DEFAULT_BRANCH).alias("reported_branch")
+    return listed.select("teacher", "export_rows", "branch", reported)
 
 
 @job

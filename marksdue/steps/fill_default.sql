@@ -1,5 +1,6 @@
 -- uses: interpreted_rows
-SELECT typed.branch_key AS teacher, export_rows, branch, coalesce(branch, 'Other') AS reported_branch
+SELECT typed.branch_key AS teacher, export_rows, branch,
+       coalesce(branch, 'Other') AS reported_branch
 FROM (
     SELECT branch_key, count(*) AS export_rows FROM interpreted_rows
     WHERE teacher IS NOT NULL GROUP BY teacher, branch_key

@@ -4,4 +4,5 @@ SELECT DISTINCT report_runs.roster_month, clean_name AS teacher,
 FROM interpreted_rows
 JOIN report_runs USING (snapshot_date)
 LEFT JOIN roster ON roster.roster_month = report_runs.roster_month AND roster_name = clean_name
-WHERE clean_name IS NOT NULL AND class_type IS DISTINCT FROM 'Staff Appointment' AND teacher_area IS NULL
+WHERE clean_name IS NOT NULL AND class_type IS DISTINCT FROM 'Staff Appointment'
+  AND teacher_area IS NULL

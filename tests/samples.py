@@ -192,11 +192,17 @@ def awkward_tables():
             for name, channel in copies:
                 place = {"snapshot_date": day, "file_name": f"{name}.xls", "channel": channel}
                 exports += [place | line for line in lines]
-                columns = chance.sample([*EXPORT_COLUMNS, "Room", "", "code"], chance.choice([12, 13]))
+                width = chance.choice([12, 13])
+                columns = chance.sample([*EXPORT_COLUMNS, "Room", "", "code"], width)
                 text = csv_text(export_grid(lines, columns), quoting=chance.choice([0, 1]))
                 files.append((-len(files), 1, day, f"{name}.csv", text))
                 content = workbook({"Export": export_grid(lines, columns)})
                 workbooks.append((len(workbooks), 1, day, f"{name}.xlsx", content))
+    # One export passes every check. It has near-equal names, and one teacher far behind the rest.
+    sound_day = date(2023, 12, 1)
+    regulars = [f"Regular Teacher {letter}" for letter in "ABCDE"]
+    exports += [row(name, snapshot_date=sound_day) for name in regulars]
+    exports += [row(regulars[0], day, snapshot_date=sound_day) for day in ("2023-11-01", None)]
     strays = {"Pending 0.csv": "", "Pending 1.csv": "banner\n", "Pending 2.csv": "banner\n\n"}
     strays |= {"Pending 3.csv": csv_text(export_grid([])), "Pending/List.csv": files[0][4]}
     files += [(2**62 + at, 2, TODAY, *stray) for at, stray in enumerate(strays.items())]
@@ -221,7 +227,11 @@ def awkward_tables():
         "export_files": files,
         "export_workbooks": workbooks,
         "roster_workbooks": [(1, "Staff.xlsx", workbook(sheets)), (2, "Staff.xlsx", b"PK")],
-        "roster": [*roster, ("2023-12", None)],
+        "roster": [
+            *roster,
+            ("2023-12", None),
+            *[(months[0], name, None, None, "SBY") for name in regulars],
+        ],
         "branch_roster": [
             pick({"teacher": AWKWARD_VALUES["teacher"], "branch": branches}) for _ in range(30)
         ],
@@ -236,6 +246,6 @@ def awkward_tables():
         ],
         "report_runs": [
             *[(day, months[-1 - at // 3]) for at, day in enumerate(days[:9])],
-            *[(days[9], "2022-01"), (date(2024, 4, 1), MONTH)],
+            *[(days[9], "2022-01"), (date(2024, 4, 1), MONTH), (sound_day, months[0])],
         ],
     }

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +30,10 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(records, schema)
 
 
+def input_table(spark, name, rows):
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
 def write_tables(folder, **tables):
     """Write every input table to ``folder``; those that are not given are empty."""
     for name in TABLES:
@@ -61,18 +66,25 @@ def bag(table):
     return Counter(tuple(f"{v:.9g}" if isinstance(v, float) else v for v in row) for row in rows)
 
 
-def assert_matches_sql(result, data_dir, sql):
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_same_rows(actual, expected):
+    """Two Arrow tables have the same columns and, in any order, the same rows."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     actual, expected = bag(actual), bag(expected)
-    assert actual == expected, (
-        f"surplus {list(actual - expected)[:3]}, lacking {list(expected - actual)[:3]}"
-    )
+    surplus, lacking = list(actual - expected)[:3], list(expected - actual)[:3]
+    assert not surplus and not lacking, f"surplus {surplus}, lacking {lacking}"
 
 
 def assert_matches_spec(result, data_dir, name):
-    assert_matches_sql(result, data_dir, spec(name))
+    assert_same_rows(result.toArrow(), run_sql(data_dir, spec(name)))
+
+
+def lay_out(root, files):
+    """Write texts or bytes to their places below ``root``."""
+    for place, content in files.items():
+        (root / place).parent.mkdir(parents=True, exist_ok=True)
+        (root / place).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
 
 
 def files_under(folder):
@@ -80,6 +92,15 @@ def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(owner, method):
+    """While this is in force, a job stops as soon as it calls the method."""
+    return mock.patch.object(owner, method, side_effect=Stopped)
+
+
 @contextmanager
 def settings(spark, changed):
     before = {key: spark.conf.get(key, None) for key in changed}

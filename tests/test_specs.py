@@ -1,11 +1,13 @@
-"""Every job that has an SQL statement returns what that statement returns."""
+"""Every job on realistic, awkward and empty tables, against its SQL statement if it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marksdue.catalog import jobs
 from marksdue.errors import NoInputError
-from marksdue.specs import spec_files
-from tests.support import assert_matches_spec, write_tables
+from marksdue.specs import spec, spec_files
+from tests.support import assert_same_rows, run_sql, write_tables
 
 SPECIFIED = [name for name in jobs() if name in spec_files()]
 # These jobs are asked for something particular, and say so if it is not there.
@@ -14,6 +16,7 @@ NEED_INPUT = [
     "ingest_export_workbooks",
     "scan_snapshot",
     "scan_roster_month",
+    "score_open_sessions",
     "sink_partitioned",
 ]
 
@@ -23,24 +26,40 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The outcome of each selected case. On tables this small, jobs are best run side by side."""
+
+    def run(name, data_dir):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["medium", "awkward"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_on_realistic_tables(spark, medium, name):
-    assert_matches_spec(jobs()[name](spark, medium), medium, name)
+def test_job_returns_what_its_statement_does(request, results, name, data):
+    expected = run_sql(request.getfixturevalue(data), spec(name))
+    assert_same_rows(results[name, data].result(), expected)
+    assert expected.num_rows > 0
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_job_on_awkward_tables(spark, awkward, name):
-    result = jobs()[name](spark, awkward)
-    if name in SPECIFIED:
-        assert_matches_spec(result, awkward, name)
-    else:
-        assert result.toArrow().num_rows > 0
+@pytest.mark.parametrize("data", ["awkward"])
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in SPECIFIED])
+def test_job_without_a_statement_copes_with_odd_rows(results, name, data):
+    assert results[name, data].result().num_rows > 0
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty, name):
+def test_job_without_input_returns_nothing_or_says_why(results, name, data):
     if name in NEED_INPUT:
-        with pytest.raises(NoInputError):
-            jobs()[name](spark, empty)
+        assert isinstance(results[name, data].exception(), NoInputError)
     else:
-        assert jobs()[name](spark, empty).collect() == []
+        assert results[name, data].result().num_rows == 0
