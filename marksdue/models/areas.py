@@ -42,14 +42,15 @@ def teaching_profiles(exports: DataFrame, aliases: DataFrame) -> DataFrame:
         F.struct(F.array(F.lit(str(kind)), *names).alias("clue"), F.lit(weight).alias("weight"))
         for kind, (names, weight) in enumerate(CLUES.items())
     ]
-    all_sessions = F.max("sessions").over(Window.partitionBy("teacher"))
+    habits = ["teacher", "center_name", "channel", "class_type"]
+    counts = materialize(count_by(listings(as_typed, aliases), habits))
+    totals = counts.groupBy("teacher").agg(F.sum("sessions").alias("all_sessions"))
     return (
-        count_by(listings(as_typed, aliases), ["teacher", "center_name", "channel", "class_type"])
-        .repartition("teacher")
-        .select("teacher", "sessions", F.inline(F.array(clues)))
+        counts.select("teacher", "sessions", F.inline(F.array(clues)))
         .groupBy("teacher", "clue", "weight")
         .agg(F.sum("sessions").alias("sessions"))
-        .withColumn("share", F.col("sessions") / all_sessions)
+        .transform(join_lookup, totals, ["teacher"])
+        .selectExpr("teacher", "clue", "weight", "sessions / all_sessions AS share")
     )
 
 

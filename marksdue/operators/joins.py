@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marksdue.functions.text import branch_key, tidy_name
 from marksdue.functions.values import evaluated_once
 from marksdue.operators.columns import column
-from marksdue.operators.filters import drop_null_keys
+from marksdue.operators.grouping import distinct_values
 from marksdue.schemas import POSTING
 
 
@@ -93,14 +93,8 @@ def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
 
 def join_normalized_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join after title-casing and stripping ``key`` on both sides. Null matches null."""
-    normalized = evaluated_once(branch_key(F.col(key)))
-
-    def match(spellings: DataFrame) -> DataFrame:
-        return join_lookup(
-            spellings.withColumn(key, normalized), dimension.withColumn(key, normalized), [key]
-        )
-
-    return per_distinct(rows, [key], match)
+    normalized = {key: evaluated_once(branch_key(F.col(key)))}
+    return join_lookup(rows.withColumns(normalized), dimension.withColumns(normalized), [key])
 
 
 def without_listed(rows: DataFrame, name: str, entries: DataFrame | None) -> DataFrame:
@@ -110,10 +104,10 @@ def without_listed(rows: DataFrame, name: str, entries: DataFrame | None) -> Dat
     """
     if entries is None:
         return rows
-    return join_lookup(rows, drop_null_keys(entries.select(name), name), [name], "left_anti")
+    return join_lookup(rows, distinct_values(entries, name), [name], "left_anti")
 
 
 def flag_listed(rows: DataFrame, name: str, entries: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``without_listed`` would remove the row."""
-    listed = drop_null_keys(entries.select(name), name).distinct().withColumn(flag, F.lit(True))
+    listed = distinct_values(entries, name).withColumn(flag, F.lit(True))
     return join_lookup(rows, listed, [name]).withColumn(flag, F.isnotnull(flag))

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.functions.text import words
+from marksdue.operators.joins import join_lookup
 
 MAX_EDITS = 2
 SEGMENTS = 8
+MOST_PAIRED_WORDS = 8
 
 
 def word_set(name: Column | str) -> Column:
@@ -74,7 +76,10 @@ def contained_words(names: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _subsets(names: DataFrame, others: DataFrame) -> DataFrame:
-    """A name is looked up by the two of its words that are rarest among the longer names."""
+    """A name is looked up by the two of its words that are rarest among the longer names.
+
+    A text with too many words to list their pairs is looked up by the rarest word alone.
+    """
     longer = (
         others.toDF("other")
         .withColumn("other_words", word_set("other"))
@@ -84,19 +89,22 @@ def _subsets(names: DataFrame, others: DataFrame) -> DataFrame:
     rarest = (
         names.toDF("name")
         .withColumn("word", F.explode(word_set("name")))
-        .join(longer.groupBy("word").count(), "word")
+        .transform(join_lookup, longer.groupBy("word").count(), ["word"])
         .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).word.alias("words"))
-        .where((F.size("words") >= 2) & (F.size("words") == F.size(word_set("name"))))
-        .withColumn("key", F.sort_array(F.slice("words", 1, 2)))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("by_rarity"))
+        .where("size(by_rarity) >= 2 AND by_rarity[0].count IS NOT NULL")
+        .selectExpr("name", "by_rarity.word AS words")
+        .withColumn("key", F.expr("stack(2, sort_array(slice(words, 1, 2)), slice(words, 1, 1))"))
     )
-    word_pairs = (
-        longer.withColumn("later", F.explode("other_words"))
-        .where("word < later")
-        .select("other", "other_words", F.array("word", "later").alias("key"))
+    partners = F.when(F.size("other_words") <= MOST_PAIRED_WORDS, F.col("other_words"))
+    keyed = (
+        longer.withColumn("later", F.explode_outer(partners))
+        .where("later IS NULL OR word < later")
+        .selectExpr("other", "nvl2(later, array(word, later), array(word)) AS key")
     )
-    inside = "size(words) < size(other_words) AND size(array_except(words, other_words)) = 0"
-    return _join_keys(rarest, word_pairs).where(inside).select("name", "other")
+    theirs = word_set("other")
+    inside = (F.size("words") < F.size(theirs)) & (F.size(F.array_except("words", theirs)) == 0)
+    return _join_keys(rarest, keyed).where(inside).select("name", "other")
 
 
 def abbreviations(names: DataFrame, others: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Sorting and numbering of tables that no single task could hold."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksdue.runtime import collect_small, materialize, small_table
+from marksdue.functions.values import lookup
+from marksdue.runtime import collect_small, materialize
 
 
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -19,30 +19,29 @@ def number_rows(
     order: Sequence[str],
     name: str,
     start: int = 0,
-    per: Sequence[str] = ("snapshot_date",),
+    per: str | None = "snapshot_date",
 ) -> DataFrame:
-    """Number the rows from ``start`` without gaps, in ``order``, anew for each of a few groups.
+    """Number the rows from ``start`` without gaps, in ``order``, anew for each value of ``per``.
 
-    A window would send a whole group to one task. Here the rows are sorted into ranges, each
+    A window would send a whole snapshot to one task. Here the rows are sorted into ranges, each
     range numbers its own rows, and is then shifted by the sizes of the ranges before it. The
     sorted rows are checkpointed, because range bounds are sampled and would differ on a rerun.
-    The result is still sorted and is cheap to read again. The ``per`` columns hold no nulls.
+    The result is still sorted and is cheap to read again. ``per`` has few values and no nulls.
     """
     ranges = materialize(
-        sort_rows(rows, [*per, *order]).withColumns(
+        sort_rows(rows, [per, *order] if per else order).withColumns(
             {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
         )
     )
-    shifted = ranges.join(F.broadcast(_shifts(ranges, per, name, start)), [*per, "_range"])
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
-
-
-def _shifts(ranges: DataFrame, per: Sequence[str], name: str, start: int) -> DataFrame:
-    """What to add to the local numbers: fewer rows than ranges and groups taken together."""
-    spans = ranges.groupBy(*per, "_range").agg(F.min(name).alias("_shift"), F.count("*"))
-    rows_before = Counter()
-    shifts = []
-    for *group, range_no, first, size in sorted(collect_small(spans, "sorted ranges")):
-        shifts.append((*group, range_no, start + rows_before[tuple(group)] - first))
-        rows_before[tuple(group)] += size
-    return small_table(ranges.sparkSession, shifts, spans.schema[:-1].toDDL())
+    group = F.col(per) if per else F.lit(True)
+    # As the rows are sorted, there are fewer spans than ranges and groups taken together.
+    spans = ranges.groupBy("_range", group).agg(F.min(name), F.count("*"))
+    shifts, group_starts, rows_before = {}, {}, 0
+    for range_no, value, first, size in sorted(collect_small(spans, "sorted ranges")):
+        shifts[range_no] = rows_before - first
+        group_starts.setdefault(value, rows_before)
+        rows_before += size
+    by_range = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
+    overall = F.expr(f"{name} + array({by_range})[_range]")
+    number = overall - lookup(group, group_starts, "bigint") + start
+    return ranges.withColumn(name, number).drop("_range")

@@ -6,8 +6,9 @@ WITH sizes(snapshot_date, table_name, row_count) AS (
     UNION ALL SELECT snapshot_date, bucket_name, count(*) FROM area_detail GROUP BY 1, 2
 ),
 every_table AS (
-    SELECT *, unnest(['Summary', 'All Area'] || (SELECT list(DISTINCT bucket_name) FROM area_routes))
-           AS table_name
+    SELECT *,
+           unnest(['Summary', 'All Area'] || (SELECT list(DISTINCT bucket_name) FROM area_routes))
+               AS table_name
     FROM run_statuses
 )
 SELECT snapshot_date, table_name, roster_month, status, coalesce(row_count, 0) AS row_count

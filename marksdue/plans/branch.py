@@ -6,6 +6,7 @@ apart; staff appointments and nameless rows stay; and unknown teachers go to ``O
 
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from marksdue.functions.values import fill_default
 from marksdue.operators.columns import label_columns, title_spaced
 from marksdue.operators.filters import filter_equal, filter_in
 from marksdue.operators.grouping import count_by
-from marksdue.operators.joins import join_normalized_key
+from marksdue.operators.joins import join_normalized_key, per_distinct
 from marksdue.operators.ordering import number_rows, sort_rows
 from marksdue.operators.routing import Routes
 from marksdue.runtime import collect_small, materialize, output_folder
@@ -66,9 +67,15 @@ def attach_branches(sessions: DataFrame, branch_roster: DataFrame) -> DataFrame:
     return joined.withColumn("branch", fill_default("branch", DEFAULT_BRANCH))
 
 
+def branch_rows(exports: DataFrame, branch_roster: DataFrame) -> DataFrame:
+    """The detail without its order: the sessions of both feeds with their branch."""
+    attach = partial(attach_branches, branch_roster=branch_roster)
+    return per_distinct(feed_sessions(exports), ["teacher"], attach)
+
+
 def branch_detail(exports: DataFrame, branch_roster: DataFrame, routes: Routes) -> DataFrame:
     """The detail in report order. ``row_index`` runs through a snapshot, across its buckets."""
-    rows = attach_branches(feed_sessions(exports), branch_roster)
+    rows = branch_rows(exports, branch_roster)
     extras = [name for name in branch_roster.columns if name not in TABLES["branch_roster"]]
     numbered = number_rows(rows, [*BRANCH_ORDER, *extras], "row_index", start=1)
     detail = numbered.select("snapshot_date", "row_index", *BRANCH_COLUMNS, *extras)

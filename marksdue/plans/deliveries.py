@@ -97,8 +97,8 @@ def in_file_order(lines: DataFrame) -> DataFrame:
 
 def as_raw_export(lines: DataFrame) -> DataFrame:
     """Parsed lines with their ``file_name`` in the shape of ``raw_export``, in file order."""
-    without_extension = F.regexp_replace("file_name", r"\.(?:csv|xlsx)\z", "")
-    numbered = number_rows(lines, ["file_id", "line_no"], "src_order", start=1, per=[])
+    without_extension = F.regexp_replace("file_name", r"\.(?:csv|xlsx?)\z", "")
+    numbered = number_rows(lines, ["file_id", "line_no"], "src_order", start=1, per=None)
     with_channel = numbered.withColumn("channel", lookup(without_extension, CHANNELS))
     return with_channel.select(*TABLES["raw_export"])
 

@@ -94,7 +94,7 @@ def posted_sessions(sessions: DataFrame, rules: CleaningRules) -> DataFrame:
     runs = rules.runs
 
     def post(spellings: DataFrame) -> DataFrame:
-        named = with_clean_names(spellings, rules.aliases)
+        named = with_clean_names(spellings, rules.aliases).drop("tidy_name", "aliased")
         return join_roster(named, runs.select_months(rules.roster))
 
     in_runs = runs.with_roster_month(taught(runs.select(sessions)))

@@ -13,13 +13,12 @@ from marksdue.operators.filters import filter_equal
 from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import join_lookup
 from marksdue.runtime import materialize
-from marksdue.schemas import EXPORT_COLUMNS, EXPORT_HEADERS, RAW_SESSION_KEY
+from marksdue.schemas import EXPORT_COLUMNS, EXPORT_FILE, EXPORT_HEADERS, RAW_SESSION_KEY
 from marksdue.sources.csv_exports import CHANNELS, align_headers, student_records
 from marksdue.sources.folders import is_export, read_delivered
 from marksdue.sources.tables import read_exports, read_tables
 from marksdue.sources.workbooks import parse_export_workbooks
 
-FILE = ["snapshot_date", "file_name"]
 # The kind of file that the school system exports.
 EXTENSION = "xls"
 
@@ -78,7 +77,7 @@ def file_contents(exports: DataFrame) -> DataFrame:
     sums = [f"sum(({half} >> {shift}) & 65535)" for half in hashes for shift in range(0, 64, 16)]
     return (
         exports.withColumns(hashes)
-        .groupBy(*FILE)
+        .groupBy(*EXPORT_FILE)
         .agg(
             F.count("*").alias("export_rows"),
             F.min("src_order").alias("first"),
@@ -106,9 +105,9 @@ def snapshot_files(exports: DataFrame, runs: DataFrame, extension: str = EXTENSI
     )
     return (
         join_lookup(found, originals, copies)
-        .join(expected, FILE, "full")
+        .join(expected, EXPORT_FILE, "full")
         .select(
-            *FILE,
+            *EXPORT_FILE,
             status.alias("status"),
             fill_default("export_rows", 0).alias("export_rows"),
             F.nullif("original", "file_name").alias("copy_of"),
@@ -118,11 +117,12 @@ def snapshot_files(exports: DataFrame, runs: DataFrame, extension: str = EXTENSI
 
 def column_usage(exports: DataFrame) -> DataFrame:
     """Per file and export column, how many rows fill it and whether it is worth keeping."""
-    filled = exports.groupBy(*FILE).agg(
+    filled = exports.groupBy(*EXPORT_FILE).agg(
         F.count("*").alias("rows"), *[F.count(name).alias(name) for name in EXPORT_COLUMNS]
     )
-    return filled.unpivot([*FILE, "rows"], EXPORT_COLUMNS, "column_name", "filled_rows").select(
-        *FILE,
+    columns = filled.unpivot([*EXPORT_FILE, "rows"], EXPORT_COLUMNS, "column_name", "filled_rows")
+    return columns.select(
+        *EXPORT_FILE,
         "column_name",
         "filled_rows",
         (F.col("rows") - F.col("filled_rows")).alias("null_rows"),

@@ -24,6 +24,8 @@ EXPORT_COLUMNS = list(EXPORT_HEADERS)
 # The class type of calendar entries that have no students to mark.
 STAFF_APPOINTMENT = "Staff Appointment"
 
+# The file that an export row came from.
+EXPORT_FILE = ["snapshot_date", "file_name"]
 # A session as it was typed, which is what the area report counts.
 RAW_SESSION_KEY = ["teacher", "class_type", "class_date", "start_time"]
 # A session under its clean name and calendar day, which is how it is followed across exports.

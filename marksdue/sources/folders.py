@@ -1,7 +1,8 @@
 """Folders of downloaded files, read into the same shape as the tables of delivered files.
 
 Exports lie in ``<root>/<site id>/<yyyy-MM-dd>/`` and rosters in ``<root>/<site id>/``. A chain
-with one site may leave the site folder out, and is then site 0.
+with one site may leave the site folder out, and is then site 0. Spark does not see files of zero
+bytes, so they count as missing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ def is_export() -> Column:
 
 
 def read_csv_folders(
-    spark: SparkSession, root: str, pattern: str = "*.csv", as_stream: bool = False
+    spark: SparkSession, root: str, pattern: str = "*", as_stream: bool = False
 ) -> DataFrame:
     """The UTF-8 files in the dated folders under ``root``, shaped like ``export_files``."""
     files = _dated(_files(spark, root, pattern, as_stream))
@@ -36,12 +37,12 @@ def read_csv_folders(
     return files.withColumn("file_text", text).drop("content")
 
 
-def read_workbook_folders(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
+def read_workbook_folders(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The workbooks in the dated folders under ``root``, shaped like ``export_workbooks``."""
     return _dated(_files(spark, root, pattern)).withColumnRenamed("content", "file_bytes")
 
 
-def read_roster_folders(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
+def read_roster_folders(spark: SparkSession, root: str, pattern: str = "*.{xls,xlsx}") -> DataFrame:
     """The workbooks in the site folders under ``root``, shaped like ``roster_workbooks``."""
     files = _files(spark, root, pattern).where(F.col("place").rlike(_SITE_FILE))
     return files.select(

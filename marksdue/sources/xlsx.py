@@ -1,4 +1,4 @@
-"""Reads the cell values of ``.xlsx`` workbooks inside Spark tasks."""
+"""Reads the cell values of workbooks inside Spark tasks."""
 
 import io
 import posixpath
@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The day that spreadsheets count dates from.
 SERIAL_EPOCH = date(1899, 12, 30)
+# The first bytes of a workbook in the older binary format.
+XLS_SIGNATURE = b"\xd0\xcf\x11\xe0"
 ROWS_PER_BATCH = 10_000
 
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
@@ -59,7 +61,7 @@ def whole_number(cell: str) -> int | None:
 
 
 class Workbook:
-    """One workbook. ``sheets`` maps names to archive members, in tab order."""
+    """An ``.xlsx`` workbook. ``sheets`` maps names to archive members, in tab order."""
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -109,6 +111,30 @@ class Workbook:
                     element.clear()
 
 
+class BinaryWorkbook:
+    """An ``.xls`` workbook. Without the optional package ``xlrd`` it counts as damaged."""
+
+    def __init__(self, content: bytes):
+        try:
+            import xlrd
+
+            book = xlrd.open_workbook(file_contents=content, logfile=io.StringIO())
+        except Exception as error:
+            # What xlrd raises for a broken file has no narrower base class.
+            raise ValueError(f"cannot read the .xls format: {error}") from error
+        self.sheets = {sheet.name: sheet for sheet in book.sheets()}
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
+        """As ``Workbook.rows``."""
+        for row_no, row in enumerate(self.sheets[sheet].get_rows(), 1):
+            texts = [_stored_text(cell.value) for cell in row]
+            yield row_no, {column_no: text for column_no, text in enumerate(texts, 1) if text}
+
+
+def _stored_text(value: str | float) -> str:
+    return value if isinstance(value, str) else Number(str(value).removesuffix(".0"))
+
+
 def _text(item: ElementTree.Element) -> str:
     """Plain text or formatted runs, without phonetic guides."""
     text = ""
@@ -143,7 +169,8 @@ class SheetLayout:
 
     def lines(self, content: bytes) -> Iterator[tuple]:
         """Sheet name, line number and values of each row that has a value in a wanted column."""
-        workbook = Workbook(content)
+        reader = BinaryWorkbook if content.startswith(XLS_SIGNATURE) else Workbook
+        workbook = reader(content)
         if self.sheet_names is None:
             sheets = list(workbook.sheets)[:1]
         else:
@@ -152,7 +179,7 @@ class SheetLayout:
             for line_no, values in enumerate(self._values(workbook, sheet), 1):
                 yield sheet, line_no, *values
 
-    def _values(self, workbook: Workbook, sheet: str) -> Iterator[list]:
+    def _values(self, workbook: Workbook | BinaryWorkbook, sheet: str) -> Iterator[list]:
         wanted = []
         for row_no, cells in workbook.rows(sheet):
             if row_no == self.header_row:

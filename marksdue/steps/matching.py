@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marksdue.catalog import job
 from marksdue.operators.filters import filter_equal
 from marksdue.operators.joins import without_listed
-from marksdue.plans.branch import BRANCH_COLUMNS, attach_branches, feed_sessions
+from marksdue.plans.branch import BRANCH_COLUMNS, branch_rows
 from marksdue.plans.detail import (
     DETAIL_FIELDS,
     posted_sessions,
@@ -27,8 +27,7 @@ def join_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_normalized_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of both feeds with their branch."""
     exports, branch_roster = read_tables(spark, data_dir, "raw_export", "branch_roster")
-    joined = attach_branches(feed_sessions(exports), branch_roster)
-    return joined.select("snapshot_date", *BRANCH_COLUMNS)
+    return branch_rows(exports, branch_roster).select("snapshot_date", *BRANCH_COLUMNS)
 
 
 @job

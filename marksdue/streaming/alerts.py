@@ -1,5 +1,7 @@
 """Streams that announce something once: a new session, an unmapped teacher, an escalation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from marksdue.functions.values import lookup
 from marksdue.history.listings import distinct_listings
 from marksdue.operators.joins import join_roster, with_clean_names
 from marksdue.plans.detail import taught
-from marksdue.schemas import SESSION_KEY
+from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
 from marksdue.sources.streams import stream_table
 from marksdue.sources.tables import Runs, read_table, read_tables
 from marksdue.streaming.job import StreamJob
@@ -20,8 +22,8 @@ ESCALATIONS = {2: "remind", 4: "warn", 8: "escalate"}
 
 def announce_sessions(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Append each tracked session when it first arrives; return all announced so far."""
-    sessions = stream.condense(exports, lambda batch: distinct_listings(batch, aliases))
-    new = sessions.dropDuplicates()
+    sessions = partial(distinct_listings, aliases=aliases)
+    new = stream.condense(exports, RAW_SESSION_KEY, sessions).dropDuplicates()
     return stream.append(new.withColumn("session_id", session_identifier("class_day")))
 
 
@@ -41,7 +43,8 @@ def alert_unmapped(
             .distinct()
         )
 
-    return stream.append(stream.condense(exports, alerts).dropDuplicates())
+    raised = stream.condense(exports, ["snapshot_date", "teacher", "class_type"], alerts)
+    return stream.append(raised.dropDuplicates())
 
 
 def escalate(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def escalate(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataF
     this_batch = F.current_timestamp()
     counted_before = F.size(F.array_remove("arrivals", this_batch))
     reached = (
-        stream.condense(exports, overdue)
+        stream.condense(exports, ["snapshot_date", *RAW_SESSION_KEY], overdue)
         .dropDuplicates()
         .withColumn("arrival", this_batch)
         .groupBy(*SESSION_KEY)

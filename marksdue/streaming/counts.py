@@ -8,6 +8,7 @@ from marksdue.history.listings import distinct_listings
 from marksdue.operators.grouping import count_by
 from marksdue.plans.detail import CleaningRules, detail_rows
 from marksdue.plans.summary import CELL_KEY, summary_counts
+from marksdue.schemas import RAW_SESSION_KEY
 from marksdue.sources.streams import stream_table
 from marksdue.sources.tables import read_table
 from marksdue.streaming.job import StreamJob
@@ -26,7 +27,8 @@ def maintain_summary(
         key = [*CELL_KEY, "raw_teacher", "class_type", "class_date", "start_time"]
         return summary_counts(detail_rows(batch, rules), excluded_teachers, key)
 
-    sessions = stream.condense(exports, contributions).dropDuplicates()
+    columns = ["src_order", "snapshot_date", *RAW_SESSION_KEY]
+    sessions = stream.condense(exports, columns, contributions).dropDuplicates()
     cells = sessions.groupBy(*CELL_KEY).agg(F.sum("sessions").alias("sessions"))
     return stream.upsert(cells, CELL_KEY)
 
@@ -36,10 +38,14 @@ def maintain_windows(stream: StreamJob, exports: DataFrame, aliases: DataFrame)
 
     The windows are worked out on dates, as Spark's ``window`` would move with the time zone.
     """
+
+    def sessions(batch: DataFrame) -> DataFrame:
+        return distinct_listings(batch, aliases, "center_name")
+
     key = ["window_start", "center_name"]
     starts = [F.date_sub(F.trunc("class_day", "week"), 7 * weeks) for weeks in range(WINDOW_WEEKS)]
     windowed = (
-        stream.condense(exports, lambda batch: distinct_listings(batch, aliases, "center_name"))
+        stream.condense(exports, [*RAW_SESSION_KEY, "center_name"], sessions)
         .dropDuplicates()
         .withColumn("window_start", F.explode(F.array(starts)))
         .withColumn("window_end", F.date_add("window_start", 7 * WINDOW_WEEKS))

@@ -39,14 +39,15 @@ class StreamJob:
         self.folder = output_folder(spark, out, label)
         self.result_path = f"{self.folder}/result"
 
-    def condense(self, stream: DataFrame, reduce: BatchStep) -> DataFrame:
-        """Reduce each batch with ordinary batch code, and stream the reduced rows on.
+    def condense(self, stream: DataFrame, columns: Sequence[str], reduce: BatchStep) -> DataFrame:
+        """Reduce the ``columns`` of each batch with ordinary batch code, and stream the result on.
 
         A stateful query can neither split a skewed join nor combine rows before it deduplicates.
         Grouping and joining therefore happen here, and only their small result meets the state.
+        Spark cannot see which columns batch code uses, and would read them all if not told.
         A replayed batch is passed on twice, so the next step must drop duplicates.
         """
-        staged = f"{self.folder}/condensed"
+        stream, staged = stream.select(*columns), f"{self.folder}/condensed"
 
         def stage(batch: DataFrame, _: int) -> None:
             reduce(batch).write.parquet(staged, mode="append")

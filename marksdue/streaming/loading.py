@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
-from marksdue.runtime import collect_small
-from marksdue.schemas import RAW_SESSION_KEY
+from marksdue.operators.columns import union_by_name
+from marksdue.runtime import collect_small, materialize
+from marksdue.schemas import EXPORT_FILE, RAW_SESSION_KEY
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.csv_exports import FOLDER, parse_csv_exports
 from marksdue.sources.folders import read_csv_folders
@@ -34,52 +35,59 @@ class LateRows:
     """Sets aside rows that are loaded after a newer snapshot has begun.
 
     Batches must come in ascending ``src_order``. It is enough to know where each snapshot starts,
-    so a batch is never sorted, and all that is carried over is the newest date.
+    so a batch is never sorted, and those starts are all that is carried over.
     """
 
     def __init__(self, stream: StreamJob):
         self._stream = stream
-        self._counts = StoredTable(stream.spark, stream.result_path)
+        self._sizes = StoredTable(stream.spark, stream.result_path)
         self.late = StoredTable(stream.spark, f"{stream.folder}/late")
 
     def follow(self, exports: DataFrame) -> DataFrame:
         """Work off the stream; return the on-time and late rows of every file so far."""
         self._stream.for_each_batch("result", exports, self._take)
-        if not self._counts.exists():
-            return _punctuality(empty_batch(exports), F.lit(0))
-        per_batch = self._counts.read()
-        return per_batch.groupBy("snapshot_date", "file_name").agg(
-            F.sum("on_time_rows").alias("on_time_rows"),
-            F.sum("late_rows").alias("late_rows"),
-            F.max("max_delay_days").alias("max_delay_days"),
-        )
+        if not self._sizes.exists():
+            return _punctuality(_file_sizes(empty_batch(exports)), empty_batch(exports), {})
+        return _punctuality(self._sizes.read(), self.late.read(), self._starts())
+
+    def _starts(self) -> dict[date, int]:
+        return {date.fromisoformat(day): row for day, row in self._sizes.notes().get("starts", [])}
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self._counts, batch_id):
+        if has_batch(self._sizes, batch_id):
             return
-        newest = date.fromisoformat(self._counts.notes().get("newest", date.min.isoformat()))
-        first_rows = batch.groupBy("snapshot_date").min("src_order")
-        starts = dict(collect_small(first_rows, "snapshot dates"))
-        delay = _delay_days(newest, starts)
+        sizes = materialize(_file_sizes(batch))
+        first_rows = sizes.groupBy("snapshot_date").min("first_row")
+        starts = dict(collect_small(first_rows, "snapshot dates")) | self._starts()
         if not has_batch(self.late, batch_id):
-            self.late.append(batch.where(delay > 0), batch=batch_id)
+            self.late.append(batch.where(_delay_days(starts) > 0), batch=batch_id)
         # This comes last: once it is written, the batch is not looked at again.
-        counts = _punctuality(batch, delay)
-        self._counts.append(counts, batch=batch_id, newest=max([newest, *starts]))
+        self._sizes.append(sizes, batch=batch_id, starts=sorted(starts.items()))
+
+
+def _file_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*EXPORT_FILE).agg(
+        F.count("*").alias("export_rows"), F.min("src_order").alias("first_row")
+    )
 
 
-def _delay_days(newest: date, starts: dict[date, int]) -> Column:
-    """Days to the latest snapshot begun before the row, be it in this batch or an earlier one."""
-    begun = [F.when(F.col("src_order") > row, day) for day, row in starts.items() if day > newest]
-    carried_over = F.lit(newest.isoformat()).cast("date")
-    return F.datediff(F.greatest("snapshot_date", carried_over, *begun), "snapshot_date")
+def _delay_days(starts: dict[date, int]) -> Column:
+    """Days from a row's snapshot to the latest one that had begun before the row was loaded."""
+    exported = F.col("snapshot_date")
+    begun = [F.when(F.col("src_order") > first_row, day) for day, first_row in starts.items()]
+    return F.datediff(F.greatest(exported, *begun) if begun else exported, exported)
 
 
-def _punctuality(rows: DataFrame, delay: Column) -> DataFrame:
-    return rows.groupBy("snapshot_date", "file_name").agg(
-        F.count_if(delay == 0).alias("on_time_rows"),
-        F.count_if(delay > 0).alias("late_rows"),
-        F.nullifzero(F.max(delay)).alias("max_delay_days"),
+def _punctuality(sizes: DataFrame, late: DataFrame, starts: dict[date, int]) -> DataFrame:
+    late_rows = F.count("delay")
+    return (
+        union_by_name(sizes, late.select(*EXPORT_FILE, _delay_days(starts).alias("delay")))
+        .groupBy(*EXPORT_FILE)
+        .agg(
+            (F.sum("export_rows") - late_rows).alias("on_time_rows"),
+            late_rows.alias("late_rows"),
+            F.max("delay").alias("max_delay_days"),
+        )
     )
 
 

@@ -16,7 +16,8 @@ def words(name):
 
 
 def is_abbreviation(name, other):
-    return any(words(name) == (words(other) - {word}) | {word[0]} for word in words(other))
+    typed, full = words(name), words(other)
+    return any(typed == (full - {word}) | {word[0]} for word in full if word[0] in typed)
 
 
 def is_contained(name, other):
@@ -70,6 +71,9 @@ def test_no_pair_with_matching_words_is_missed(spark, join, matches):
         {" ".join(chance.choices(vocabulary, k=chance.randint(1, 5))) for _ in range(120)}
         for _ in range(2)
     )
+    # A note that was pasted into the name field.
+    wordy = " ".join(["Ada", "Moss", *[f"word{number}" for number in range(1000)]])
+    names, others = names | {wordy, "word7 word70"}, others | {wordy, f"{wordy} May"}
     expected = sorted(pair for pair in product(names, others) if matches(*pair))
     assert sorted(tuples(join(texts(spark, names), texts(spark, others)))) == expected != []
 

@@ -11,7 +11,7 @@ from marksdue.history.listings import listings, tracked_sessions
 from marksdue.history.roster import posting_at_class_time
 from marksdue.models.clearance import session_features
 from marksdue.operators.joins import flag_listed, without_listed
-from marksdue.plans.branch import attach_branches, feed_sessions
+from marksdue.plans.branch import branch_rows
 from marksdue.plans.detail import (
     detail_rows,
     numbered_detail,
@@ -30,6 +30,7 @@ from tests.support import settings, tuples, write_tables
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": 16,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
@@ -73,7 +74,7 @@ def test_no_step_gives_a_hot_key_to_one_task(spark, lopsided):
             "roster": posted_sessions(raw_sessions(exports), rules),
             "exclusions": detail_rows(exports, rules),
             "numbering": numbered_detail(exports, rules),
-            "branches": attach_branches(feed_sessions(exports), branch_roster),
+            "branches": branch_rows(exports, branch_roster),
             "listings": listings(raw_sessions(exports), rules.aliases),
             "class time": posting_at_class_time(tracked, rules.roster),
             "habits": session_features(tracked, calendar),

@@ -1,8 +1,10 @@
 """Reading and writing workbooks. The damaged ones are made up for the tests."""
 
 import io
+import sys
 import zipfile
 from collections import Counter
+from types import SimpleNamespace
 from xml.etree import ElementTree
 
 import pytest
@@ -16,8 +18,8 @@ from marksdue.schemas import EXPORT_COLUMNS, TABLES
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.workbooks import report_workbooks, sheet_names
 from marksdue.sources.tables import read_exports
-from marksdue.sources.workbooks import parse_export_workbooks
-from marksdue.sources.xlsx import Workbook, date_text
+from marksdue.sources.workbooks import EXPORT_LAYOUT, parse_export_workbooks
+from marksdue.sources.xlsx import XLS_SIGNATURE, Workbook, date_text
 from tests import samples
 from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, TODAY, export_grid, row, workbook
 from tests.support import assert_matches_spec, input_table, lay_out, table_rows, tuples
@@ -89,6 +91,19 @@ def test_damaged_workbooks_give_no_rows_and_are_listed(spark, tables, out):
     ]
 
 
+def test_binary_workbooks_are_read_through_the_optional_package(monkeypatch):
+    # A made-up stand-in for xlrd, so that the test runs without it.
+    grid = [["banner"], ["Teacher", "Date", "Code"], ["ada", 45355.0, 7.0], ["", "", ""]]
+    rows = [[SimpleNamespace(value=value) for value in line] for line in grid]
+    book = SimpleNamespace(sheets=lambda: [SimpleNamespace(name="One", get_rows=lambda: rows)])
+    monkeypatch.setitem(sys.modules, "xlrd", SimpleNamespace(open_workbook=lambda **_: book))
+    [line] = EXPORT_LAYOUT.lines(XLS_SIGNATURE)
+    assert [value for value in line if value] == ["One", 1, "ada", "2024-03-04", "7"]
+    monkeypatch.setitem(sys.modules, "xlrd", None)
+    with pytest.raises(ValueError, match="cannot read the .xls format.*xlrd"):
+        list(EXPORT_LAYOUT.lines(XLS_SIGNATURE))
+
+
 def test_rosters_are_read_from_the_sheets_that_are_named_for_a_month(spark, tables, out):
     header = ["teacher_working_days", "roster_name"]
     sheets = {
@@ -116,7 +131,7 @@ def test_rosters_are_read_from_the_sheets_that_are_named_for_a_month(spark, tabl
 def test_a_damaged_export_holds_only_its_own_report_back(spark, tables, tmp_path, out):
     exports = {f"1/{day}/Pending.xlsx": EXPORT for day in (LAST_WEEK, TODAY)}
     folders = (
-        lay_out(tmp_path / "exports", exports | {f"2/{LAST_WEEK}/Pending.xlsx": EXPORT[:99]}),
+        lay_out(tmp_path / "exports", exports | {f"2/{LAST_WEEK}/Pending.xls": XLS_SIGNATURE}),
         lay_out(tmp_path / "rosters", {"1/Staff.xlsx": ROSTER, "2/Staff.xlsx": ROSTER[:99]}),
     )
     data_dir = tables(report_runs=[(LAST_WEEK, MONTH), (TODAY, MONTH)], roster=[])
