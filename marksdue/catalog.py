@@ -23,11 +23,11 @@ def job(function: Job) -> Job:
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every job, grouped by the module that holds it."""
+    """Every job, in the order of their names."""
     for module in pkgutil.walk_packages(marksdue.__path__, "marksdue."):
         if not module.name.endswith("__main__"):
             import_module(module.name)
-    return dict(sorted(_JOBS.items(), key=lambda entry: entry[1].__module__))
+    return dict(sorted(_JOBS.items()))
 
 
 def purpose(function: Job) -> str:

@@ -9,7 +9,8 @@ from datetime import date
 from typing import get_args
 
 from marksdue.catalog import Job, jobs, purpose
-from marksdue.errors import MarksDueError
+from marksdue.errors import ConfigurationError, MarksDueError
+from marksdue.filesystem import FileSystem
 from marksdue.session import build_session
 
 OPTION_HELP = {
@@ -19,6 +20,7 @@ OPTION_HELP = {
     "folders": "read exports from <folders>/[<site id>/]<yyyy-MM-dd>/ and not from their table",
     "roster_folders": "read rosters from <roster_folders>/[<site id>/] and not from their table",
     "file_format": "parquet, csv or xlsx",
+    "gate": "fail if the run of this snapshot date does not pass the check",
     "extension": "the extension of the four expected files",
     "threshold": "the least similarity of a pair, from 0 to 1",
     "seed": "another seed draws another sample",
@@ -30,16 +32,15 @@ _ALWAYS = {"strict": True}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="marksdue", description="Backlog reports on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=purpose(job), description=purpose(job))
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
-        for option in _options(job):
-            if option.name in _ALWAYS:
-                command.set_defaults(**{option.name: _ALWAYS[option.name]})
-            else:
-                _add_option(command, option)
+        for option in list(inspect.signature(job).parameters.values())[2:]:
+            _add_option(command, option)
         command.add_argument("--save", help="write the returned rows to this new Parquet folder")
     return parser
 
@@ -47,32 +48,39 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. A failure that the user can mend gives status 1."""
     options = vars(build_parser().parse_args(arguments))
-    job, save = jobs()[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("marksdue").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        _run(**options)
     except MarksDueError as error:
         print(f"marksdue: {error}", file=sys.stderr)
         return 1
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=40)
     return 0
 
 
-def _options(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+def _run(job: Job, save: str | None, **options) -> None:
+    spark = build_session()
+    if save is None:
+        job(spark, **options).show(truncate=40)
+    elif FileSystem(spark, save).exists(save):
+        raise ConfigurationError(f"{save} exists already")
+    else:
+        job(spark, **options).write.parquet(save)
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    name, default = option.name, option.default
+    if name in _ALWAYS:
+        command.set_defaults(**{name: _ALWAYS[name]})
+        return
+    # A command must not fall back on a scratch folder, or on the dates of an earlier run.
+    required = name == "out" or (name in ("snapshot", "roster_month") and default is not None)
     kind, *_ = get_args(option.annotation) or [option.annotation]
-    default = "" if option.default is None else f" (default: {option.default})"
+    shown_default = "" if required or default is None else f" (default: {default})"
     command.add_argument(
-        "--" + option.name.replace("_", "-"),
+        "--" + name.replace("_", "-"),
         type=date.fromisoformat if kind is date else kind,
-        default=option.default,
-        required=option.name == "out",
-        help=OPTION_HELP.get(option.name, "") + default,
+        default=default,
+        required=required,
+        help=OPTION_HELP.get(name, "") + shown_default,
     )

@@ -12,7 +12,7 @@ from marksdue.functions.text import trigrams
 from marksdue.functions.values import evaluated_once, jaccard
 from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import join_lookup, without_listed
-from marksdue.runtime import materialize, spread
+from marksdue.runtime import make_room, materialize
 
 # The chance of missing a pair that lies right on the threshold; closer pairs are missed less.
 MISS_RATE = 0.02
@@ -89,7 +89,7 @@ def candidate_pairs(names: DataFrame, threshold: float, crowd: int = CROWD) -> D
     """The distinct pairs ``name < other`` that share a bucket."""
     hashes = F.transform(trigrams("name"), lambda gram: F.xxhash64(gram))
     keys = band_keys(hashes, Banding.choose(names.count(), threshold))
-    signed = materialize(spread(names).withColumn("keys", keys))
+    signed = materialize(make_room(names).withColumn("keys", keys))
     keyed = signed.select("name", F.explode("keys").alias("key"))
     keyed = split_crowded_buckets(keyed, threshold, crowd)
     pairs = keyed.join(keyed.toDF("other", "key").hint("merge"), "key")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marksdue.functions.text import words
 from marksdue.operators.joins import join_lookup
+from marksdue.runtime import make_room
 
 MAX_EDITS = 2
 SEGMENTS = 8
@@ -63,7 +64,7 @@ def _segment_keys(names: DataFrame, name: str, guesses: list[tuple]) -> DataFram
     middle = f"substr({name}, {cut('i + 1')} + shift + 1, {cut('j')} - {cut('i + 1')})"
     tail = f"right({name}, size - {cut('j + 1')})"
     return (
-        names.toDF(name)
+        make_room(names.toDF(name))
         .selectExpr(name, f"inline(array({', '.join(map(str, guesses))})) AS (i, j, shift, growth)")
         .withColumn("size", F.length(name) - F.col("growth"))
         .selectExpr(name, f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS key")

@@ -25,10 +25,12 @@ from marksdue.sinks.bundle import PLACEMENT, SUMMARY, Reports
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sources.tables import read_branch_routes, read_tables, select_snapshot
 
+# What the report calls its full table, the branch of unknown teachers, and its summary's columns.
 ALL_CENTER = "All Center"
 DEFAULT_BRANCH = "Other"
 SUMMARY_HEADERS = {"branch": "Branch", "sessions": "Count Session with Pending Res."}
 
+# The columns of the detail, and the order of its rows.
 BRANCH_COLUMNS = [
     "teacher",
     "channel",

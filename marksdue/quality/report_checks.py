@@ -1,11 +1,13 @@
 """What would stop an area report or inflate it, for all runs at once."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
+from marksdue.errors import NoInputError
 from marksdue.functions.text import pipe_list
 from marksdue.functions.values import sum_if
 from marksdue.history.listings import listings
@@ -13,6 +15,7 @@ from marksdue.operators.filters import drop_null_keys, filter_equal
 from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import flag_listed, with_clean_names
 from marksdue.plans.detail import CleaningRules, detail_rows, raw_sessions, read_inputs, taught
+from marksdue.quality import gates
 from marksdue.runtime import materialize
 from marksdue.schemas import POSTING, SESSION_KEY
 from marksdue.sources.tables import Runs, periods, read_area_routes, read_tables
@@ -115,10 +118,23 @@ def double_counted_sessions(exports: DataFrame, aliases: DataFrame) -> DataFrame
     )
 
 
+def _detail_of_run(exports: DataFrame, rules: CleaningRules, snapshot: date) -> DataFrame:
+    if snapshot not in rules.runs.roster_months:
+        raise NoInputError(f"report_runs has no run for {snapshot}")
+    return detail_rows(filter_equal(exports, "snapshot_date", snapshot), rules)
+
+
 @job
-def check_unmapped_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teachers who would stop each run's report, with the cause."""
+def check_unmapped_teachers(
+    spark: SparkSession, data_dir: str, gate: date | None = None
+) -> DataFrame:
+    """The teachers who would stop each run's report, with the cause.
+
+    With a snapshot date as ``gate``, the job fails and names them if that run has any.
+    """
     exports, rules = read_inputs(spark, data_dir)
+    if gate:
+        gates.require_mapped_teachers(_detail_of_run(exports, rules, gate))
     return unmapped_teachers(detail_rows(exports, rules), rules.roster)
 
 
@@ -129,11 +145,19 @@ def roster_month_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's buckets add up to its detail."""
+def check_row_conservation(
+    spark: SparkSession, data_dir: str, gate: date | None = None
+) -> DataFrame:
+    """Whether each run's buckets add up to its detail.
+
+    With a snapshot date as ``gate``, the job fails if that run's buckets do not.
+    """
     exports, rules = read_inputs(spark, data_dir)
-    routed = read_area_routes(spark, data_dir).route(detail_rows(exports, rules), "teacher_area")
-    return row_conservation(routed, rules.runs)
+    routes = read_area_routes(spark, data_dir)
+    if gate:
+        gated = _detail_of_run(exports, rules, gate)
+        gates.require_rows_conserved(routes.route(gated, "teacher_area"))
+    return row_conservation(routes.route(detail_rows(exports, rules), "teacher_area"), rules.runs)
 
 
 @job

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marksdue.errors import ConfigurationError
+from marksdue.filesystem import FileSystem
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_COLLECTED_ROWS = 1_000_000
@@ -29,16 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     removed when the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise ConfigurationError(
-                    "set spark.checkpoint.dir to a folder that all executors can reach"
-                )
-            folder = tempfile.mkdtemp(prefix="marksdue-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if not (in_use or "").startswith(FileSystem(spark, named).absolute(named)):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
+        temporary = tempfile.mkdtemp(prefix="marksdue-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -80,6 +81,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def make_room(rows: DataFrame) -> DataFrame:
+    """Share out rows that are about to multiply, which Spark would pack by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

@@ -5,7 +5,7 @@ import pytest
 from marksdue.catalog import jobs
 from marksdue.cli import main
 from marksdue.sinks.reports import ReportFolder
-from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, numbered, row
+from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, TODAY, numbered, row
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -20,15 +20,23 @@ def test_options_reach_the_job(spark, tables, out, capsys):
 
 def test_a_failed_check_fails_the_command_with_a_plain_message(tables, out, capsys):
     data_dir = tables(raw_export=numbered(*EXAMPLE_ROWS, row("Fay Hill")))
-    assert main(["area_report", data_dir, "--out", out]) == 1
+    run = ["--snapshot", str(TODAY), "--roster-month", MONTH]
+    assert main(["area_report", data_dir, "--out", out, *run]) == 1
     assert "teachers without an area: ['Fay Hill']" in capsys.readouterr().err
 
 
-def test_a_result_can_be_saved(spark, tables, out):
+def test_a_result_can_be_saved_but_not_over_another(spark, tables, out):
     assert main(["branch_summary", tables(), "--save", out]) == 0
+    assert main(["clean_sessions", tables(), "--save", out]) == 1
     assert spark.read.parquet(out).count() == 5
 
 
+def test_a_report_needs_its_run_and_folder_named(capsys):
+    with pytest.raises(SystemExit):
+        main(["area_report", "data"])
+    assert "required: --out, --snapshot, --roster-month" in capsys.readouterr().err
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -4,13 +4,13 @@ from collections import Counter
 
 import pytest
 
-from marksdue.errors import CheckFailedError
-from marksdue.plans.detail import read_detail
-from marksdue.quality import gates
+from marksdue.errors import CheckFailedError, NoInputError
 from marksdue.quality.files import check_snapshot_files, file_without_empty_columns
+from marksdue.quality.gates import NAMED_IN_MESSAGE
+from marksdue.quality.report_checks import check_row_conservation, check_unmapped_teachers
 from marksdue.quality.rows import ValidatedExports, validate_export_rows
 from marksdue.sources.tables import read_exports
-from tests.samples import TODAY, numbered, row
+from tests.samples import LAST_WEEK, MONTH, TODAY, numbered, row
 from tests.support import tuples
 
 
@@ -45,8 +45,18 @@ def test_a_file_is_delivered_without_its_empty_columns(spark, tables):
     ]
 
 
+@pytest.mark.parametrize("check", [check_unmapped_teachers, check_row_conservation])
+def test_a_gate_stops_only_the_run_that_fails(spark, tables, check):
+    rows = numbered(row("Fay Hill", snapshot_date=LAST_WEEK), row("ada lane"))
+    data_dir = tables(raw_export=rows, report_runs=[(LAST_WEEK, MONTH), (TODAY, MONTH)])
+    check(spark, data_dir, gate=TODAY)
+    with pytest.raises(CheckFailedError):
+        check(spark, data_dir, gate=LAST_WEEK)
+    with pytest.raises(NoInputError, match="no run"):
+        check(spark, data_dir, gate=TODAY.replace(year=2020))
+
+
 def test_a_gate_names_some_culprits_and_counts_the_rest(spark, tables):
-    strangers = [row(f"Stranger {number:02d}") for number in range(gates.NAMED_IN_MESSAGE + 5)]
-    detail = read_detail(spark, tables(raw_export=numbered(*strangers)))
+    strangers = [row(f"Stranger {number:02d}") for number in range(NAMED_IN_MESSAGE + 5)]
     with pytest.raises(CheckFailedError, match="Stranger 00.* and 5 more"):
-        gates.require_mapped_teachers(detail)
+        check_unmapped_teachers(spark, tables(raw_export=numbered(*strangers)), gate=TODAY)
