@@ -21,6 +21,7 @@ OPTION_HELP = {
     "roster_folders": "read rosters from <roster_folders>/[<site id>/] and not from their table",
     "file_format": "parquet, csv or xlsx",
     "gate": "fail if the run of this snapshot date does not pass the check",
+    "idle_days": "how many days without a class or a mark suggest that a teacher has left",
     "extension": "the extension of the four expected files",
     "threshold": "the least similarity of a pair, from 0 to 1",
     "seed": "another seed draws another sample",

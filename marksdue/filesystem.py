@@ -13,12 +13,15 @@ class FileSystem:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
         return self._system.isDirectory(self._path(path))
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def absolute(self, path: str) -> str:
@@ -37,6 +40,7 @@ class FileSystem:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
+        """The whole of a UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

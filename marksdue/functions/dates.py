@@ -34,6 +34,12 @@ def parse_timestamp(value: Column, date_format: str | None = None) -> Column:
     return F.when(well_formed, text.try_cast("timestamp_ntz"))
 
 
+def guess_day(text: Column) -> Column:
+    """The day that stands anywhere in the text as ``yyyy-M-d`` or ``d/M/yyyy``, or null."""
+    year_first = F.regexp_replace(text, r"\b(\d\d?)/(\d\d?)/([12]\d{3})\b", "$3-$2-$1")
+    return F.regexp_extract(year_first, r"\b[12]\d{3}-\d\d?-\d\d?", 0).try_cast("date")
+
+
 def is_clock_time(text: Column) -> Column:
     """Whether the text is exactly ``HH:mm``; false for null."""
     return F.coalesce(text.rlike(rf"\A{_CLOCK}\z"), F.lit(False))

@@ -63,6 +63,11 @@ def words(name: Column | str) -> Column:
     return F.array_remove(F.split(name, " "), "")
 
 
+def word_set(name: Column | str) -> Column:
+    """A name's distinct words in code point order."""
+    return F.sort_array(F.array_distinct(words(name)))
+
+
 def sorted_words(name: Column | str) -> Column:
     """A name with its words in code point order, which is the same for every word order."""
     return F.array_join(F.sort_array(words(name)), " ")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
+from marksdue.functions.text import word_set
 from marksdue.identity.names import unknown_names
 from marksdue.operators.graphs import follow_chains
 from marksdue.operators.grouping import distinct_values
-from marksdue.operators.name_joins import MAX_EDITS, lookalikes, word_set
+from marksdue.operators.name_joins import MAX_EDITS, lookalikes
 from marksdue.runtime import materialize
 from marksdue.sources.tables import read_table, read_tables
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
+from marksdue.functions.text import word_set
 from marksdue.history.listings import trackable
 from marksdue.identity.names import alias_links, all_tidy_names
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.graphs import follow_chains
 from marksdue.operators.grouping import keep_first
 from marksdue.operators.joins import per_distinct, with_tidy_names
-from marksdue.operators.name_joins import variants, word_set
+from marksdue.operators.name_joins import variants
 from marksdue.runtime import materialize
 from marksdue.schemas import RAW_SESSION_KEY
 from marksdue.sources.tables import read_tables

@@ -57,15 +57,13 @@ def teaching_profiles(exports: DataFrame, aliases: DataFrame) -> DataFrame:
 def predict_areas(profiles: DataFrame, known: DataFrame) -> DataFrame:
     """Learn which areas go with each clue, and give every teacher the likeliest one.
 
-    A teacher with a known area votes for it at each of their clues. Their own votes are taken out
-    before they are judged, so every prediction is a held-out one. The model is a table and not a
-    weight matrix, as the number of centers grows with the chain.
+    A teacher with a known area votes for it at each of their clues. Their own votes are left out
+    of their own prediction, so every one is held out. The model is a table and not a weight
+    matrix, as the number of centers grows with the chain.
     """
-    profiles = materialize(
-        profiles.join(known, "teacher", "left").withColumn(
-            "own_votes", F.nvl2("known_area", F.ceil(F.col("share") * VOTES_PER_TEACHER), F.lit(0))
-        )
-    )
+    own_votes = F.nvl2("known_area", F.ceil(F.col("share") * VOTES_PER_TEACHER), F.lit(0))
+    labelled = join_lookup(profiles, known, ["teacher"])
+    profiles = materialize(labelled.withColumn("own_votes", own_votes))
     votes = (
         profiles.where("own_votes > 0")
         .groupBy("clue", F.col("known_area").alias("area"))

@@ -15,6 +15,8 @@ LINE_KEY = ["snapshot_date", "teacher_area", "teacher"]
 
 
 class Month(NamedTuple):
+    """A column of the cross-tab."""
+
     end: date
     label: str
 

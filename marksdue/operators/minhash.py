@@ -23,6 +23,8 @@ CROWD = 100
 
 
 class Banding(NamedTuple):
+    """Two texts are compared if all the hashes of any one band agree."""
+
     bands: int
     hashes_per_band: int
 

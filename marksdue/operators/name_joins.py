@@ -2,15 +2,15 @@
 
 Each join takes two one-column tables of distinct names and returns pairs ``(name, other)``. It
 gives both sides keys that any matching pair must share and few others do, joins on those, and then
-verifies. No match is missed, and names that are not close never meet.
+verifies. No match is missed, and names that have little in common never meet.
 """
 
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksdue.functions.text import words
+from marksdue.functions.text import word_set
 from marksdue.operators.joins import join_lookup
 from marksdue.runtime import make_room
 
@@ -19,10 +19,6 @@ SEGMENTS = 8
 MOST_PAIRED_WORDS = 8
 
 
-def word_set(name: Column | str) -> Column:
-    return F.sort_array(F.array_distinct(words(name)))
-
-
 def same_words(names: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs with the same set of words."""
     left = names.toDF("name").withColumn("key", word_set("name"))
@@ -38,6 +34,7 @@ def within_two_edits(names: DataFrame, others: DataFrame) -> DataFrame:
     quarters of a name and the number of keys does not depend on its length.
     """
     edited = list(combinations(range(SEGMENTS), 2))
+    # By how many characters each of the two edited segments may have grown.
     growths = [
         (one, two)
         for one, two in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
@@ -93,6 +90,7 @@ def _subsets(names: DataFrame, others: DataFrame) -> DataFrame:
         .transform(join_lookup, longer.groupBy("word").count(), ["word"])
         .groupBy("name")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("by_rarity"))
+        # A word that none of the longer names has sorts first, and rules the name out.
         .where("size(by_rarity) >= 2 AND by_rarity[0].count IS NOT NULL")
         .selectExpr("name", "by_rarity.word AS words")
         .withColumn("key", F.expr("stack(2, sort_array(slice(words, 1, 2)), slice(words, 1, 1))"))

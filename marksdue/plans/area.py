@@ -68,9 +68,11 @@ class AreaRules:
 
     @property
     def runs(self) -> Runs:
+        """The reports to build."""
         return self.cleaning.runs
 
     def for_runs(self, runs: Runs) -> "AreaRules":
+        """The same rules for other runs."""
         return replace(self, cleaning=replace(self.cleaning, runs=runs))
 
 
@@ -83,6 +85,7 @@ class Findings:
 
     @property
     def status(self) -> Status:
+        """The first of the faults, if there is any."""
         return next((fault for fault in Status if fault in self.faults), Status.PUBLISHED)
 
 

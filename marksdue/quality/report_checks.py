@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
@@ -13,12 +13,11 @@ from marksdue.functions.values import sum_if
 from marksdue.history.listings import listings
 from marksdue.operators.filters import drop_null_keys, filter_equal
 from marksdue.operators.grouping import count_by
-from marksdue.operators.joins import flag_listed, with_clean_names
-from marksdue.plans.detail import CleaningRules, detail_rows, raw_sessions, read_inputs, taught
+from marksdue.operators.joins import flag_listed
+from marksdue.plans.detail import CleaningRules, detail_rows, raw_sessions, read_inputs
 from marksdue.quality import gates
-from marksdue.runtime import materialize
 from marksdue.schemas import POSTING, SESSION_KEY
-from marksdue.sources.tables import Runs, periods, read_area_routes, read_tables
+from marksdue.sources.tables import Runs, read_area_routes, read_tables
 
 
 def unmapped_teachers(detail: DataFrame, roster: DataFrame) -> DataFrame:
@@ -40,32 +39,6 @@ def unmapped_teachers(detail: DataFrame, roster: DataFrame) -> DataFrame:
     return known.select("snapshot_date", "teacher", reason.alias("reason"), "sessions")
 
 
-def month_fit(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per snapshot and roster month, how many of the snapshot's teachers would have no area.
-
-    ``best_fit`` marks the month that leaves the fewest, and the latest of several such months.
-    """
-    key = ["teacher", "snapshot_date"]
-    spellings = taught(exports).select(*key).distinct()
-    teachers = materialize(with_clean_names(spellings, aliases).select(*key).distinct())
-    placed = (
-        roster.groupBy(F.col("roster_name").alias("teacher"), "roster_month")
-        .agg(F.every(F.col("teacher_area").isNotNull()).alias("has_area"))
-        .where("has_area")
-    )
-    pair = ["snapshot_date", "roster_month"]
-    months = F.lit(periods(roster, "roster_month")).cast("array<string>")
-    by_fit = Window.partitionBy("snapshot_date").orderBy(F.desc("mapped"), F.desc("roster_month"))
-    return (
-        count_by(teachers, ["snapshot_date"], "teachers")
-        .withColumn("roster_month", F.explode(months))
-        .join(count_by(teachers.join(placed, "teacher"), pair, "mapped"), pair, "left")
-        .fillna(0)
-        .withColumn("best_fit", F.row_number().over(by_fit) == 1)
-        .selectExpr(*pair, "teachers", "teachers - mapped AS unmapped_teachers", "best_fit")
-    )
-
-
 def row_conservation(routed: DataFrame, runs: Runs) -> DataFrame:
     """Per run, how many detail rows reach a bucket, and why the others do not."""
     areas = count_by(routed, ["snapshot_date", "teacher_area", "bucket_name"])
@@ -138,12 +111,6 @@ def check_unmapped_teachers(
     return unmapped_teachers(detail_rows(exports, rules), rules.roster)
 
 
-@job
-def roster_month_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which roster month to use for each snapshot, since the month that is set by hand may lag."""
-    return month_fit(*read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster"))
-
-
 @job
 def check_row_conservation(
     spark: SparkSession, data_dir: str, gate: date | None = None

@@ -35,9 +35,11 @@ class Notation(NamedTuple):
     date_format: str | None = None
 
     def matches(self, text: Column) -> Column:
+        """Whether the whole text is written this way."""
         return text.rlike(rf"\A(?:{self.pattern})\z")
 
     def read(self, text: Column, kind: str) -> Column:
+        """The text as a value of type ``kind``; null if it is not written this way."""
         value = F.try_to_date(text, self.date_format) if self.date_format else text
         return F.when(self.matches(text), value.try_cast(kind))
 
@@ -64,6 +66,7 @@ class Field(NamedTuple):
     notations: list[str]
 
     def read(self, text: Column) -> Column:
+        """The text as a value of the column's type; null if none of its notations fits."""
         readings = [NOTATIONS[name].read(text, self.kind) for name in self.notations]
         return F.coalesce(*readings) if readings else text
 

@@ -21,6 +21,7 @@ from marksdue.schemas import CSV_OPTIONS, TABLES, declared_schema, require_colum
 
 
 def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.{extension}"
 
 
@@ -41,14 +42,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student rows of all snapshots."""
     return read_table(spark, data_dir, "raw_export")
 
 
 def read_area_routes(spark: SparkSession, data_dir: str) -> Routes:
+    """Which table of the area report each area goes to."""
     return Routes.from_table(read_table(spark, data_dir, "area_routes"), "area_label")
 
 
 def read_branch_routes(spark: SparkSession, data_dir: str) -> Routes:
+    """Which table of the branch report each branch goes to."""
     return Routes.from_table(read_table(spark, data_dir, "branch_routes"), "branch_label")
 
 
@@ -91,6 +95,7 @@ class Runs:
 
     @property
     def dates(self) -> list[date]:
+        """The snapshot dates in order."""
         return sorted(self.roster_months)
 
     def table(self, spark: SparkSession) -> DataFrame:

@@ -7,11 +7,12 @@ import pytest
 from marksdue.errors import CheckFailedError, NoInputError
 from marksdue.quality.files import check_snapshot_files, file_without_empty_columns
 from marksdue.quality.gates import NAMED_IN_MESSAGE
+from marksdue.quality.remedies import class_date_suggestions, resigned_teacher_suggestions
 from marksdue.quality.report_checks import check_row_conservation, check_unmapped_teachers
 from marksdue.quality.rows import ValidatedExports, validate_export_rows
 from marksdue.sources.tables import read_exports
 from tests.samples import LAST_WEEK, MONTH, TODAY, numbered, row
-from tests.support import tuples
+from tests.support import table_rows, tuples
 
 
 def test_every_row_is_either_sound_or_quarantined(spark, awkward, out):
@@ -60,3 +61,24 @@ def test_a_gate_names_some_culprits_and_counts_the_rest(spark, tables):
     strangers = [row(f"Stranger {number:02d}") for number in range(NAMED_IN_MESSAGE + 5)]
     with pytest.raises(CheckFailedError, match="Stranger 00.* and 5 more"):
         check_unmapped_teachers(spark, tables(raw_export=numbered(*strangers)), gate=TODAY)
+
+
+def test_dates_that_are_blanked_in_one_export_are_recovered_from_the_others(spark, medium, tables):
+    exports = table_rows(medium, "raw_export")
+    for line in exports:
+        if line["snapshot_date"] == LAST_WEEK and line["class_date"]:
+            # A made-up corruption, from which only the test can tell the true date.
+            line["class_date"] = line["class_date"][:10].encode().hex()
+    found = class_date_suggestions(spark, tables(raw_export=exports))
+    blanked = found.where(found.snapshot_date == LAST_WEEK)
+    outcomes = Counter(
+        day and str(day) == bytes.fromhex(text).decode()
+        for text, day in tuples(blanked, "class_date", "suggested_day")
+    )
+    assert outcomes[True] > 0.7 * outcomes.total()
+    assert outcomes[False] < 0.05 * outcomes.total()
+
+
+def test_idle_teachers_are_mostly_those_known_to_have_resigned(spark, medium):
+    idle = resigned_teacher_suggestions(spark, medium).toArrow().to_pandas()
+    assert idle.already_excluded.mean() > 0.5
