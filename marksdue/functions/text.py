@@ -8,17 +8,17 @@ WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # A tag reaches from the first "(" of a line to its last ")".
 TAG = r"(?d)\(.+\)"
 
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _TIDY_WORDS = r"[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+"
 
 
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters: ``o'neil ANNE-marie`` gives ``O'Neil Anne-Marie``.
 
-    ``initcap`` starts words only at spaces, so other text is cut into runs for it first.
+    ``initcap`` starts words only at spaces, so every uncased character is lent one for the moment.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
-    by_run = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    spaced = F.regexp_replace(text, _UNCASED, "$0 ")
+    by_run = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
     return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_run)
 
 

@@ -5,37 +5,27 @@ session is what its listings have in common: clean teacher name, day, start time
 Rosters and exclusion lists play no part.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.history.calendar import Calendar
 from marksdue.operators.filters import drop_null_keys
-from marksdue.operators.joins import per_distinct, with_clean_names
+from marksdue.operators.joins import with_clean_names
 from marksdue.plans.detail import taught, with_class_ts
 from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
 from marksdue.sources.tables import periods, read_tables
 
 
-def _complete(rows: DataFrame) -> DataFrame:
-    return drop_null_keys(taught(rows), *RAW_SESSION_KEY)
-
-
-def _dated(rows: DataFrame) -> DataFrame:
-    readable = drop_null_keys(with_class_ts(rows), "class_ts")
-    return readable.withColumn("class_day", F.to_date("class_ts"))
-
-
 def trackable(rows: DataFrame) -> DataFrame:
     """The rows that are listings, with ``class_ts`` and ``class_day``; names stay as typed."""
-    return _dated(_complete(rows))
+    complete = drop_null_keys(taught(rows), *RAW_SESSION_KEY)
+    readable = drop_null_keys(with_class_ts(complete), "class_ts")
+    return readable.withColumn("class_day", F.to_date("class_ts"))
 
 
 def listings(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """The rows that are listings, under their session's key. Callers group student rows first."""
-    clean = partial(with_clean_names, aliases=aliases)
-    return _dated(per_distinct(_complete(rows), ["teacher"], clean))
+    return with_clean_names(trackable(rows), aliases)
 
 
 def distinct_listings(exports: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
@@ -49,8 +39,7 @@ def tracked_sessions(exports: DataFrame, aliases: DataFrame, calendar: Calendar)
     words = calendar.to_bits("snapshot_date")
     merged = [F.bit_or(word).alias(word) for word in words]
     as_typed = exports.withColumns(words).groupBy(*RAW_SESSION_KEY).agg(*merged)
-    # So few rows per spelling are left by now that a lookup would not pay for its extra scan.
-    sessions = with_clean_names(trackable(as_typed), aliases).groupBy(*SESSION_KEY).agg(*merged)
+    sessions = listings(as_typed, aliases).groupBy(*SESSION_KEY).agg(*merged)
     return sessions.select(*SESSION_KEY, calendar.from_bits().alias("seen"))
 
 

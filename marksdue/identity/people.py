@@ -15,7 +15,7 @@ from marksdue.identity.names import alias_links, all_tidy_names
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.graphs import follow_chains
 from marksdue.operators.grouping import keep_first
-from marksdue.operators.joins import per_distinct, with_tidy_names
+from marksdue.operators.joins import with_tidy_names
 from marksdue.operators.name_joins import variants
 from marksdue.runtime import materialize
 from marksdue.schemas import RAW_SESSION_KEY
@@ -54,8 +54,8 @@ def footprints(exports: DataFrame, roster: DataFrame) -> DataFrame:
     stood in several. An online class has no center of its own, so its place is its class type.
     """
     as_typed = exports.select(*RAW_SESSION_KEY, "channel", "center_name", "code").distinct()
-    taught = trackable(per_distinct(as_typed, ["teacher"], with_tidy_names)).selectExpr(
-        "tidy_name AS name",
+    taught = with_tidy_names(trackable(as_typed), into="name").selectExpr(
+        "name",
         """stack(3,
             'student', code, NULL,
             'center', center_name, NULL,
@@ -63,9 +63,8 @@ def footprints(exports: DataFrame, roster: DataFrame) -> DataFrame:
                 CASE channel WHEN 'offline' THEN center_name WHEN 'online' THEN trim(class_type) END
         ) AS (kind, value, place)""",
     )
-    staff = roster.withColumnRenamed("roster_name", "teacher")
-    listed = per_distinct(staff, ["teacher"], with_tidy_names).selectExpr(
-        "tidy_name AS name",
+    listed = with_tidy_names(roster, "roster_name", into="name").selectExpr(
+        "name",
         """stack(2,
             'center', teacher_center, NULL,
             'month', roster_month, teacher_center

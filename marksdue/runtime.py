@@ -23,6 +23,11 @@ MAX_COLLECTED_ROWS = 1_000_000
 MAX_CONCURRENT_STEPS = 8
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process and not on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -35,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (in_use or "").startswith(FileSystem(spark, named).absolute(named)):
             context.setCheckpointDir(named)
     elif in_use is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
         temporary = tempfile.mkdtemp(prefix="marksdue-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from marksdue.runtime import is_local
+
 # These can only be set as the session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,8 +38,10 @@ def build_session(
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("marksdue").config(map=START_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
+    given, defaults = spark.sparkContext.getConf(), dict(DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
