@@ -1,7 +1,7 @@
 """Joins of sessions to the lists that are kept by hand.
 
-Every list grows with the number of teachers, so none carries a broadcast hint. Spark broadcasts
-a list whose size allows it, and otherwise shuffles and splits the partition of a hot key.
+Every list grows with the number of teachers, so none is broadcast without a look at its size. One
+that is too large is shuffled, and the partition of a hot key is then split.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marksdue.functions.text import branch_key, tidy_name
 from marksdue.functions.values import evaluated_once
-from marksdue.operators.columns import column
 from marksdue.operators.grouping import distinct_values
+from marksdue.runtime import broadcast_if_small
 from marksdue.schemas import POSTING
 
 
@@ -42,14 +42,13 @@ def per_distinct(
     """The same as ``derive(rows)`` for a step that looks only at ``keys``, but done once per key.
 
     A teacher's spelling recurs on dozens of sessions, and tidying it costs ten times as much as
-    looking it up. Several joins within ``derive`` also cost the sessions just one.
+    looking it up. Several joins within ``derive`` also cost the sessions just one. The keys take a
+    pass of their own over ``rows``, which runs right away and reads no other column.
     """
-    derived = derive(rows.select(*keys).distinct().withColumn("_key", F.struct(*keys)))
-    # The results come out of a generator so that no later filter turns this into an inner join,
-    # in which Spark might choose to broadcast the rows.
-    results = F.array(F.struct(*map(column, derived.drop("_key").columns)))
-    joined = join_lookup(rows, derived.select("_key.*", results.alias("_results")), keys)
-    return joined.select(*map(column, rows.drop(*keys).columns), F.inline_outer("_results"))
+    originals = {key: f"_original_{key}" for key in keys}
+    copies = {original: F.col(key) for key, original in originals.items()}
+    derived = broadcast_if_small(derive(rows.select(*keys).distinct().withColumns(copies)))
+    return join_lookup(rows.withColumnsRenamed(originals), derived, list(copies)).drop(*copies)
 
 
 def with_tidy_names(rows: DataFrame, name: str = "teacher", into: str = "tidy_name") -> DataFrame:

@@ -8,7 +8,7 @@ from marksdue.functions.dates import is_clock_time, parse_timestamp
 from marksdue.functions.text import is_nameless
 from marksdue.functions.values import fingerprint
 from marksdue.operators.joins import join_lookup
-from marksdue.runtime import output_folder
+from marksdue.runtime import output_folder, spread
 from marksdue.schemas import EXPORT_COLUMNS
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import read_exports
@@ -75,6 +75,6 @@ class ValidatedExports:
 def validate_export_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Separate sound export rows from faulty ones, and return one row per broken rule."""
     validated = ValidatedExports(spark, output_folder(spark, out, "validated"))
-    validated.replace(read_exports(spark, data_dir))
+    validated.replace(spread(read_exports(spark, data_dir), "src_order"))
     rule_name = F.explode(F.split("reasons", r"\|")).alias("rule_name")
     return validated.quarantine().select("src_order", rule_name, "snapshot_date")

@@ -12,13 +12,16 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marksdue.errors import ConfigurationError
 from marksdue.filesystem import FileSystem
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+# What a field takes up in memory, not counting any text that it holds.
+BYTES_PER_FIELD = 16
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_CONCURRENT_STEPS = 8
 
@@ -59,10 +62,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Roughly the memory that rows of numbers, dates and texts take up. Reads them once."""
+    texts = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(rows.columns)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize narrow rows and count them: few are broadcast in a join, many are shuffled."""
+    """Materialize ``rows`` and measure them: a join broadcasts them if they fit, else shuffles."""
     rows = materialize(rows)
-    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    fits = allowed and size_in_bytes(rows) <= MAX_BROADCAST_BYTES
+    return rows.hint("broadcast" if fits else "merge")
 
 
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -80,10 +92,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share out a scan that has too few splits to keep every core busy with costly rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *unique_key)
 
 
 def make_room(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ class Manifests:
     """The numbered manifests of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._root = folder
         self._folder = f"{folder}/_manifests"
         self._files = FileSystem(spark, folder)
 
@@ -37,6 +38,12 @@ class Manifests:
         text = json.dumps(manifest, indent=2, ensure_ascii=False, default=str)
         self._files.create_text(self._path(self._last_number() + 1), text)
 
+    def unused_editions(self) -> list[str]:
+        """The replaced or abandoned editions, which may be removed while no job uses the folder."""
+        in_force = json.dumps(self.latest())
+        editions = [name for name in self._files.names(self._root) if name.startswith("edition=")]
+        return [f"{self._root}/{name}" for name in editions if name not in in_force]
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"
 

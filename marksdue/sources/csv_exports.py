@@ -63,7 +63,7 @@ def split_records(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by ``header`` (its cells, null if there is none) and ``records``."""
     everything = F.regexp_extract_all("file_text", F.lit(_RECORD), 1)
     return (
-        spread(files)
+        spread(files, "file_id")
         .withColumn("records", everything)
         .withColumns(
             {

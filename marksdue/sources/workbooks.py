@@ -43,11 +43,9 @@ def decode_workbooks(files: DataFrame, layout: xlsx.SheetLayout, types: dict[str
     values = ", ".join(f"{name} {kind}" for name, kind in types.items())
     added = StructType.fromDDL(f"reason string, sheet_name string, line_no bigint, {values}")
     schema = StructType(keys.schema.fields + added.fields)
-    decoded = materialize(
-        spread(files.select(*keys.columns, "file_bytes")).mapInArrow(
-            partial(xlsx.decode, layout, to_arrow_schema(schema)), schema
-        )
-    )
+    decode = partial(xlsx.decode, layout, to_arrow_schema(schema))
+    workbooks = spread(files.select(*keys.columns, "file_bytes"), *keys.columns)
+    decoded = materialize(workbooks.mapInArrow(decode, schema))
     return Decoded(
         rows=decoded.where(F.col("reason").isNull()).drop("reason"),
         damaged=decoded.where(F.col("reason").isNotNull()).select(*keys.columns, "reason"),

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from marksdue import runtime
 from marksdue.history.calendar import Calendar
 from marksdue.history.listings import listings, tracked_sessions
 from marksdue.history.roster import posting_at_class_time
@@ -24,7 +25,7 @@ from marksdue.quality.rows import flag_repeats
 from marksdue.sources.csv_exports import parse_csv_exports
 from marksdue.sources.tables import read_table
 from tests.samples import LAST_WEEK, MONTH, TODAY, numbered, row
-from tests.support import settings, tuples, write_tables
+from tests.support import settings, texts, tuples, write_tables
 
 # As on a cluster, no list is small enough to broadcast and a hot key outgrows one task.
 AS_IF_LARGE = {
@@ -99,7 +100,16 @@ def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, lopsided):
             assert "skew=true" in executed_plan(totals)
 
 
-def test_the_summary_reads_no_student_column_and_filters_in_the_scan(spark, small):
+def test_a_lookup_is_broadcast_only_if_its_text_fits(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1_000)
+    for text, join in {"short": "BroadcastHashJoin", "long" * 300: "SortMergeJoin"}.items():
+        lookup = runtime.broadcast_if_small(texts(spark, [text]))
+        assert join in executed_plan(texts(spark, [text]).join(lookup, "text"))
+
+
+def test_the_summary_reads_no_student_column_and_filters_in_the_scan(spark, small, monkeypatch):
+    # Without the lookup's checkpoint, one plan shows all the scans.
+    monkeypatch.setattr(runtime, "materialize", lambda rows: rows)
     with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plan = executed_plan(read_summary_counts(spark, small))
     read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))

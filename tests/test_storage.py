@@ -54,6 +54,15 @@ def test_a_change_shows_whole_or_not_at_all_and_spares_earlier_readers(spark, ou
     assert (tuples(earlier), tuples(table.read())) == ([(TODAY, "a", 1)], [(TODAY, "c", 3)])
 
 
+def test_only_editions_that_nothing_reads_are_offered_for_removal(spark, out):
+    table = StoredTable(spark, out)
+    table.append(counts(spark, (TODAY, "a", 1)))
+    [replaced] = Path(out).glob("edition=*")
+    table.replace(counts(spark, (TODAY, "b", 2)))
+    table.append(counts(spark, (TODAY, "c", 3)))
+    assert Manifests(spark, out).unused_editions() == [str(replaced)]
+
+
 def test_an_upsert_matches_null_keys_and_rewrites_only_its_partitions(spark, out):
     table, key = StoredTable(spark, out, split_by="day"), ["day", "name"]
     table.upsert(counts(spark, (LAST_WEEK, "a", 1), (TODAY, "a", 2), (TODAY, None, 3)), key)
