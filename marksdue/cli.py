@@ -23,6 +23,11 @@ OPTION_HELP = {
     "gate": "fail if the run of this snapshot date does not pass the check",
     "idle_days": "how many days without a class or a mark suggest that a teacher has left",
     "extension": "the extension of the four expected files",
+    "export_name": "the name that the four exports are downloaded under, without its extension",
+    "name_header": "the header under which the rosters list the teachers",
+    "date_format": "how the exports write dates if not as yyyy-MM-dd, such as 'd MMM yyyy'",
+    "lookback_days": "the age in days up to which the summary counts a class",
+    "every": "keep running, and look for new files every so many seconds",
     "threshold": "the least similarity of a pair, from 0 to 1",
     "seed": "another seed draws another sample",
     "area": "an area as the roster names it",

@@ -57,14 +57,16 @@ class AreaRules:
     lookback_days: int = LOOKBACK_DAYS
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, **given) -> "AreaRules":
+    def read(
+        cls, spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS, **given
+    ) -> "AreaRules":
         """Read the rules from the input tables, except for the cleaning rules that are given."""
         readers = [
             partial(CleaningRules.read, spark, data_dir, **given),
             partial(read_area_routes, spark, data_dir),
             partial(read_table, spark, data_dir, "excluded_teachers"),
         ]
-        return cls(*concurrently(spark, readers))
+        return cls(*concurrently(spark, readers), lookback_days)
 
     @property
     def runs(self) -> Runs:
@@ -262,12 +264,15 @@ def area_report(
     roster_month: str = CURRENT_ROSTER_MONTH,
     file_format: str = "parquet",
     strict: bool = False,
+    date_format: str | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Publish one snapshot's area report if it passes its checks, and return its detail either way.
 
     With ``strict``, a run that cannot be published fails with the reason instead.
     """
-    rules = AreaRules.read(spark, data_dir, runs=Runs({snapshot: roster_month}))
+    runs = Runs({snapshot: roster_month})
+    rules = AreaRules.read(spark, data_dir, lookback_days, runs=runs, date_format=date_format)
     folder = ReportFolder(spark, output_folder(spark, out, "area-report"), file_format)
     reports = publish_area_report(read_exports(spark, data_dir), rules, folder, strict)
     rows = reports.with_published(stamp_export_date(reports.detail))

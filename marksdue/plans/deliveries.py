@@ -1,4 +1,4 @@
-"""Jobs that start from delivered files: loading them into tables, or reporting straight from them.
+"""Both reports straight from delivered files, without loading them into a table first.
 
 Each job takes the files from their table in ``data_dir``, or from ``folders`` on disk if given.
 """
@@ -10,73 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
-from marksdue.errors import NoInputError
-from marksdue.functions.values import lookup
 from marksdue.operators.columns import union_by_name
-from marksdue.operators.filters import filter_equal
-from marksdue.operators.ordering import number_rows
+from marksdue.operators.filters import filter_in
 from marksdue.plans.area import AreaReports, AreaRules, record_statuses
 from marksdue.plans.branch import branch_detail, feed_sessions, publish_branch_reports
 from marksdue.plans.detail import DETAIL_COLUMNS, raw_sessions
+from marksdue.plans.ingest import damaged_workbooks
 from marksdue.runtime import concurrently, materialize, output_folder
-from marksdue.schemas import TABLES
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.csv_exports import (
-    CHANNELS,
-    incomplete_folders,
-    parse_channel_files,
-    parse_csv_exports,
-)
-from marksdue.sources.folders import EXPORT_PREFIX, is_export, read_delivered
-from marksdue.sources.tables import (
-    Runs,
-    periods,
-    read_branch_routes,
-    read_table,
-    select_roster_month,
-)
-from marksdue.sources.workbooks import parse_export_workbooks, parse_roster_workbooks
-
-
-def delivered_dates(files: DataFrame) -> list[date]:
-    """The snapshot dates for which ``files`` hold an export. There must be at least one."""
-    dates = periods(files.where(is_export()))
-    if not dates:
-        raise NoInputError(f"no file's name starts with {EXPORT_PREFIX!r}")
-    return dates
-
-
-def load_csv_exports(files: DataFrame, out: str) -> StoredTable:
-    """Parse CSV exports into the table at ``out``, replacing the delivered dates and no others."""
-    table = StoredTable(files.sparkSession, out, split_by="snapshot_date")
-    table.replace_splits(parse_csv_exports(files), delivered_dates(files))
-    return table
-
-
-def load_export_workbooks(files: DataFrame, out: str) -> StoredTable:
-    """Like ``load_csv_exports``. This delivery's damaged workbooks are listed in ``_damaged``."""
-    dates = delivered_dates(files)
-    decoded = parse_export_workbooks(files)
-    table = StoredTable(files.sparkSession, out, split_by="snapshot_date")
-    damaged_workbooks(table.spark, out).replace(decoded.damaged)
-    table.replace_splits(decoded.rows, dates)
-    return table
-
-
-def load_roster_workbooks(files: DataFrame, out: str, month: str | None = None) -> StoredTable:
-    """Load every month of the roster workbooks, or the one named, replacing just those months."""
-    decoded = parse_roster_workbooks(files)
-    rows = decoded.rows if month is None else select_roster_month(decoded.rows, month)
-    table = StoredTable(files.sparkSession, out, split_by="roster_month")
-    damaged_workbooks(table.spark, out).replace(decoded.damaged)
-    table.replace_splits(rows, periods(rows, "roster_month"))
-    return table
-
-
-def damaged_workbooks(spark: SparkSession, out: str) -> StoredTable:
-    """The workbooks that the last job which wrote to ``out`` could not read, with the reason."""
-    return StoredTable(spark, f"{out}/_damaged")
+from marksdue.sources.csv_exports import parse_channel_files, parse_csv_exports
+from marksdue.sources.feeds import EXPORT_NAME, as_feeds, expected_files, incomplete_folders
+from marksdue.sources.folders import read_delivered
+from marksdue.sources.tables import Runs, periods, read_branch_routes, read_table, select_snapshot
+from marksdue.sources.workbooks import NAME_HEADER, parse_export_workbooks, parse_roster_workbooks
 
 
 def skipped_folders(spark: SparkSession, out: str) -> StoredTable:
@@ -95,85 +42,59 @@ def in_file_order(lines: DataFrame) -> DataFrame:
     )
 
 
-def as_raw_export(lines: DataFrame) -> DataFrame:
-    """Parsed lines with their ``file_name`` in the shape of ``raw_export``, in file order."""
-    without_extension = F.regexp_replace("file_name", r"\.(?:csv|xlsx?)\z", "")
-    numbered = number_rows(lines, ["file_id", "line_no"], "src_order", start=1, per=None)
-    with_channel = numbered.withColumn("channel", lookup(without_extension, CHANNELS))
-    return with_channel.select(*TABLES["raw_export"])
+def _publish_areas(reports: AreaReports, folder: ReportFolder, snapshot: date | None) -> None:
+    """Publish the runs that pass. The run of a ``snapshot`` that was asked for has to."""
+    if snapshot is not None:
+        reports.require_passing(snapshot)
+    reports.publish(folder)
+    record_statuses(reports, folder)
 
 
-def _read_exports(
-    spark: SparkSession, data_dir: str, table: str, folders: str | None, snapshot: date | None
+def _publish_branches(
+    feeds: DataFrame, data_dir: str, folder: ReportFolder, snapshot: date | None
 ) -> DataFrame:
-    files = read_delivered(spark, data_dir, table, folders)
-    return files if snapshot is None else filter_equal(files, "snapshot_date", snapshot)
-
-
-@job
-def ingest_export_files(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    folders: str | None = None,
-    snapshot: date | None = None,
-) -> DataFrame:
-    """Load CSV exports of any layout into one table split by snapshot date, and return it."""
-    files = _read_exports(spark, data_dir, "export_files", folders, snapshot)
-    return load_csv_exports(files, output_folder(spark, out, "exports")).read()
+    """Publish the report of each snapshot of the feeds. One that was asked for has to be there."""
+    sessions, routes, branch_roster = concurrently(
+        folder.spark,
+        [
+            partial(materialize, feed_sessions(feeds)),
+            partial(read_branch_routes, folder.spark, data_dir),
+            partial(read_table, folder.spark, data_dir, "branch_roster"),
+        ],
+    )
+    if snapshot is not None:
+        sessions = select_snapshot(sessions, snapshot)
+    return publish_branch_reports(branch_detail(sessions, branch_roster, routes), routes, folder)
 
 
 @job
-def ingest_export_workbooks(
+def area_report_from_files(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     folders: str | None = None,
+    file_format: str = "parquet",
     snapshot: date | None = None,
-) -> DataFrame:
-    """Load export workbooks into one table split by snapshot date, and return it."""
-    files = _read_exports(spark, data_dir, "export_workbooks", folders, snapshot)
-    return load_export_workbooks(files, output_folder(spark, out, "exports")).read()
-
-
-@job
-def ingest_roster_workbooks(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    roster_folders: str | None = None,
     roster_month: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
-    """Load the roster workbooks' month sheets into one table split by month, and return it."""
-    files = read_delivered(spark, data_dir, "roster_workbooks", roster_folders)
-    return load_roster_workbooks(files, output_folder(spark, out, "roster"), roster_month).read()
-
+    """Publish area reports from CSV exports, and return the summaries' filled cells.
 
-@job
-def raw_export_from_files(
-    spark: SparkSession, data_dir: str, folders: str | None = None
-) -> DataFrame:
-    """Turn CSV exports into the table ``raw_export``, which most other jobs start from."""
-    files = read_delivered(spark, data_dir, "export_files", folders)
-    return as_raw_export(parse_csv_exports(files, "file_name"))
-
-
-@job
-def area_report_from_files(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    folders: str | None = None,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Publish every run's area report from CSV exports, and return the summaries' filled cells."""
-    lines = parse_csv_exports(read_delivered(spark, data_dir, "export_files", folders))
-    # The report reads its input more than once, and the files should be parsed only once.
-    sessions = materialize(raw_sessions(in_file_order(lines)))
-    reports = AreaReports(sessions, AreaRules.read(spark, data_dir))
+    It builds every listed run, or just that of ``snapshot``, and then fails if that is held back.
+    """
+    runs = Runs.choose(spark, data_dir, snapshot, roster_month)
+    lines = parse_csv_exports(runs.select(read_delivered(spark, data_dir, "export_files", folders)))
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"), file_format)
-    reports.publish(folder)
-    record_statuses(reports, folder)
+    sessions, rules = concurrently(
+        spark,
+        [
+            # The report reads its input more than once, and the files should be parsed only once.
+            partial(materialize, raw_sessions(in_file_order(lines))),
+            partial(AreaRules.read, spark, data_dir, runs=runs, date_format=date_format),
+        ],
+    )
+    reports = AreaReports(sessions, rules)
+    _publish_areas(reports, folder, snapshot)
     return reports.with_published(reports.crosstab.cells().where("sessions > 0").drop("month_no"))
 
 
@@ -185,26 +106,30 @@ def area_report_from_workbooks(
     folders: str | None = None,
     roster_folders: str | None = None,
     file_format: str = "parquet",
+    snapshot: date | None = None,
+    roster_month: str | None = None,
+    date_format: str | None = None,
+    name_header: str = NAME_HEADER,
 ) -> DataFrame:
-    """Publish every run's area report from export and roster workbooks, and return the detail.
+    """Publish area reports from export and roster workbooks, and return the detail.
 
+    It builds every listed run, or just that of ``snapshot``, and then fails if that is held back.
     A damaged export holds its run back, since the report would understate the backlog. A damaged
     roster only leaves its teachers without an area.
     """
-    runs = Runs.read(spark, data_dir)
+    runs = Runs.choose(spark, data_dir, snapshot, roster_month)
     export_files = runs.select(read_delivered(spark, data_dir, "export_workbooks", folders))
     roster_files = read_delivered(spark, data_dir, "roster_workbooks", roster_folders)
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"), file_format)
     parsers = [
         partial(parse_export_workbooks, export_files),
-        partial(parse_roster_workbooks, roster_files),
+        partial(parse_roster_workbooks, roster_files, name_header),
     ]
     exports, rosters = concurrently(spark, parsers)
-    rules = AreaRules.read(spark, data_dir, runs=runs, roster=rosters.rows)
-    reports = AreaReports(in_file_order(exports.rows), rules, damaged=periods(exports.damaged))
-    reports.publish(folder)
-    record_statuses(reports, folder)
     damaged_workbooks(spark, folder.root).replace(union_by_name(exports.damaged, rosters.damaged))
+    rules = AreaRules.read(spark, data_dir, runs=runs, roster=rosters.rows, date_format=date_format)
+    reports = AreaReports(in_file_order(exports.rows), rules, damaged=periods(exports.damaged))
+    _publish_areas(reports, folder, snapshot)
     detail = reports.detail.select("snapshot_date", *DETAIL_COLUMNS, "bucket_name")
     return reports.with_published(detail)
 
@@ -216,13 +141,38 @@ def branch_report_from_files(
     out: str | None = None,
     folders: str | None = None,
     file_format: str = "parquet",
+    snapshot: date | None = None,
+    export_name: str = EXPORT_NAME,
+) -> DataFrame:
+    """Publish branch reports from the four CSV files of each folder, and return their summaries."""
+    files = read_delivered(spark, data_dir, "export_files", folders, snapshot)
+    folder = ReportFolder(spark, output_folder(spark, out, "branch-reports"), file_format)
+    incomplete = incomplete_folders(files, expected_files("csv", export_name))
+    skipped_folders(spark, folder.root).replace(incomplete)
+    return _publish_branches(parse_channel_files(files, export_name), data_dir, folder, snapshot)
+
+
+@job
+def branch_report_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folders: str | None = None,
+    file_format: str = "parquet",
+    snapshot: date | None = None,
+    export_name: str = EXPORT_NAME,
+    extension: str = "xlsx",
 ) -> DataFrame:
-    """Publish the branch reports from the four files of each folder, and return their summaries."""
-    files = read_delivered(spark, data_dir, "export_files", folders)
-    routes = read_branch_routes(spark, data_dir)
-    branch_roster = read_table(spark, data_dir, "branch_roster")
+    """Publish branch reports from the four workbooks of each folder, and return their summaries.
+
+    A folder in which one of them is missing or damaged is left out whole, and listed.
+    """
+    files = read_delivered(spark, data_dir, "export_workbooks", folders, snapshot)
     folder = ReportFolder(spark, output_folder(spark, out, "branch-reports"), file_format)
-    sessions = materialize(feed_sessions(parse_channel_files(files)))
-    detail = branch_detail(sessions, branch_roster, routes)
-    skipped_folders(spark, folder.root).replace(incomplete_folders(files))
-    return publish_branch_reports(detail, routes, folder)
+    expected = expected_files(extension, export_name)
+    decoded = parse_export_workbooks(filter_in(files, "file_name", expected), "file_name")
+    damaged_workbooks(spark, folder.root).replace(decoded.damaged)
+    skipped = skipped_folders(spark, folder.root)
+    skipped.replace(incomplete_folders(files, expected, decoded.damaged))
+    feeds = as_feeds(decoded.rows, skipped.read(), export_name)
+    return _publish_branches(feeds, data_dir, folder, snapshot)

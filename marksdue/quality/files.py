@@ -14,7 +14,8 @@ from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import join_lookup
 from marksdue.runtime import materialize
 from marksdue.schemas import EXPORT_COLUMNS, EXPORT_FILE, EXPORT_HEADERS, RAW_SESSION_KEY
-from marksdue.sources.csv_exports import CHANNELS, align_headers, student_records
+from marksdue.sources.csv_exports import align_headers, student_records
+from marksdue.sources.feeds import EXPORT_NAME, expected_files
 from marksdue.sources.folders import is_export, read_delivered
 from marksdue.sources.tables import read_exports, read_tables
 from marksdue.sources.workbooks import parse_export_workbooks
@@ -86,9 +87,8 @@ def file_contents(exports: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_files(exports: DataFrame, runs: DataFrame, extension: str = EXTENSION) -> DataFrame:
+def snapshot_files(exports: DataFrame, runs: DataFrame, expected_names: list[str]) -> DataFrame:
     """Every file that a snapshot has or should have, and the original of each copy."""
-    expected_names = [f"{name}.{extension}" for name in CHANNELS]
     found = materialize(file_contents(exports))
     copies = ["snapshot_date", "content"]
     originals = found.groupBy(*copies).agg(F.min_by("file_name", "first").alias("original"))
@@ -153,10 +153,11 @@ def export_workbook_audit(
 
 @job
 def check_snapshot_files(
-    spark: SparkSession, data_dir: str, extension: str = EXTENSION
+    spark: SparkSession, data_dir: str, extension: str = EXTENSION, export_name: str = EXPORT_NAME
 ) -> DataFrame:
     """Missing, unexpected and twice-downloaded files of every snapshot."""
-    return snapshot_files(*read_tables(spark, data_dir, "raw_export", "report_runs"), extension)
+    exports, runs = read_tables(spark, data_dir, "raw_export", "report_runs")
+    return snapshot_files(exports, runs, expected_files(extension, export_name))
 
 
 @job

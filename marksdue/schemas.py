@@ -26,6 +26,9 @@ STAFF_APPOINTMENT = "Staff Appointment"
 
 # The file that an export row came from.
 EXPORT_FILE = ["snapshot_date", "file_name"]
+# A folder of delivered files, and a student line of one such file.
+FOLDER = ["site_id", "snapshot_date"]
+LINE = ["file_id", "line_no", *FOLDER]
 # A session as it was typed, which is what the area report counts.
 RAW_SESSION_KEY = ["teacher", "class_type", "class_date", "start_time"]
 # A session under its clean name and calendar day, which is how it is followed across exports.

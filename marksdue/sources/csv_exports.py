@@ -5,31 +5,15 @@ with built-in string functions instead. Each file carries its own header through
 is no shuffle and no Python, however many layouts there are.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksdue.functions.text import pipe_list
-from marksdue.functions.values import lookup
 from marksdue.operators.filters import filter_in
-from marksdue.operators.joins import join_lookup
 from marksdue.runtime import spread
-from marksdue.schemas import EXPORT_HEADERS
+from marksdue.schemas import EXPORT_HEADERS, LINE
+from marksdue.sources.feeds import EXPORT_NAME, as_feeds, expected_files, incomplete_folders
 from marksdue.sources.folders import is_export
 
-FOLDER = ["site_id", "snapshot_date"]
-LINE = ["file_id", "line_no", *FOLDER]
-
-# The four exports of a folder, without their extension, and the feed that each belongs to.
-CHANNELS = {
-    "Pending List": "offline",
-    "Pending List (1)": "offline",
-    "Pending List (2)": "online",
-    "Pending List (3)": "online",
-}
-CSV_CHANNELS = {f"{name}.csv": channel for name, channel in CHANNELS.items()}
-
 # All quantifiers are possessive, so matching takes linear time and constant stack.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _QUOTED_CELL = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*+)'
@@ -116,17 +100,8 @@ def parse_csv_exports(files: DataFrame, *carried: str) -> DataFrame:
     return lines.select(*LINE, *values, *carried)
 
 
-def incomplete_folders(files: DataFrame, channels: Mapping[str, str] = CSV_CHANNELS) -> DataFrame:
-    """The folders that lack any of the named files, with those names in ``missing_files``."""
-    expected = list(channels)
-    present = F.collect_set(F.when(F.col("file_name").isin(expected), F.col("file_name")))
-    missing = pipe_list(F.array_except(F.lit(expected), present))
-    return files.groupBy(*FOLDER).agg(missing.alias("missing_files")).where("missing_files <> ''")
-
-
-def parse_channel_files(files: DataFrame, channels: Mapping[str, str] = CSV_CHANNELS) -> DataFrame:
-    """The student lines of the named files of every complete folder, each with its ``channel``."""
-    named = filter_in(files, "file_name", channels)
-    lines = parse_csv_exports(named.withColumn("channel", lookup("file_name", channels)), "channel")
-    incomplete = incomplete_folders(files, channels)
-    return join_lookup(lines, incomplete, FOLDER, "left_anti")
+def parse_channel_files(files: DataFrame, export_name: str = EXPORT_NAME) -> DataFrame:
+    """The student lines of the four exports of every complete folder, each with its ``channel``."""
+    expected = expected_files("csv", export_name)
+    lines = parse_csv_exports(filter_in(files, "file_name", expected), "file_name")
+    return as_feeds(lines, incomplete_folders(files, expected), export_name)

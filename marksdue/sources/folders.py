@@ -5,12 +5,15 @@ with one site may leave the site folder out, and is then site 0. Spark does not
 bytes, so they count as missing.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.errors import NoInputError
 from marksdue.filesystem import FileSystem
 from marksdue.functions.values import fill_default
+from marksdue.operators.filters import filter_equal
 from marksdue.sources.streams import file_stream
 from marksdue.sources.tables import read_table
 
@@ -52,16 +55,20 @@ def read_roster_folders(spark: SparkSession, root: str, pattern: str = "*.{xls,x
     )
 
 
-def read_delivered(spark: SparkSession, data_dir: str, table: str, root: str | None) -> DataFrame:
-    """Delivered files: from the folders under ``root`` if it is given, else from their table."""
-    if root is None:
-        return read_table(spark, data_dir, table)
+def read_delivered(
+    spark: SparkSession, data_dir: str, table: str, root: str | None, snapshot: date | None = None
+) -> DataFrame:
+    """Delivered files: from the folders under ``root`` if it is given, else from their table.
+
+    With a ``snapshot``, these are the exports of that date only.
+    """
     readers = {
         "export_files": read_csv_folders,
         "export_workbooks": read_workbook_folders,
         "roster_workbooks": read_roster_folders,
     }
-    return readers[table](spark, root)
+    files = read_table(spark, data_dir, table) if root is None else readers[table](spark, root)
+    return files if snapshot is None else filter_equal(files, "snapshot_date", snapshot)
 
 
 def _dated(files: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from marksdue.catalog import job
 from marksdue.functions.values import sum_if
 from marksdue.operators.columns import snake_case
 from marksdue.runtime import collect_small
+from marksdue.schemas import LINE
 from marksdue.sources.csv_exports import (
-    LINE,
     cell_at,
     cells,
     explode_lines,

@@ -28,7 +28,7 @@ def stream_table(
     path = table_path(data_dir, name)
     files = FileSystem(spark, path)
     if not files.exists(path):
-        raise NoInputError(f"{data_dir} has no table {name}")
+        raise NoInputError(f"a stream follows the files of {path}, which does not exist")
     if not files.is_folder(path):
         # A file source takes a folder or a pattern, but not the plain name of one file.
         path = table_path(data_dir, f"{{{name}}}")

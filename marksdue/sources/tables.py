@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet``: a file or a dataset folder.
 
-A list that is kept by hand may instead be ``<data_dir>/<name>.csv``, with a header.
+A table that a loading job keeps up to date is ``<data_dir>/<name>`` instead, and a list that is
+kept by hand may be ``<name>.csv`` or ``<name>.xlsx``, with a header.
 """
 
 from collections.abc import Mapping
@@ -18,6 +19,8 @@ from marksdue.operators.filters import filter_equal, filter_in
 from marksdue.operators.routing import Routes
 from marksdue.runtime import collect_small, concurrently, small_table
 from marksdue.schemas import CSV_OPTIONS, TABLES, declared_schema, require_columns
+from marksdue.sinks.tables import StoredTable
+from marksdue.sources.sheets import read_list
 
 
 def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
@@ -30,10 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     files, types = FileSystem(spark, data_dir), TABLES[name]
     if files.exists(path := table_path(data_dir, name)):
         return require_columns(spark.read.parquet(path), types, name)
+    if (stored := StoredTable(spark, f"{data_dir}/{name}")).exists():
+        return require_columns(stored.read(), types, name).select(*types)
     if files.exists(path := table_path(data_dir, name, "csv")):
         texts = require_columns(spark.read.options(**CSV_OPTIONS).csv(path), types, name)
-        return texts.withColumns({field: F.col(field).cast(kind) for field, kind in types.items()})
-    raise NoInputError(f"{data_dir} has no table {name}")
+    elif files.exists(path := table_path(data_dir, name, "xlsx")):
+        texts = read_list(spark, path, list(types))
+    else:
+        raise NoInputError(f"{data_dir} has no table {name}")
+    return texts.withColumns({field: F.col(field).cast(kind) for field, kind in types.items()})
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -93,6 +101,20 @@ class Runs:
             raise ConfigurationError("report_runs lists a snapshot date more than once")
         return runs
 
+    @classmethod
+    def choose(
+        cls, spark: SparkSession, data_dir: str, snapshot: date | None, roster_month: str | None
+    ) -> "Runs":
+        """All listed runs, or just that of ``snapshot``, with the month as named or else listed."""
+        if snapshot is None:
+            if roster_month is not None:
+                raise ConfigurationError("name the snapshot that the roster month applies to")
+            return cls.read(spark, data_dir)
+        month = roster_month or cls.read(spark, data_dir).roster_months.get(snapshot)
+        if month is None:
+            raise NoInputError(f"report_runs has no run for {snapshot}; name its roster month")
+        return cls({snapshot: month})
+
     @property
     def dates(self) -> list[date]:
         """The snapshot dates in order."""

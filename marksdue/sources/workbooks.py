@@ -1,67 +1,42 @@
 """Many export or roster workbooks as one table, with the damaged ones set aside."""
 
-from functools import partial
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from marksdue.runtime import materialize, spread
-from marksdue.schemas import EXPORT_COLUMNS, EXPORT_HEADERS, TABLES
+from marksdue.schemas import EXPORT_COLUMNS, EXPORT_HEADERS, LINE, TABLES
 from marksdue.sources import xlsx
-from marksdue.sources.csv_exports import LINE
 from marksdue.sources.folders import is_export
+from marksdue.sources.sheets import Decoded, decode_workbooks
 
-_ROSTER_TYPES = {name: kind for name, kind in TABLES["roster"].items() if name != "roster_month"}
+# The header under which a roster lists the teachers, unless another is named.
+NAME_HEADER = "roster_name"
 
 EXPORT_LAYOUT = xlsx.SheetLayout(
     columns={**dict.fromkeys(EXPORT_HEADERS.values(), str), "Date": xlsx.date_text},
     header_row=2,
 )
-ROSTER_LAYOUT = xlsx.SheetLayout(
-    columns={**dict.fromkeys(_ROSTER_TYPES, str), "teacher_working_days": xlsx.whole_number},
-    header_row=1,
-    sheet_names="[0-9]{4}-(0[1-9]|1[0-2])",
-)
-
-
-class Decoded(NamedTuple):
-    """The rows of the sound workbooks, and one row with a ``reason`` per damaged one."""
 
-    rows: DataFrame
-    damaged: DataFrame
+_ROSTER_TYPES = {name: kind for name, kind in TABLES["roster"].items() if name != "roster_month"}
 
 
-def decode_workbooks(files: DataFrame, layout: xlsx.SheetLayout, types: dict[str, str]) -> Decoded:
-    """Decode ``file_bytes`` on the executors, once, keeping the other columns of ``files``.
+def parse_export_workbooks(files: DataFrame, *carried: str) -> Decoded:
+    """The student lines below the banner and header on the first tab of every export.
 
-    ``types`` gives the name and type of each of the layout's columns, in its order.
+    Columns of ``files`` that are named in ``carried`` are passed on.
     """
-    keys = files.drop("file_bytes")
-    values = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    added = StructType.fromDDL(f"reason string, sheet_name string, line_no bigint, {values}")
-    schema = StructType(keys.schema.fields + added.fields)
-    decode = partial(xlsx.decode, layout, to_arrow_schema(schema))
-    workbooks = spread(files.select(*keys.columns, "file_bytes"), *keys.columns)
-    decoded = materialize(workbooks.mapInArrow(decode, schema))
-    return Decoded(
-        rows=decoded.where(F.col("reason").isNull()).drop("reason"),
-        damaged=decoded.where(F.col("reason").isNotNull()).select(*keys.columns, "reason"),
-    )
-
-
-def parse_export_workbooks(files: DataFrame) -> Decoded:
-    """The student lines below the banner and header on the first tab of every export."""
     exports = files.where(is_export()).select(*TABLES["export_workbooks"])
     decoded = decode_workbooks(exports, EXPORT_LAYOUT, dict.fromkeys(EXPORT_COLUMNS, "string"))
-    return decoded._replace(rows=decoded.rows.select(*LINE, *EXPORT_COLUMNS))
+    return decoded._replace(rows=decoded.rows.select(*LINE, *EXPORT_COLUMNS, *carried))
 
 
-def parse_roster_workbooks(files: DataFrame) -> Decoded:
+def parse_roster_workbooks(files: DataFrame, name_header: str = NAME_HEADER) -> Decoded:
     """The lines of every sheet that is named for a month."""
-    rosters = files.select(*TABLES["roster_workbooks"])
-    decoded = decode_workbooks(rosters, ROSTER_LAYOUT, _ROSTER_TYPES)
+    headers = [name_header if name == "roster_name" else name for name in _ROSTER_TYPES]
+    layout = xlsx.SheetLayout(
+        columns={**dict.fromkeys(headers, str), "teacher_working_days": xlsx.whole_number},
+        header_row=1,
+        sheet_names="[0-9]{4}-(0[1-9]|1[0-2])",
+    )
+    decoded = decode_workbooks(files.select(*TABLES["roster_workbooks"]), layout, _ROSTER_TYPES)
     month = F.col("sheet_name").alias("roster_month")
     return decoded._replace(rows=decoded.rows.select("site_id", month, "line_no", *_ROSTER_TYPES))

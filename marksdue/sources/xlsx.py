@@ -161,11 +161,13 @@ class SheetLayout:
 
     ``columns`` maps each wanted header to the function that converts its cells. ``sheet_names``
     is a pattern for the whole name of the sheets to read; without it, the first tab is read.
+    A ``hand_kept`` sheet must have every header, but may write ``alias_name`` as ``Alias Name``.
     """
 
     columns: Mapping[str, Callable[[str], object]]
     header_row: int
     sheet_names: str | None = None
+    hand_kept: bool = False
 
     def lines(self, content: bytes) -> Iterator[tuple]:
         """Sheet name, line number and values of each row that has a value in a wanted column."""
@@ -180,16 +182,25 @@ class SheetLayout:
                 yield sheet, line_no, *values
 
     def _values(self, workbook: Workbook | BinaryWorkbook, sheet: str) -> Iterator[list]:
-        wanted = []
+        wanted = None
         for row_no, cells in workbook.rows(sheet):
             if row_no == self.header_row:
-                leftmost = {header: at for at, header in sorted(cells.items(), reverse=True)}
-                wanted = [(leftmost.get(header), read) for header, read in self.columns.items()]
+                wanted = self._locate(cells)
             elif row_no > self.header_row:
+                wanted = wanted or self._locate({})
                 values = [read(cells[at]) if at in cells else None for at, read in wanted]
                 if values.count(None) < len(values):
                     yield values
 
+    def _locate(self, headers: dict[int, str]) -> list[tuple[int | None, Callable]]:
+        """The number of each wanted column, if the sheet has it, with its conversion."""
+        if self.hand_kept:
+            headers = {at: header.lower().replace(" ", "_") for at, header in headers.items()}
+            if missing := [name for name in self.columns if name not in headers.values()]:
+                raise LookupError(f"it lacks the columns {missing}")
+        leftmost = {header: at for at, header in sorted(headers.items(), reverse=True)}
+        return [(leftmost.get(header), read) for header, read in self.columns.items()]
+
 
 def decode(
     layout: SheetLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]

@@ -71,20 +71,24 @@ def escalate(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataF
 
 
 @job
-def stream_new_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_new_sessions(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: int | None = None
+) -> DataFrame:
     """Emit each open session once, however often later exports repeat it."""
     return announce_sessions(
-        StreamJob(spark, out, "new-sessions"),
+        StreamJob(spark, out, "new-sessions", every),
         stream_table(spark, data_dir, "raw_export"),
         read_table(spark, data_dir, "teacher_aliases"),
     )
 
 
 @job
-def stream_unmapped_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_unmapped_alerts(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: int | None = None
+) -> DataFrame:
     """Warn of a teacher without an area as soon as a row names them, before it stops a report."""
     return alert_unmapped(
-        StreamJob(spark, out, "unmapped-alerts"),
+        StreamJob(spark, out, "unmapped-alerts", every),
         stream_table(spark, data_dir, "raw_export"),
         *read_tables(spark, data_dir, "teacher_aliases", "roster"),
         Runs.read(spark, data_dir),
@@ -92,10 +96,12 @@ def stream_unmapped_alerts(spark: SparkSession, data_dir: str, out: str | None =
 
 
 @job
-def stream_escalations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_escalations(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: int | None = None
+) -> DataFrame:
     """Escalate a session step by step as more and more exports keep listing it."""
     return escalate(
-        StreamJob(spark, out, "escalations"),
+        StreamJob(spark, out, "escalations", every),
         stream_table(spark, data_dir, "raw_export"),
         read_table(spark, data_dir, "teacher_aliases"),
     )

@@ -54,10 +54,12 @@ def maintain_windows(stream: StreamJob, exports: DataFrame, aliases: DataFrame)
 
 
 @job
-def stream_monthly_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_monthly_backlog(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: int | None = None
+) -> DataFrame:
     """Keep the teacher-by-month summary up to date while export rows stream in."""
     return maintain_summary(
-        StreamJob(spark, out, "live-summary"),
+        StreamJob(spark, out, "live-summary", every),
         stream_table(spark, data_dir, "raw_export"),
         CleaningRules.read(spark, data_dir),
         read_table(spark, data_dir, "excluded_teachers"),
@@ -65,10 +67,12 @@ def stream_monthly_backlog(spark: SparkSession, data_dir: str, out: str | None =
 
 
 @job
-def stream_class_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_class_windows(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: int | None = None
+) -> DataFrame:
     """Count the sessions that await marks per center in sliding four-week windows."""
     return maintain_windows(
-        StreamJob(spark, out, "class-windows"),
+        StreamJob(spark, out, "class-windows", every),
         stream_table(spark, data_dir, "raw_export"),
         read_table(spark, data_dir, "teacher_aliases"),
     )

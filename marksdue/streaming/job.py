@@ -4,7 +4,9 @@ No job sets a watermark, because a class can be exported more than a year after
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,13 +33,18 @@ class StreamJob:
     """A job's folder: its result in ``result``, and the progress of each step in ``checkpoints``.
 
     Every step works off all that has arrived and then stops. Running the job again on the same
-    folder, on a schedule or after a failure, continues from there.
+    folder, on a schedule or after a failure, continues from there. With ``every``, the steps run
+    side by side instead, and look for new files every so many seconds until one is stopped.
     """
 
-    def __init__(self, spark: SparkSession, out: str | None, label: str = "stream"):
+    def __init__(
+        self, spark: SparkSession, out: str | None, label: str = "stream", every: int | None = None
+    ):
         self.spark = spark
+        self.every = every
         self.folder = output_folder(spark, out, label)
         self.result_path = f"{self.folder}/result"
+        self._waiting: dict[str, DataStreamWriter] = {}
 
     def condense(self, stream: DataFrame, columns: Sequence[str], reduce: BatchStep) -> DataFrame:
         """Reduce the ``columns`` of each batch with ordinary batch code, and stream the result on.
@@ -93,9 +100,20 @@ class StreamJob:
         self.for_each_batch("result", stream, handle)
 
     def _run(self, step: str, writer: DataStreamWriter) -> None:
-        checkpoint = f"{self.folder}/checkpoints/{step}"
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        if self.every is None:
+            self._run_together({step: writer.trigger(availableNow=True)})
+            return
+        self._waiting[step] = writer.trigger(processingTime=f"{self.every} seconds")
+        if step == "result":
+            self._run_together(self._waiting)
+
+    def _run_together(self, writers: dict[str, DataStreamWriter]) -> None:
+        """Run the steps until the first of them ends or fails, and leave none running."""
+        with ExitStack() as running:
+            queries = []
+            for step, writer in writers.items():
+                queries.append(writer.start(checkpointLocation=f"{self.folder}/checkpoints/{step}"))
+                running.callback(queries[-1].stop)
+            for query in cycle(queries):
+                if query.awaitTermination(timeout=1):
+                    return

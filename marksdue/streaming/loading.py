@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marksdue.catalog import job
 from marksdue.operators.columns import union_by_name
 from marksdue.runtime import collect_small, materialize
-from marksdue.schemas import EXPORT_FILE, RAW_SESSION_KEY
+from marksdue.schemas import EXPORT_FILE, FOLDER, RAW_SESSION_KEY
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.csv_exports import FOLDER, parse_csv_exports
+from marksdue.sources.csv_exports import parse_csv_exports
 from marksdue.sources.folders import read_csv_folders
 from marksdue.sources.streams import stream_table
 from marksdue.streaming.job import StreamJob, empty_batch, has_batch
@@ -93,19 +93,25 @@ def _punctuality(sizes: DataFrame, late: DataFrame, starts: dict[date, int]) ->
 
 @job
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, out: str | None = None, folders: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folders: str | None = None,
+    every: int | None = None,
 ) -> DataFrame:
     """Load export files as they arrive, and return what each site and snapshot now holds."""
     if folders is None:
         files = stream_table(spark, data_dir, "export_files")
     else:
         files = read_csv_folders(spark, folders, as_stream=True)
-    return folder_totals(ingest_files(StreamJob(spark, out, "export-ingest"), files))
+    return folder_totals(ingest_files(StreamJob(spark, out, "export-ingest", every), files))
 
 
 @job
-def stream_late_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_late_rows(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: int | None = None
+) -> DataFrame:
     """Find the files that were loaded too late for their report, so that it can be issued again."""
     # The files of one load may interleave in src_order, so all that has arrived is one batch.
     exports = stream_table(spark, data_dir, "raw_export", bytes_per_batch=None)
-    return LateRows(StreamJob(spark, out, "late-rows")).follow(exports)
+    return LateRows(StreamJob(spark, out, "late-rows", every)).follow(exports)

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from xml.sax.saxutils import escape
 
 from marksdue.schemas import EXPORT_COLUMNS, EXPORT_HEADERS
-from marksdue.sources.csv_exports import CHANNELS
+from marksdue.sources.feeds import channels
 
 TODAY = date(2024, 3, 24)
 LAST_WEEK = date(2024, 3, 17)
@@ -185,7 +185,7 @@ def awkward_tables():
         listed = chance.sample(sessions, 120)
         if day == days[3]:
             listed += [sessions[0] | {"class_date": text} for text in UNREADABLE_DATES]
-        for at, (name, channel) in enumerate(list(CHANNELS.items())[day == days[4] :]):
+        for at, (name, channel) in enumerate(list(channels().items())[day == days[4] :]):
             lines = [session | pick(AWKWARD_STUDENTS) for session in listed[at::4] * 2]
             lines += [lines[0], dict.fromkeys(EXPORT_COLUMNS)]
             copies = [(name, channel)] + [("Pending again", None)] * (day == days[5] and at == 0)

@@ -1,14 +1,103 @@
 """The command line."""
 
+import shlex
+
 import pytest
 
 from marksdue.catalog import jobs
 from marksdue.cli import main
+from marksdue.schemas import POSTING, TABLES
 from marksdue.sinks.reports import ReportFolder
-from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, TODAY, numbered, row
+from marksdue.sinks.tables import StoredTable
+from marksdue.sources.feeds import expected_files
+from marksdue.sources.tables import read_exports
+from tests.samples import (
+    EXAMPLE,
+    EXAMPLE_ROWS,
+    LAST_WEEK,
+    MONTH,
+    TODAY,
+    csv_text,
+    export_grid,
+    numbered,
+    row,
+    workbook,
+)
+from tests.support import lay_out, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+DOWNLOADS = "--folders ~/downloads --export-name 'Pending Marks'"
+
+
+@pytest.fixture
+def office(tmp_path):
+    """Run commands on a folder with two weeks' downloads and hand-kept lists, but no table."""
+    weeks = {
+        LAST_WEEK: [row("ada lane"), row("c diaz")],
+        TODAY: [row("ada lane"), row("Fay Hill")],
+    }
+    lists = ["teacher_aliases", "excluded_teachers", "excluded_sessions"]
+    files = {
+        f"{name}.csv": csv_text([TABLES[name], *EXAMPLE[name]])
+        for name in [*lists, "area_routes", "branch_routes"]
+    }
+    staff = [["Name", *POSTING], *[line[1:] for line in EXAMPLE["roster"]]]
+    files["staff/Staff.xlsx"] = workbook({MONTH: staff})
+    branches = [["Teacher", "Branch"], *EXAMPLE["branch_roster"]]
+    files["branch_roster.xlsx"] = workbook({"Teachers": branches})
+    for day, rows in weeks.items():
+        for name in expected_files("xlsx", "Pending Marks"):
+            files[f"downloads/{day}/{name}"] = workbook({"Export": export_grid(rows)})
+    root = lay_out(tmp_path, files)
+
+    def run(job, options):
+        return main([job, root, *[word.replace("~", root) for word in shlex.split(options)]])
+
+    return run
+
+
+def test_both_reports_run_on_spreadsheets_alone(spark, office, tmp_path, capsys):
+    area = "--folders ~/downloads --roster-folders ~/staff --name-header Name --out ~/areas"
+    for day, status in {LAST_WEEK: 0, TODAY: 1}.items():
+        run = f"--snapshot {day} --roster-month {MONTH}"
+        assert office("area_report_from_workbooks", f"{area} {run}") == status
+    assert "teachers without an area: ['Fay Hill']" in capsys.readouterr().err
+    areas = ReportFolder(spark, f"{tmp_path}/areas")
+    assert list(areas.finished([LAST_WEEK, TODAY])) == [LAST_WEEK]
+    assert tuples(areas.read(LAST_WEEK, "Online"), "Teacher") == [("Cam Diaz",)]
+
+    assert office("branch_report_from_workbooks", f"{DOWNLOADS} --out ~/branches") == 0
+    summary = ReportFolder(spark, f"{tmp_path}/branches").read(TODAY, "Summary")
+    assert tuples(summary) == [("North Quay", 2), ("Other", 2)]
+
+
+def test_tables_that_are_loaded_week_by_week_feed_the_other_jobs(spark, office, tmp_path):
+    for day in (LAST_WEEK, TODAY, TODAY):
+        load = f"{DOWNLOADS} --snapshot {day} --out ~/raw_export"
+        assert office("raw_export_from_workbooks", load) == 0
+    orders, channels = zip(*tuples(read_exports(spark, str(tmp_path)), "src_order", "channel"))
+    assert sorted(orders) == [*range(1, 9), *range(17, 25)]
+    assert sorted(channels) == ["offline"] * 8 + ["online"] * 8
+
+    staff = "--roster-folders ~/staff --name-header Name --out ~/roster"
+    assert office("ingest_roster_workbooks", staff) == 0
+    assert office("area_report", f"--snapshot {LAST_WEEK} --roster-month {MONTH} --out ~/a") == 0
+    assert ReportFolder(spark, f"{tmp_path}/a").read(LAST_WEEK, "All Area").count() == 2
+    assert office("session_ledger_merge", "--out ~/ledger") == 0
+    cleared = tuples(StoredTable(spark, f"{tmp_path}/ledger").read(), "teacher", "cleared_on")
+    assert dict(cleared) == {"Ada Lane": None, "Cam Diaz": TODAY, "Fay Hill": None}
+
+
+def test_a_report_takes_another_date_format_and_look_back(spark, tables, out):
+    data_dir = tables(raw_export=numbered(*[row("ada lane", f"{d} Mar 2024") for d in (5, 20)]))
+    run = ["--snapshot", str(TODAY), "--roster-month", MONTH, "--out", out]
+    options = ["--date-format", "d MMM yyyy", "--lookback-days", "7"]
+    assert main(["area_report", data_dir, *run, *options]) == 0
+    folder = ReportFolder(spark, out)
+    assert folder.read(TODAY, "All Area").count() == 2
+    assert tuples(folder.read(TODAY, "Summary")) == [("JKT 1", "Ada Lane", 1)]
+
 
 def test_options_reach_the_job(spark, tables, out, capsys):
     data_dir = tables(raw_export=numbered(row("ada lane", snapshot_date=LAST_WEEK)))

@@ -9,11 +9,12 @@ from datetime import date, datetime
 import pytest
 
 from marksdue.errors import NoInputError, ReportExistsError
-from marksdue.plans import deliveries
+from marksdue.plans import deliveries, ingest
 from marksdue.plans.area import run_log
 from marksdue.schemas import EXPORT_COLUMNS, EXPORT_HEADERS
 from marksdue.sinks.reports import ReportFolder
-from marksdue.sources.csv_exports import CSV_CHANNELS, parse_csv_exports
+from marksdue.sources.csv_exports import parse_csv_exports
+from marksdue.sources.feeds import expected_files
 from marksdue.sources.open_schema import stack_files
 from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, TODAY, csv_text, export_grid, row
 from tests.support import input_table, lay_out, tuples
@@ -72,7 +73,7 @@ def test_only_exports_directly_within_a_dated_folder_are_read(spark, tmp_path, o
         "7/someday/Pending D.csv",
     ]
     root = lay_out(tmp_path / "down loads", {place: export_text(row(place)) for place in places})
-    lines = deliveries.ingest_export_files(spark, "", out, root).orderBy("site_id")
+    lines = ingest.ingest_export_files(spark, "", out, root).orderBy("site_id")
     assert tuples(lines, "site_id", "snapshot_date", "teacher") == [
         (0, LAST_WEEK, places[1]),
         (7, TODAY, places[0]),
@@ -82,15 +83,15 @@ def test_only_exports_directly_within_a_dated_folder_are_read(spark, tmp_path, o
 def test_loading_fails_without_a_matching_file(spark, tmp_path, out):
     root = lay_out(tmp_path / "downloads", {"2024-03-24/notes.csv": "x"})
     with pytest.raises(NoInputError, match="Pending"):
-        deliveries.ingest_export_files(spark, "", out, root)
+        ingest.ingest_export_files(spark, "", out, root)
     with pytest.raises(NoInputError, match="no folder"):
-        deliveries.ingest_export_files(spark, "", out, f"{root}/absent")
+        ingest.ingest_export_files(spark, "", out, f"{root}/absent")
 
 
 def test_loading_a_date_again_replaces_that_date_only(spark, out):
     def load(texts):
         files = [(at, 1, day, "Pending.csv", texts[day]) for at, day in enumerate(texts)]
-        table = deliveries.load_csv_exports(input_table(spark, "export_files", files), out)
+        table = ingest.load_csv_exports(input_table(spark, "export_files", files), out)
         return sorted(tuples(table.read(), "snapshot_date", "teacher"))
 
     load({LAST_WEEK: export_text(row("ada")), TODAY: export_text(row("bo"), row("cy"))})
@@ -110,7 +111,7 @@ def test_the_area_report_from_files_notes_runs_without_any(spark, tables, tmp_pa
 
 
 def test_the_branch_report_from_files_lists_incomplete_folders(spark, tables, out):
-    names = list(CSV_CHANNELS)
+    names = expected_files("csv")
     files = [(1, TODAY, name, export_text(row("ada lane"))) for name in names[:3]]
     files += [(1, TODAY, names[3], "")]
     files += [(2, TODAY, name, export_text(row("c diaz"))) for name in names[:2]]

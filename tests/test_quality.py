@@ -7,6 +7,7 @@ import pytest
 from marksdue.errors import CheckFailedError, NoInputError
 from marksdue.quality.files import check_snapshot_files, file_without_empty_columns
 from marksdue.quality.gates import NAMED_IN_MESSAGE
+from marksdue.quality.lists import area_label_suggestions, exclusion_suggestions
 from marksdue.quality.remedies import class_date_suggestions, resigned_teacher_suggestions
 from marksdue.quality.report_checks import check_row_conservation, check_unmapped_teachers
 from marksdue.quality.rows import ValidatedExports, validate_export_rows
@@ -82,3 +83,27 @@ def test_dates_that_are_blanked_in_one_export_are_recovered_from_the_others(spar
 def test_idle_teachers_are_mostly_those_known_to_have_resigned(spark, medium):
     idle = resigned_teacher_suggestions(spark, medium).toArrow().to_pandas()
     assert idle.already_excluded.mean() > 0.5
+
+
+def test_mistyped_exclusions_get_their_remedy_and_sound_or_stale_ones_none(spark, tables):
+    resigned = ["Eli Gray", "Long Gone", "ADA LANE ", "Bo O'Hara-KingGus Ito", "McEli Gray"]
+    session = "Ada Lane 04 Feb 2024 16:00 Club"
+    closed = [session, "ada lane 4 feb 2024 16:00 club", "Ada Lane 14 Feb 2024 16:00 Club"]
+    data_dir = tables(excluded_teachers=list(zip(resigned)), excluded_sessions=list(zip(closed)))
+    assert sorted(tuples(exclusion_suggestions(spark, data_dir), "entry", "suggested_entry")) == [
+        ("ADA LANE ", "Ada Lane"),
+        ("Bo O'Hara-KingGus Ito", "Bo O'Hara-King"),
+        ("Bo O'Hara-KingGus Ito", "Gus Ito"),
+        (closed[1], session),
+    ]
+
+
+def test_an_area_without_a_route_is_mended_by_its_spelling_before_its_center(spark, tables):
+    postings = [("North", area) for area in ("SBY", "SBY", "BDG", "jkt1", "Annex")]
+    roster = [(MONTH, "Ada Lane", None, *posting) for posting in [*postings, ("Far", "XYZ")]]
+    found = area_label_suggestions(spark, tables(roster=roster))
+    assert sorted(tuples(found, "teacher_area", "suggested_area", "basis")) == [
+        ("Annex", "SBY", "center"),
+        ("XYZ", None, None),
+        ("jkt1", "JKT 1", "spelling"),
+    ]

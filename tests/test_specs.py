@@ -14,6 +14,8 @@ SPECIFIED = [name for name in jobs() if name in spec_files()]
 NEED_INPUT = [
     "ingest_export_files",
     "ingest_export_workbooks",
+    "raw_export_from_files",
+    "raw_export_from_workbooks",
     "scan_snapshot",
     "scan_roster_month",
     "score_open_sessions",

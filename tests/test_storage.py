@@ -12,7 +12,7 @@ from marksdue.sinks.files import write_files
 from marksdue.sinks.manifests import Manifests
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import Runs, read_area_routes, read_table
-from tests.samples import LAST_WEEK, MONTH, TODAY
+from tests.samples import LAST_WEEK, MONTH, TODAY, workbook
 from tests.support import Stopped, files_under, lay_out, stopping, tuples
 
 
@@ -36,6 +36,37 @@ def test_a_hand_kept_list_may_be_a_csv_file(spark, tmp_path):
         read_table(spark, data_dir, "roster")
 
 
+def test_a_hand_kept_list_may_be_a_workbook_but_has_to_be_whole(spark, tmp_path):
+    routes = [["Bucket No", "AREA LABEL", "bucket_name"], [10, "Web", "Online"], [], [9, "N", "Up"]]
+    # The faulty lists are made up for the test.
+    lists = {
+        "area_routes.xlsx": workbook({"Routes": routes}),
+        "teacher_aliases.xlsx": workbook({"List": [["Alias", "Canonical Name"]]}),
+        "excluded_teachers.xlsx": workbook({"List": [["Teacher"], ["Eli Gray"]]})[:99],
+        "excluded_sessions.xlsx": b"",
+    }
+    data_dir = lay_out(tmp_path, lists)
+    assert read_area_routes(spark, data_dir).buckets == ["Up", "Online"]
+    faults = {
+        "teacher_aliases": "lacks.*alias_name",
+        "excluded_teachers": "BadZipFile",
+        "excluded_sessions": "empty",
+    }
+    for name, fault in faults.items():
+        with pytest.raises(SchemaError, match=fault):
+            read_table(spark, data_dir, name)
+
+
+def test_a_named_run_takes_its_month_as_named_or_as_listed(spark, tables):
+    data_dir = tables()
+    assert Runs.choose(spark, data_dir, TODAY, None) == Runs({TODAY: MONTH})
+    assert Runs.choose(spark, "nowhere", TODAY, "2024-01") == Runs({TODAY: "2024-01"})
+    with pytest.raises(NoInputError, match="name its roster month"):
+        Runs.choose(spark, data_dir, LAST_WEEK, None)
+    with pytest.raises(ConfigurationError, match="name the snapshot"):
+        Runs.choose(spark, data_dir, None, MONTH)
+
+
 def test_a_snapshot_may_have_one_run_only(spark, tables):
     with pytest.raises(ConfigurationError, match="more than once"):
         Runs.read(spark, tables(report_runs=[(TODAY, MONTH), (TODAY, "2024-01")]))

@@ -3,6 +3,8 @@
 import os
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +17,7 @@ from marksdue.sinks.tables import StoredTable
 from marksdue.sources.streams import stream_table
 from marksdue.sources.tables import read_table
 from marksdue.streaming.alerts import escalate
+from marksdue.streaming.counts import stream_monthly_backlog
 from marksdue.streaming.job import StreamJob
 from marksdue.streaming.loading import LateRows, stream_export_ingest, stream_late_rows
 from tests.samples import LAST_WEEK, TODAY, csv_text, export_grid, numbered, row
@@ -41,8 +44,9 @@ class Arrivals:
 
     def deliver(self, rows):
         path = self.folder / f"{len(os.listdir(self.folder))}.parquet"
-        pq.write_table(arrow_table(self.table, rows), path)
-        return path
+        draft = self.folder / ".draft"
+        pq.write_table(arrow_table(self.table, rows), draft)
+        return draft.rename(path)
 
 
 @pytest.fixture
@@ -110,6 +114,33 @@ def test_each_escalation_is_raised_once_in_the_batch_that_reaches_it(spark, tabl
     assert raised_after(range(2, 12)) == [(2,), (4,), (8,)]
 
 
+def test_a_job_that_keeps_running_follows_arrivals_and_stops_as_one(spark, tables, tmp_path, out):
+    arrivals = Arrivals(tables(), tmp_path / "tables", "raw_export")
+    summary = StoredTable(spark, f"{out}/result")
+
+    def wait_for(sessions):
+        deadline = time.monotonic() + 120
+        while not summary.exists() or tuples(summary.read(), "sessions") != [(sessions,)]:
+            assert not running.done(), running.result()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_monthly_backlog, spark, arrivals.data_dir, out, every=1)
+        try:
+            arrivals.deliver(numbered(row("ada lane")))
+            wait_for(1)
+            arrivals.deliver(numbered(row("ada lane"), row("ada lane", start_time="11:00")))
+            wait_for(2)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert not spark.streams.active
+    assert_matches_spec(running.result(), arrivals.data_dir, "stream_monthly_backlog")
+    arrivals.deliver(numbered(row("ada lane", start_time="12:00")))
+    assert tuples(stream_monthly_backlog(spark, arrivals.data_dir, out), "sessions") == [(3,)]
+
+
 def test_late_rows_are_set_aside_unchanged(spark, tables, out):
     days = [LAST_WEEK, TODAY, LAST_WEEK, TODAY]
     data_dir = tables(raw_export=numbered(*[row("ada", snapshot_date=day) for day in days]))

@@ -10,13 +10,14 @@ from xml.etree import ElementTree
 import pytest
 
 from marksdue.errors import ConfigurationError, NoInputError, ReportExistsError
-from marksdue.plans import deliveries
+from marksdue.plans import deliveries, ingest
 from marksdue.plans.area import AreaReports, AreaRules, area_report_workbooks, run_log
 from marksdue.plans.branch import branch_report
 from marksdue.quality.files import export_workbook_audit
 from marksdue.schemas import EXPORT_COLUMNS, TABLES
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.workbooks import report_workbooks, sheet_names
+from marksdue.sources.feeds import expected_files
 from marksdue.sources.tables import read_exports
 from marksdue.sources.workbooks import EXPORT_LAYOUT, parse_export_workbooks
 from marksdue.sources.xlsx import XLS_SIGNATURE, Workbook, date_text
@@ -41,8 +42,8 @@ def sheets_of(content):
 
 def test_workbooks_give_the_same_lines_as_their_csv_twins(spark, awkward):
     columns = ["snapshot_date", "line_no", *EXPORT_COLUMNS]
-    from_workbooks = tuples(deliveries.ingest_export_workbooks(spark, awkward), *columns)
-    from_files = tuples(deliveries.ingest_export_files(spark, awkward), *columns)
+    from_workbooks = tuples(ingest.ingest_export_workbooks(spark, awkward), *columns)
+    from_files = tuples(ingest.ingest_export_files(spark, awkward), *columns)
     assert Counter(from_workbooks) == Counter(from_files)
 
 
@@ -78,9 +79,9 @@ def test_damaged_workbooks_give_no_rows_and_are_listed(spark, tables, out):
     contents = [EXPORT, EXPORT[:200], breaks_off, b"", workbook({"Export": export_grid([])})]
     files = [(at, 1, TODAY, f"Pending {at}.xlsx", content) for at, content in enumerate(contents)]
     data_dir = tables(export_workbooks=[*files, (9, 1, TODAY, "~$Pending.xlsx", b"")])
-    lines = deliveries.ingest_export_workbooks(spark, data_dir, out)
+    lines = ingest.ingest_export_workbooks(spark, data_dir, out)
     assert tuples(lines, "file_id") == [(0,)] * len(EXAMPLE_ROWS)
-    reasons = dict(tuples(deliveries.damaged_workbooks(spark, out).read(), "file_id", "reason"))
+    reasons = dict(tuples(ingest.damaged_workbooks(spark, out).read(), "file_id", "reason"))
     assert sorted(reasons) == [1, 2, 3] and all(reasons.values())
     audit = export_workbook_audit(spark, data_dir).orderBy("file_id")
     assert tuples(audit, "status", "data_rows") == [
@@ -114,10 +115,10 @@ def test_rosters_are_read_from_the_sheets_that_are_named_for_a_month(spark, tabl
     rosters = [(1, "Staff.xlsx", workbook(sheets)), (2, "Staff.xlsx", ROSTER[:99])]
     data_dir = tables(roster_workbooks=rosters)
     with pytest.raises(NoInputError, match="2023-12"):
-        deliveries.ingest_roster_workbooks(spark, data_dir, out, roster_month="2023-12")
-    january = deliveries.ingest_roster_workbooks(spark, data_dir, out, roster_month="2024-01")
+        ingest.ingest_roster_workbooks(spark, data_dir, out, roster_month="2023-12")
+    january = ingest.ingest_roster_workbooks(spark, data_dir, out, roster_month="2024-01")
     assert tuples(january, "roster_name") == [("Dee",)]
-    roster = deliveries.ingest_roster_workbooks(spark, data_dir, out)
+    roster = ingest.ingest_roster_workbooks(spark, data_dir, out)
     assert sorted(tuples(roster, "roster_month", "line_no", *header)) == [
         ("2024-01", 1, None, "Dee"),
         ("2024-02", 1, 20, "Ada "),
@@ -125,7 +126,7 @@ def test_rosters_are_read_from_the_sheets_that_are_named_for_a_month(spark, tabl
         ("2024-02", 3, None, "Cy"),
         ("2024-02", 4, 0, None),
     ]
-    assert tuples(deliveries.damaged_workbooks(spark, out).read(), "site_id") == [(2,)]
+    assert tuples(ingest.damaged_workbooks(spark, out).read(), "site_id") == [(2,)]
 
 
 def test_a_damaged_export_holds_only_its_own_report_back(spark, tables, tmp_path, out):
@@ -141,22 +142,48 @@ def test_a_damaged_export_holds_only_its_own_report_back(spark, tables, tmp_path
     folder = ReportFolder(spark, out)
     assert list(folder.finished([LAST_WEEK, TODAY])) == [TODAY]
     assert run_log(folder).latest()[str(LAST_WEEK)] == "damaged"
-    assert deliveries.damaged_workbooks(spark, out).read().count() == 2
+    assert ingest.damaged_workbooks(spark, out).read().count() == 2
     with pytest.raises(ReportExistsError):
         deliveries.area_report_from_workbooks(spark, data_dir, out, *folders)
 
 
 def test_the_report_from_workbooks_equals_that_from_their_loaded_rows(spark, medium, tables):
-    lines = deliveries.ingest_export_workbooks(spark, medium).orderBy("file_id", "line_no")
+    lines = ingest.ingest_export_workbooks(spark, medium).orderBy("file_id", "line_no")
     loaded = {
         "raw_export": samples.numbered(*lines.toArrow().to_pylist()),
-        "roster": deliveries.ingest_roster_workbooks(spark, medium).toArrow().to_pylist(),
+        "roster": ingest.ingest_roster_workbooks(spark, medium).toArrow().to_pylist(),
     }
     data_dir = tables(**{name: table_rows(medium, name) for name in TABLES} | loaded)
     detail = deliveries.area_report_from_workbooks(spark, medium)
     assert_matches_spec(detail.drop("bucket_name", "published"), data_dir, "clean_sessions")
 
 
+def test_the_branch_report_from_workbooks_equals_that_from_their_csv_twins(spark, awkward):
+    summaries = deliveries.branch_report_from_workbooks(spark, awkward)
+    assert_matches_spec(summaries, awkward, "branch_report_from_files")
+
+
+def test_the_branch_report_leaves_out_a_folder_with_a_damaged_workbook(spark, tables, out):
+    def export(teacher):
+        return workbook({"Export": export_grid([row(teacher)])})
+
+    sites = {1: [export("ada lane")] * 4, 2: [export("c diaz")] * 3 + [b"PK"], 3: [b"PK"] * 4}
+    names = expected_files("xlsx")
+    files = [
+        (10 * site + at, site, TODAY, names[at], content)
+        for site, contents in sites.items()
+        for at, content in enumerate(contents)
+    ]
+    data_dir = tables(export_workbooks=files)
+    summary = deliveries.branch_report_from_workbooks(spark, data_dir, out)
+    assert tuples(summary, "branch", "sessions") == [("North Quay", 2)]
+    skipped = tuples(deliveries.skipped_folders(spark, out).read(), "site_id", "missing_files")
+    assert sorted(skipped) == [(2, names[3]), (3, "|".join(sorted(names)))]
+    assert ingest.damaged_workbooks(spark, out).read().count() == 5
+    with pytest.raises(NoInputError, match=str(LAST_WEEK)):
+        deliveries.branch_report_from_workbooks(spark, data_dir, snapshot=LAST_WEEK)
+
+
 def test_a_small_report_is_one_workbook_with_a_sheet_per_table(spark, tables, out):
     [(day, file_name, content)] = tuples(area_report_workbooks(spark, tables(), out))
     assert (day, file_name) == (TODAY, "report-00001.xlsx")
