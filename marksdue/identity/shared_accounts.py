@@ -1,49 +1,74 @@
 """Who really held the sessions that were booked on a shared account.
 
-Students mostly see the same few teachers, so each student of such a session points at their own
-regular teachers. A teacher who was in another class at that time is ruled out. Where the students
-point at nobody, the regular teachers of the students' centers are asked instead.
+Each student and center of such a session nominates its regular teachers, and whoever was in another
+class at that time is ruled out. A model ranks the rest. It learns from the sessions on personal
+accounts: on some days their teacher is hidden, and has to be traced from the other days.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.functions.dates import month_key
-from marksdue.functions.values import fill_default
-from marksdue.history.listings import distinct_listings
+from marksdue.functions.values import fill_default, sum_if
+from marksdue.history.listings import listings
+from marksdue.models.classifier import fit_classifier, log_odds, probability
+from marksdue.models.scores import record_accuracy
+from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import flag_listed, join_lookup
-from marksdue.runtime import materialize
-from marksdue.schemas import SESSION_KEY
+from marksdue.runtime import concurrently, materialize, output_folder
+from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
 from marksdue.sources.tables import periods, read_tables
 
 # The area under which the roster lists accounts that are not one person.
 SHARED_AREA = "Shared Account"
 # A student's or center's regular teachers are those who hold at least this share of its sessions.
 REGULAR_SHARE = 0.05
-# How much a center's vote is worth beside a student's.
-CENTER_WEIGHT = 0.05
-# How much of a vote is left for a teacher who, by the roster, had not joined yet or had left.
-OFF_ROSTER_WEIGHT = 0.25
-# The votes that go to "somebody else", so that thin evidence gives low confidence.
-DOUBT = 0.5
+# Whole days are hidden, as a session that stands under two spellings would give itself away. The
+# step is not a multiple of seven, so all weekdays take their turn.
+HIDE_EVERY_DAYS = 8
+# Of the hidden time slots, one in this many is kept from training to measure the accuracy.
+TEST_ONE_IN = 4
+# With fewer sessions to learn from, the nominations are simply counted.
+FEWEST_EXAMPLES = 100
+COUNTED_ODDS = "2 * (student_votes + center_votes / 20) * IF(employed, 1, 0.25)"
+COUNTED_CONFIDENCE = "best.odds / (1 + all_odds)"
+
+FEATURES = {
+    "known_students": "students",
+    "any_known_student": "students > 0",
+    # How likely the teacher is to meet just these known students, and this many new ones.
+    "reunions": "students * ln((1 - novelty) / (following + 1))",
+    "newcomers": "(class_size - students) * ln(novelty)",
+    "center_standing": "sqrt(center_votes)",
+    "workload": "ln(1 + seats)",
+    "on_roster": "employed",
+}
+# How convincing the best candidate is in themselves, and beside the others.
+CERTAINTY = {"strength": "best.odds / (1 + best.odds)", "lead": "best.odds / all_odds"}
 
 _WITNESS = ["witness", "is_student"]
 
 
+class Ranker(NamedTuple):
+    """The ``odds`` of a candidate, and the ``confidence`` that a session's best one is right."""
+
+    odds: Column
+    confidence: Column
+
+
 def shared_accounts(roster: DataFrame) -> DataFrame:
     """The names, as ``teacher``, whose latest known area is the one for shared accounts."""
+    shared_in = F.when(F.col("teacher_area") == SHARED_AREA, F.col("roster_month"))
     return (
         roster.where("teacher_area IS NOT NULL")
         .groupBy(F.col("roster_name").alias("teacher"))
-        .agg(
-            F.max("roster_month").alias("last_listed"),
-            F.max(F.when(F.col("teacher_area") == SHARED_AREA, F.col("roster_month"))).alias(
-                "last_shared"
-            ),
-        )
-        .where("last_shared = last_listed")
+        .agg((F.max(shared_in) == F.max("roster_month")).alias("still_shared"))
+        .where("still_shared")
         .select("teacher")
     )
 
@@ -57,77 +82,139 @@ def employment(roster: DataFrame) -> DataFrame:
     )
 
 
-def witnesses(attendance: DataFrame) -> DataFrame:
-    """One row per session and student or center that takes part in it."""
-    both = attendance.selectExpr(
-        *SESSION_KEY, "stack(2, code, true, center_name, false) AS (witness, is_student)"
-    )
-    return both.where("witness IS NOT NULL").distinct()
+def witnesses(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per session and student or center, null included, and whether it is ``shared``."""
+    both = "stack(2, code, true, center_name, false) AS (witness, is_student)"
+    as_typed = exports.select(*RAW_SESSION_KEY, "code", "center_name").distinct()
+    rows = listings(as_typed, aliases).selectExpr(*SESSION_KEY, both).distinct()
+    return flag_listed(rows, "teacher", shared_accounts(roster), "shared")
 
 
-def regular_teachers(personal: DataFrame) -> DataFrame:
+def regular_teachers(meetings: DataFrame) -> DataFrame:
     """Each witness's regular teachers as ``candidate``, with their ``share`` of its sessions."""
-    counts = count_by(witnesses(personal), [*_WITNESS, F.col("teacher").alias("candidate")])
-    totals = counts.groupBy(*_WITNESS).agg(F.sum("sessions").alias("total"))
+    totals = meetings.groupBy(*_WITNESS).agg(F.sum("sessions").alias("total"))
     return (
-        join_lookup(counts, totals, _WITNESS)
-        .selectExpr(*_WITNESS, "candidate", "sessions / total AS share")
+        join_lookup(meetings, totals, _WITNESS)
+        # Decimals add up to the same sum in any order, so ties always fall the same way.
+        .selectExpr(*_WITNESS, "candidate", "CAST(sessions / total AS decimal(8, 6)) AS share")
         .where(F.col("share") >= REGULAR_SHARE)
     )
 
 
-def count_votes(shared: DataFrame, personal: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per shared session and free ``candidate``, the ``votes`` and how many ``students`` voted."""
-    vote = F.col("share") * F.when(F.col("is_student"), 1.0).otherwise(CENTER_WEIGHT)
-    busy = personal.selectExpr("teacher AS candidate", "class_day", "start_time").distinct()
+def followings(meetings: DataFrame) -> DataFrame:
+    """Per ``candidate``, their distinct students, the ``seats`` that those took, and ``novelty``.
+
+    That is the chance that their next student is a new one, which the Good-Turing estimate takes
+    from the students who came just once.
+    """
+    student = F.col("is_student")
+    seats, came_once = sum_if(student, "sessions"), F.count_if(student & (F.col("sessions") == 1))
+    return meetings.groupBy("candidate").agg(
+        F.count_if(student).alias("following"),
+        seats.alias("seats"),
+        ((came_once + 1) / (seats + 2)).alias("novelty"),
+    )
+
+
+def nominate(sought: DataFrame, known: DataFrame, employed: DataFrame) -> DataFrame:
+    """Each ``sought`` session with every free ``candidate`` and the ``FEATURES`` of the two.
+
+    Both tables hold ``witnesses``. All that is known about a candidate comes from ``known``.
+    """
+    candidate, student = F.col("teacher").alias("candidate"), F.col("is_student")
+    meetings = materialize(count_by(drop_null_keys(known, "witness"), [*_WITNESS, candidate]))
+    busy = known.select(candidate, "class_day", "start_time").distinct()
+    teachers = followings(meetings).join(employed, "candidate", "left")
+    sought = drop_null_keys(sought, "witness")
+    sizes = sought.groupBy(*SESSION_KEY).agg(F.count_if(student).alias("class_size"))
     month = month_key("class_day")
-    employed = month.between(F.col("joined_in"), F.coalesce("left_after", month))
+    in_post = month.between(F.col("joined_in"), F.coalesce("left_after", month))
     return (
-        join_lookup(witnesses(shared), regular_teachers(personal), _WITNESS, "inner")
+        join_lookup(sought, regular_teachers(meetings), _WITNESS, "inner")
         .groupBy(*SESSION_KEY, "candidate")
         .agg(
-            # Decimals add up to the same sum in any order, so ties always fall the same way.
-            F.sum(vote.cast("decimal(8, 6)")).alias("votes"),
-            F.count_if("is_student").alias("students"),
+            F.count_if(student).alias("students"),
+            sum_if(student, "share").cast("double").alias("student_votes"),
+            sum_if(~student, "share").cast("double").alias("center_votes"),
         )
         .join(busy, busy.columns, "left_anti")
-        .transform(join_lookup, employment(roster), ["candidate"])
-        .withColumn("votes", F.col("votes") * F.when(employed, 1.0).otherwise(OFF_ROSTER_WEIGHT))
+        .transform(join_lookup, teachers, ["candidate"])
+        .transform(join_lookup, sizes, SESSION_KEY)
+        .withColumn("employed", fill_default(in_post, False))
+        .withColumns({name: F.expr(formula).cast("double") for name, formula in FEATURES.items()})
     )
 
 
-def attribute_sessions(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> DataFrame:
-    """One row per session of a shared account, with a ``suggested_teacher`` if there is one."""
-    listed = distinct_listings(exports, aliases, "code", "center_name")
-    attendance = materialize(flag_listed(listed, "teacher", shared_accounts(roster), "shared"))
-    shared, personal = attendance.where("shared"), attendance.where("NOT shared AND teacher <> ''")
-    verdicts = (
-        count_votes(shared, personal, roster)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.max(F.struct("votes", "students", "candidate")).alias("best"),
-            F.sum("votes").alias("all_votes"),
-            F.count("*").alias("candidates"),
-        )
+def verdicts(nominations: DataFrame, odds: Column) -> DataFrame:
+    """Per session, the ``best`` of its candidates with the measures of ``CERTAINTY``."""
+    ranked = nominations.groupBy(*SESSION_KEY).agg(
+        F.max(F.struct(odds.alias("odds"), "students", "candidate")).alias("best"),
+        F.sum(odds).alias("all_odds"),
+        F.count("*").alias("candidates"),
     )
+    return ranked.withColumns({name: F.expr(formula) for name, formula in CERTAINTY.items()})
+
+
+def learn_ranker(nominations: DataFrame) -> Ranker:
+    """Learn from sessions whose ``teacher`` is the true one.
+
+    The first model sees one candidate at a time, so a second learns how often its choice is right.
+    """
+    examples = nominations.withColumn("held", F.expr("candidate = teacher"))
+    if examples.where("held").count() < FEWEST_EXAMPLES:
+        return Ranker(F.expr(COUNTED_ODDS), F.expr(COUNTED_CONFIDENCE))
+    score = log_odds(fit_classifier(examples, list(FEATURES), "held"), list(FEATURES))
+    # A class of thousands would otherwise get odds of zero or infinity.
+    odds = F.exp(F.greatest(F.lit(-600.0), F.least(score, F.lit(600.0))))
+    choices = verdicts(nominations, odds).withColumn("right", F.expr("best.candidate = teacher"))
+    calibration = fit_classifier(materialize(choices), list(CERTAINTY), "right")
+    return Ranker(odds, probability(calibration, list(CERTAINTY)))
+
+
+def choose_teachers(sought: DataFrame, nominations: DataFrame, ranker: Ranker) -> DataFrame:
+    """One row per ``sought`` session, with the likeliest candidate if it has any."""
     students = F.col("best.students")
     basis = F.when(students > 0, "students").when(students == 0, "center").otherwise("none")
-    sessions = shared.select(*SESSION_KEY).distinct()
-    return sessions.join(verdicts, SESSION_KEY, "left").select(
-        F.col("teacher").alias("shared_account"),
-        "class_day",
-        "start_time",
-        "class_type",
+    sessions = sought.select(*SESSION_KEY).distinct()
+    return sessions.join(verdicts(nominations, ranker.odds), SESSION_KEY, "left").select(
+        *SESSION_KEY,
         F.col("best.candidate").alias("suggested_teacher"),
-        (F.col("best.votes") / (F.col("all_votes") + DOUBT)).alias("confidence"),
+        ranker.confidence.alias("confidence"),
         basis.alias("basis"),
         fill_default(students, 0).alias("shared_students"),
         fill_default("candidates", 0).alias("candidates"),
     )
 
 
+def attribute_sessions(
+    exports: DataFrame, aliases: DataFrame, roster: DataFrame, out: str
+) -> DataFrame:
+    """Suggest a teacher for each session of a shared account; record the accuracy in ``out``."""
+    spark = exports.sparkSession
+    rows, employed = materialize(witnesses(exports, aliases, roster)), employment(roster)
+    shared, personal = rows.where("shared"), rows.where("NOT shared AND teacher <> ''")
+    hidden = F.unix_date("class_day") % HIDE_EVERY_DAYS == 0
+    for_test = F.hash("class_day", "start_time") % TEST_ONE_IN == 0
+
+    def nominated(sought: DataFrame, known: DataFrame) -> DataFrame:
+        return materialize(nominate(sought, known, employed))
+
+    def train() -> Ranker:
+        practice = nominated(personal.where(hidden), personal.where(~hidden))
+        ranker = learn_ranker(practice.where(~for_test))
+        traced = choose_teachers(personal.where(hidden & for_test), practice, ranker)
+        record_accuracy(traced, "teacher", "suggested_teacher", out)
+        return ranker
+
+    ranker, nominations = concurrently(spark, [train, partial(nominated, shared, personal)])
+    suggestions = choose_teachers(shared, nominations, ranker)
+    return suggestions.withColumnRenamed("teacher", "shared_account")
+
+
 @job
-def shared_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_account_attribution(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Suggest whom to ask for the marks of each session that was booked on a shared account."""
     tables = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
-    return attribute_sessions(*tables)
+    return attribute_sessions(*tables, output_folder(spark, out, "attribution"))

@@ -29,8 +29,12 @@ def fit_classifier(
     return LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(vectors)
 
 
-def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+def log_odds(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
     """The model as a plain expression, so that scoring stays within generated code."""
     weights = zip(features, model.coefficients, strict=True)
-    log_odds = sum((F.col(name) * float(weight) for name, weight in weights), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    return sum((F.col(name) * float(weight) for name, weight in weights), model.intercept)
+
+
+def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+    """The ``log_odds`` as a chance from 0 to 1."""
+    return 1 / (1 + F.exp(-log_odds(model, features)))

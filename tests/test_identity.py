@@ -93,7 +93,7 @@ def test_students_point_at_their_teacher_unless_that_one_is_busy(spark, tables):
     ]
 
 
-def test_sessions_that_are_moved_to_a_shared_account_are_traced_back(spark, medium, tables):
+def test_sessions_that_are_moved_to_a_shared_account_are_traced_back(spark, medium, tables, out):
     exports, aliases = table_rows(medium, "raw_export"), table_rows(medium, "teacher_aliases")
     roster = table_rows(medium, "roster")
     nobody = {"", *[line["roster_name"] for line in roster if line["teacher_area"] == SHARED_AREA]}
@@ -106,13 +106,15 @@ def test_sessions_that_are_moved_to_a_shared_account_are_traced_back(spark, medi
             held_by[line["teacher"]] = teacher
     roster += [(MONTH, account, None, None, SHARED_AREA) for account in held_by]
 
-    def trace(rows):
+    def trace(rows, out=None):
         data_dir = tables(raw_export=rows, roster=roster, teacher_aliases=aliases)
-        found = shared_account_attribution(spark, data_dir).toArrow().to_pandas()
+        found = shared_account_attribution(spark, data_dir, out).toArrow().to_pandas()
         moved = found[found.shared_account.isin(held_by)]
         return moved.assign(right=moved.suggested_teacher == moved.shared_account.map(held_by))
 
-    traced, by_center_alone = trace(exports), trace([line | {"code": None} for line in exports])
-    assert traced.right.mean() > max(0.4, 2 * by_center_alone.right.mean())
+    traced = trace(exports, out)
+    by_center_alone = trace([line | {"code": None} for line in exports])
+    assert read_scores(spark, out)["accuracy"] == pytest.approx(traced.right.mean(), abs=0.15)
+    assert traced.right.mean() > max(0.5, 2 * by_center_alone.right.mean())
     for _, alike in traced.groupby(traced.confidence >= 0.5):
         assert alike.right.mean() == pytest.approx(alike.confidence.mean(), abs=0.1)
