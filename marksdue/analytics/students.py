@@ -53,14 +53,19 @@ def waiting_students(exports: DataFrame, aliases: DataFrame) -> DataFrame:
 def first_rows(exports: DataFrame) -> DataFrame:
     """The first row of each session as typed, with the session's numbers of rows and students."""
     key = ["snapshot_date", *RAW_SESSION_KEY]
-    sizes = exports.groupBy(*key).agg(
-        F.min("src_order").alias("src_order"),
-        F.count("*").alias("export_rows"),
-        F.count_distinct("code").alias("students"),
-    )
     carried = ["channel", "level_unit", "service_type", "center_name"]
-    return sizes.join(exports.select("src_order", *carried), "src_order").select(
-        "src_order", *key, *carried, "export_rows", "students"
+    return (
+        # Spark sorts to take the minimum of a struct, and a leading hash settles most comparisons.
+        exports.groupBy(F.xxhash64(*key).alias("lead"), *key, "code")
+        .agg(F.min(F.struct("src_order", *carried)).alias("first"), F.count("*").alias("rows"))
+        .groupBy("lead", *key)
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("rows").alias("export_rows"),
+            F.count("code").alias("students"),
+        )
+        .select("*", "first.*")
+        .select("src_order", *key, *carried, "export_rows", "students")
     )
 
 

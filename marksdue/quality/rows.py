@@ -8,7 +8,7 @@ from marksdue.functions.dates import is_clock_time, parse_timestamp
 from marksdue.functions.text import is_nameless
 from marksdue.functions.values import fingerprint
 from marksdue.operators.joins import join_lookup
-from marksdue.runtime import output_folder, spread
+from marksdue.runtime import broadcast_if_small, output_folder, spread
 from marksdue.schemas import EXPORT_COLUMNS
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import read_exports
@@ -18,7 +18,8 @@ def flag_repeats(exports: DataFrame) -> DataFrame:
     """Add ``repeated``: whether an earlier row of the same snapshot holds the same values.
 
     Only fingerprints are grouped, and only those that occur twice are joined back. A row with
-    countless copies therefore never brings them together in one task.
+    countless copies therefore never brings them together in one task, and as long as the repeated
+    fingerprints fit into a broadcast, the rows themselves are not shuffled at all.
     """
     content = fingerprint(["snapshot_date", *EXPORT_COLUMNS])
     rows = exports.withColumns(content)
@@ -28,7 +29,7 @@ def flag_repeats(exports: DataFrame) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    return join_lookup(rows, originals, list(content)).select(
+    return join_lookup(rows, broadcast_if_small(originals), list(content)).select(
         *exports.columns, F.expr("coalesce(src_order > original, false) AS repeated")
     )
 

@@ -8,6 +8,7 @@ is no shuffle and no Python, however many layouts there are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marksdue.functions.values import evaluated_once
 from marksdue.operators.filters import filter_in
 from marksdue.runtime import spread
 from marksdue.schemas import EXPORT_HEADERS, LINE
@@ -18,6 +19,10 @@ from marksdue.sources.folders import is_export
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _QUOTED_CELL = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*+)'
 _RECORD = rf'(?:\A\x{{FEFF}})?+(?!\z)([^"\r\n]*+|{_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)'
+# Most quoting only wraps whole cells, whose contents one search can then pick out.
+_WRAPPED = r'(?:"[^"]*+"|[^",]*+)'
+_WRAPPED_RECORD = rf"\A{_WRAPPED}(?:,{_WRAPPED})*+\z"
+_WRAPPED_CONTENT = r',"?+((?<=")[^"]*+|[^,]*+)'
 
 
 def cells(record: Column) -> Column:
@@ -28,9 +33,14 @@ def cells(record: Column) -> Column:
         text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)
         return F.when(cell.startswith('"'), text).otherwise(cell)
 
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
+    led_by_commas = F.concat(F.lit(","), record)
+    contents = F.regexp_extract_all(led_by_commas, F.lit(_WRAPPED_CONTENT), 1)
+    as_written = F.regexp_extract_all(led_by_commas, F.lit(f",({_CELL})"), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_WRAPPED_RECORD), contents)
+        .otherwise(F.transform(as_written, unquoted))
+    )
 
 
 def header_position(header: Column | str) -> Column:
@@ -60,9 +70,15 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def align_headers(files: DataFrame) -> DataFrame:
-    """Split the files and add ``positions``: where each export column stands, -1 if nowhere."""
+    """Split the files and add ``positions``: where each export column stands, -1 if nowhere.
+
+    ``first_value`` is the pattern of a record in which the leftmost of those columns is filled.
+    """
     positions = [header_position(header) for header in EXPORT_HEADERS.values()]
-    return split_records(files).withColumn("positions", F.array(positions))
+    leftmost = F.array_min(F.array_remove("positions", -1)).cast("string")
+    first_value = F.concat(F.lit(rf"\A(?:{_CELL},){{"), leftmost, F.lit('}+(?:"[^"]|[^",])'))
+    aligned = split_records(files).withColumn("positions", F.array(positions))
+    return aligned.withColumn("first_value", evaluated_once(first_value))
 
 
 def student_records() -> Column:
@@ -72,9 +88,8 @@ def student_records() -> Column:
         return (cell != "") & F.array_contains("positions", position)
 
     def has_value(record: Column) -> Column:
-        # Most records give themselves away by their first character and need no splitting yet.
-        starts_with_value = ~F.substring(record, 1, 1).isin("", ",", '"')
-        return (starts_with_value & F.array_contains("positions", 0)) | (
+        # Most records give themselves away by their first value and need no splitting yet.
+        return (F.regexp_instr(record, F.col("first_value")) > 0) | (
             F.size(F.filter(cells(record), is_value)) > 0
         )
 

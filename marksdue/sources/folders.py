@@ -5,6 +5,7 @@ with one site may leave the site folder out, and is then site 0. Spark does not
 bytes, so they count as missing.
 """
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from marksdue.sources.tables import read_table
 EXPORT_PREFIX = "Pending"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 _SITE = r"(?s)\A(?:([0-9]{1,18})/)?"
 _DATED_FILE = _SITE + r"([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)\z"
 _SITE_FILE = _SITE + r"([^/]+)\z"
@@ -88,11 +90,18 @@ def _site_id() -> Column:
 
 
 def _files(spark: SparkSession, root: str, pattern: str, as_stream: bool = False) -> DataFrame:
-    """The ``content`` of each matching file, with its ``place`` relative to ``root``."""
+    """The ``content`` of each matching file, with its ``place`` relative to ``root``.
+
+    The place comes from the file's metadata, so Spark applies any filter on site, date or name
+    while it lists the files, and never opens the others.
+    """
     system = FileSystem(spark, root)
     if not system.is_folder(root):
         raise NoInputError(f"there is no folder {root}")
     reader = file_stream(spark, _BINARY_FILE) if as_stream else spark.read
     files = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    place = F.substr("path", F.lit(len(system.absolute(root).rstrip("/")) + 2))
+    # A plus in a path stands for itself, whereas url_decode takes it for a space.
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    base = re.sub(_SCHEME_AND_HOST, "", system.absolute(root)).rstrip("/")
+    place = F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2))
     return files.select(place.alias("place"), "content")

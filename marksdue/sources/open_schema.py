@@ -146,7 +146,8 @@ def stack_files(files: DataFrame) -> DataFrame:
         values.append(field.read(text).alias(name))
         if field.notations:
             misfits.append(F.when(field.read(text).isNull(), text).alias(name))
-    surplus = F.array_remove(F.slice("cells", F.size("header") + 1, F.size("cells")), "")
+    # The lambda also keeps Spark from generating all columns in one method, too long to compile.
+    surplus = F.filter("cells", lambda cell, at: (at >= F.size("header")) & (cell != ""))
     misfits.append(F.when(F.size(surplus) > 0, surplus).alias("_surplus"))
     as_json = F.to_json(F.struct(misfits), {"ignoreNullFields": "true"})
     return lines.select(*LINE, *values, F.nullif(as_json, F.lit("{}")).alias("misfits"))

@@ -17,7 +17,7 @@ from marksdue.sources.csv_exports import parse_csv_exports
 from marksdue.sources.feeds import expected_files
 from marksdue.sources.open_schema import stack_files
 from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, TODAY, csv_text, export_grid, row
-from tests.support import input_table, lay_out, tuples
+from tests.support import input_table, lay_out, settings, tuples
 
 
 def export_text(*rows):
@@ -80,6 +80,17 @@ def test_only_exports_directly_within_a_dated_folder_are_read(spark, tmp_path, o
     ]
 
 
+def test_loading_one_date_opens_no_other_file(spark, tmp_path, out):
+    text, name = export_text(row("ada")), "Pending é+%41.csv"
+    others = [f"1/{LAST_WEEK}/Pending.csv", f"1/{TODAY}/output.csv"]
+    files = {f"1/{TODAY}/{name}": text, **dict.fromkeys(others, text * 2)}
+    root = lay_out(tmp_path / "été + 50%", files)
+    # Opening any of the longer files would fail the job.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": len(text)}):
+        lines = ingest.raw_export_from_files(spark, "", out, root, TODAY)
+    assert tuples(lines, "snapshot_date", "file_name", "teacher") == [(TODAY, name, "ada")]
+
+
 def test_loading_fails_without_a_matching_file(spark, tmp_path, out):
     root = lay_out(tmp_path / "downloads", {"2024-03-24/notes.csv": "x"})
     with pytest.raises(NoInputError, match="Pending"):
