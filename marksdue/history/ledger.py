@@ -1,6 +1,8 @@
 """The ledger: when each session was first listed, last listed and cleared."""
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,13 @@ from marksdue.catalog import job
 from marksdue.history.calendar import Calendar
 from marksdue.history.listings import tracked_sessions
 from marksdue.operators.filters import filter_in
-from marksdue.runtime import collect_small, output_folder
+from marksdue.runtime import collect_small, concurrently, output_folder
 from marksdue.schemas import SESSION_KEY
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 
 def ledger_rows(sessions: DataFrame, calendar: Calendar) -> DataFrame:
     """Add each tracked session's life span. The first export after its last one clears it."""
@@ -35,8 +39,9 @@ def merge_into_ledger(ledger: StoredTable, exports: DataFrame, aliases: DataFram
     union: snapshots may come in any order or twice, and the result is the same. A snapshot is
     merged only if it is new or has changed in size, as when one of its files is loaded late.
     """
-    merged = {date.fromisoformat(day): rows for day, rows in ledger.notes().get("merged", [])}
-    offered = dict(collect_small(exports.groupBy("snapshot_date").count(), "snapshot dates"))
+    measures = [partial(_snapshot_sizes, exports), partial(_checksum, aliases)]
+    offered, alias_list = concurrently(ledger.spark, measures)
+    merged = _still_merged(ledger, offered, alias_list)
     due = [day for day, rows in offered.items() if merged.get(day) != rows]
     if due or not ledger.exists():
         calendar = Calendar([*merged, *offered])
@@ -46,10 +51,37 @@ def merge_into_ledger(ledger: StoredTable, exports: DataFrame, aliases: DataFram
             seen = F.coalesce(F.sort_array(F.array_union("stored", "seen")), "stored", "seen")
             both = stored.join(sessions, SESSION_KEY, "full")
             sessions = both.select(*SESSION_KEY, seen.alias("seen"))
-        ledger.replace(ledger_rows(sessions, calendar), merged=sorted((merged | offered).items()))
+        sizes = sorted((merged | offered).items())
+        ledger.replace(ledger_rows(sessions, calendar), merged=sizes, alias_list=alias_list)
     return ledger.read().drop("seen")
 
 
+def _still_merged(
+    ledger: StoredTable, offered: dict[date, int], alias_list: int
+) -> dict[date, int]:
+    """The size of each snapshot in the ledger, or nothing if the ledger has to start afresh.
+
+    Under a new alias, a session would seem to be cleared and to open again under another name. A
+    change of the list therefore has all snapshots merged anew, provided that they are still there.
+    """
+    notes = ledger.notes()
+    merged = {date.fromisoformat(day): rows for day, rows in notes.get("merged", [])}
+    if notes.get("alias_list") == alias_list:
+        return merged
+    if all(offered.get(day, 0) >= rows for day, rows in merged.items()):
+        return {}
+    log.warning("the aliases have changed, but old exports are gone; old names stay in the ledger")
+    return merged
+
+
+def _snapshot_sizes(exports: DataFrame) -> dict[date, int]:
+    return dict(collect_small(exports.groupBy("snapshot_date").count(), "snapshot dates"))
+
+
+def _checksum(aliases: DataFrame) -> int:
+    return aliases.agg(F.bit_xor(F.xxhash64("alias_name", "canonical_name"))).first()[0] or 0
+
+
 @job
 def session_ledger_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Bring the ledger at ``out`` up to date with the exports, and return it."""

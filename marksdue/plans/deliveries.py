@@ -15,7 +15,7 @@ from marksdue.operators.filters import filter_in
 from marksdue.plans.area import AreaReports, AreaRules, record_statuses
 from marksdue.plans.branch import branch_detail, feed_sessions, publish_branch_reports
 from marksdue.plans.detail import DETAIL_COLUMNS, raw_sessions
-from marksdue.plans.ingest import damaged_workbooks
+from marksdue.plans.ingest import record_damaged
 from marksdue.runtime import concurrently, materialize, output_folder
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.tables import StoredTable
@@ -126,7 +126,7 @@ def area_report_from_workbooks(
         partial(parse_roster_workbooks, roster_files, name_header),
     ]
     exports, rosters = concurrently(spark, parsers)
-    damaged_workbooks(spark, folder.root).replace(union_by_name(exports.damaged, rosters.damaged))
+    record_damaged(union_by_name(exports.damaged, rosters.damaged), folder.root)
     rules = AreaRules.read(spark, data_dir, runs=runs, roster=rosters.rows, date_format=date_format)
     reports = AreaReports(in_file_order(exports.rows), rules, damaged=periods(exports.damaged))
     _publish_areas(reports, folder, snapshot)
@@ -171,7 +171,7 @@ def branch_report_from_workbooks(
     folder = ReportFolder(spark, output_folder(spark, out, "branch-reports"), file_format)
     expected = expected_files(extension, export_name)
     decoded = parse_export_workbooks(filter_in(files, "file_name", expected), "file_name")
-    damaged_workbooks(spark, folder.root).replace(decoded.damaged)
+    record_damaged(decoded.damaged, folder.root)
     skipped = skipped_folders(spark, folder.root)
     skipped.replace(incomplete_folders(files, expected, decoded.damaged))
     feeds = as_feeds(decoded.rows, skipped.read(), export_name)

@@ -5,6 +5,7 @@ A table that is loaded into ``<data_dir>/raw_export`` or ``<data_dir>/roster`` i
 name for the other jobs.
 """
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -22,6 +23,8 @@ from marksdue.sources.folders import EXPORT_PREFIX, is_export, read_delivered
 from marksdue.sources.tables import periods, select_roster_month
 from marksdue.sources.workbooks import NAME_HEADER, parse_export_workbooks, parse_roster_workbooks
 
+log = logging.getLogger(__name__)
+
 
 def delivered_dates(files: DataFrame) -> list[date]:
     """The snapshot dates for which ``files`` hold an export. There must be at least one."""
@@ -36,6 +39,14 @@ def damaged_workbooks(spark: SparkSession, out: str) -> StoredTable:
     return StoredTable(spark, f"{out}/_damaged")
 
 
+def record_damaged(damaged: DataFrame, out: str) -> None:
+    """Make these the ``damaged_workbooks`` of ``out``, and warn if there are any."""
+    listed = damaged_workbooks(damaged.sparkSession, out)
+    listed.replace(damaged)
+    if count := listed.read().count():
+        log.warning("damaged workbooks left out: %d; see %s", count, listed.path)
+
+
 def load_csv_exports(files: DataFrame, out: str) -> StoredTable:
     """Parse CSV exports into the table at ``out``, replacing the delivered dates and no others."""
     table = StoredTable(files.sparkSession, out, split_by="snapshot_date")
@@ -48,7 +59,7 @@ def load_export_workbooks(files: DataFrame, out: str) -> StoredTable:
     dates = delivered_dates(files)
     decoded = parse_export_workbooks(files)
     table = StoredTable(files.sparkSession, out, split_by="snapshot_date")
-    damaged_workbooks(table.spark, out).replace(decoded.damaged)
+    record_damaged(decoded.damaged, out)
     table.replace_splits(decoded.rows, dates)
     return table
 
@@ -60,7 +71,7 @@ def load_roster_workbooks(
     decoded = parse_roster_workbooks(files, name_header)
     rows = decoded.rows if month is None else select_roster_month(decoded.rows, month)
     table = StoredTable(files.sparkSession, out, split_by="roster_month")
-    damaged_workbooks(table.spark, out).replace(decoded.damaged)
+    record_damaged(decoded.damaged, out)
     table.replace_splits(rows, periods(rows, "roster_month"))
     return table
 
@@ -151,5 +162,5 @@ def raw_export_from_workbooks(
     files = read_delivered(spark, data_dir, "export_workbooks", folders, snapshot)
     dates, folder = delivered_dates(files), output_folder(spark, out, "raw-export")
     decoded = parse_export_workbooks(files, "file_name")
-    damaged_workbooks(spark, folder).replace(decoded.damaged)
+    record_damaged(decoded.damaged, folder)
     return load_raw_export(decoded.rows, dates, folder, export_name).read()

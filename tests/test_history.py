@@ -10,7 +10,7 @@ from marksdue.history.roster import upsert_roster
 from marksdue.sinks.manifests import Manifests
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import periods, read_table, read_tables
-from tests.samples import MONTH, TODAY, numbered, row
+from tests.samples import LAST_WEEK, MONTH, TODAY, numbered, row
 from tests.support import Stopped, assert_matches_spec, files_under, input_table, stopping, tuples
 
 
@@ -31,6 +31,21 @@ def test_snapshots_may_be_merged_in_any_order_in_parts_and_twice(spark, awkward,
     assert files_under(out) == before
 
 
+def test_a_new_alias_renames_a_session_and_does_not_clear_it(spark, tables, out, caplog):
+    rows = numbered(row("Ada Lanne", snapshot_date=LAST_WEEK), row("Ada Lanne"))
+
+    def merge(exports, *aliases):
+        data_dir = tables(raw_export=exports, teacher_aliases=aliases)
+        ledger = session_ledger_merge(spark, data_dir, out)
+        return tuples(ledger, "teacher", "times_seen", "cleared_on")
+
+    assert merge(rows[:1]) == [("Ada Lanne", 1, None)]
+    assert merge(rows, ("Ada Lanne", "Ada Lane")) == [("Ada Lane", 2, None)]
+    # Without last week's export, starting afresh would lose history.
+    assert merge(rows[1:], ("Ada Lanne", "Ada Lane"), ("Bo", "Cy")) == [("Ada Lane", 2, None)]
+    assert "old exports are gone" in caplog.text
+
+
 def test_a_calendar_of_many_snapshots(spark, tables):
     rows = [
         row(f"Teacher {step}", snapshot_date=TODAY - timedelta(ago))
