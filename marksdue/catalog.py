@@ -8,10 +8,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import marksdue
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = "analytics history identity models plans quality sources steps streaming".split()
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -24,8 +24,8 @@ def job(function: Job) -> Job:
 @cache
 def jobs() -> dict[str, Job]:
     """Every job, in the order of their names."""
-    for module in pkgutil.walk_packages(marksdue.__path__, "marksdue."):
-        if not module.name.endswith("__main__"):
+    for package in (import_module(f"marksdue.{name}") for name in JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
