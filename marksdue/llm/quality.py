@@ -41,7 +41,7 @@ class Training:
 
     def __post_init__(self):
         require(0 < self.max_examples <= MAX_COLLECTED_ROWS, "max_examples is out of range")
-        fits = 4 * self.buckets * LABELS <= MAX_BROADCAST_BYTES
+        fits = 4 * self.buckets <= MAX_BROADCAST_BYTES
         require(self.buckets > 2 and fits, "the number of buckets is out of range")
 
 
@@ -55,17 +55,18 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The chance of label 1 for a whole text. A null text scores as an empty one."""
-        # The layer is linear, so it can be applied to each vector before they are averaged.
-        logits, biases = spark.sparkContext.broadcast(self.weights @ self.embeddings.T), self.biases
+        # The layer is linear, so it can be applied to each vector before they are averaged, and the
+        # softmax of two labels depends only on the lead of one over the other.
+        leads = spark.sparkContext.broadcast(self.embeddings @ (self.weights[1] - self.weights[0]))
+        biases = self.biases
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
-            chances = np.empty(len(texts))
+            logits = np.zeros((len(texts), LABELS))
             for portion in text_portions(texts):
-                features = Features.of(texts[portion], logits.value.shape[1])
-                means = np.stack([features.averages(label) for label in logits.value], axis=-1)
-                chances[portion] = _softmax(means + biases)[:, 1]
-            return pa.array(chances)
+                features = Features.of(texts[portion], len(leads.value))
+                logits[portion, 1] = features.averages(leads.value)
+            return pa.array(_softmax(logits + biases)[:, 1])
 
         return chance(text)
 

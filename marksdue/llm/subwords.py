@@ -1,11 +1,13 @@
 """The hashed features of texts: words, their character n-grams, and pairs of words."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from marksdue.llm.arrays import GOLDEN, in_company, offsets, ranges, run_heads, scramble
+from marksdue.llm.arrays import GOLDEN, in_company, ranges, run_heads
 from marksdue.llm.words import AT_WHITESPACE, SPACE, Words
 
 CHARACTER_GRAMS = (3, 4)
@@ -15,17 +17,25 @@ END_OF_TEXT, ECHO = 0, 1
 ECHO_WORDS = 4
 
 
+class Pieces(NamedTuple):
+    """One kind of feature. Distinct word ``v`` has ``counts[v]`` keys from ``starts[v]`` on."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each distinct word, the sum of its keys' values."""
+        edges = np.stack([self.starts, self.starts + self.counts], axis=1).ravel()
+        return np.add.reduceat(np.append(values[self.keys], 0), edges)[::2] * (self.counts > 0)
+
+
 @dataclass(frozen=True)
 class Features:
-    """The buckets of some texts, kept once for each distinct word and once for each pair in turn.
-
-    Distinct word ``v`` has the buckets from ``word_bounds[v]`` to ``word_bounds[v + 1]`` of
-    ``of_words``.
-    """
+    """The buckets of some texts: once for each distinct word, and for each pair in turn."""
 
     words: Words
-    word_bounds: np.ndarray
-    of_words: np.ndarray
+    of_words: list[Pieces]
     of_pairs: np.ndarray
 
     @classmethod
@@ -36,18 +46,18 @@ class Features:
             return ECHO + 1 + ((hashes >> 32) * (buckets - ECHO - 1) >> 32).view(np.int64)
 
         words = Words.split(texts, AT_WHITESPACE)
-        hashes, word_bounds = _word_features(words)
+        of_words = [pieces._replace(keys=bucket(pieces.keys)) for pieces in _word_pieces(words)]
         phrases = words.window_hashes(ECHO_WORDS) + words.owners.view(np.uint64)
         pairs, by_phrase = bucket(words.window_hashes(2)), np.argsort(phrases)
         pairs[by_phrase[in_company(run_heads(phrases[by_phrase]))]] = ECHO
-        return cls(words, word_bounds, bucket(hashes), pairs)
+        return cls(words, of_words, pairs)
 
     def of_text(self, text: int) -> np.ndarray:
         """The bucket of every feature of one text, repeats included."""
         span = slice(*self.words.bounds[text : text + 2])
-        starts = self.word_bounds[self.words.symbols[span]]
-        ends = self.word_bounds[self.words.symbols[span] + 1]
-        return np.r_[self.of_words[ranges(starts, ends - starts)], self.of_pairs[span], END_OF_TEXT]
+        used = self.words.symbols[span]
+        pieces = [keys[ranges(at[used], counts[used])] for keys, at, counts in self.of_words]
+        return np.concatenate([*pieces, self.of_pairs[span], [END_OF_TEXT]])
 
     def averages(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of the buckets' ``values`` over all its features."""
@@ -56,28 +66,19 @@ class Features:
             terms = by_word[self.words.symbols] + by_pair
             return np.bincount(self.words.owners, terms, len(self.words.counts))
 
-        by_word = np.add.reduceat(values[self.of_words], self.word_bounds[:-1])
-        sums = per_text(by_word, values[self.of_pairs]) + values[END_OF_TEXT]
-        return sums / (per_text(np.diff(self.word_bounds), 1) + 1)
+        sums = per_text(sum(pieces.sums(values) for pieces in self.of_words), values[self.of_pairs])
+        counts = per_text(sum(pieces.counts for pieces in self.of_words), 1)
+        return (sums + values[END_OF_TEXT]) / (counts + 1)
 
 
-def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each distinct word and of its n-grams, in which a space marks its two ends."""
+def _word_pieces(words: Words) -> Iterator[Pieces]:
+    """The hashes of the distinct words, and of their n-grams, in which spaces mark the two ends."""
     spelled = " " + words.spelled.decode(errors="replace")
-    longest, size = max(CHARACTER_GRAMS), len(spelled) - 1
-    characters = np.frombuffer(spelled.ljust(size + longest).encode("utf-32-le"), np.uint32)
-    spaces = characters == SPACE
-    # A row for each character holds the features that start there, the word itself coming first.
-    hashes = np.zeros((size, 1 + len(CHARACTER_GRAMS)), np.uint64)
-    valid = np.zeros(hashes.shape, bool)
-    hashes[spaces[:size], 0], valid[:, 0] = words.vocabulary_hashes, spaces[:size]
-    grams, unbroken = np.zeros(size, np.uint64), np.ones(size, bool)
-    for length in range(1, longest + 1):
-        grams = grams * GOLDEN + characters[length - 1 :][:size]
-        if length > 2:
-            unbroken &= ~spaces[length - 2 :][:size]
+    characters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
+    marks = np.flatnonzero(characters == SPACE)
+    marked_lengths, grams = np.diff(marks) + 1, np.zeros(len(characters) + 1, np.uint64)
+    yield Pieces(words.vocabulary_hashes, np.arange(len(marks) - 1), np.ones_like(marked_lengths))
+    for length in range(1, max(CHARACTER_GRAMS) + 1):
+        grams = (grams[:-1] + characters[length - 1 :]) * GOLDEN
         if length in CHARACTER_GRAMS:
-            column = 1 + CHARACTER_GRAMS.index(length)
-            hashes[:, column], valid[:, column] = grams, unbroken
-    firsts = np.flatnonzero(spaces[: size + 1]) * hashes.shape[1]
-    return scramble(hashes[valid]), offsets(valid.ravel())[firsts]
+            yield Pieces(grams, marks[:-1], np.maximum(marked_lengths - length + 1, 0))
