@@ -90,7 +90,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.maximum(spans.field("start").to_numpy(), 0)
         ends = np.minimum(spans.field("end").to_numpy(), words.counts[owners])
         first, last = words.bounds[owners] + starts, words.bounds[owners] + ends - 1
-        texts = [words.joined[start:end] for start, end in zip(words.starts[first], words.ends[last])]
+        texts = [words.joined[slice(*span)] for span in zip(words.starts[first], words.ends[last])]
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(owners),

@@ -22,9 +22,9 @@ LONG = np.iinfo(np.int64)
 class CoverTree:
     """Integer vectors in an order in which each node covers a stretch of them.
 
-    Node ``n`` is centred on point ``firsts[n]``, and its ``sizes[n]`` points lie within ``radii[n]``
-    of that. Its ``child_counts[n]`` children start at node ``first_children[n]``. Node 0 is the
-    root, and each leaf is one point.
+    Node ``n`` is centred on point ``firsts[n]``, and its ``sizes[n]`` points lie within
+    ``radii[n]`` of that. Its ``child_counts[n]`` children start at node ``first_children[n]``. Node
+    0 is the root, and each leaf is one point.
     """
 
     ids: np.ndarray
@@ -139,7 +139,8 @@ class DualSearch:
         return central + doubt + our_reach * their_radii >= worst[:, None]
 
     def _score(self, query_leaves: np.ndarray, data_leaves: np.ndarray) -> None:
-        rows, new_ids = self._queries.firsts[query_leaves], self._data.ids[self._data.firsts[data_leaves]]
+        rows = self._queries.firsts[query_leaves]
+        new_ids = self._data.ids[self._data.firsts[data_leaves]]
         new = inner_products(self._queries.points[rows], self._data.centres(data_leaves))
         new[self._queries.ids[rows, None] == new_ids] = LONG.min
         self.pairs_scored += new.size
@@ -151,4 +152,5 @@ class DualSearch:
         ranked = np.lexsort([ids, ~scores, row])
         best = ranked[np.searchsorted(row, np.arange(len(rows)))[:, None] + np.arange(self._k)]
         self.scores[rows], self.ids[rows] = scores[best], ids[best]
-        self._floors[rows] = np.maximum(self._floors[rows], np.where(kth > LONG.min + 1, kth, -np.inf))
+        reached = np.where(kth > LONG.min + 1, kth, -np.inf)
+        self._floors[rows] = np.maximum(self._floors[rows], reached)

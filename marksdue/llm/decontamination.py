@@ -127,7 +127,8 @@ def _search_shard(texts: pa.Array, earlier: pa.StructArray, windows: _Windows) -
     words = Words.split(texts, FOLDED_AT_PUNCTUATION)
     shift = _END_OF_DOCUMENT + 1
     index = FMIndex(np.insert(words.symbols + shift, words.bounds[1:], _END_OF_DOCUMENT))
-    in_shard = pc.index_in(windows.vocabulary, words.vocabulary).fill_null(-shift).to_numpy() + shift
+    in_shard = pc.index_in(windows.vocabulary, words.vocabulary)
+    in_shard = pc.add(in_shard, shift).fill_null(0).to_numpy()
     rows, counts = index.search(in_shard[windows.symbols], windows.starts, windows.lengths)
 
     # Items can share a window, which is then located only once.
@@ -148,7 +149,9 @@ def _search_shard(texts: pa.Array, earlier: pa.StructArray, windows: _Windows) -
     )
 
 
-def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray, earlier: pa.Array) -> pa.Array:
+def _merged_spans(
+    words: Words, starts: np.ndarray, ends: np.ndarray, earlier: pa.Array
+) -> pa.Array:
     """Per text, the maximal spans of its earlier ones and of stretches of the shard's words."""
     shifts = np.repeat(words.bounds[:-1], earlier.value_lengths().to_numpy())
     starts = np.sort(np.r_[starts, earlier.flatten().field("start").to_numpy() + shifts])

@@ -46,7 +46,14 @@ _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _END_TAGS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in UNSEEN}
 _LONG_NUMBER = re.compile(r"&#\d{100,};?")
 # Start tags that end an open element of one of these names.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "tr": {"td", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 
 class Token(NamedTuple):
@@ -126,7 +133,8 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
         elif name:
             while (name in BLOCKS and open_names["p"]) or current.name in _ENDS.get(name, ()):
                 close()
-            element = _Element(name, _role(name, markup["attributes"]), current, _setting(name, current))
+            role = _role(name, markup["attributes"])
+            element = _Element(name, role, current, _setting(name, current))
             elements.append(element)
             events.append((element, name, ""))
             if name not in VOID and not (name not in BLOCKS | {"a"} and markup[0].endswith("/>")):
@@ -179,7 +187,8 @@ def _mark_furniture(elements: list[_Element]) -> dict[_Element, int]:
         wraps_page = element.has_title and 2 * totals[element] > totals[elements[0]]
         unwanted = element.role == "hidden" or (element.role == "furniture" and not wraps_page)
         element.left_out = element.parent.left_out or unwanted
-        element.in_header = element.parent.in_header or (element.role == "header" and not wraps_page)
+        is_header = element.role == "header" and not wraps_page
+        element.in_header = element.parent.in_header or is_header
     return _totals(elements)
 
 
@@ -192,7 +201,7 @@ def _mark_content(elements: list[_Element], totals: dict[_Element, int]) -> _Ele
         if 2 * totals[element] > totals[elements[0]]
         or (element.name in ("article", "main") and (element.has_title or len(marked) == 1))
     ]
-    content = max(credible, key=lambda found: (found.name == "article", totals[found]), default=None)
+    content = max(credible, key=lambda one: (one.name == "article", totals[one]), default=None)
     for element in elements[1:]:
         element.inside = element is content or element.parent.inside
     return content

@@ -31,8 +31,9 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Every valid match of ``FORMS``, and every candidate, with the text ``before`` and ``after``.
 
-    Returns ``doc_id``, ``kind``, ``value``, and ``start`` and ``end`` in code points. Matches of one
-    kind are leftmost and do not overlap. One that fails its check is dropped, and not tried anew.
+    Returns ``doc_id``, ``kind``, ``value``, and ``start`` and ``end`` in code points. Matches of
+    one kind are leftmost and do not overlap. One that fails its check is dropped, and not tried
+    anew.
     """
     forms = FORMS | {CANDIDATE: _CANDIDATE_FORM}
     scans = F.array(*(_scan(kind, form) for kind, form in forms.items()))
@@ -55,7 +56,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 def _scan(kind: str, form: str) -> Column:
     """The matches of a form and the gaps between them, whose lengths add up to the offsets."""
     values = F.regexp_extract_all("text", F.lit(form), 0)
-    return F.struct(F.lit(kind).alias("kind"), values.alias("values"), F.split("text", form).alias("gaps"))
+    gaps = F.split("text", form)
+    return F.struct(F.lit(kind).alias("kind"), values.alias("values"), gaps.alias("gaps"))
 
 
 def _is_valid(kind: Column, value: Column) -> Column:

@@ -40,7 +40,7 @@ _PRIOR_BY_PLACE = {"inside": GREATEST_SHARE, "outside": LEAST_SHARE}
 
 @dataclass(frozen=True)
 class Weights:
-    """For each kind and place of token, how many lay within labelled articles and how many in all."""
+    """Per kind and place of token, how many lay within labelled articles, and how many in all."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
@@ -91,7 +91,8 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. Rows are treated one by one, whatever their other columns hold. Null
-    or empty ``html``, or a page without words, gives an empty text. Of equal regions the first wins.
+    or empty ``html``, or a page without words, gives an empty text. Of equal regions the first
+    wins.
     """
 
     @F.arrow_udf("string")
@@ -99,8 +100,8 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
         weight, texts = cache(weights.of), []
         for html in htmls:
             tokens = tokenize(html.as_py() or "")
-            region = best_region([weight(token.kind, token.place) * _size(token) for token in tokens])
-            touched = {tokens[at].block for at in region}
+            scores = [weight(token.kind, token.place) * _size(token) for token in tokens]
+            touched = {tokens[at].block for at in best_region(scores)}
             blocks = _block_texts([token for token in tokens if token.block in touched])
             texts.append("\n\n".join(blocks.values()).encode())
         return pa.array(texts, pa.string())

@@ -31,10 +31,10 @@ Weights = Mapping[Source, float]
 class Mix:
     """A planned mix. Its tables are lazy.
 
-    ``documents`` has each ``doc_id`` with its ``source`` and ``size`` in words. ``sources`` has each
-    ``source`` with its ``source_size`` and ``target``. ``schedule`` has a row for each piece of a
-    block: training step ``slot`` reads, from ``offset`` in its block, ``n_words`` words of ``doc_id``
-    from its ``first_word``, in that document's ``epoch``.
+    ``documents`` has each ``doc_id`` with its ``source`` and ``size`` in words. ``sources`` has
+    each ``source`` with its ``source_size`` and ``target``. ``schedule`` has a row for each piece
+    of a block: training step ``slot`` reads, from ``offset`` in its block, ``n_words`` words of
+    ``doc_id`` from its ``first_word``, in that document's ``epoch``.
     """
 
     documents: DataFrame
@@ -49,7 +49,8 @@ class Mix:
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` once for every epoch in which at least half its words are taken."""
-        visits = self.schedule.groupBy("doc_id", "epoch", "size").agg(F.sum("n_words").alias("taken"))
+        visits = self.schedule.groupBy("doc_id", "epoch", "size")
+        visits = visits.agg(F.sum("n_words").alias("taken"))
         times = visits.where("2 * taken >= size").groupBy("doc_id").agg(F.count("*").alias("times"))
         rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
         repeated = rows.join(broadcast_if_small(times), "doc_id")
@@ -75,8 +76,8 @@ def plan_mix(
     Only ``doc_id``, ``text`` and ``source`` are read, and the same seed gives the same mix.
     """
     require(volume >= 0 and max_epochs > 0 and block_words > 0, "a size of the mix is out of range")
-    named_docs = identified(docs)
-    documents = materialize(named_docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = identified(docs).select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    documents = materialize(sized)
     totals = collect_small(documents.groupBy("source").agg(F.sum("size"), F.count("*")), "sources")
     totals.sort(key=lambda row: (row.source is None, row.source))
     sizes = {source: size for source, size, _ in totals}
@@ -161,7 +162,7 @@ def _slots(sources: DataFrame, source_count: int, blocks: int) -> DataFrame:
     """
     bits = max(1, (blocks - 1).bit_length())
     tasks = math.ceil(2**bits / SLOTS_PER_TASK)
-    point = sum(F.shiftleft(F.expr(f"bigint(getbit(id, {bit}))"), bits - 1 - bit) for bit in range(bits))
+    point = F.expr(" + ".join(f"getbit(id, {bit}) * {2**bits >> bit + 1}L" for bit in range(bits)))
     points = sources.sparkSession.range(0, 2**bits, 1, tasks).withColumn("point", point)
     # Cells of the average stretch's width turn the lookup by range into one by equality.
     width = max(1, blocks // max(1, source_count))
@@ -180,7 +181,8 @@ def _earlier_points_below(bound: str, bits: int) -> Column:
     """How many of the points before number ``id`` are less than ``bound``, without any sorting.
 
     Each set bit of ``id`` stands for a batch of earlier points. They are evenly spaced, and agree
-    with ``point`` in the bits below that spacing but for the highest, so they are counted by division.
+    with ``point`` in the bits below that spacing but for the highest, so they are counted by
+    division.
     """
     terms = []
     for bit in range(bits):

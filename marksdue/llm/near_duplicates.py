@@ -74,7 +74,7 @@ class Likeness:
 def group_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``n_shingles`` and the least id that likeness leads to, step by step.
+    """Each ``doc_id`` with its ``n_shingles`` and the least id that a chain of likeness reaches.
 
     That id is the ``component_id``. A null or empty text has no shingles and stays alone. Rows
     without an id, or with the same id, fare as in ``identified``. Other columns are not read.
@@ -182,7 +182,8 @@ def _tiles_across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     targets = targets.withColumn("stray_block", _each_of("stray_blocks"))
     probes = strays.withColumnRenamed("block", "stray_block")
     probes = probes.withColumn("block", _each_of("all_blocks"))
-    columns = [F.array("pivot", "block", "stray_block").alias("tile"), "doc_id", "component", "main"]
+    tile = F.array("pivot", "block", "stray_block")
+    columns = [tile.alias("tile"), "doc_id", "component", "main"]
     return targets.select(*columns, F.lit(False).alias("probes")).unionByName(
         probes.select(*columns, F.lit(True).alias("probes"))
     )

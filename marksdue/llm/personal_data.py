@@ -66,7 +66,7 @@ def find_personal_data(
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace the ``spans`` of ``find_personal_data`` by marks such as ``[email]`` in each ``text``.
+    """In each ``text``, replace the ``spans`` of ``find_personal_data`` by marks like ``[email]``.
 
     Spans that overlap become one mark.
     """
@@ -98,7 +98,7 @@ def discover(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFr
         patterns = patterns.where(F.col("confidence") >= bootstrap.min_confidence)
         vouched = join_lookup(graph, patterns, _PATTERN, "inner").groupBy("value")
         vouched = vouched.agg(F.expr("1 - exp(sum(log1p(-confidence))) AS confidence"))
-        best = seeds.unionByName(vouched).groupBy("value").agg(F.max("confidence").alias("confidence"))
+        best = seeds.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence"))
         trusted = materialize(best)
         before, count = count, trusted.count()
         if count == before:
@@ -112,22 +112,28 @@ def _words(text: str) -> Column:
 
 def _graph(candidates: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each well-supported and specific pattern with each distinct ``value`` that it holds."""
-    contexts = candidates.select("value", _words("before").alias("before"), _words("after").alias("after"))
+    contexts = candidates.withColumns({side: _words(side) for side in ("before", "after")})
     patterns = [
         F.when(
             F.size(side) >= length,
-            F.struct(F.lit(side).alias("side"), F.array_join(F.slice(side, first, length), " ").alias("cue")),
+            F.struct(
+                F.lit(side).alias("side"),
+                F.array_join(F.slice(side, first, length), " ").alias("cue"),
+            ),
         )
         for length in PATTERN_WORDS
         for side, first in (("before", -length), ("after", 1))
     ]
     edges = contexts.select("value", F.inline(F.array_compact(F.array(*patterns))))
     edges = materialize(edges.groupBy(*_PATTERN, "value").agg(F.count("*").alias("mentions")))
-    supported = edges.groupBy(*_PATTERN).agg(F.count("*").alias("support"), F.sum("mentions").alias("mentions"))
+    supported = edges.groupBy(*_PATTERN).agg(
+        F.count("*").alias("support"), F.sum("mentions").alias("mentions")
+    )
     supported = materialize(supported.where(F.col("support") >= bootstrap.min_support))
     counted = supported.join(_occurrences(supported.select("cue").distinct(), texts), "cue")
     specific = counted.where(F.col("mentions") >= bootstrap.min_specificity * F.col("occurrences"))
-    return materialize(join_lookup(edges.drop("mentions"), specific.select(*_PATTERN), _PATTERN, "left_semi"))
+    kept = join_lookup(edges, specific.select(*_PATTERN), _PATTERN, "left_semi")
+    return materialize(kept.drop("mentions"))
 
 
 def _occurrences(cues: DataFrame, texts: DataFrame) -> DataFrame:
@@ -150,5 +156,6 @@ def _span_lists(mentions: DataFrame) -> DataFrame:
     touches = F.ifnull((last_end > F.col("start")) | (next_start < F.col("end")), F.lit(False))
     kept = mentions.withColumn("kept", by_form | ~touches).where("kept")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    entries = F.collect_list(F.struct("start", rank, F.struct("kind", "start", "end").alias("span")))
+    span = F.struct("kind", "start", "end").alias("span")
+    entries = F.collect_list(F.struct("start", rank, span))
     return kept.groupBy("doc_id").agg(F.sort_array(entries)["span"].alias("spans"))

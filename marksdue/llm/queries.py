@@ -14,7 +14,7 @@ from marksdue.llm.decontamination import find_overlap, is_contaminated
 from marksdue.llm.documents import WORD
 from marksdue.llm.identifiers import FORMS
 from marksdue.llm.main_text import extract_main_text, fit_weights
-from marksdue.llm.mixing import Mix, plan_mix
+from marksdue.llm.mixing import Mix, Source, Weights, plan_mix
 from marksdue.llm.near_duplicates import Likeness, group_near_duplicates
 from marksdue.llm.personal_data import LEARNED, find_personal_data
 from marksdue.llm.quality import QualityModel, score_quality, train_quality_model
@@ -57,7 +57,11 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 def standard_mix(docs: DataFrame) -> Mix:
     """Half as many words again as ``docs`` hold, with no source read more than twice."""
-    return plan_mix(docs, lambda names: dict(zip(names, cycle(SOURCE_WEIGHTS))), MIX_VOLUME, MIX_EPOCHS)
+
+    def weights(sources: list[Source]) -> Weights:
+        return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+
+    return plan_mix(docs, weights, MIX_VOLUME, MIX_EPOCHS)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many words repeat an earlier one, and a digest of those that stay."""
     rest = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.regexp_extract_all("text", F.lit(WORD), 0)
-    counted = rest.select("doc_id", kept.alias("kept"), covered_words(F.col("spans")).alias("n_removed"))
+    counted = rest.withColumns({"kept": kept, "n_removed": covered_words(F.col("spans"))})
     return counted.selectExpr(
         "doc_id",
         "size(kept) + n_removed AS n_words",
@@ -99,11 +103,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_quality(docs, quality_model(docs, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    scored = scored.withColumns({"held_out": held_out(), "predicted": predicted})
+    return scored.select("doc_id", "held_out", "score", "predicted")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the documents in random order as shards of equal row counts, and list what they hold."""
+    """Write the documents in random order as shards of equal row counts, and list their rows."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return write_shards(docs, output_folder(spark, out, "shards"), SHARDS).selectExpr(
         "doc_id",

@@ -133,7 +133,8 @@ def _crowded_prefixes(passages: DataFrame, depth: int, subtree_suffixes: int) ->
             prefixes = np.zeros(len(chosen), np.int64)
             for length in range(depth):
                 prefixes = suffixes.lengthen(prefixes, chosen, length)
-                yield pa.record_batch({"prefix": prefixes, "depth": np.full_like(chosen, length + 1)})
+                depths = np.full_like(chosen, length + 1)
+                yield pa.record_batch({"prefix": prefixes, "depth": depths})
 
     counts = passages.mapInArrow(sample, "prefix bigint, depth bigint").groupBy("prefix", "depth")
     most = MAX_BROADCAST_BYTES // 8

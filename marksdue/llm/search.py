@@ -25,7 +25,7 @@ MOST_VECTORS_PER_BLOCK = 16_384
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """Whole numbers, ``floor(scale * x)``. Null if a component is null, infinite or not a number."""
+    """Each component as ``floor(scale * x)``. Null if one is null, infinite or not a number."""
     finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -60,13 +60,14 @@ def top_k(
 
 def _index(vectors: DataFrame, side: str, block_components: int) -> tuple[DataFrame, int]:
     """A row with the stored tree of each block, and the number of blocks."""
-    usable = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    usable = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     usable = usable.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     per_block = min(max(1, block_components // (width or 1)), MOST_VECTORS_PER_BLOCK)
     blocks = max(1, math.ceil(count / per_block))
     distinct = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    dealt = distinct.withColumn("block", F.pmod(F.hash("vec_id"), blocks)).repartition(blocks, "block")
+    dealt = distinct.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
+    dealt = dealt.repartitionById(blocks, "block")
     trees = dealt.groupBy("block").applyInArrow(_build, "block int, tree binary")
     return trees.toDF(f"{side}_block", f"{side}_tree"), blocks
 

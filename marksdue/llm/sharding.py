@@ -24,11 +24,11 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Every row with its ``shard``, and its ``slot`` there, which counts from 0 without gaps.
 
-    The shards' row counts are at most one apart, so with few rows some stay empty. The order depends
-    on the rows' values, ``seed`` and ``bucket_bytes``, but not on how the input is partitioned.
-    Nulls are values like any other, equal rows are all kept and scattered independently, and
-    columns called ``shard`` or ``slot`` are replaced. A task needs about ten times ``bucket_bytes``
-    of memory, and there can be a million buckets at most.
+    The shards' row counts are at most one apart, so with few rows some stay empty. The order
+    depends on the rows' values, ``seed`` and ``bucket_bytes``, but not on how the input is
+    partitioned. Nulls are values like any other, equal rows are all kept and scattered
+    independently, and columns called ``shard`` or ``slot`` are replaced. A task needs about ten
+    times ``bucket_bytes`` of memory, and there can be a million buckets at most.
     """
     require(shards > 0, "there must be at least one shard")
     rows = rows.drop("shard", "slot")
@@ -66,7 +66,8 @@ def write_shards(
     placed = shuffle_into_shards(rows, shards, seed, bucket_bytes)
     in_order = placed.sortWithinPartitions("shard", "slot")
     in_order.write.parquet(out, partitionBy="shard", compression="zstd")
-    return rows.sparkSession.read.schema(placed.schema).parquet(out).select(*map(named, placed.columns))
+    written = rows.sparkSession.read.schema(placed.schema).parquet(out)
+    return written.select(*map(named, placed.columns))
 
 
 def _plain_values(rows: DataFrame) -> list[Column]:

@@ -45,7 +45,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def label_by_content(pages: DataFrame) -> DataFrame:
-    """Outcomes for a crawl that nobody has rated: each ``url``, and whether its ``html`` is ``bad``.
+    """Outcomes for a crawl that nobody has rated: each ``url``, and if its ``html`` is ``bad``.
 
     A page is bad if symbols make up over a twentieth of its visible text, or if a fifth of its
     words merely repeat the word before. A page without visible text has a null outcome.
@@ -82,7 +82,8 @@ def fit_reputation(outcomes: DataFrame) -> DataFrame:
         groups = hosts.groupBy(F.col(level).alias("name"), above.alias("parent"))
         groups = groups.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         if fitted:
-            groups = join_lookup(groups, fitted[-1].selectExpr("name AS parent", "mean AS prior"), ["parent"])
+            parents = fitted[-1].selectExpr("name AS parent", "mean AS prior")
+            groups = join_lookup(groups, parents, ["parent"])
         else:
             groups = groups.withColumn("prior", F.lit(overall))
         groups = materialize(groups)
@@ -102,36 +103,41 @@ def judge_urls(
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Add each ``url``'s ``host``, ``path``, ``rule``, ``bad_rate``, ``bad_rate_bound``, ``verdict``.
-
-    The longest rule that fits decides, and of equally long ones the first. Without a rule, a page is
-    blocked if its host's share of bad pages exceeds ``max_bad_rate`` with the given ``confidence``,
-    by a normal approximation to the posterior. An unlabelled host is judged by the prior from its
-    nearest labelled ancestor. A null or malformed url has an empty host and path, and is allowed.
-    Every row is kept, repeated or not, and columns with the names above are replaced.
+    """Add a url's ``host``, ``path``, ``rule``, ``bad_rate``, ``bad_rate_bound`` and ``verdict``.
+
+    The longest rule that fits decides, and of equally long ones the first. Without a rule, a page
+    is blocked if its host's share of bad pages exceeds ``max_bad_rate`` with the given
+    ``confidence``, by a normal approximation to the posterior. An unlabelled host is judged by the
+    prior from its nearest labelled ancestor. A null or malformed url has an empty host and path,
+    and is allowed. Every row is kept, repeated or not, and columns with the names above are
+    replaced.
     """
     require(all(rule.verdict in ("allow", "block") for rule in rules), "a rule allows or blocks")
     host, path = host_and_path(F.col("url"))
-    rows = pages.drop(*_VERDICT_COLUMNS).select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
+    rows = pages.drop(*_VERDICT_COLUMNS).select(
+        F.struct("*").alias("page"), host.alias("host"), path.alias("path")
+    )
     rates = _rates(_with_ancestry(rows.select("host").distinct()), reputation, confidence)
     rows = rows.join(broadcast_if_small(rates), "host", "left")
     rule = _longest_fitting(rules)
     distrusted = (F.col("host") != "") & (F.col("bad_rate_bound") > max_bad_rate)
     verdict = F.coalesce(rule["verdict"], F.when(distrusted, "block").otherwise("allow"))
-    return rows.withColumns({"rule": rule["name"], "verdict": verdict}).select("page.*", *_VERDICT_COLUMNS)
+    rows = rows.withColumns({"rule": rule["name"], "verdict": verdict})
+    return rows.select("page.*", *_VERDICT_COLUMNS)
 
 
 def _with_ancestry(hosts: DataFrame) -> DataFrame:
-    """Add the ``site`` (the host without user, port and final dot), its ``domain`` and ``suffix``."""
+    """Add the ``site`` (the host less user, port and final dot), its ``domain`` and ``suffix``."""
     site = F.regexp_replace("host", r"(?s)^.*@|\.?(:[0-9]*)?\z", "")
     suffix = rf"(?:(?:{'|'.join(SECOND_LEVEL_LABELS)})\.[a-z]{{2}}|[^.]*+)\z"
     numeric = site.rlike(r"^\[|^[0-9.]+\z")
     domain = F.regexp_extract(site, rf"(?<![^.])(?:[^.]*+\.)?{suffix}", 0)
+    ending = F.regexp_extract(site, rf"(?<![^.]){suffix}", 0)
     return hosts.withColumns(
         {
             "site": site,
             "domain": F.when(numeric, site).otherwise(domain),
-            "suffix": F.when(numeric, "").otherwise(F.regexp_extract(site, rf"(?<![^.]){suffix}", 0)),
+            "suffix": F.when(numeric, "").otherwise(ending),
         }
     )
 
@@ -165,7 +171,8 @@ def _rates(hosts: DataFrame, reputation: DataFrame, confidence: float) -> DataFr
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
     dotted, choices = F.concat(F.lit("."), "host"), []
+    kind = "struct<name: string, verdict: string>"
     for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         fits = dotted.endswith(f".{host}") & F.col("path").startswith(path)
-        choices.append(F.when(fits, F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict"))))
-    return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
+        choices.append(F.when(fits, F.struct(F.lit(host + path), F.lit(verdict)).cast(kind)))
+    return F.coalesce(*choices, F.lit(None).cast(kind))

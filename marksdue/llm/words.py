@@ -96,7 +96,7 @@ class Words:
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every task.
 
-        A word is read eight bytes at a time, and each piece is mixed with its distance from the end.
+        A word is read eight bytes at a time, each piece being mixed with its distance from the end.
         """
         sizes = pc.binary_length(self.vocabulary).to_numpy()
         piece_counts = (sizes + 7) // 8

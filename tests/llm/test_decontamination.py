@@ -12,6 +12,7 @@ from tests.llm.support import ODD_TEXTS, SCHEMAS, documents, fold, prose
 from tests.support import tuples
 
 QUESTION = prose("question", 20)
+SYMBOLS = st.integers(1, 3)
 
 
 def items(spark, rows):
@@ -33,7 +34,7 @@ def brute_force(text, benchmark):
     return len(words), sorted(hit), sorted(map(str, ids - {None}))
 
 
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 3), min_size=1, max_size=5))
+@given(st.lists(SYMBOLS, max_size=150), st.lists(SYMBOLS, min_size=1, max_size=5))
 @settings(deadline=None)
 def test_the_index_locates_what_a_scan_finds(text, phrase):
     text = [*text, 3]
@@ -63,11 +64,13 @@ def test_overlap_equals_brute_force_for_any_shards_and_blocks(spark, sizes):
     ]
     half = len(QUESTION) // 2
     texts = [prose(seed, 200, vocabulary=2) for seed in range(20, 50)] + ODD_TEXTS
-    texts += [QUESTION[:half], QUESTION[half:], f"{prose(1, 30_000)} ({QUESTION})", "WITHOUT an id one"]
-    found = dict(tuples(find_overlap(documents(spark, texts), items(spark, benchmark), **sizes), "doc_id", "overlap"))
+    texts += [QUESTION[:half], QUESTION[half:], f"{prose(1, 30_000)} ({QUESTION})"]
+    texts += ["WITHOUT an id one"]
+    found = dict(tuples(find_overlap(documents(spark, texts), items(spark, benchmark), **sizes)))
     for doc_id, text in enumerate(texts):
         count, spans, ids = found[doc_id]
-        assert (count, [at for span in spans for at in range(*span)], ids) == brute_force(text, benchmark)
+        hit = [at for span in spans for at in range(*span)]
+        assert (count, hit, ids) == brute_force(text, benchmark)
         assert all(one.end < other.start for one, other in zip(spans, spans[1:]))
 
 

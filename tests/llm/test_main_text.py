@@ -16,23 +16,26 @@ FIRST, SECOND, CHATTER = prose(1, 60), prose(2, 40), prose(3, 150)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
 BODY = f"<h1>Title</h1><p>{FIRST}</p>\n<p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n\n{FIRST}\n\n{SECOND}\n\nEnd."
+BROKEN_MARKUP = "< > </ <p <a <li <nav <script <!-- = \" ' &#x110000; & x /".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><p>Our motto</p></header><nav>{LINKS}</nav><main><article>"
     f"{BODY}</article><section id='comments'><article><p>{CHATTER}</p></article></section></main>"
     f"<aside><p>{CHATTER}</p></aside><footer>Imprint</footer>",
     "named": f'<div class="cookie-notice"><p>{CHATTER}</p></div><div class="page has-sidebar">'
     f'<div id="content">{BODY}</div><div class=sidebar><p>{CHATTER}</p></div></div>',
-    "nameless": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}</div><div>Fine print</div>",
+    "nameless": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}</div>"
+    "<div>Fine print</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Fine print</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
     "interrupted": f"<article><header><h1>Title</h1></header><p>{FIRST}<div class='ad'>Buy</div><p>"
-    f"{SECOND}<script>x='</p><p>no'</script><form><p>Sign up</form><p hidden>No<p>End.<!-- <p>No -->",
+    f"{SECOND}<script>x='</p><p>no'</script><form><p>Sign up</form><p hidden>No"
+    "<p>End.<!-- <p>No -->",
 }
 
 
 def extracted(spark, htmls, weights=Weights()):
     pages = small_table(spark, enumerate(htmls), "page_id int, html string")
-    return [text for _, text in sorted(tuples(extract_main_text(pages, weights), "page_id", "text"))]
+    return [text for _, _, text in sorted(tuples(extract_main_text(pages, weights)))]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +49,7 @@ def test_the_scan_finds_the_greatest_sum(scores):
     assert sum(scores[at] for at in best_region(scores)) == max(sums)
 
 
-@given(st.lists(st.sampled_from("< > </ <p <a <li <nav <script <!-- = \" ' &#x110000; & x /".split())))
+@given(st.lists(st.sampled_from(BROKEN_MARKUP)))
 @settings(deadline=None)
 def test_no_markup_is_too_broken_to_read(pieces):
     assert all(token.kind for token in tokenize("".join(pieces)))
@@ -60,7 +63,8 @@ def test_the_article_is_found_in_layouts_that_the_weights_were_not_learned_on(sp
 
 def test_words_score_above_zero_and_tags_below(learned):
     assert learned.counts
-    assert all((learned.of(kind, place) < 0) == kind.startswith("<") for kind, place in learned.counts)
+    for kind, place in learned.counts:
+        assert (learned.of(kind, place) < 0) == kind.startswith("<")
 
 
 def test_hand_labels_teach_where_an_article_ends(spark):
@@ -74,7 +78,8 @@ def test_hand_labels_teach_where_an_article_ends(spark):
 
 def test_text_is_decoded_and_tidied_and_odd_pages_give_a_defined_text(spark):
     cases = {
-        "<p> Fish\n&amp;  chi<b>ps</b>&nbsp;&#233;&lt;p&gt;<br>1 < 2 <a title='>'>here</a>": "Fish & chips é<p> 1 < 2 here",
+        "<p> Fish\n&amp;  chi<b>ps</b>&nbsp;&#233;&lt;p&gt;": "Fish & chips é<p>",
+        "<p>So<br>1 < 2 <a title='>'>here</a>": "So 1 < 2 here",
         "one two<br> <br>three four": "one two\n\nthree four",
         "<div>" * 50_000 + "deep": "deep",
         f"<p>{FIRST}" * 5000: "\n\n".join([FIRST] * 5000),

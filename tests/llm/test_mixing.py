@@ -12,7 +12,8 @@ from tests.llm.support import prose
 from tests.support import tuples
 
 SCHEMA = "doc_id bigint, text string, source string"
-ROWS = [(at, prose(at, at % 90), ["web", "web", "books", "code", None][at % 5]) for at in range(400)]
+SOURCES = ["web", "web", "books", "code", None]
+ROWS = [(at, prose(at, at % 90), SOURCES[at % 5]) for at in range(400)]
 WEIGHTS = {"web": 1, "books": 3, "code": 20, None: 2}
 
 
@@ -64,7 +65,8 @@ def test_slots_follow_the_van_der_corput_points_through_the_cumulative_targets(p
 def test_blocks_are_full_and_read_each_source_from_start_to_end(pieces):
     filled, read_to, epochs, short = Counter(), Counter(), Counter(), Counter()
     for piece in pieces:
-        assert (piece.offset, piece.first_word) == (filled[piece.slot], read_to[piece.doc_id, piece.epoch])
+        assert piece.offset == filled[piece.slot]
+        assert piece.first_word == read_to[piece.doc_id, piece.epoch]
         assert piece.epoch >= epochs[piece.source]
         filled[piece.slot] += piece.n_words
         read_to[piece.doc_id, piece.epoch] += piece.n_words
@@ -79,7 +81,8 @@ def test_a_rerun_on_other_partitions_agrees(spark, pieces):
 
 def test_whole_documents_are_repeated_with_their_columns_and_odd_rows_are_settled(spark):
     long = prose(0, 50_000)
-    rows = [(1, long, "a", 7), (1, long, "a", 7), (2, long, None, 8), (3, None, "b", 9), (None, long, "c", 0)]
+    rows = [(1, long, "a", 7), (1, long, "a", 7), (2, long, None, 8)]
+    rows += [(3, None, "b", 9), (None, long, "c", 0)]
     docs = small_table(spark, rows, f"{SCHEMA}, times int")
     mix = standard_mix(docs)
     assert sorted(tuples(mix.usage(), "doc_id", "target", "taken")) == [

@@ -56,7 +56,8 @@ def test_stopping_early_gives_the_signature_of_full_permutations():
 def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes():
     trials, slots = 600, 128
     pools = random_elements(1, 40 * trials).reshape(trials, 40)
-    ours, theirs = (signatures(part.ravel(), np.full(trials, 30), slots) for part in (pools[:, :30], pools[:, 10:]))
+    sets = pools[:, :30], pools[:, 10:]
+    ours, theirs = (signatures(side.ravel(), np.full(trials, 30), slots) for side in sets)
     estimates = (ours == theirs).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.006)
     assert estimates.var() < 0.7 * 0.5 * 0.5 / slots
@@ -98,7 +99,8 @@ def test_a_crowd_of_near_copies_is_compared_in_small_tiles_and_without_all_pairs
     with mock.patch.object(near_duplicates, "_compare", wraps=near_duplicates._compare) as compare:
         found = group_near_duplicates(documents(spark, texts), Likeness(2), block_bytes=200_000)
     assert tuples(found.select("component_id").distinct()) == [(0,)]
-    tiles = [size for call in compare.call_args_list for _, size in call.args[0].groupBy("tile").count().collect()]
+    rounds = [call.args[0].groupBy("tile").count() for call in compare.call_args_list]
+    tiles = [size for sizes in rounds for _, size in sizes.collect()]
     assert max(tiles) < 150 and sum(tiles) < 10 * len(texts)
 
 

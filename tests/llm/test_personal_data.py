@@ -43,7 +43,8 @@ def brute_force(text):
 
 def learned(spark, texts, **options):
     found = tuples(find_personal_data(documents(spark, texts), **options), "text", "spans")
-    return {text[start:end] for text, spans in found for kind, start, end in spans if kind == "identifier"}
+    marked = [(kind, text[start:end]) for text, spans in found for kind, start, end in spans]
+    return {value for kind, value in marked if kind == "identifier"}
 
 
 def within_prose(phrases):
@@ -61,13 +62,16 @@ def test_spans_by_form_equal_those_of_the_plain_expressions(spark):
         by_form = [tuple(span) for span in found[doc_id] if span.kind != "identifier"]
         assert by_form == brute_force(text)
         added = [span for span in found[doc_id] if span.kind == "identifier"]
-        assert not any(start < span.end and span.start < end for span in added for _, start, end in by_form)
+        for _, start, end in by_form:
+            assert not any(start < span.end and span.start < end for span in added)
 
 
 def test_very_long_runs_take_neither_quadratic_time_nor_the_stack(spark):
-    texts = [run * 200_000 + " @" for run in ("1", "a", "1 ", "a.", "a-")] + ["x@y" + ".z" * 100_000]
+    texts = [run * 200_000 + " @" for run in ("1", "a", "1 ", "a.", "a-")]
+    texts += ["x@y" + ".z" * 100_000]
     found = find_personal_data(documents(spark, [*texts, "é a@b.example " * 20_000]))
-    assert sorted(tuples(found.selectExpr("doc_id", "size(spans)"))) == list(enumerate([0] * 5 + [1, 20_000]))
+    counts = sorted(tuples(found.selectExpr("doc_id", "size(spans)")))
+    assert counts == list(enumerate([0] * 5 + [1, 20_000]))
 
 
 def test_patterns_lead_from_seeds_to_new_identifiers_and_on_to_new_patterns(spark):

@@ -12,7 +12,7 @@ from marksdue.runtime import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, write_corpus
 from tests.support import tuples
 
-TEXTS = [prose(seed, 60) if seed % 4 else prose(seed, 60).replace(" ", "$$ ") for seed in range(120)]
+TEXTS = [prose(seed, 60).replace(" ", " " if seed % 4 else "$$ ") for seed in range(120)]
 LABELS = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(80)]
 
 
@@ -29,12 +29,14 @@ def test_a_text_has_its_words_their_n_grams_its_pairs_and_an_end():
 
 def test_averages_in_a_batch_are_those_of_each_text_alone():
     texts, values = TEXTS[:5] + ODD_TEXTS, np.random.default_rng(0).normal(size=1000)
-    alone = [values[Features.of(pa.array([text], pa.string()), 1000).of_text(0)].mean() for text in texts]
+    singles = [Features.of(pa.array([text], pa.string()), 1000) for text in texts]
+    alone = [values[features.of_text(0)].mean() for features in singles]
     assert Features.of(pa.array(texts), 1000).averages(values) == pytest.approx(alone)
 
 
 def test_held_out_documents_are_classified_well(spark, large):
-    scored = quality_scores(spark, large).where("held_out").join(read(spark, large, "labels"), "doc_id")
+    scored = quality_scores(spark, large).where("held_out")
+    scored = scored.join(read(spark, large, "labels"), "doc_id")
     accepted = dict(tuples(scored.groupBy("quality").avg("predicted")))
     assert accepted[1] > 0.99 and accepted[0] < 0.1
 
@@ -61,7 +63,8 @@ def test_odd_labels_are_passed_over_and_odd_texts_get_a_score(spark):
 
 def test_without_labels_every_score_is_one_half(spark):
     docs = documents(spark, ODD_TEXTS)
-    assert set(tuples(score_quality(docs, train_quality_model(docs, labels(spark, []))), "score")) == {(0.5,)}
+    model = train_quality_model(docs, labels(spark, []))
+    assert set(tuples(score_quality(docs, model), "score")) == {(0.5,)}
 
 
 @pytest.mark.parametrize("training", [Training(max_examples=10), Training(max_bytes=950)])

@@ -21,7 +21,8 @@ TABLES = {
     "labels": [(at, int(at < len(GOOD))) for at in range(0, 130, 2)] + [(131, None), (999, 1)],
     "benchmark": [(1, QUESTION), (1, QUESTION), (10, "ONE"), (None, "ha ha"), (2, None)],
     "pages": [(0, None, None), (1, "", ""), (2, "http://a.example/", "<p>Text"), (3, "://", "<")],
-    "embeddings": [(0, [1, 0]), (1, [1, 0]), (2, [1, 0]), (50, None), (100, [float("nan"), 1]), (3, [None, 1])],
+    "embeddings": [(at, [1, 0]) for at in range(3)]
+    + [(3, [None, 1]), (50, None), (100, [float("nan"), 1])],
 }
 ONE_ROW_PER = {
     queries.main_texts: "pages",
@@ -43,7 +44,8 @@ def odd(spark, tmp_path_factory):
 
 def side_by_side(spark, data_dir, functions):
     with ThreadPoolExecutor(6) as pool:
-        return dict(zip(functions, pool.map(lambda query: query(spark, data_dir).collect(), functions)))
+        results = pool.map(lambda query: query(spark, data_dir).collect(), functions)
+        return dict(zip(functions, results))
 
 
 def test_reports_have_one_row_for_each_input_row(spark, odd):
@@ -84,7 +86,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, odd,
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_repeated_rows_null_ids_and_clashing_columns(spark, odd, name, stage):
     clashing = ["score", "overlap", "component_id", "size", "row", "times", "bucket", "`x.y`"]
-    docs = queries.read(spark, odd, "documents").selectExpr("*", *(f"7 AS {name}" for name in clashing))
+    extra = [f"7 AS {column}" for column in clashing]
+    docs = queries.read(spark, odd, "documents").selectExpr("*", *extra)
     docs = docs.union(docs.replace(5, None, "doc_id"))
     result = stage(spark, docs, odd)
     assert result.columns[: len(docs.columns)] == docs.columns

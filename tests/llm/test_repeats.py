@@ -27,7 +27,7 @@ def test_spans_equal_brute_force_however_the_tree_is_split(spark, width, group_s
     texts += [f"{prose(seed, seed)}\n{edited(PASSAGE, seed, seed % 3)}" for seed in range(60)]
     texts += [" \t".join(PASSAGE.split()[:length]) for length in (12, 13, 14)]
     texts += [prose("long", 20_000), edited(prose("long", 20_000), 1, 50)]
-    found = dict(tuples(find_repeats(documents(spark, texts), width, group_suffixes), "doc_id", "spans"))
+    found = dict(tuples(find_repeats(documents(spark, texts), width, group_suffixes).drop("text")))
     for doc_id, expected in enumerate(brute_force(texts, width)):
         assert [at for span in found[doc_id] for at in range(*span)] == sorted(expected)
         assert all(one.end < other.start for one, other in zip(found[doc_id], found[doc_id][1:]))

@@ -1,3 +1,5 @@
+from operator import mul
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -15,8 +17,9 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 def brute_force(queries, data, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(x * y for x, y in zip(query, vector)), at) for at, vector in data if at != query_id]
-        found += [(query_id, rank, at, -score) for rank, (score, at) in enumerate(sorted(scores)[:k], 1)]
+        losses = [(-sum(map(mul, query, vector)), at) for at, vector in data if at != query_id]
+        best = enumerate(sorted(losses)[:k], 1)
+        found += [(query_id, rank, at, -loss) for rank, (loss, at) in best]
     return found
 
 
@@ -68,12 +71,14 @@ def test_pruning_loses_no_tie_and_no_digit(points, k, scale):
 @pytest.mark.parametrize("block_components", [2**19, 800])
 def test_search_equals_brute_force_for_any_blocks(spark, block_components):
     data = list(enumerate(clustered(400).tolist() + [[150] * 8] * 200 + [[0] * 8, [], [900, 900]]))
-    found = top_k(small_table(spark, data[::3], SCHEMA), small_table(spark, data, SCHEMA), 5, block_components)
+    queries, vectors = (small_table(spark, rows, SCHEMA) for rows in (data[::3], data))
+    found = top_k(queries, vectors, 5, block_components)
     assert sorted(tuples(found)) == brute_force(data[::3], data, 5)
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3, 4]), (2, [0, 9]), (3, None), (4, [1, None]), (None, [5, 5])]
+    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3, 4]), (2, [0, 9])]
+    rows += [(3, None), (4, [1, None]), (None, [5, 5])]
     vectors = small_table(spark, [*rows, (5, [2**62, 2**62])], SCHEMA).selectExpr("*", "0 AS score")
     found = top_k(vectors.where("vec_id <> 2 AND vec_id <> 5"), vectors, 5)
     assert sorted(tuples(found)) == [(1, 1, 5, LONG.max), (1, 2, 2, 11)]

@@ -9,7 +9,11 @@ from tests.support import tuples
 
 
 def fitted(spark, counts):
-    rows = [(f"http://{host}/", at < bad) for host, (bad, pages) in counts.items() for at in range(pages)]
+    rows = [
+        (f"http://{host}/", at < bad)
+        for host, (bad, pages) in counts.items()
+        for at in range(pages)
+    ]
     rows += [(None, True), ("no address", True), ("http://unrated.example/", None)]
     return materialize(fit_reputation(small_table(spark, rows, "url string, bad boolean")))
 
@@ -23,7 +27,8 @@ def judged(spark, urls, reputation, rules=()):
 def reputation(spark):
     counts = {f"{sub}.good{n}.example": (n % 3, 20) for n in range(20) for sub in "ab"}
     counts |= {f"{sub}.spam.example": (19, 20) for sub in "abc"} | {"unlucky.good0.example": (1, 1)}
-    return fitted(spark, counts | {"spam.co.zz": (60, 60), "good.co.zz": (0, 200), "192.0.2.1": (60, 60)})
+    counts |= {"spam.co.zz": (60, 60), "good.co.zz": (0, 200), "192.0.2.1": (60, 60)}
+    return fitted(spark, counts)
 
 
 def test_the_longest_fitting_rule_decides(spark, reputation):
@@ -41,7 +46,9 @@ def test_the_longest_fitting_rule_decides(spark, reputation):
         None: ("", "", None, "allow"),
     }
     found = judged(spark, expected, reputation, URL_RULES)
-    assert {url: (row.host, row.path, row.rule, row.verdict) for url, row in found.items()} == expected
+    for url, row in found.items():
+        assert (row.host, row.path, row.rule, row.verdict) == expected.pop(url)
+    assert not expected
 
 
 def test_hosts_borrow_evidence_from_their_domain_and_rules_come_first(spark, reputation):
@@ -65,7 +72,8 @@ def test_the_prior_strength_is_recovered_and_shrinking_beats_the_raw_shares(spar
     random = np.random.default_rng(0)
     rates = random.beta(2, 8, 1500)
     bad = random.binomial(10, rates)
-    posteriors = fitted(spark, {f"site{at}.example": (int(count), 10) for at, count in enumerate(bad)})
+    counts = {f"site{at}.example": (int(count), 10) for at, count in enumerate(bad)}
+    posteriors = fitted(spark, counts)
     domains = {row["name"]: row for row in posteriors.where("level = 'domain'").collect()}
     assert domains[None].strength == pytest.approx(10, rel=0.2)
     means = np.array([domains[f"site{at}.example"]["mean"] for at in range(len(rates))])
@@ -73,7 +81,8 @@ def test_the_prior_strength_is_recovered_and_shrinking_beats_the_raw_shares(spar
 
 
 def test_without_outcomes_every_row_is_allowed_and_clashing_columns_are_settled(spark):
-    pages = small_table(spark, [("http://a.example/", 1, 2)] * 2, "url string, host int, domain int")
+    rows = [("http://a.example/", 1, 2)] * 2
+    pages = small_table(spark, rows, "url string, host int, domain int")
     found = judge_urls(pages, fitted(spark, {}))
     assert tuples(found, "host", "domain", "verdict") == [("a.example", 2, "allow")] * 2
 

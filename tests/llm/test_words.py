@@ -31,7 +31,8 @@ def test_splittings_agree_with_their_regular_expressions(texts):
 @settings(deadline=None)
 def test_windows_have_equal_hashes_just_if_they_have_equal_words(texts, width):
     hashes = Words.split(pa.array(texts, pa.string()), AT_WHITESPACE).window_hashes(width)
-    windows = [tuple(words[at : at + width]) for words in map(words_of, texts) for at in range(len(words))]
+    lists = map(words_of, texts)
+    windows = [tuple(words[at : at + width]) for words in lists for at in range(len(words))]
     assert len(set(zip(windows, hashes))) == len(set(windows)) == len(set(hashes))
 
 
