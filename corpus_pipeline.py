@@ -28,7 +28,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of which less than a twentieth is benchmark text, those without words included."""
+    """The documents that have no words, or under a twentieth of them from the benchmark."""
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
