@@ -34,6 +34,16 @@ def parse_timestamp(value: Column, date_format: str | None = None) -> Column:
     return F.when(well_formed, text.try_cast("timestamp_ntz"))
 
 
+def rewrite_as_iso(text: Column, date_format: str) -> Column:
+    """A date as ``yyyy-MM-dd``, keeping any `` HH:mm:ss``, if the format writes it just so."""
+    clock = F.regexp_extract(text, rf" {_CLOCK}:[0-5][0-9]\z", 0)
+    written = F.left(text, F.length(text) - F.length(clock))
+    day = F.try_to_date(written, date_format)
+    in_range = F.year(day).between(int(FIRST_YEAR), int(LAST_YEAR))
+    exact = in_range & (F.date_format(day, date_format) == written)
+    return F.when(exact, F.concat(day.cast("string"), clock))
+
+
 def guess_day(text: Column) -> Column:
     """The day that stands anywhere in the text as ``yyyy-M-d`` or ``d/M/yyyy``, or null."""
     year_first = F.regexp_replace(text, r"\b(\d\d?)/(\d\d?)/([12]\d{3})\b", "$3-$2-$1")
@@ -79,5 +89,6 @@ def within_lookback(moment: Column, as_of: Column, days: int = LOOKBACK_DAYS) ->
 
 def date_array(days: Iterable[date]) -> Column:
     """A literal array of dates, which may be empty."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST(array({literals}) AS array<date>)")
+    # However many days there are, the plan holds a single literal.
+    texts = F.split(F.lit(" ".join(day.isoformat() for day in days)), " ")
+    return F.array_remove(texts, "").cast("array<date>")

@@ -1,16 +1,15 @@
 """The dates on which exports were taken. They are not evenly spaced, so "next" needs a lookup."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.functions.dates import date_array
-from marksdue.functions.values import lookup
+from marksdue.runtime import small_table
 
-_WORD_BITS = 63
-_NO_SNAPSHOT = "DATE'0000-01-01'"
+_WORD_BITS = 32
 
 
 class Calendar:
@@ -21,10 +20,6 @@ class Calendar:
         self.array = date_array(self.dates)
         self.first = F.array_min(self.array)
         self.last = F.array_max(self.array)
-        self._words: dict[str, dict[date, int]] = {"_word_0": {}}
-        for position, day in enumerate(self.dates):
-            word, bit = divmod(position, _WORD_BITS)
-            self._words.setdefault(f"_word_{word}", {})[day] = 1 << bit
 
     def position(self, day: Column | str) -> Column:
         """A snapshot's place in the calendar, from 0."""
@@ -39,19 +34,19 @@ class Calendar:
         """The previous snapshot; null before the first."""
         return F.get(self.array, self.position(day) - 1)
 
-    def to_bits(self, day: str) -> dict[str, Column]:
-        """A snapshot as one bit in a few ``bigint`` columns, by column name.
+    def snapshots_per(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``keys`` with the snapshots that they are ``seen`` in, one row per stretch of time.
 
-        Sets of snapshots in this form merge with ``bit_or``, which Spark aggregates by hashing,
-        whereas ``collect_set`` makes it sort every student row.
+        A stretch's snapshots are the bits of one number. Spark merges those by hashing, whereas
+        ``collect_set`` would make it sort every row.
         """
-        return {word: lookup(day, bits, "bigint") for word, bits in self._words.items()}
-
-    def from_bits(self) -> Column:
-        """The snapshots whose bits are set in the columns of ``to_bits``, in order."""
-        slots = [
-            f"IF({word} & {bit} > 0, DATE'{day}', {_NO_SNAPSHOT})"
-            for word, bits in self._words.items()
-            for day, bit in bits.items()
-        ]
-        return F.expr(f"array_remove(array({', '.join([_NO_SNAPSHOT, *slots])}), {_NO_SNAPSHOT})")
+        places = [(day, *divmod(position, _WORD_BITS)) for position, day in enumerate(self.dates)]
+        bits = small_table(rows.sparkSession, places, "snapshot_date date, _word int, _bit int")
+        stretch = F.slice(self.array, F.col("_word") * _WORD_BITS + 1, _WORD_BITS)
+        seen = F.filter(stretch, lambda _, bit: F.getbit("_bits", bit) == 1)
+        return (
+            rows.join(F.broadcast(bits), "snapshot_date")
+            .groupBy(*keys, "_word")
+            .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+            .select(*keys, seen.alias("seen"))
+        )

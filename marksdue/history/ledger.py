@@ -1,6 +1,5 @@
 """The ledger: when each session was first listed, last listed and cleared."""
 
-import logging
 from datetime import date
 from functools import partial
 
@@ -8,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
+from marksdue.functions.dates import date_array, month_key
 from marksdue.history.calendar import Calendar
-from marksdue.history.listings import tracked_sessions
+from marksdue.history.digests import changed, digest, digests_by, known_digests
+from marksdue.history.listings import all_seen, trackable
 from marksdue.operators.filters import filter_in
-from marksdue.runtime import collect_small, concurrently, output_folder
-from marksdue.schemas import SESSION_KEY
+from marksdue.operators.joins import replace_aliases, with_tidy_names
+from marksdue.runtime import concurrently, materialize, output_folder
+from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY, TABLES
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.tables import read_tables
+from marksdue.sources.tables import periods, read_tables, select_snapshot
 
-log = logging.getLogger(__name__)
+_TIME_SLOT = ["class_day", "start_time", "class_type"]
 
 
 def ledger_rows(sessions: DataFrame, calendar: Calendar) -> DataFrame:
@@ -32,58 +34,91 @@ def ledger_rows(sessions: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def merge_into_ledger(ledger: StoredTable, exports: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add new sessions to the stored ledger, update listed ones, close absent ones; return it.
+def stored_ledger(spark: SparkSession, out: str) -> StoredTable:
+    """The ledger at ``out``, split by the month of the class."""
+    return StoredTable(spark, out, split_by="class_month")
 
-    A session keeps the set of snapshots that listed it and not a running count, so a merge is a
-    union: snapshots may come in any order or twice, and the result is the same. A snapshot is
-    merged only if it is new or has changed in size, as when one of its files is loaded late.
-    """
-    measures = [partial(_snapshot_sizes, exports), partial(_checksum, aliases)]
-    offered, alias_list = concurrently(ledger.spark, measures)
-    merged = _still_merged(ledger, offered, alias_list)
-    due = [day for day, rows in offered.items() if merged.get(day) != rows]
-    if due or not ledger.exists():
-        calendar = Calendar([*merged, *offered])
-        sessions = tracked_sessions(filter_in(exports, "snapshot_date", due), aliases, calendar)
-        if merged:
-            stored = ledger.read().select(*SESSION_KEY, F.col("seen").alias("stored"))
-            seen = F.coalesce(F.sort_array(F.array_union("stored", "seen")), "stored", "seen")
-            both = stored.join(sessions, SESSION_KEY, "full")
-            sessions = both.select(*SESSION_KEY, seen.alias("seen"))
-        sizes = sorted((merged | offered).items())
-        ledger.replace(ledger_rows(sessions, calendar), merged=sizes, alias_list=alias_list)
-    return ledger.read().drop("seen")
-
-
-def _still_merged(
-    ledger: StoredTable, offered: dict[date, int], alias_list: int
-) -> dict[date, int]:
-    """The size of each snapshot in the ledger, or nothing if the ledger has to start afresh.
-
-    Under a new alias, a session would seem to be cleared and to open again under another name. A
-    change of the list therefore has all snapshots merged anew, provided that they are still there.
-    """
-    notes = ledger.notes()
-    merged = {date.fromisoformat(day): rows for day, rows in notes.get("merged", [])}
-    if notes.get("alias_list") == alias_list:
-        return merged
-    if all(offered.get(day, 0) >= rows for day, rows in merged.items()):
-        return {}
-    log.warning("the aliases have changed, but old exports are gone; old names stay in the ledger")
-    return merged
 
+def merge_into_ledger(ledger: StoredTable, exports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add new sessions to a ``stored_ledger``, update listed ones, close absent ones; return it.
 
-def _snapshot_sizes(exports: DataFrame) -> dict[date, int]:
-    return dict(collect_small(exports.groupBy("snapshot_date").count(), "snapshot dates"))
+    The result is that of a fresh build from the latest version of every snapshot that was ever
+    offered. A snapshot that is new or has changed in any way takes the place of what the ledger
+    knew of its date, and only the class months that this affects are written again. Sessions keep
+    their snapshots per name as it was before aliases, so a changed alias list applies to all of
+    history, even where the exports are gone.
+    """
+    offered, (alias_list,) = concurrently(
+        ledger.spark,
+        [
+            partial(digests_by, exports, "snapshot_date", RAW_SESSION_KEY),
+            aliases.agg(digest(list(TABLES["teacher_aliases"]))).first,
+        ],
+    )
+    merged, renamed = known_digests(ledger), ledger.notes().get("alias_list") != alias_list
+    due = [date.fromisoformat(day) for day in changed(offered, merged)]
+    if due or renamed:
+        notes = {"digests": merged | offered, "alias_list": alias_list}
+        calendar = Calendar(map(date.fromisoformat, notes["digests"]))
+        spellings = _spellings(filter_in(exports, "snapshot_date", due), calendar)
+        if renamed:
+            spellings = spellings.union(_undisturbed(ledger.read(), due)) if merged else spellings
+            ledger.replace(_entries(spellings, aliases, calendar), **notes)
+        else:
+            spellings = materialize(spellings)
+            months = _months_to_rewrite(ledger.read(), spellings, due, calendar)
+            kept = _undisturbed(filter_in(ledger.read(), "class_month", months), due)
+            entries = _entries(spellings.union(kept), aliases, calendar)
+            ledger.replace_splits(entries, months, **notes)
+    return ledger.read().drop("spellings", "class_month")
+
+
+def _spellings(exports: DataFrame, calendar: Calendar) -> DataFrame:
+    as_typed = calendar.snapshots_per(exports, RAW_SESSION_KEY)
+    return with_tidy_names(trackable(as_typed)).select(*_TIME_SLOT, "tidy_name", "seen")
+
+
+def _undisturbed(entries: DataFrame, due: list[date]) -> DataFrame:
+    """The stored spellings, less what they say about the snapshots that are due."""
+    spellings = entries.select(*_TIME_SLOT, F.inline("spellings"))
+    others = F.array_except("seen", date_array(due))
+    return spellings.withColumn("seen", others).where("size(seen) > 0")
+
+
+def _entries(spellings: DataFrame, aliases: DataFrame, calendar: Calendar) -> DataFrame:
+    sessions = (
+        replace_aliases(spellings, "tidy_name", aliases)
+        .groupBy(*SESSION_KEY)
+        .agg(F.collect_list(F.struct("tidy_name", "seen")).alias("spellings"))
+        .select("*", all_seen(F.col("spellings.seen")))
+    )
+    entries = ledger_rows(sessions, calendar).withColumn("class_month", month_key("class_day"))
+    return entries.drop("seen").hint("rebalance", "class_month")
 
 
-def _checksum(aliases: DataFrame) -> int:
-    return aliases.agg(F.bit_xor(F.xxhash64("alias_name", "canonical_name"))).first()[0] or 0
+def _months_to_rewrite(
+    entries: DataFrame, spellings: DataFrame, due: list[date], calendar: Calendar
+) -> list[str]:
+    """The class months of what the due snapshots list now, listed before, or newly clear."""
+    # This bound reaches the scan, which then skips the files of long-cleared sessions.
+    earliest = calendar.dates[max(calendar.dates.index(due[0]) - 1, 0)]
+    listed = F.arrays_overlap(F.flatten("spellings.seen"), date_array(due))
+    cleared = ~F.col("cleared_on").eqNullSafe(calendar.after("last_seen"))
+    affected = entries.where((F.col("last_seen") >= earliest) & (listed | cleared))
+    months = affected.select("class_month").union(spellings.select(month_key("class_day")))
+    return periods(months, "class_month")
 
 
 @job
-def session_ledger_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Bring the ledger at ``out`` up to date with the exports, and return it."""
-    ledger = StoredTable(spark, output_folder(spark, out, "ledger"))
-    return merge_into_ledger(ledger, *read_tables(spark, data_dir, "raw_export", "teacher_aliases"))
+def session_ledger_merge(
+    spark: SparkSession, data_dir: str, out: str | None = None, snapshot: date | None = None
+) -> DataFrame:
+    """Bring the ledger at ``out`` up to date with the exports, and return it.
+
+    With a ``snapshot``, no other export is read.
+    """
+    exports, aliases = read_tables(spark, data_dir, "raw_export", "teacher_aliases")
+    if snapshot is not None:
+        exports = select_snapshot(exports, snapshot)
+    ledger = stored_ledger(spark, output_folder(spark, out, "ledger"))
+    return merge_into_ledger(ledger, exports, aliases)

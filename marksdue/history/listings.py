@@ -5,7 +5,7 @@ session is what its listings have in common: clean teacher name, day, start time
 Rosters and exclusion lists play no part.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.history.calendar import Calendar
@@ -36,11 +36,13 @@ def distinct_listings(exports: DataFrame, aliases: DataFrame, *columns: str) ->
 
 def tracked_sessions(exports: DataFrame, aliases: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per tracked session, with ``seen``: the snapshots that list it, in order."""
-    words = calendar.to_bits("snapshot_date")
-    merged = [F.bit_or(word).alias(word) for word in words]
-    as_typed = exports.withColumns(words).groupBy(*RAW_SESSION_KEY).agg(*merged)
-    sessions = listings(as_typed, aliases).groupBy(*SESSION_KEY).agg(*merged)
-    return sessions.select(*SESSION_KEY, calendar.from_bits().alias("seen"))
+    as_typed = calendar.snapshots_per(exports, RAW_SESSION_KEY)
+    return listings(as_typed, aliases).groupBy(*SESSION_KEY).agg(all_seen(F.collect_list("seen")))
+
+
+def all_seen(lists: Column) -> Column:
+    """Several lists of snapshots as one, in order, under the name ``seen``."""
+    return F.sort_array(F.array_distinct(F.flatten(lists))).alias("seen")
 
 
 def sightings(sessions: DataFrame) -> DataFrame:

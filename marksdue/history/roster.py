@@ -8,6 +8,7 @@ from marksdue.functions.dates import month_key
 from marksdue.functions.values import lookup
 from marksdue.history.calendar import Calendar
 from marksdue.history.changes import movements
+from marksdue.history.digests import changed, digests_by, known_digests
 from marksdue.history.listings import distinct_listings, read_history
 from marksdue.operators.filters import drop_null_keys, filter_in
 from marksdue.operators.grouping import keep_first
@@ -29,36 +30,33 @@ def chosen_rows(roster: DataFrame) -> DataFrame:
 
 
 def upsert_roster(current: StoredTable, roster: DataFrame) -> DataFrame:
-    """Apply the months that the stored table lacks, all or none of them, and return the table.
+    """Apply the months that are new or were edited, all or none of them, and return the table.
 
-    A name's latest month wins, so the months may come in any order. The latest applied month is
-    applied again, as that sheet is still being edited. Names that are no longer listed stay, but
-    are not ``active``.
+    Each name keeps its row of every month, and an applied month takes the place of what was known
+    of it. Months may thus come in any order, and the result is that of a fresh build. Names that
+    the latest month does not list stay, but are not ``active``.
     """
-    applied = current.notes().get("months", [])
-    offered = periods(roster, "roster_month")
-    months = sorted({*applied, *offered})
-    due = chosen_rows(filter_in(roster, "roster_month", set(offered) - set(applied[:-1])))
-    rows = due.selectExpr(
-        "roster_name",
-        "roster_month AS first_month",
-        "roster_month AS last_month",
-        *_FACTS,
-        "true AS fresh",
-    )
-    if applied:
-        rows = rows.unionByName(current.read().drop("active").withColumn("fresh", F.lit(False)))
-    names = (
-        rows.groupBy("roster_name")
-        .agg(
-            F.min("first_month").alias("first_month"),
-            F.max_by(F.struct("last_month", *_FACTS), F.struct("last_month", "fresh")).alias("row"),
+    applied = known_digests(current)
+    offered = digests_by(roster, "roster_month", ["roster_name", *_FACTS])
+    due = changed(offered, applied)
+    if due or not current.exists():
+        rows = chosen_rows(filter_in(roster, "roster_month", due))
+        if applied:
+            stored = current.read().select("roster_name", F.inline("months"))
+            rows = rows.unionByName(stored.where(~F.col("roster_month").isin(due)))
+        newest_first = F.sort_array(F.collect_list(F.struct("roster_month", *_FACTS)), asc=False)
+        names = rows.groupBy("roster_name").agg(newest_first.alias("months"))
+        latest = F.col("months")[0]
+        names = names.select(
+            "roster_name",
+            F.array_min("months.roster_month").alias("first_month"),
+            latest["roster_month"].alias("last_month"),
+            *(latest[fact].alias(fact) for fact in _FACTS),
+            (latest["roster_month"] == max(applied | offered, default="")).alias("active"),
+            "months",
         )
-        .select("roster_name", "first_month", "row.*")
-        .withColumn("active", F.col("last_month").isin(months[-1:]))
-    )
-    current.replace(names, months=months)
-    return current.read()
+        current.replace(names, digests=applied | offered)
+    return current.read().drop("months")
 
 
 def posting_periods(roster: DataFrame) -> DataFrame:

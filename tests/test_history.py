@@ -1,12 +1,13 @@
 """The stored ledger and roster: merging piece by piece gives what one merge of everything does."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from marksdue.history.ledger import merge_into_ledger, session_ledger_merge
-from marksdue.history.roster import upsert_roster
+from marksdue.history.ledger import merge_into_ledger, session_ledger_merge, stored_ledger
+from marksdue.history.roster import roster_current_upsert, upsert_roster
 from marksdue.sinks.manifests import Manifests
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import periods, read_table, read_tables
@@ -17,7 +18,7 @@ from tests.support import Stopped, assert_matches_spec, files_under, input_table
 def test_snapshots_may_be_merged_in_any_order_in_parts_and_twice(spark, awkward, out):
     exports, aliases = read_tables(spark, awkward, "raw_export", "teacher_aliases")
     days, day = periods(exports), F.col("snapshot_date")
-    ledger = StoredTable(spark, out)
+    ledger = stored_ledger(spark, out)
     lacking_a_file = day.isin(days[3:7]) & (F.col("file_name") != "Pending List.xls")
     merge_into_ledger(ledger, exports.where(lacking_a_file), aliases)
     with stopping(Manifests, "add"), pytest.raises(Stopped):
@@ -31,7 +32,7 @@ def test_snapshots_may_be_merged_in_any_order_in_parts_and_twice(spark, awkward,
     assert files_under(out) == before
 
 
-def test_a_new_alias_renames_a_session_and_does_not_clear_it(spark, tables, out, caplog):
+def test_a_new_alias_renames_a_session_and_does_not_clear_it(spark, tables, out):
     rows = numbered(row("Ada Lanne", snapshot_date=LAST_WEEK), row("Ada Lanne"))
 
     def merge(exports, *aliases):
@@ -41,9 +42,40 @@ def test_a_new_alias_renames_a_session_and_does_not_clear_it(spark, tables, out,
 
     assert merge(rows[:1]) == [("Ada Lanne", 1, None)]
     assert merge(rows, ("Ada Lanne", "Ada Lane")) == [("Ada Lane", 2, None)]
-    # Without last week's export, starting afresh would lose history.
-    assert merge(rows[1:], ("Ada Lanne", "Ada Lane"), ("Bo", "Cy")) == [("Ada Lane", 2, None)]
-    assert "old exports are gone" in caplog.text
+    # Last week's export is gone by now, and its sighting still follows the list.
+    assert merge(rows[1:], ("Ada Lanne", "Ida Lane")) == [("Ida Lane", 2, None)]
+    assert merge(rows[1:]) == [("Ada Lanne", 2, None)]
+
+
+def test_the_ledger_equals_a_fresh_build_after_every_correction(spark, tables, out):
+    alias = [("An A", "Ann")]
+    versions = [
+        (["Ann", "Bob"], ["An A"], []),
+        (["Ann", "Cy"], ["An A"], []),
+        (["Ann", "Cy", "Cy"], ["An A", "An A", "Cy"], []),
+        (["Ann", "Cy"], ["An A", "Cy"], alias),
+        (["Cy"], ["An A"], alias),
+    ]
+    for earlier, later, aliases in versions:
+        rows = [*[row(name, snapshot_date=LAST_WEEK) for name in earlier], *map(row, later)]
+        data_dir = tables(raw_export=numbered(*rows), teacher_aliases=aliases)
+        ledger = session_ledger_merge(spark, data_dir, out)
+        assert_matches_spec(ledger, data_dir, "session_ledger_merge")
+
+
+def test_a_weeks_merge_leaves_the_files_of_settled_months_alone(spark, tables, out):
+    rows = [
+        row("Ann", "2024-01-05", snapshot_date=LAST_WEEK - timedelta(7)),
+        row("Ann", "2024-02-05", snapshot_date=LAST_WEEK),
+        row("Ann", "2024-03-05"),
+    ]
+    session_ledger_merge(spark, tables(raw_export=numbered(*rows[:2])), out)
+    before = set(stored_ledger(spark, out).read().inputFiles())
+    data_dir = tables(raw_export=numbered(*rows))
+    ledger = session_ledger_merge(spark, data_dir, out, snapshot=TODAY)
+    assert_matches_spec(ledger, data_dir, "session_ledger_merge")
+    untouched = before & set(ledger.inputFiles())
+    assert {Path(file).parent.name for file in untouched} == {"class_month=2024-01"}
 
 
 def test_a_calendar_of_many_snapshots(spark, tables):
@@ -63,7 +95,7 @@ def test_roster_months_may_be_applied_in_any_order_and_twice(spark, awkward, out
         upsert_roster(current, roster.where(F.col("roster_month").isin(months)))
     with stopping(Manifests, "add"), pytest.raises(Stopped):
         upsert_roster(current, roster)
-    assert second not in current.notes()["months"]
+    assert second not in current.notes()["digests"]
     assert_matches_spec(upsert_roster(current, roster), awkward, "roster_current_upsert")
 
 
@@ -72,3 +104,20 @@ def test_an_edit_of_the_latest_month_overwrites_even_with_null(spark, out):
     for area in ("SBY", None):
         sheet = input_table(spark, "roster", [(MONTH, "Ada Lane", "Teacher", "North", area)])
         assert tuples(upsert_roster(current, sheet), "teacher_area", "active") == [(area, True)]
+
+
+def test_the_current_roster_equals_a_fresh_build_after_edits_of_any_month(spark, tables, out):
+    versions = [
+        {"2024-01": {"Ada": "SBY", "Bo": "SBY"}, MONTH: {"Ada": "BDG", "Cy": "SBY", "Eli": None}},
+        {"2024-01": {"Ada": "SBY", "Bo": "BDG", "Dee": "SBY"}, MONTH: {"Cy": "SBY"}},
+        {"2024-01": {"Cy": "BDG"}, MONTH: {"Cy": "SBY"}},
+    ]
+    for sheets in versions:
+        lines = [
+            (month, name, None, None, area)
+            for month, areas in sheets.items()
+            for name, area in areas.items()
+        ]
+        data_dir = tables(roster=lines)
+        current = roster_current_upsert(spark, data_dir, out)
+        assert_matches_spec(current, data_dir, "roster_current_upsert")
