@@ -10,7 +10,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -39,6 +41,17 @@ class FileSystem:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder to a new path."""
+        ends = self._system, self._path(source), self._system, self._path(target)
+        self._tools.copy(*ends, False, self._settings)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a new path. Whatever is there already is left alone."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"another job has written {target}")
+
     def read_text(self, path: str) -> str:
         """The whole of a UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -49,11 +62,10 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is left alone."""
-        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"another job has written {path}")
+        self.rename(draft, path)

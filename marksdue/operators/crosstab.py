@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from marksdue.functions.dates import format_month
 from marksdue.functions.values import fill_default
-from marksdue.runtime import collect_small, materialize, small_table
+from marksdue.runtime import collect_small, materialize_by, small_table
 
 LINE_KEY = ["snapshot_date", "teacher_area", "teacher"]
+# A summary of up to this many lines is sorted without a shuffle.
+LINES_PER_TASK = 500_000
 
 
 class Month(NamedTuple):
@@ -25,19 +27,15 @@ class Crosstab:
     """Monthly counts pivoted for all snapshots at once.
 
     Each snapshot has the months that occur in it, so no one ``pivot`` fits them all. A line
-    holds its counts as a map instead, and columns are picked from it per snapshot without another
-    shuffle.
+    holds its counts as a map instead, and columns are picked from it per snapshot. The lines
+    are stored by snapshot, so each summary reads only its own.
     """
 
     def __init__(self, counts: DataFrame):
         """``counts`` has the ``sessions`` per snapshot, area, teacher and ``month_end``."""
         by_month = F.map_from_entries(F.collect_list(F.struct("month_end", "sessions")))
-        self._lines = materialize(
-            counts.repartitionByRange(*LINE_KEY)
-            .groupBy(*LINE_KEY)
-            .agg(by_month.alias("by_month"))
-            .sortWithinPartitions(*LINE_KEY)
-        )
+        lines = counts.repartitionByRange(*LINE_KEY).groupBy(*LINE_KEY)
+        self._lines = materialize_by(lines.agg(by_month.alias("by_month")), "snapshot_date")
         observed = (
             self._lines.select("*", F.posexplode(F.map_keys("by_month")).alias("at", "month_end"))
             .groupBy("snapshot_date", "month_end")
@@ -53,13 +51,18 @@ class Crosstab:
     def wide(self, snapshot: date) -> DataFrame:
         """One snapshot as people read it: lines by area and teacher, the newest month first."""
         lines = self._lines.where(F.col("snapshot_date") == snapshot)
+        if self.line_counts[snapshot] <= LINES_PER_TASK:
+            lines = lines.coalesce(1).sortWithinPartitions(*LINE_KEY)
+        else:
+            lines = lines.orderBy(*LINE_KEY)
         columns = _month_columns(self.months.get(snapshot, []))
         return lines.selectExpr("teacher_area AS `Teacher Area`", "teacher AS Teacher", *columns)
 
     def stacked(self) -> DataFrame:
         """All snapshots below one another, with every month that any of them has."""
         months = {month for months in self.months.values() for month in months}
-        return self._lines.selectExpr(*LINE_KEY, *_month_columns(sorted(months, reverse=True)))
+        columns = _month_columns(sorted(months, reverse=True))
+        return self._lines.selectExpr(*LINE_KEY, *columns).orderBy(*LINE_KEY)
 
     def cells(self) -> DataFrame:
         """Every cell of every snapshot as a row, zeros included; ``month_no`` is its column."""

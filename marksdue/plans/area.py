@@ -191,18 +191,20 @@ class AreaReports:
         )
 
     def publish(self, folder: ReportFolder) -> None:
-        """Write the reports that passed. If one of them exists already, write none and fail."""
+        """Write the reports that passed, and log why the others are held back.
+
+        If one of them exists already, write none and fail.
+        """
+        for day, findings in self.findings.items():
+            if findings.faults:
+                log.warning("the area report of %s is held back: %s", day, findings.status)
         if self.passing:
             folder.publish(self.content())
 
 
 def record_statuses(reports: AreaReports, folder: ReportFolder) -> None:
     """Note in ``<folder>/_runs`` which runs were published and why the others were held back."""
-    statuses = {str(day): findings.status for day, findings in reports.findings.items()}
-    for day, status in statuses.items():
-        if status != Status.PUBLISHED:
-            log.warning("the area report of %s is held back: %s", day, status)
-    run_log(folder).add(statuses)
+    run_log(folder).add({str(day): findings.status for day, findings in reports.findings.items()})
 
 
 def run_log(folder: ReportFolder) -> Manifests:

@@ -19,7 +19,7 @@ from marksdue.operators.joins import (
     without_listed,
 )
 from marksdue.operators.ordering import number_rows
-from marksdue.runtime import concurrently
+from marksdue.runtime import concurrently, materialize
 from marksdue.schemas import POSTING, RAW_SESSION_KEY, STAFF_APPOINTMENT, TABLES, require_columns
 from marksdue.sources.tables import Runs, read_exports, read_table
 
@@ -120,7 +120,9 @@ def numbered_detail(exports: DataFrame, rules: CleaningRules) -> DataFrame:
     Excluded sessions are removed after the numbering, so that adding an exclusion leaves a gap
     and does not renumber the rest.
     """
-    posted = flag_excluded(posted_sessions(raw_sessions(exports), rules), rules)
+    # The spellings and the sort's sample each take a pass, and the exports should be read once.
+    sessions = materialize(taught(rules.runs.select(raw_sessions(exports))).drop("export_rows"))
+    posted = flag_excluded(posted_sessions(sessions, rules), rules)
     bad_date = F.col("class_date").isNotNull() & F.col("class_ts").isNull()
     narrow = posted.select(
         "snapshot_date", *DETAIL_FIELDS, "src_order", "excluded", bad_date.alias("bad_date")

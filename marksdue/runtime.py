@@ -62,6 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, as Parquet that is split by a column, so that a filter on it prunes."""
+    path = output_folder(rows.sparkSession, None, "staged")
+    rows.write.parquet(path, partitionBy=name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Roughly the memory that rows of numbers, dates and texts take up. Reads them once."""
     texts = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
@@ -100,7 +107,12 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
 
 def make_room(rows: DataFrame) -> DataFrame:
     """Share out rows that are about to multiply, which Spark would pack by their present size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_tasks(rows.sparkSession))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:

@@ -1,10 +1,13 @@
 """A folder of published reports, one per snapshot.
 
-    <root>/snapshot_date=2024-03-24/edition=<id>/table=01_Summary/part-*.parquet
-    <root>/snapshot_date=2024-03-24/edition=<id>/table=02_All_Area/part-*.parquet
+    <root>/snapshot_date=2024-03-24/table=01_Summary/part-*.parquet
+    <root>/snapshot_date=2024-03-24/table=02_All_Area/part-*.parquet
     <root>/snapshot_date=2024-03-24/_manifests/00000001.json
 
-In the format ``xlsx``, an edition holds ``report-00001.xlsx`` and so on in the place of tables.
+In the format ``xlsx``, a report holds ``report-00001.xlsx`` and so on in the place of tables.
+
+A report is completed in ``<root>/_unfinished`` and then renamed into place, and one that it
+replaces is kept in ``<root>/_replaced``. A snapshot's folder thus shows the current report only.
 """
 
 from collections.abc import Collection, Iterable
@@ -90,68 +93,86 @@ class ReportFolder:
         return files.select("snapshot_date", name, F.col("content").alias("file_bytes"))
 
     def publish(self, reports: Reports, replace: bool = False) -> None:
-        """Write all tables, empty buckets included, and then each report's manifest.
+        """Write each report's tables, empty buckets included, and its manifest; then show it.
 
-        With ``replace``, the new edition takes the place of an existing report as a whole, so no
-        bucket of the old one shows through. Without it, an existing report stops the job before
-        anything is written.
+        With ``replace``, it takes the place of an existing report as a whole, so no bucket of the
+        old one shows through. Without it, an existing report stops the job before anything is
+        written. So does a snapshot's folder that holds something other than a report.
         """
-        snapshots = list(reports.row_counts)
+        snapshots, files = list(reports.row_counts), FileSystem(self.spark, self.root)
         if not replace:
             self.require_absent(snapshots)
+        replaced = self.finished(snapshots)
+        for folder in (self._folder(day) for day in snapshots if day not in replaced):
+            if files.exists(folder):
+                raise ConfigurationError(f"{folder} is in the way, and holds no finished report")
         if not snapshots:
             return
         edition = new_edition()
+        draft, archive = (
+            ReportFolder(self.spark, f"{self.root}/{name}/{edition}", self.file_format)
+            for name in ("_unfinished", "_replaced")
+        )
+        draft._write(reports)
+        for day in snapshots:
+            if day in replaced:
+                files.rename(self._folder(day), archive._folder(day))
+            files.rename(draft._folder(day), self._folder(day))
+
+    def _write(self, reports: Reports) -> None:
         if self.file_format == WORKBOOKS:
-            self._write_workbooks(reports, edition)
+            self._write_workbooks(reports)
         else:
-            self._write_datasets(reports, edition)
-        finish = partial(self._finish, reports, edition)
-        concurrently(self.spark, [partial(finish, day) for day in snapshots])
+            self._write_datasets(reports)
+        manifests = [partial(self._finish, reports, day) for day in reports.row_counts]
+        concurrently(self.spark, manifests)
 
-    def _write_workbooks(self, reports: Reports, edition: str) -> None:
-        pattern = f"snapshot_date=%s/edition={edition}/report-%05d.xlsx"
+    def _write_workbooks(self, reports: Reports) -> None:
+        pattern = "snapshot_date=%s/report-%05d.xlsx"
         place = F.format_string(pattern, F.col("snapshot_date").cast("string"), "volume")
         write_files(report_workbooks(reports).withColumn("place", place), self.root)
 
-    def _write_datasets(self, reports: Reports, edition: str) -> None:
+    def _write_datasets(self, reports: Reports) -> None:
         # The writes run side by side and must not race to create their common parent.
         files = FileSystem(self.spark, self.root)
         for day in reports.row_counts:
-            files.make_folder(f"{self._folder(day)}/edition={edition}")
-        one_by_one = [
-            partial(self._write_table, reports, edition, day, table)
-            for day, counts in reports.row_counts.items()
-            for table in reports.tables
-            if table == SUMMARY or not counts[table]
-        ]
-        concurrently(self.spark, [partial(self._write_detail, reports, edition), *one_by_one])
+            files.make_folder(self._folder(day))
+        writes = [partial(write, reports) for write in (self._write_detail, self._write_empty)]
+        writes += [partial(self._write_summary, reports, day) for day in reports.row_counts]
+        concurrently(self.spark, writes)
 
-    def _write_detail(self, reports: Reports, edition: str) -> None:
+    def _write_detail(self, reports: Reports) -> None:
         """Write every snapshot's full table and buckets in one pass and without a shuffle.
 
         The detail lies in sorted ranges, so a large bucket is written by many tasks.
         """
-        levels = ["snapshot_date", "edition", "table"]
-        rows = reports.fan_out(reports.detail).withColumn("edition", F.lit(edition))
-        in_order = rows.sortWithinPartitions(*levels, reports.numbered_by)
-        self._writer(in_order).save(self.root, mode="append", partitionBy=levels)
-
-    def _write_table(self, reports: Reports, edition: str, snapshot: date, table: str) -> None:
-        """Write a summary, or a detail table that has headers but no rows."""
-        if table == SUMMARY:
-            rows = reports.summary(snapshot)
-        else:
-            rows = reports.detail.drop(*PLACEMENT).limit(0)
-        self._writer(rows).save(f"{self._folder(snapshot)}/{self._place(reports, edition, table)}")
+        levels = ["snapshot_date", "table"]
+        rows = reports.fan_out(reports.detail).sortWithinPartitions(*levels, reports.numbered_by)
+        self._writer(rows).save(self.root, mode="append", partitionBy=levels)
+
+    def _write_empty(self, reports: Reports) -> None:
+        """Write the detail tables that have headers but no rows. All but one are mere copies."""
+        paths = [
+            self._path(reports, day, table)
+            for day, counts in reports.row_counts.items()
+            for table in reports.tables
+            if table != SUMMARY and not counts[table]
+        ]
+        if paths:
+            self._writer(reports.detail.drop(*PLACEMENT).limit(0)).save(paths[0])
+            copy = FileSystem(self.spark, self.root).copy
+            concurrently(self.spark, [partial(copy, paths[0], path) for path in paths[1:]])
 
-    def _finish(self, reports: Reports, edition: str, snapshot: date) -> None:
+    def _write_summary(self, reports: Reports, snapshot: date) -> None:
+        self._writer(reports.summary(snapshot)).save(self._path(reports, snapshot, SUMMARY))
+
+    def _finish(self, reports: Reports, snapshot: date) -> None:
         tables = [
             {
                 "position": position,
                 "name": table,
                 "rows": reports.row_counts[snapshot][table],
-                "path": self._place(reports, edition, table),
+                "path": self._place(reports, table),
             }
             for position, table in enumerate(reports.tables, 1)
         ]
@@ -175,10 +196,11 @@ class ReportFolder:
     def _folder(self, snapshot: date) -> str:
         return f"{self.root}/snapshot_date={snapshot}"
 
-    def _place(self, reports: Reports, edition: str, table: str) -> str:
-        if self.file_format == WORKBOOKS:
-            return f"edition={edition}"
-        return f"edition={edition}/table={reports.folder_name(table)}"
+    def _place(self, reports: Reports, table: str) -> str:
+        return "." if self.file_format == WORKBOOKS else f"table={reports.folder_name(table)}"
+
+    def _path(self, reports: Reports, snapshot: date, table: str) -> str:
+        return f"{self._folder(snapshot)}/{self._place(reports, table)}"
 
     def _reader(self) -> DataFrameReader:
         if self.file_format == WORKBOOKS:

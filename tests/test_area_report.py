@@ -12,6 +12,7 @@ from marksdue.plans.summary import monthly_backlog, stored_crosstab
 from marksdue.sinks.manifests import Manifests
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sources.tables import read_exports
+from marksdue.steps.counting import pivot_months
 from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, TODAY, numbered, row
 from tests.support import Stopped, files_under, stopping, tuples
 
@@ -74,7 +75,9 @@ def test_a_failed_check_names_the_cause_and_writes_nothing(spark, tables, out, f
     "run, complaint",
     [({"snapshot": LAST_WEEK}, "no export rows"), ({"roster_month": "2020-01"}, "no roster")],
 )
-def test_absent_input_is_named(spark, tables, out, run, complaint):
+def test_absent_input_is_named(spark, tables, out, caplog, run, complaint):
+    area_report(spark, tables(), out, **run)
+    assert "is held back: no_" in caplog.text
     with pytest.raises(NoInputError, match=complaint):
         area_report(spark, tables(), out, strict=True, **run)
 
@@ -117,6 +120,20 @@ def test_the_cross_tab_is_written_in_order_and_can_be_written_again(spark, table
     assert cells.count() == 16
 
 
+def test_stacked_summaries_share_their_months_with_the_newest_first(spark, tables):
+    rows = numbered(*EXAMPLE_ROWS, row("ada lane", "2023-12-31", snapshot_date=LAST_WEEK))
+    runs = [(LAST_WEEK, MONTH), (TODAY, MONTH)]
+    stacked = pivot_months(spark, tables(raw_export=rows, report_runs=runs))
+    assert stacked.columns[3:] == ["Apr 2024", "Mar 2024", "Feb 2024", "Dec 2023", "Mar 2023"]
+    assert tuples(stacked) == [
+        (LAST_WEEK, "JKT 1", "Ada Lane", 0, 0, 0, 1, 0),
+        (TODAY, "BDG", "Dee Fox", 1, 0, 0, 0, 0),
+        (TODAY, "JKT 1", "Ada Lane", 0, 2, 0, 0, 0),
+        (TODAY, "SBY", "Bo O'Hara-King", 0, 0, 1, 0, 0),
+        (TODAY, "Shared Account", "Cam Diaz", 0, 0, 0, 0, 1),
+    ]
+
+
 def test_a_backfill_goes_past_failures_and_resumes_after_a_stop(spark, tables, out):
     failing, unexported = date(2024, 3, 10), date(2024, 3, 3)
     earlier = [row("ada lane", snapshot_date=LAST_WEEK), row("Fay Hill", snapshot_date=failing)]
@@ -129,7 +146,7 @@ def test_a_backfill_goes_past_failures_and_resumes_after_a_stop(spark, tables, o
 
     with stopping(Manifests, "add"), pytest.raises(Stopped):
         area_report_backfill(spark, data_dir, out)
-    assert files_under(f"{out}/snapshot_date={TODAY}")
+    assert files_under(f"{out}/_unfinished") and not Path(f"{out}/snapshot_date={TODAY}").exists()
     assert list(folder.finished(days)) == [LAST_WEEK]
 
     resumed = tuples(area_report_backfill(spark, data_dir, out))

@@ -1,16 +1,18 @@
 """The branch report on the worked example."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from marksdue.errors import NoInputError, SchemaError
+from marksdue.errors import ConfigurationError, NoInputError, SchemaError
 from marksdue.operators.routing import Routes
 from marksdue.plans.branch import branch_detail, branch_report, publish_branch_reports
 from marksdue.sinks.manifests import Manifests
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sources.tables import read_tables
 from tests.samples import AWKWARD_VALUES, EXAMPLE_ROWS, LAST_WEEK, TODAY, numbered, row
-from tests.support import Stopped, stopping, tuples
+from tests.support import Stopped, files_under, lay_out, stopping, tuples
 
 SESSION_HEADERS = ["Teacher", "Class Type", "Date", "Start Time", "Level / Unit"]
 
@@ -56,6 +58,17 @@ def test_a_new_report_replaces_the_old_one_wholly_or_not_at_all(spark, tables, o
     with pytest.raises(NoInputError):
         folder.read(TODAY, "NQ")
     assert folder.read(LAST_WEEK, "NQ").count() == 1
+    plain = spark.read.parquet(out).where(F.col("snapshot_date") == TODAY)
+    assert sorted(tuples(plain, "table")) == [("01_All_Center",), ("02_Web",), ("03_Summary",)]
+    assert list(Path(out).glob(f"_replaced/*/snapshot_date={TODAY}/table=02_NQ/*.parquet"))
+
+
+def test_a_folder_that_holds_no_report_is_never_replaced(spark, tables, out):
+    lay_out(Path(out), {f"snapshot_date={TODAY}/mine.txt": "kept"})
+    before = files_under(out)
+    with pytest.raises(ConfigurationError, match="in the way"):
+        branch_report(spark, tables(), out)
+    assert files_under(out) == before
 
 
 def test_any_text_survives_a_report_in_csv(spark, tables, out):

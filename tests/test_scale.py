@@ -1,7 +1,9 @@
 """What the plans must do to hold up on large data: read little, and share a hot key out."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from marksdue.history.calendar import Calendar
 from marksdue.history.listings import listings, tracked_sessions
 from marksdue.history.roster import posting_at_class_time
 from marksdue.models.clearance import session_features
+from marksdue.operators.crosstab import Crosstab
 from marksdue.operators.joins import flag_listed, without_listed
 from marksdue.plans.branch import branch_rows
 from marksdue.plans.detail import (
@@ -131,6 +134,17 @@ def test_a_report_opens_only_its_own_partition_of_the_exports(spark, tables, out
     assert tuples(detail, "snapshot_date", "teacher") == [(TODAY, "Ada Lane")]
 
 
+def test_each_of_many_summaries_reads_only_its_own_lines(spark):
+    counts = [(TODAY - timedelta(ago), "SBY", "Ada", TODAY, ago + 1) for ago in range(100)]
+    key = "snapshot_date date, teacher_area string, teacher string, month_end date"
+    summary = Crosstab(runtime.small_table(spark, counts, f"{key}, sessions bigint")).wide(TODAY)
+    others = [file for file in summary.inputFiles() if f"={TODAY}/" not in file]
+    for file in others:
+        # Made-up damage, which would fail the job if the file were opened.
+        Path(urlparse(file).path).write_text("not Parquet")
+    assert len(others) == 99 and tuples(summary) == [("SBY", "Ada", 1)]
+
+
 def test_csv_files_are_parsed_without_python_or_a_shuffle(spark, small):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 50}):
         plan = executed_plan(parse_csv_exports(read_table(spark, small, "export_files")))
