@@ -5,4 +5,11 @@ The library has two layers. Transformations take and return DataFrames. Jobs tak
 that also write accept ``out``, which defaults to a new folder in the shared checkpoint directory.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -26,6 +26,9 @@ OPTION_HELP = {
     "export_name": "the name that the four exports are downloaded under, without its extension",
     "name_header": "the header under which the rosters list the teachers",
     "date_format": "how the exports write dates if not as yyyy-MM-dd, such as 'd MMM yyyy'",
+    "date_formats": "the date formats to choose from, separated by |",
+    "source": "csv or workbook",
+    "hide_every_days": "learn from the sessions of one day in so many",
     "lookback_days": "the age in days up to which the summary counts a class",
     "every": "keep running, and look for new files every so many seconds",
     "threshold": "the least similarity of a pair, from 0 to 1",
@@ -34,7 +37,7 @@ OPTION_HELP = {
     "bucket": "a table of the area report",
 }
 # Whoever runs a report by hand or on a schedule needs a failed check to fail the command.
-_ALWAYS = {"strict": True}
+_ALWAYS = {"strict": True, "header_gate": True}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,6 +1,7 @@
 """Both reports straight from delivered files, without loading them into a table first.
 
 Each job takes the files from their table in ``data_dir``, or from ``folders`` on disk if given.
+With ``header_gate``, exports that lack a header stop the job before anything is written.
 """
 
 from datetime import date
@@ -16,6 +17,7 @@ from marksdue.plans.area import AreaReports, AreaRules, record_statuses
 from marksdue.plans.branch import branch_detail, feed_sessions, publish_branch_reports
 from marksdue.plans.detail import DETAIL_COLUMNS, raw_sessions
 from marksdue.plans.ingest import record_damaged
+from marksdue.quality.headers import require_headers
 from marksdue.runtime import concurrently, materialize, output_folder
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.tables import StoredTable
@@ -77,13 +79,17 @@ def area_report_from_files(
     snapshot: date | None = None,
     roster_month: str | None = None,
     date_format: str | None = None,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Publish area reports from CSV exports, and return the summaries' filled cells.
 
     It builds every listed run, or just that of ``snapshot``, and then fails if that is held back.
     """
     runs = Runs.choose(spark, data_dir, snapshot, roster_month)
-    lines = parse_csv_exports(runs.select(read_delivered(spark, data_dir, "export_files", folders)))
+    files = runs.select(read_delivered(spark, data_dir, "export_files", folders))
+    if header_gate:
+        require_headers(files)
+    lines = parse_csv_exports(files)
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"), file_format)
     sessions, rules = concurrently(
         spark,
@@ -110,6 +116,7 @@ def area_report_from_workbooks(
     roster_month: str | None = None,
     date_format: str | None = None,
     name_header: str = NAME_HEADER,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Publish area reports from export and roster workbooks, and return the detail.
 
@@ -118,11 +125,13 @@ def area_report_from_workbooks(
     roster only leaves its teachers without an area.
     """
     runs = Runs.choose(spark, data_dir, snapshot, roster_month)
-    export_files = runs.select(read_delivered(spark, data_dir, "export_workbooks", folders))
+    files = runs.select(read_delivered(spark, data_dir, "export_workbooks", folders))
+    if header_gate:
+        require_headers(files)
     roster_files = read_delivered(spark, data_dir, "roster_workbooks", roster_folders)
     folder = ReportFolder(spark, output_folder(spark, out, "area-reports"), file_format)
     parsers = [
-        partial(parse_export_workbooks, export_files),
+        partial(parse_export_workbooks, files),
         partial(parse_roster_workbooks, roster_files, name_header),
     ]
     exports, rosters = concurrently(spark, parsers)
@@ -143,9 +152,12 @@ def branch_report_from_files(
     file_format: str = "parquet",
     snapshot: date | None = None,
     export_name: str = EXPORT_NAME,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Publish branch reports from the four CSV files of each folder, and return their summaries."""
     files = read_delivered(spark, data_dir, "export_files", folders, snapshot)
+    if header_gate:
+        require_headers(files)
     folder = ReportFolder(spark, output_folder(spark, out, "branch-reports"), file_format)
     incomplete = incomplete_folders(files, expected_files("csv", export_name))
     skipped_folders(spark, folder.root).replace(incomplete)
@@ -162,12 +174,15 @@ def branch_report_from_workbooks(
     snapshot: date | None = None,
     export_name: str = EXPORT_NAME,
     extension: str = "xlsx",
+    header_gate: bool = False,
 ) -> DataFrame:
     """Publish branch reports from the four workbooks of each folder, and return their summaries.
 
     A folder in which one of them is missing or damaged is left out whole, and listed.
     """
     files = read_delivered(spark, data_dir, "export_workbooks", folders, snapshot)
+    if header_gate:
+        require_headers(files)
     folder = ReportFolder(spark, output_folder(spark, out, "branch-reports"), file_format)
     expected = expected_files(extension, export_name)
     decoded = parse_export_workbooks(filter_in(files, "file_name", expected), "file_name")

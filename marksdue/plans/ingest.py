@@ -2,7 +2,7 @@
 
 Each job takes the files from their table in ``data_dir``, or from ``folders`` on disk if given.
 A table that is loaded into ``<data_dir>/raw_export`` or ``<data_dir>/roster`` is the input of that
-name for the other jobs.
+name for the other jobs. With ``header_gate``, exports that lack a header stop the job at once.
 """
 
 import logging
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marksdue.catalog import job
 from marksdue.errors import NoInputError
 from marksdue.operators.ordering import number_rows
+from marksdue.plans.dates import with_iso_dates
+from marksdue.quality.headers import require_headers
 from marksdue.runtime import materialize, output_folder
 from marksdue.schemas import TABLES
 from marksdue.sinks.tables import StoredTable
@@ -98,9 +100,12 @@ def ingest_export_files(
     out: str | None = None,
     folders: str | None = None,
     snapshot: date | None = None,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Load CSV exports of any layout into one table split by snapshot date, and return it."""
     files = read_delivered(spark, data_dir, "export_files", folders, snapshot)
+    if header_gate:
+        require_headers(files)
     return load_csv_exports(files, output_folder(spark, out, "exports")).read()
 
 
@@ -111,9 +116,12 @@ def ingest_export_workbooks(
     out: str | None = None,
     folders: str | None = None,
     snapshot: date | None = None,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Load export workbooks into one table split by snapshot date, and return it."""
     files = read_delivered(spark, data_dir, "export_workbooks", folders, snapshot)
+    if header_gate:
+        require_headers(files)
     return load_export_workbooks(files, output_folder(spark, out, "exports")).read()
 
 
@@ -140,13 +148,17 @@ def raw_export_from_files(
     folders: str | None = None,
     snapshot: date | None = None,
     export_name: str = EXPORT_NAME,
+    date_format: str | None = None,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Load CSV exports into ``raw_export``, which most other jobs start from, and return it."""
     files = read_delivered(spark, data_dir, "export_files", folders, snapshot)
+    if header_gate:
+        require_headers(files)
     dates, folder = delivered_dates(files), output_folder(spark, out, "raw-export")
     # Sorting reads its input twice, and the files should be parsed only once.
     lines = materialize(parse_csv_exports(files, "file_name"))
-    return load_raw_export(lines, dates, folder, export_name).read()
+    return load_raw_export(with_iso_dates(lines, date_format), dates, folder, export_name).read()
 
 
 @job
@@ -157,10 +169,15 @@ def raw_export_from_workbooks(
     folders: str | None = None,
     snapshot: date | None = None,
     export_name: str = EXPORT_NAME,
+    date_format: str | None = None,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Load export workbooks into ``raw_export``, listing the damaged ones, and return it."""
     files = read_delivered(spark, data_dir, "export_workbooks", folders, snapshot)
+    if header_gate:
+        require_headers(files)
     dates, folder = delivered_dates(files), output_folder(spark, out, "raw-export")
     decoded = parse_export_workbooks(files, "file_name")
     record_damaged(decoded.damaged, folder)
-    return load_raw_export(decoded.rows, dates, folder, export_name).read()
+    lines = with_iso_dates(decoded.rows, date_format)
+    return load_raw_export(lines, dates, folder, export_name).read()

@@ -25,12 +25,15 @@ class Manifests:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._root = folder
-        self._folder = f"{folder}/_manifests"
+        self.folder = f"{folder}/_manifests"
         self._files = FileSystem(spark, folder)
 
     def latest(self) -> dict | None:
         """The manifest in force, or ``None`` if nothing has been completed here."""
-        number = self._last_number()
+        return self.numbered(self._last_number())
+
+    def numbered(self, number: int) -> dict | None:
+        """The manifest of one change. They count from 1, and 0 stands for the time before any."""
         return json.loads(self._files.read_text(self._path(number))) if number else None
 
     def add(self, manifest: dict) -> None:
@@ -45,8 +48,8 @@ class Manifests:
         return [f"{self._root}/{name}" for name in editions if name not in in_force]
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+        return f"{self.folder}/{number:08d}.json"
 
     def _last_number(self) -> int:
-        found = (re.fullmatch(r"(\d+)\.json", name) for name in self._files.names(self._folder))
+        found = (re.fullmatch(r"(\d+)\.json", name) for name in self._files.names(self.folder))
         return max((int(match[1]) for match in found if match), default=0)

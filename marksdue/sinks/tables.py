@@ -38,9 +38,13 @@ class StoredTable:
         manifest = self._manifests.latest()
         if manifest is None:
             raise NoInputError(f"no table has been written to {self.path}")
-        reader = self.spark.read.schema(manifest["schema"]).option("basePath", self.path)
-        folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
-        return reader.parquet(*folders).select(manifest["columns"])
+        return self._read(manifest, manifest["folders"])
+
+    def read_changes(self, first: int, last: int) -> DataFrame:
+        """The rows that the changes with these numbers wrote, less those that they replaced."""
+        manifest = self._manifests.numbered(last)
+        earlier = set((self._manifests.numbered(first - 1) or {}).get("folders", []))
+        return self._read(manifest, [name for name in manifest["folders"] if name not in earlier])
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
@@ -66,6 +70,11 @@ class StoredTable:
             rows = join_lookup(stored, changes, keys, "left_anti").unionByName(changes)
         self.replace_splits(rows.repartitionByRange(self.split_by, *keys), touched, **notes)
 
+    def _read(self, manifest: dict, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(manifest["schema"]).option("basePath", self.path)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(manifest["columns"])
+
     def _commit(self, rows: DataFrame, notes: dict, keep: Callable[[str], bool]) -> None:
         edition = f"edition={new_edition()}"
         target = f"{self.path}/{edition}"

@@ -2,16 +2,11 @@
 
 import io
 import re
-import sys
 import zipfile
 from collections.abc import Iterable, Mapping
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# The tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Namespaces and media types of the Office Open XML standard.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -21,7 +16,9 @@ _PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+xml
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 # Cell style 0 is plain, and style 1 shows a number as a date.
 _STYLES = (
-    f'<styleSheet xmlns="{_MAIN}"><fonts><font/></fonts><fills><fill/></fills>'
+    f'<styleSheet xmlns="{_MAIN}"><fonts><font/></fonts><fills>'
+    '<fill><patternFill patternType="none"/></fill>'
+    '<fill><patternFill patternType="gray125"/></fill></fills>'
     "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
     '<cellXfs><xf/><xf numFmtId="15" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )

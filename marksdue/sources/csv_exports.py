@@ -69,6 +69,13 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def csv_headers(files: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``header`` cells of each export. The lines below are not parsed."""
+    header = F.regexp_extract("file_text", rf"^{_RECORD}{_RECORD}", 2)
+    records = files.where(is_export()).select("file_id", evaluated_once(header).alias("record"))
+    return records.select("file_id", cells(F.col("record")).alias("header"))
+
+
 def align_headers(files: DataFrame) -> DataFrame:
     """Split the files and add ``positions``: where each export column stands, -1 if nowhere.
 

@@ -1,8 +1,8 @@
 """Folders of downloaded files, read into the same shape as the tables of delivered files.
 
 Exports lie in ``<root>/<site id>/<yyyy-MM-dd>/`` and rosters in ``<root>/<site id>/``. A chain
-with one site may leave the site folder out, and is then site 0. Spark does not see files of zero
-bytes, so they count as missing.
+with one site may leave the site folder out, and is then site 0. A file of zero bytes, which is what
+a failed download often leaves, is a file like any other.
 """
 
 import re
@@ -15,13 +15,13 @@ from marksdue.errors import NoInputError
 from marksdue.filesystem import FileSystem
 from marksdue.functions.values import fill_default
 from marksdue.operators.filters import filter_equal
-from marksdue.sources.streams import file_stream
+from marksdue.runtime import materialize, small_table
+from marksdue.sources.streams import BINARY_FILE, file_stream
 from marksdue.sources.tables import read_table
 
 # What the name of every export starts with.
 EXPORT_PREFIX = "Pending"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 _SITE = r"(?s)\A(?:([0-9]{1,18})/)?"
 _DATED_FILE = _SITE + r"([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)\z"
@@ -98,10 +98,20 @@ def _files(spark: SparkSession, root: str, pattern: str, as_stream: bool = False
     system = FileSystem(spark, root)
     if not system.is_folder(root):
         raise NoInputError(f"there is no folder {root}")
-    reader = file_stream(spark, _BINARY_FILE) if as_stream else spark.read
-    files = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    # A plus in a path stands for itself, whereas url_decode takes it for a space.
-    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     base = re.sub(_SCHEME_AND_HOST, "", system.absolute(root)).rstrip("/")
-    place = F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2))
-    return files.select(place.alias("place"), "content")
+
+    def place(uri: str) -> Column:
+        # A plus in a path stands for itself, whereas url_decode takes it for a space.
+        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        path = F.regexp_replace(path, _SCHEME_AND_HOST, "")
+        return F.substr(path, F.lit(len(base) + 2)).alias("place")
+
+    reader = file_stream(spark, BINARY_FILE) if as_stream else spark.read
+    scan = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = scan.select(place("_metadata.file_path"), "content")
+    if as_stream:
+        return files
+    # A scan passes over files of zero bytes, but the listing that Spark keeps for it has them.
+    listed = small_table(spark, zip(scan.inputFiles()), "uri string").select(place("uri"))
+    empty = materialize(listed.join(files.select("place").hint("merge"), "place", "left_anti"))
+    return files if empty.isEmpty() else files.union(empty.withColumn("content", F.lit(b"")))

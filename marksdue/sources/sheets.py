@@ -3,12 +3,13 @@
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marksdue.errors import SchemaError
+from marksdue.errors import ConfigurationError, SchemaError
 from marksdue.runtime import materialize, spread
 from marksdue.sources import xlsx
 
@@ -31,7 +32,12 @@ def decode_workbooks(files: DataFrame, layout: xlsx.SheetLayout, types: dict[str
     schema = StructType(keys.schema.fields + added.fields)
     decode = partial(xlsx.decode, layout, to_arrow_schema(schema))
     workbooks = spread(files.select(*keys.columns, "file_bytes"), *keys.columns)
-    decoded = materialize(workbooks.mapInArrow(decode, schema))
+    try:
+        decoded = materialize(workbooks.mapInArrow(decode, schema))
+    except PythonException as error:
+        if xlsx.NEEDS_XLRD in str(error):
+            raise ConfigurationError(xlsx.NEEDS_XLRD) from error
+        raise
     return Decoded(
         rows=decoded.where(F.col("reason").isNull()).drop("reason"),
         damaged=decoded.where(F.col("reason").isNotNull()).select(*keys.columns, "reason"),

@@ -1,15 +1,59 @@
 """The input tables and download folders as streams of their files, present and future."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from marksdue.errors import NoInputError
 from marksdue.filesystem import FileSystem
-from marksdue.schemas import declared_schema
+from marksdue.schemas import TABLES, declared_schema
+from marksdue.sinks.manifests import Manifests
+from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import table_path
 
 BYTES_PER_BATCH = 256 * 2**30
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """Rows that arrive over time, batch by batch of a ``stream``."""
+
+    stream: DataFrame
+
+    def select(self, columns: Sequence[str]) -> "Arrivals":
+        """Read only these columns. Spark cannot see which ones batch code will use."""
+        return Arrivals(self.stream.select(*columns))
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch of the stream brings."""
+        return batch
+
+
+@dataclass(frozen=True)
+class Loads(Arrivals):
+    """The rows of a loaded table. The ``stream`` is of its manifests, so no unfinished load shows.
+
+    A date that is loaded again arrives again in full, and what has arrived is never taken back.
+    """
+
+    table: StoredTable
+    columns: Sequence[str]
+
+    def select(self, columns: Sequence[str]) -> "Loads":
+        """Read only these columns."""
+        return replace(self, columns=columns)
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        """The rows of the loads whose manifests are in the batch."""
+        number = F.regexp_extract("path", r"([0-9]+)\.json\z", 1).cast("int")
+        first, last = batch.agg(F.min(number), F.max(number)).first()
+        rows = self.table.read_changes(first, last) if first else self.table.read().limit(0)
+        return rows.select(*self.columns)
 
 
 def file_stream(
@@ -23,13 +67,18 @@ def file_stream(
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH
-) -> DataFrame:
-    """An input table as a stream with its declared schema."""
+) -> Arrivals:
+    """Follow the files of an input table, or else the loads of the loaded table of that name."""
     path = table_path(data_dir, name)
     files = FileSystem(spark, path)
     if not files.exists(path):
-        raise NoInputError(f"a stream follows the files of {path}, which does not exist")
+        table = StoredTable(spark, f"{data_dir}/{name}")
+        if not table.exists():
+            raise NoInputError(f"{data_dir} has no table {name} that a stream could follow")
+        reader = file_stream(spark, BINARY_FILE, None).option("pathGlobFilter", "*.json")
+        manifests = reader.load(Manifests(spark, table.path).folder, "binaryFile")
+        return Loads(manifests.select("path"), table, list(TABLES[name]))
     if not files.is_folder(path):
         # A file source takes a folder or a pattern, but not the plain name of one file.
         path = table_path(data_dir, f"{{{name}}}")
-    return file_stream(spark, declared_schema(name), bytes_per_batch).parquet(path)
+    return Arrivals(file_stream(spark, declared_schema(name), bytes_per_batch).parquet(path))

@@ -29,6 +29,14 @@ def parse_export_workbooks(files: DataFrame, *carried: str) -> Decoded:
     return decoded._replace(rows=decoded.rows.select(*LINE, *EXPORT_COLUMNS, *carried))
 
 
+def workbook_headers(files: DataFrame) -> DataFrame:
+    """The ``file_id`` and known ``header`` cells of each export that is sound and has a header."""
+    layout = xlsx.HeaderLayout(EXPORT_LAYOUT.columns, EXPORT_LAYOUT.header_row)
+    exports = files.where(is_export()).select("file_id", "file_bytes")
+    decoded = decode_workbooks(exports, layout, dict.fromkeys(EXPORT_COLUMNS, "string"))
+    return decoded.rows.select("file_id", F.array_compact(F.array(EXPORT_COLUMNS)).alias("header"))
+
+
 def parse_roster_workbooks(files: DataFrame, name_header: str = NAME_HEADER) -> Decoded:
     """The lines of every sheet that is named for a month."""
     headers = [name_header if name == "roster_name" else name for name in _ROSTER_TYPES]

@@ -3,7 +3,6 @@
 import io
 import posixpath
 import re
-import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -12,15 +11,12 @@ from datetime import date, timedelta
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# The tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The day that spreadsheets count dates from.
 SERIAL_EPOCH = date(1899, 12, 30)
 # The first bytes of a workbook in the older binary format.
 XLS_SIGNATURE = b"\xd0\xcf\x11\xe0"
+NEEDS_XLRD = "there are .xls workbooks, so the package xlrd must be installed on the executors"
 ROWS_PER_BATCH = 10_000
 
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
@@ -112,12 +108,14 @@ class Workbook:
 
 
 class BinaryWorkbook:
-    """An ``.xls`` workbook. Without the optional package ``xlrd`` it counts as damaged."""
+    """An ``.xls`` workbook. It needs the optional package ``xlrd``, whose lack is no damage."""
 
     def __init__(self, content: bytes):
         try:
             import xlrd
-
+        except ImportError as error:
+            raise ImportError(NEEDS_XLRD) from error
+        try:
             book = xlrd.open_workbook(file_contents=content, logfile=io.StringIO())
         except Exception as error:
             # What xlrd raises for a broken file has no narrower base class.
@@ -202,6 +200,16 @@ class SheetLayout:
         return [(leftmost.get(header), read) for header, read in self.columns.items()]
 
 
+class HeaderLayout(SheetLayout):
+    """Takes one line from a sheet that has a header: each wanted header that it has, else null."""
+
+    def _values(self, workbook: Workbook | BinaryWorkbook, sheet: str) -> Iterator[list]:
+        # The sheet is read to its end, where damage may yet show.
+        for row_no, cells in workbook.rows(sheet):
+            if row_no == self.header_row:
+                yield [header if header in cells.values() else None for header in self.columns]
+
+
 def decode(
     layout: SheetLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

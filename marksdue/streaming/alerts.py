@@ -12,7 +12,7 @@ from marksdue.history.listings import distinct_listings
 from marksdue.operators.joins import join_roster, with_clean_names
 from marksdue.plans.detail import taught
 from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
-from marksdue.sources.streams import stream_table
+from marksdue.sources.streams import Arrivals, stream_table
 from marksdue.sources.tables import Runs, read_table, read_tables
 from marksdue.streaming.job import StreamJob
 
@@ -20,7 +20,7 @@ from marksdue.streaming.job import StreamJob
 ESCALATIONS = {2: "remind", 4: "warn", 8: "escalate"}
 
 
-def announce_sessions(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
+def announce_sessions(stream: StreamJob, exports: Arrivals, aliases: DataFrame) -> DataFrame:
     """Append each tracked session when it first arrives; return all announced so far."""
     sessions = partial(distinct_listings, aliases=aliases)
     new = stream.condense(exports, RAW_SESSION_KEY, sessions).dropDuplicates()
@@ -28,7 +28,7 @@ def announce_sessions(stream: StreamJob, exports: DataFrame, aliases: DataFrame)
 
 
 def alert_unmapped(
-    stream: StreamJob, exports: DataFrame, aliases: DataFrame, roster: DataFrame, runs: Runs
+    stream: StreamJob, exports: Arrivals, aliases: DataFrame, roster: DataFrame, runs: Runs
 ) -> DataFrame:
     """Append one alert per roster month and teacher without an area; return all raised so far."""
 
@@ -47,7 +47,7 @@ def alert_unmapped(
     return stream.append(raised.dropDuplicates())
 
 
-def escalate(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
+def escalate(stream: StreamJob, exports: Arrivals, aliases: DataFrame) -> DataFrame:
     """Append a row whenever a session reaches one of ``ESCALATIONS``; return all of them so far."""
 
     def overdue(batch: DataFrame) -> DataFrame:

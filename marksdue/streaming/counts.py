@@ -9,7 +9,7 @@ from marksdue.operators.grouping import count_by
 from marksdue.plans.detail import CleaningRules, detail_rows
 from marksdue.plans.summary import CELL_KEY, summary_counts
 from marksdue.schemas import RAW_SESSION_KEY
-from marksdue.sources.streams import stream_table
+from marksdue.sources.streams import Arrivals, stream_table
 from marksdue.sources.tables import read_table
 from marksdue.streaming.job import StreamJob
 
@@ -17,7 +17,7 @@ WINDOW_WEEKS = 4
 
 
 def maintain_summary(
-    stream: StreamJob, exports: DataFrame, rules: CleaningRules, excluded_teachers: DataFrame | None
+    stream: StreamJob, exports: Arrivals, rules: CleaningRules, excluded_teachers: DataFrame | None
 ) -> DataFrame:
     """Keep the filled cells of every run's summary equal to the rows so far; return them."""
 
@@ -33,7 +33,7 @@ def maintain_summary(
     return stream.upsert(cells, CELL_KEY)
 
 
-def maintain_windows(stream: StreamJob, exports: DataFrame, aliases: DataFrame) -> DataFrame:
+def maintain_windows(stream: StreamJob, exports: Arrivals, aliases: DataFrame) -> DataFrame:
     """Keep the sessions per center in windows of class time that start every Monday; return them.
 
     The windows are worked out on dates, as Spark's ``window`` would move with the time zone.

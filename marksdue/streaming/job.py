@@ -8,13 +8,15 @@ from contextlib import ExitStack
 from functools import partial
 from itertools import cycle
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from marksdue.errors import MarksDueError
 from marksdue.filesystem import FileSystem
 from marksdue.runtime import output_folder, small_table
 from marksdue.sinks.tables import StoredTable
-from marksdue.sources.streams import file_stream
+from marksdue.sources.streams import Arrivals, file_stream
 
 BatchStep = Callable[[DataFrame], DataFrame]
 
@@ -46,22 +48,21 @@ class StreamJob:
         self.result_path = f"{self.folder}/result"
         self._waiting: dict[str, DataStreamWriter] = {}
 
-    def condense(self, stream: DataFrame, columns: Sequence[str], reduce: BatchStep) -> DataFrame:
+    def condense(self, source: Arrivals, columns: Sequence[str], reduce: BatchStep) -> DataFrame:
         """Reduce the ``columns`` of each batch with ordinary batch code, and stream the result on.
 
         A stateful query can neither split a skewed join nor combine rows before it deduplicates.
         Grouping and joining therefore happen here, and only their small result meets the state.
-        Spark cannot see which columns batch code uses, and would read them all if not told.
         A replayed batch is passed on twice, so the next step must drop duplicates.
         """
-        stream, staged = stream.select(*columns), f"{self.folder}/condensed"
+        source, staged = source.select(columns), f"{self.folder}/condensed"
 
         def stage(batch: DataFrame, _: int) -> None:
-            reduce(batch).write.parquet(staged, mode="append")
+            reduce(source.rows(batch)).write.parquet(staged, mode="append")
 
-        self.for_each_batch("condense", stream, stage)
+        self.for_each_batch("condense", source.stream, stage)
         if not FileSystem(self.spark, staged).exists(staged):
-            stage(empty_batch(stream), 0)
+            stage(empty_batch(source.stream), 0)
         return file_stream(self.spark, self.spark.read.parquet(staged).schema).parquet(staged)
 
     def append(self, stream: DataFrame) -> DataFrame:
@@ -87,7 +88,22 @@ class StreamJob:
         self, step: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:
         """Hand each batch of new or changed rows to ``handle``, with its number."""
-        self._run(step, stream.writeStream.outputMode("update").foreachBatch(handle))
+        refusals = []
+
+        def handle_or_note(batch: DataFrame, batch_id: int) -> None:
+            try:
+                handle(batch, batch_id)
+            except MarksDueError as error:
+                refusals.append(error)
+                raise
+
+        try:
+            self._run(step, stream.writeStream.outputMode("update").foreachBatch(handle_or_note))
+        except StreamingQueryException as failure:
+            # Spark passes on only the text of an error, and callers act on its kind.
+            if refusals:
+                raise refusals[0] from failure
+            raise
 
     def _write_once(self, stream: DataFrame, table: StoredTable, write: Callable) -> None:
         def handle(batch: DataFrame, batch_id: int) -> None:

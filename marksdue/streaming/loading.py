@@ -7,18 +7,28 @@ from pyspark.sql import functions as F
 
 from marksdue.catalog import job
 from marksdue.operators.columns import union_by_name
+from marksdue.quality.headers import require_headers
 from marksdue.runtime import collect_small, materialize
 from marksdue.schemas import EXPORT_FILE, FOLDER, RAW_SESSION_KEY
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.csv_exports import parse_csv_exports
 from marksdue.sources.folders import read_csv_folders
-from marksdue.sources.streams import stream_table
+from marksdue.sources.streams import Arrivals, stream_table
 from marksdue.streaming.job import StreamJob, empty_batch, has_batch
 
 
-def ingest_files(stream: StreamJob, files: DataFrame) -> DataFrame:
-    """Append the lines of each arriving CSV export, once, to a table split by date; return it."""
-    return stream.append_batches(files, parse_csv_exports, split_by="snapshot_date")
+def ingest_files(stream: StreamJob, files: Arrivals, header_gate: bool = False) -> DataFrame:
+    """Append the lines of each arriving CSV export, once, to a table split by date; return it.
+
+    With ``header_gate``, a file that lacks a required header stops the job before its batch is
+    written. The rest of its folder may be yet to come, so no other header is asked for.
+    """
+
+    def parse(batch: DataFrame) -> DataFrame:
+        arrived = files.rows(batch)
+        return parse_csv_exports(require_headers(arrived, whole=False) if header_gate else arrived)
+
+    return stream.append_batches(files.stream, parse, split_by="snapshot_date")
 
 
 def folder_totals(lines: DataFrame) -> DataFrame:
@@ -43,11 +53,14 @@ class LateRows:
         self._sizes = StoredTable(stream.spark, stream.result_path)
         self.late = StoredTable(stream.spark, f"{stream.folder}/late")
 
-    def follow(self, exports: DataFrame) -> DataFrame:
+    def follow(self, exports: Arrivals) -> DataFrame:
         """Work off the stream; return the on-time and late rows of every file so far."""
-        self._stream.for_each_batch("result", exports, self._take)
+        self._stream.for_each_batch(
+            "result", exports.stream, lambda batch, number: self._take(exports.rows(batch), number)
+        )
         if not self._sizes.exists():
-            return _punctuality(_file_sizes(empty_batch(exports)), empty_batch(exports), {})
+            nothing = exports.rows(empty_batch(exports.stream))
+            return _punctuality(_file_sizes(nothing), nothing, {})
         return _punctuality(self._sizes.read(), self.late.read(), self._starts())
 
     def _starts(self) -> dict[date, int]:
@@ -98,13 +111,15 @@ def stream_export_ingest(
     out: str | None = None,
     folders: str | None = None,
     every: int | None = None,
+    header_gate: bool = False,
 ) -> DataFrame:
     """Load export files as they arrive, and return what each site and snapshot now holds."""
     if folders is None:
         files = stream_table(spark, data_dir, "export_files")
     else:
-        files = read_csv_folders(spark, folders, as_stream=True)
-    return folder_totals(ingest_files(StreamJob(spark, out, "export-ingest", every), files))
+        files = Arrivals(read_csv_folders(spark, folders, as_stream=True))
+    stream = StreamJob(spark, out, "export-ingest", every)
+    return folder_totals(ingest_files(stream, files, header_gate))
 
 
 @job

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from marksdue.catalog import jobs
+from marksdue.plans.ingest import raw_export_from_files
 from marksdue.schemas import TABLES
 from marksdue.sinks.manifests import Manifests
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.streams import stream_table
 from marksdue.sources.tables import read_table
-from marksdue.streaming.alerts import escalate
+from marksdue.streaming.alerts import escalate, stream_new_sessions
 from marksdue.streaming.counts import stream_monthly_backlog
 from marksdue.streaming.job import StreamJob
 from marksdue.streaming.loading import LateRows, stream_export_ingest, stream_late_rows
@@ -96,6 +97,43 @@ def test_batches_order_and_restarts_change_nothing(
     assert_matches_spec(stop_after_writing(run), awkward, name)
 
 
+def load(spark, data_dir, day, *teachers):
+    text = csv_text(export_grid([row(teacher) for teacher in teachers]))
+    downloads = lay_out(Path(data_dir, "downloads"), {f"{day}/Pending List.csv": text})
+    return raw_export_from_files(spark, data_dir, f"{data_dir}/raw_export", downloads, day)
+
+
+@pytest.fixture
+def unloaded(tables, tmp_path):
+    """The input tables but for the exports."""
+    without_exports = shutil.ignore_patterns("raw_export*")
+    return str(shutil.copytree(tables(), tmp_path / "tables", ignore=without_exports))
+
+
+def test_streams_follow_a_table_that_is_loaded_week_by_week(spark, unloaded, tables, out):
+    names = [name for name in jobs() if name.startswith("stream_") and "ingest" not in name]
+    for day, teacher in {LAST_WEEK: "c diaz", TODAY: "Fay Hill"}.items():
+        loaded = load(spark, unloaded, day, "ada lane", teacher)
+        with ThreadPoolExecutor(3) as pool:
+            runs = [pool.submit(jobs()[name], spark, unloaded, f"{out}/{name}") for name in names]
+        as_one_batch = tables(raw_export=loaded.toArrow().to_pylist())
+        for name, run in zip(names, runs):
+            assert_matches_spec(run.result(), as_one_batch, name)
+
+
+def test_an_unfinished_load_never_arrives_and_a_reload_takes_nothing_back(spark, unloaded, out):
+    def announced():
+        return sorted(line.teacher for line in stream_new_sessions(spark, unloaded, out).collect())
+
+    load(spark, unloaded, TODAY, "Replaced In Time")
+    load(spark, unloaded, TODAY, "Ann", "Bob")
+    with stopping(Manifests, "add"), pytest.raises(Stopped):
+        load(spark, unloaded, TODAY, "Unfinished")
+    assert announced() == ["Ann", "Bob"]
+    load(spark, unloaded, TODAY, "Ann", "Cy")
+    assert announced() == ["Ann", "Bob", "Cy"]
+
+
 def test_each_escalation_is_raised_once_in_the_batch_that_reaches_it(spark, tables, tmp_path, out):
     arrivals = Arrivals(tables(), tmp_path / "tables", "raw_export")
 

@@ -4,6 +4,7 @@ import io
 import sys
 import zipfile
 from collections import Counter
+from importlib.util import find_spec
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
@@ -23,7 +24,7 @@ from marksdue.sources.workbooks import EXPORT_LAYOUT, parse_export_workbooks
 from marksdue.sources.xlsx import XLS_SIGNATURE, Workbook, date_text
 from tests import samples
 from tests.samples import EXAMPLE_ROWS, LAST_WEEK, MONTH, TODAY, export_grid, row, workbook
-from tests.support import assert_matches_spec, input_table, lay_out, table_rows, tuples
+from tests.support import assert_matches_spec, files_under, input_table, lay_out, table_rows, tuples
 
 EXPORT = workbook({"Export": export_grid(EXAMPLE_ROWS)})
 ROSTER_HEADER = ["roster_name", "teacher_position", "teacher_center", "teacher_area"]
@@ -101,10 +102,23 @@ def test_binary_workbooks_are_read_through_the_optional_package(monkeypatch):
     [line] = EXPORT_LAYOUT.lines(XLS_SIGNATURE)
     assert [value for value in line if value] == ["One", 1, "ada", "2024-03-04", "7"]
     monkeypatch.setitem(sys.modules, "xlrd", None)
-    with pytest.raises(ValueError, match="cannot read the .xls format.*xlrd"):
+    with pytest.raises(ImportError, match="xlrd must be installed"):
         list(EXPORT_LAYOUT.lines(XLS_SIGNATURE))
 
 
+@pytest.mark.skipif(find_spec("xlrd") is not None, reason="xlrd is installed")
+def test_a_missing_package_fails_the_load_and_leaves_the_table_alone(spark, tables, out):
+    def load(content):
+        data_dir = tables(export_workbooks=[(1, 1, TODAY, "Pending.xls", content)])
+        ingest.raw_export_from_workbooks(spark, data_dir, out)
+
+    load(EXPORT)
+    before = files_under(out)
+    with pytest.raises(ConfigurationError, match="xlrd"):
+        load(XLS_SIGNATURE)
+    assert files_under(out) == before
+
+
 def test_rosters_are_read_from_the_sheets_that_are_named_for_a_month(spark, tables, out):
     header = ["teacher_working_days", "roster_name"]
     sheets = {
@@ -132,7 +146,7 @@ def test_rosters_are_read_from_the_sheets_that_are_named_for_a_month(spark, tabl
 def test_a_damaged_export_holds_only_its_own_report_back(spark, tables, tmp_path, out):
     exports = {f"1/{day}/Pending.xlsx": EXPORT for day in (LAST_WEEK, TODAY)}
     folders = (
-        lay_out(tmp_path / "exports", exports | {f"2/{LAST_WEEK}/Pending.xls": XLS_SIGNATURE}),
+        lay_out(tmp_path / "exports", exports | {f"2/{LAST_WEEK}/Pending.xlsx": b""}),
         lay_out(tmp_path / "rosters", {"1/Staff.xlsx": ROSTER, "2/Staff.xlsx": ROSTER[:99]}),
     )
     data_dir = tables(report_runs=[(LAST_WEEK, MONTH), (TODAY, MONTH)], roster=[])
