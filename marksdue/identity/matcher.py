@@ -14,11 +14,12 @@ from marksdue.models.scores import record_accuracy
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.grouping import distinct_values
 from marksdue.operators.joins import with_tidy_names
-from marksdue.operators.name_joins import variants
+from marksdue.operators.name_joins import sharing_rare_clues, variants
 from marksdue.runtime import concurrently, materialize, output_folder
 from marksdue.sources.tables import read_tables
 
 FOLDS = 3
+NOMINATIONS = (variants, sharing_rare_clues)
 
 
 def names_to_match(exports: DataFrame, aliases: DataFrame, roster_names: DataFrame) -> DataFrame:
@@ -49,10 +50,12 @@ def pair_features() -> dict[str, Column]:
 
 
 def candidate_matches(names: DataFrame, roster_names: DataFrame) -> DataFrame:
-    """Each of ``names_to_match`` with every ``roster_name`` that it may be a variant of."""
+    """Each of ``names_to_match`` with the roster names that it resembles in whole or in part."""
     names = materialize(with_tidy_names(names, into="name").where("name <> ''"))
     roster = materialize(with_tidy_names(roster_names, "roster_name", "other").where("other <> ''"))
-    pairs = variants(names.select("name").distinct(), roster.select("other").distinct())
+    sides = names.select("name").distinct(), roster.select("other").distinct()
+    found = concurrently(names.sparkSession, [partial(join, *sides) for join in NOMINATIONS])
+    pairs = union_by_name(*found).distinct()
     return pairs.join(names, "name").join(roster, "other")
 
 

@@ -5,18 +5,23 @@ gives both sides keys that any matching pair must share and few others do, joins
 verifies. No match is missed, and names that have little in common never meet.
 """
 
+from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksdue.functions.text import word_set
+from marksdue.functions.text import trigrams, word_set
+from marksdue.operators.grouping import count_by, keep_first
 from marksdue.operators.joins import join_lookup
-from marksdue.runtime import make_room
+from marksdue.runtime import broadcast_if_small, make_room, materialize, shuffle_tasks
 
 MAX_EDITS = 2
 SEGMENTS = 8
 MOST_PAIRED_WORDS = 8
+# A key is crowded if it costs each of its names more comparisons than keying it again would.
+CROWD = 100
+PAIRS_PER_SALT = 100_000
 
 
 def same_words(names: DataFrame, others: DataFrame) -> DataFrame:
@@ -33,6 +38,16 @@ def within_two_edits(names: DataFrame, others: DataFrame) -> DataFrame:
     ``name`` too, moved by a known few places. Every choice of six is a key, so a key covers three
     quarters of a name and the number of keys does not depend on its length.
     """
+    close = F.levenshtein("name", "other", MAX_EDITS) >= 0
+    return edit_candidates(names, others).where(close).distinct()
+
+
+def edit_candidates(names: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs that ``within_two_edits`` compares, once for each key that they share.
+
+    Names that crowd one key agree in all but two segments, and any match lies within two edits in
+    that ``part`` too. It is therefore keyed again, until it is too short to tell names apart.
+    """
     edited = list(combinations(range(SEGMENTS), 2))
     # By how many characters each of the two edited segments may have grown.
     growths = [
@@ -44,27 +59,54 @@ def within_two_edits(names: DataFrame, others: DataFrame) -> DataFrame:
     guesses = {
         (i, j, one if j > i + 1 else 0, one + two) for i, j in edited for one, two in growths
     }
-    left = _segment_keys(names, "name", sorted(guesses))
-    right = _segment_keys(others, "other", [(i, j, 0, 0) for i, j in edited])
-    close = F.levenshtein("name", "other", MAX_EDITS) >= 0
-    return _join_keys(left, right).where(close).select("name", "other").distinct()
+    left = names.toDF("name").selectExpr("name", "name AS part", "0L AS key")
+    right = others.toDF("other").selectExpr("other", "other AS part", "0L AS key")
+    crowded = F.expr(f"ours * theirs > {CROWD} * (ours + theirs) AND their_size > {MAX_EDITS}")
+    pairs = []
+    while True:
+        right = _segment_keys(right, "other", [(i, j, 0, 0) for i, j in edited])
+        offered = count_by(right, ["key", F.length("part").alias("their_size")], "theirs")
+        left = _segment_keys(left, "name", sorted(guesses))
+        left = materialize(left.join(broadcast_if_small(offered), "key").distinct())
+        keys = materialize(count_by(left, offered.columns, "ours"))
+        pairs.append(_salted_pairs(left.select("name", "key"), right, keys.where(~crowded)))
+        if keys.where(crowded).isEmpty():
+            return reduce(DataFrame.union, pairs)
+        again = broadcast_if_small(keys.where(crowded).select("key"))
+        left, right = (side.join(again, "key", "left_semi") for side in (left, right))
+
+
+def _salted_pairs(left: DataFrame, right: DataFrame, keys: DataFrame) -> DataFrame:
+    """The pairs under some keys, spread by their number, which is more than their bytes suggest."""
+    salts = keys.selectExpr("key", f"ceil(ours * theirs / {PAIRS_PER_SALT}) AS salts")
+    salts, tasks = broadcast_if_small(salts), shuffle_tasks(left.sparkSession)
+    ours = left.join(salts, "key").withColumn("salt", F.pmod(F.xxhash64("name"), "salts"))
+    theirs = right.join(salts, "key").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    ours, theirs = (side.repartition(tasks, "key", "salt") for side in (ours, theirs))
+    return ours.join(theirs.hint("merge"), ["key", "salt"]).select("name", "other")
 
 
 def _segment_keys(names: DataFrame, name: str, guesses: list[tuple]) -> DataFrame:
     """One key per guess: segments ``i`` and ``j`` were edited, which moved the text between them
-    by ``shift`` and made the name longer by ``growth``."""
+    by ``shift`` and made the ``part`` longer by ``growth``. What they hold is the new part."""
 
     def cut(segment: str) -> str:
         return f"CAST(size * ({segment}) div {SEGMENTS} AS int)"
 
-    head = f"left({name}, {cut('i')})"
-    middle = f"substr({name}, {cut('i + 1')} + shift + 1, {cut('j')} - {cut('i + 1')})"
-    tail = f"right({name}, size - {cut('j + 1')})"
+    def stretch(start: str, end: str) -> str:
+        return f"substr(part, {start} + 1, {end} - ({start}))"
+
+    ends = ["0", cut("i"), f"{cut('i + 1')} + shift", f"{cut('j')} + shift"]
+    ends += [f"{cut('j + 1')} + growth", "size + growth"]
+    head, first, middle, second, tail = map(stretch, ends, ends[1:])
+    edited = f"IF(j = i + 1, {stretch(ends[1], ends[4])}, concat({first}, {second}))"
     return (
-        make_room(names.toDF(name))
-        .selectExpr(name, f"inline(array({', '.join(map(str, guesses))})) AS (i, j, shift, growth)")
-        .withColumn("size", F.length(name) - F.col("growth"))
-        .selectExpr(name, f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS key")
+        make_room(names.select(name, "part", "key"))
+        .selectExpr("*", f"inline(array({', '.join(map(str, guesses))})) AS (i, j, shift, growth)")
+        .withColumn("size", F.length("part") - F.col("growth"))
+        .selectExpr(
+            name, f"{edited} AS part", f"xxhash64(key, size, i, j, {head}, {middle}, {tail}) AS key"
+        )
     )
 
 
@@ -126,6 +168,36 @@ def variants(names: DataFrame, others: DataFrame) -> DataFrame:
     return lookalikes(names, others).union(abbreviations(names, others)).distinct()
 
 
+def sharing_rare_clues(
+    names: DataFrame, others: DataFrame, clues: int = 8, rare: int = 100
+) -> DataFrame:
+    """Pairs in which ``other`` holds one of the ``clues`` rarest clues of ``name``.
+
+    A clue is a word, a trigram, or a word with the start of another, so some survive any few slips.
+    Those of two words stay rare in the largest list. One that over ``rare`` of the others hold says
+    nothing of who is meant, and does not count.
+    """
+    held = make_room(others.toDF("other")).withColumn("key", F.explode(_clues("other")))
+    counts = count_by(held, ["key"], "holders").where(F.col("holders") <= rare)
+    sought = make_room(names.toDF("name")).withColumn("key", F.explode(_clues("name")))
+    known = sought.join(broadcast_if_small(counts), "key")
+    rarest = broadcast_if_small(keep_first(known, ["name"], ["holders", "key"], clues))
+    return held.join(rarest, "key").select("name", "other").distinct()
+
+
+def _clues(name: str) -> Column:
+    words = word_set(name)
+    paired = F.when(F.size(words) <= MOST_PAIRED_WORDS, words).otherwise(F.array())
+
+    def with_partners(word: Column) -> Column:
+        partners = F.array_remove(paired, word)
+        starts = F.concat(partners, F.transform(partners, lambda other: F.substring(other, 1, 3)))
+        return F.transform(starts, lambda start: F.concat_ws("\n", word, start))
+
+    of_two_words = F.flatten(F.transform(paired, with_partners))
+    return F.array_union(F.concat(words, trigrams(name)), of_two_words)
+
+
 def _join_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     """Spark's size estimates overlook exploded rows, so it must not broadcast on their strength."""
     return left.join(right.hint("merge"), "key")

@@ -56,6 +56,27 @@ def test_no_pair_within_two_edits_is_missed(spark):
     assert sorted(tuples(found)) == sorted(expected)
 
 
+def test_no_pair_is_missed_when_every_key_counts_as_crowded(spark, monkeypatch):
+    monkeypatch.setattr(name_joins, "CROWD", 0)
+    monkeypatch.setattr(name_joins, "PAIRS_PER_SALT", 2)
+    chance = random.Random(4)
+    others = {"".join(chance.choices("bcdef", k=size)) for size in [*range(9, 41)]}
+    names = {mistype(chance, other, 2) for other in others for _ in range(6)} - others
+    expected = [pair for pair in product(names, others) if edit_distance(*pair) <= 2]
+    found = name_joins.within_two_edits(texts(spark, names), texts(spark, others))
+    assert sorted(tuples(found)) == sorted(expected)
+
+
+def test_names_with_a_long_common_part_are_not_all_compared(spark):
+    chance = random.Random(5)
+    ends = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(16_000)]
+    names = [f"Online Substitute Teacher {end}" for end in ends]
+    planted = {(f"{other[:28]}X{other[28:-1]}", other) for other in names[-50:]}
+    left = texts(spark, names[:8000] + [name for name, _ in planted])
+    compared = tuples(name_joins.edit_candidates(left, texts(spark, names[8000:])))
+    assert planted <= set(compared) and len(compared) < 2 * len(names)
+
+
 @pytest.mark.parametrize(
     "join, matches",
     [
