@@ -1,17 +1,19 @@
 """Who really held the sessions that were booked on a shared account.
 
-Each student and center of such a session nominates its regular teachers, and whoever was in another
-class at that time is ruled out. A model ranks the rest. It learns from the sessions on personal
-accounts: on some days their teacher is hidden, and has to be traced from the other days.
+Each student of such a session nominates all their teachers who were not in another class at that
+time, and its center nominates the busiest of its free teachers. A model ranks the nominees. It
+learns from the sessions on personal accounts: on some days their teacher is hidden, and has to be
+traced from the other days.
 """
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
+from marksdue.errors import ConfigurationError
 from marksdue.functions.dates import month_key
 from marksdue.functions.values import fill_default, sum_if
 from marksdue.history.listings import listings
@@ -20,23 +22,20 @@ from marksdue.models.scores import record_accuracy
 from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import flag_listed, join_lookup
+from marksdue.operators.ordering import number_rows
 from marksdue.runtime import concurrently, materialize, output_folder
 from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
 from marksdue.sources.tables import periods, read_tables
 
 # The area under which the roster lists accounts that are not one person.
 SHARED_AREA = "Shared Account"
-# A student's or center's regular teachers are those who hold at least this share of its sessions.
-REGULAR_SHARE = 0.05
+# A code that more teachers than this have taught stands for many people, as a center does.
+MOST_TEACHERS_OF_A_STUDENT = 200
 # Whole days are hidden, as a session that stands under two spellings would give itself away. The
 # step is not a multiple of seven, so all weekdays take their turn.
 HIDE_EVERY_DAYS = 8
 # Of the hidden time slots, one in this many is kept from training to measure the accuracy.
 TEST_ONE_IN = 4
-# With fewer sessions to learn from, the nominations are simply counted.
-FEWEST_EXAMPLES = 100
-COUNTED_ODDS = "2 * (student_votes + center_votes / 20) * IF(employed, 1, 0.25)"
-COUNTED_CONFIDENCE = "best.odds / (1 + all_odds)"
 
 FEATURES = {
     "known_students": "students",
@@ -52,6 +51,7 @@ FEATURES = {
 CERTAINTY = {"strength": "best.odds / (1 + best.odds)", "lead": "best.odds / all_odds"}
 
 _WITNESS = ["witness", "is_student"]
+_TIME = ["class_day", "start_time"]
 
 
 class Ranker(NamedTuple):
@@ -90,15 +90,42 @@ def witnesses(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> Data
     return flag_listed(rows, "teacher", shared_accounts(roster), "shared")
 
 
-def regular_teachers(meetings: DataFrame) -> DataFrame:
-    """Each witness's regular teachers as ``candidate``, with their ``share`` of its sessions."""
-    totals = meetings.groupBy(*_WITNESS).agg(F.sum("sessions").alias("total"))
-    return (
-        join_lookup(meetings, totals, _WITNESS)
-        # Decimals add up to the same sum in any order, so ties always fall the same way.
-        .selectExpr(*_WITNESS, "candidate", "CAST(sessions / total AS decimal(8, 6)) AS share")
-        .where(F.col("share") >= REGULAR_SHARE)
+def standings(known: DataFrame) -> DataFrame:
+    """Each witness's teachers as ``candidate``, with their ``sessions`` and ``share`` of them all.
+
+    ``is_place`` marks the centers, and the codes that cannot be one student's.
+    """
+    candidate = F.col("teacher").alias("candidate")
+    meetings = materialize(count_by(drop_null_keys(known, "witness"), [*_WITNESS, candidate]))
+    is_place = ~F.col("is_student") | (F.count("*") > MOST_TEACHERS_OF_A_STUDENT)
+    totals = meetings.groupBy(*_WITNESS).agg(
+        F.sum("sessions").alias("total"), is_place.alias("is_place")
     )
+    # Decimals add up to the same sum in any order, so ties always fall the same way.
+    share = F.expr("CAST(sessions / total AS decimal(14, 12))")
+    return join_lookup(meetings, totals, _WITNESS).withColumn("share", share).drop("total")
+
+
+def best_free_teachers(slots: DataFrame, meetings: DataFrame, busy: DataFrame) -> DataFrame:
+    """For each witness and time in ``slots``, its most frequent teacher who is not ``busy`` then.
+
+    The teachers are tried in ever longer stretches of their ranking, so a slot costs in proportion
+    to those who are busy, however many the witness has.
+    """
+    by_sessions = meetings.select(*_WITNESS, (-F.col("sessions")).alias("fewer"), "candidate")
+    ranking = number_rows(by_sessions, by_sessions.columns, "rank", per=None)
+    ends = ranking.groupBy(*_WITNESS).agg(F.min("rank").alias("next"), F.max("rank").alias("last"))
+    waiting, found, stretch = join_lookup(slots, ends, _WITNESS, "inner"), [], 8
+    while not found or not waiting.isEmpty():
+        ranks = F.expr(f"explode(sequence(next, least(next + {stretch} - 1, last)))")
+        tried = join_lookup(waiting.withColumn("rank", ranks), ranking.drop(*_WITNESS), ["rank"])
+        tried = tried.join(busy.withColumn("busy", F.lit(True)), busy.columns, "left")
+        best = F.min_by("candidate", F.when(F.isnull("busy"), F.col("rank"))).alias("candidate")
+        outcome = materialize(tried.groupBy(*waiting.columns).agg(best))
+        found.append(drop_null_keys(outcome, "candidate").select(*slots.columns, "candidate"))
+        waiting = outcome.where(f"candidate IS NULL AND next + {stretch} <= last").drop("candidate")
+        waiting, stretch = waiting.withColumn("next", F.col("next") + stretch), stretch * 8
+    return reduce(DataFrame.union, found)
 
 
 def followings(meetings: DataFrame) -> DataFrame:
@@ -117,27 +144,35 @@ def followings(meetings: DataFrame) -> DataFrame:
 
 
 def nominate(sought: DataFrame, known: DataFrame, employed: DataFrame) -> DataFrame:
-    """Each ``sought`` session with every free ``candidate`` and the ``FEATURES`` of the two.
+    """Each ``sought`` session with every nominated ``candidate`` and the ``FEATURES`` of the two.
 
     Both tables hold ``witnesses``. All that is known about a candidate comes from ``known``.
     """
-    candidate, student = F.col("teacher").alias("candidate"), F.col("is_student")
-    meetings = materialize(count_by(drop_null_keys(known, "witness"), [*_WITNESS, candidate]))
-    busy = known.select(candidate, "class_day", "start_time").distinct()
+    meetings, student = materialize(standings(known)), F.col("is_student")
+    busy = known.select(F.col("teacher").alias("candidate"), *_TIME).distinct()
     teachers = followings(meetings).join(employed, "candidate", "left")
     sought = drop_null_keys(sought, "witness")
     sizes = sought.groupBy(*SESSION_KEY).agg(F.count_if(student).alias("class_size"))
     month = month_key("class_day")
     in_post = month.between(F.col("joined_in"), F.coalesce("left_after", month))
+
+    nominee, slot = [*SESSION_KEY, "candidate"], [*_WITNESS, *_TIME]
+    by_students = join_lookup(sought, meetings.where("NOT is_place"), _WITNESS, "inner")
+    by_students = materialize(by_students.join(busy, busy.columns, "left_anti"))
+    places = meetings.where("is_place")
+    at_places = join_lookup(sought, places.select(*_WITNESS).distinct(), _WITNESS, "left_semi")
+    free = best_free_teachers(at_places.select(*slot).distinct(), places, busy)
+    nominees = at_places.join(free, slot).select(nominee).union(by_students.select(nominee))
+    by_places = nominees.distinct().join(at_places, SESSION_KEY)
+    by_places = join_lookup(by_places, places, [*_WITNESS, "candidate"], "inner")
     return (
-        join_lookup(sought, regular_teachers(meetings), _WITNESS, "inner")
-        .groupBy(*SESSION_KEY, "candidate")
+        by_students.unionByName(by_places)
+        .groupBy(*nominee)
         .agg(
             F.count_if(student).alias("students"),
             sum_if(student, "share").cast("double").alias("student_votes"),
             sum_if(~student, "share").cast("double").alias("center_votes"),
         )
-        .join(busy, busy.columns, "left_anti")
         .transform(join_lookup, teachers, ["candidate"])
         .transform(join_lookup, sizes, SESSION_KEY)
         .withColumn("employed", fill_default(in_post, False))
@@ -146,9 +181,13 @@ def nominate(sought: DataFrame, known: DataFrame, employed: DataFrame) -> DataFr
 
 
 def verdicts(nominations: DataFrame, odds: Column) -> DataFrame:
-    """Per session, the ``best`` of its candidates with the measures of ``CERTAINTY``."""
+    """Per session, the ``best`` of its candidates with the measures of ``CERTAINTY``.
+
+    Where the odds are equal, as they are with nothing to learn from, the votes decide.
+    """
+    merits = [odds.alias("odds"), "students", "student_votes", "center_votes", "candidate"]
     ranked = nominations.groupBy(*SESSION_KEY).agg(
-        F.max(F.struct(odds.alias("odds"), "students", "candidate")).alias("best"),
+        F.max(F.struct(merits)).alias("best"),
         F.sum(odds).alias("all_odds"),
         F.count("*").alias("candidates"),
     )
@@ -161,8 +200,6 @@ def learn_ranker(nominations: DataFrame) -> Ranker:
     The first model sees one candidate at a time, so a second learns how often its choice is right.
     """
     examples = nominations.withColumn("held", F.expr("candidate = teacher"))
-    if examples.where("held").count() < FEWEST_EXAMPLES:
-        return Ranker(F.expr(COUNTED_ODDS), F.expr(COUNTED_CONFIDENCE))
     score = log_odds(fit_classifier(examples, list(FEATURES), "held"), list(FEATURES))
     # A class of thousands would otherwise get odds of zero or infinity.
     odds = F.exp(F.greatest(F.lit(-600.0), F.least(score, F.lit(600.0))))
@@ -187,13 +224,22 @@ def choose_teachers(sought: DataFrame, nominations: DataFrame, ranker: Ranker) -
 
 
 def attribute_sessions(
-    exports: DataFrame, aliases: DataFrame, roster: DataFrame, out: str
+    exports: DataFrame,
+    aliases: DataFrame,
+    roster: DataFrame,
+    out: str,
+    hide_every_days: int = HIDE_EVERY_DAYS,
 ) -> DataFrame:
-    """Suggest a teacher for each session of a shared account; record the accuracy in ``out``."""
+    """Suggest a teacher for each session of a shared account; record the accuracy in ``out``.
+
+    The model learns from the personal sessions of one day in ``hide_every_days``.
+    """
+    if hide_every_days < 2:
+        raise ConfigurationError("some days must stay unhidden, to trace the hidden ones from")
     spark = exports.sparkSession
     rows, employed = materialize(witnesses(exports, aliases, roster)), employment(roster)
     shared, personal = rows.where("shared"), rows.where("NOT shared AND teacher <> ''")
-    hidden = F.unix_date("class_day") % HIDE_EVERY_DAYS == 0
+    hidden = F.unix_date("class_day") % hide_every_days == 0
     for_test = F.hash("class_day", "start_time") % TEST_ONE_IN == 0
 
     def nominated(sought: DataFrame, known: DataFrame) -> DataFrame:
@@ -213,8 +259,11 @@ def attribute_sessions(
 
 @job
 def shared_account_attribution(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    hide_every_days: int = HIDE_EVERY_DAYS,
 ) -> DataFrame:
     """Suggest whom to ask for the marks of each session that was booked on a shared account."""
     tables = read_tables(spark, data_dir, "raw_export", "teacher_aliases", "roster")
-    return attribute_sessions(*tables, output_folder(spark, out, "attribution"))
+    return attribute_sessions(*tables, output_folder(spark, out, "attribution"), hide_every_days)

@@ -33,6 +33,20 @@ def test_a_names_own_alias_has_no_part_in_its_match(spark):
     assert match("Ada Lane") == match("Ida Lane")
 
 
+def test_a_name_with_two_kinds_of_slip_is_matched(spark):
+    firsts, lasts = ("Amelia", "Bruno", "Carla", "Dimas"), ("Lane", "Moss", "Hartono", "Wijaya")
+    listed = [f"{first} Ayu {last}" for first in firsts for last in lasts]
+    listed.remove("Amelia Ayu Hartono")
+    known = [(name.replace("Ayu ", ""), name) for name in listed]
+    known += [(" ".join(reversed(f"{name}e".split())), name) for name in listed]
+    slips = ["Hartono Amelai Putri", "Amelia Hartonno", "Ame Putri Hartono"]
+    rows = known + [(name, None) for name in slips]
+    names = small_table(spark, rows, "teacher string, known_match string")
+    roster = texts(spark, [*listed, "Amelia Putri Hartono"]).toDF("roster_name")
+    matches = match_names(names, roster).where("known_match IS NULL")
+    assert tuples(matches, "predicted_match") == [("Amelia Putri Hartono",)] * 3
+
+
 def test_behaviour_decides_between_names_that_look_alike(spark, tables):
     days = [f"2024-03-0{day}" for day in range(1, 5)]
     rows = [row("Ada Lane", day, code="1") for day in days]
@@ -93,6 +107,18 @@ def test_students_point_at_their_teacher_unless_that_one_is_busy(spark, tables):
     ]
 
 
+def test_a_center_of_any_size_offers_its_one_free_teacher(spark, tables):
+    rows = []
+    for size in (21, 500):
+        teachers, place = [f"Teacher {size} {at}" for at in range(size)], {"center_name": str(size)}
+        rows += [row(name, "2024-03-11", code=name, **place) for name in teachers[1:]]
+        rows += [row(name, "2024-03-01", code=name, **place) for name in teachers]
+        rows += [row(f"Pool {size}", "2024-03-11", code="new", **place)]
+    roster = [(MONTH, f"Pool {size}", None, None, SHARED_AREA) for size in (21, 500)]
+    found = shared_account_attribution(spark, tables(raw_export=numbered(*rows), roster=roster))
+    assert sorted(tuples(found, "suggested_teacher")) == [("Teacher 21 0",), ("Teacher 500 0",)]
+
+
 def test_sessions_that_are_moved_to_a_shared_account_are_traced_back(spark, medium, tables, out):
     exports, aliases = table_rows(medium, "raw_export"), table_rows(medium, "teacher_aliases")
     roster = table_rows(medium, "roster")
