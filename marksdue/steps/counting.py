@@ -59,9 +59,9 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch report's rows in their published order."""
-    order = ["snapshot_date", *branch.BRANCH_ORDER]
-    return ordering.sort_rows(join_normalized_key(spark, data_dir), order)
+    """The branch report's rows in their published order, with their ``position`` from 1."""
+    rows, order = join_normalized_key(spark, data_dir), ["snapshot_date", *branch.BRANCH_ORDER]
+    return ordering.number_rows(rows, order, "position", start=1, per=None)
 
 
 @job

@@ -1,2 +1,4 @@
 -- uses: branch_report
-SELECT * EXCLUDE (row_index, bucket_name) FROM branch_report ORDER BY snapshot_date, row_index
+SELECT * EXCLUDE (row_index, bucket_name),
+       row_number() OVER (ORDER BY snapshot_date, row_index) AS position
+FROM branch_report
