@@ -15,30 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.llm.arrays import in_company, run_heads, scramble
-from marksdue.llm.documents import group_count
 from marksdue.llm.packets import PACKETS, pack, per_group
-from marksdue.llm.spans import WINDOW_STARTS, merge_windows, starts_by_document
+from marksdue.llm.spans import merge_stretches, stretch_packets
 from marksdue.llm.words import AT_WHITESPACE, Words, row_portions
-from marksdue.runtime import broadcast_if_small, size_in_bytes
-
-# This much text has about a million anchors.
-TEXT_BYTES_PER_GROUP = 24 * 2**20
+from marksdue.runtime import broadcast_if_small
 
 _ANCHORS = pa.schema(
     {"key": pa.uint32(), "doc_id": pa.int64(), "start": pa.int32(), "repeated": pa.bool_()}
 )
 
 
-def possible_repeats(docs: DataFrame, width: int) -> DataFrame:
+def possible_repeats(docs: DataFrame, width: int, groups: int) -> DataFrame:
     """Passages that between them hold every occurrence of every repeated window of ``width`` words.
 
-    Returns ``doc_id``, the word at which the passage has its ``start``, and its ``text``.
+    Returns ``doc_id``, the word at which the passage has its ``start``, and its ``text``. The
+    anchors are compared in so many ``groups``.
     """
     choices = max(1, width // 2)
-    groups = group_count(docs, size_in_bytes(docs), TEXT_BYTES_PER_GROUP)
     anchors = docs.mapInArrow(partial(_anchors, width, choices, groups), PACKETS)
-    windows = per_group(anchors, _ANCHORS, partial(_first_windows, choices), WINDOW_STARTS)
-    stretches = broadcast_if_small(merge_windows(windows, width + choices - 1))
+    shared = per_group(anchors, _ANCHORS, partial(_surroundings, width, choices, groups), PACKETS)
+    stretches = broadcast_if_small(merge_stretches(shared))
     passages = docs.join(stretches, "doc_id").mapInArrow(
         _passages, "doc_id bigint, start int, n_words int, text string"
     )
@@ -74,20 +70,21 @@ def _least_places(hashes: np.ndarray, starts: np.ndarray, choices: int) -> np.nd
     return np.flatnonzero(chosen)
 
 
-def _first_windows(choices: int, anchors: pa.Table) -> pa.Table:
-    """For each anchor that recurs, the start of the first window that could have chosen it."""
+def _surroundings(width: int, choices: int, groups: int, anchors: pa.Table) -> pa.RecordBatch:
+    """For each anchor that recurs, the words of all the windows that could have chosen it."""
     keys = anchors["key"].to_numpy()
     by_key, recurs = np.argsort(keys), anchors["repeated"].to_numpy()
     recurs[by_key] |= in_company(run_heads(keys[by_key]))
-    starts = anchors["start"].to_numpy()[recurs] - (choices - 1)
-    return starts_by_document(anchors["doc_id"].to_numpy()[recurs], starts)
+    doc_ids, places = (anchors[name].to_numpy()[recurs] for name in ("doc_id", "start"))
+    before = np.minimum(places, choices - 1)
+    return stretch_packets(groups, doc_ids, places - before, before + width)
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in row_portions(batches):
         words, spans = Words.split(docs["text"], AT_WHITESPACE), docs["spans"].flatten()
         owners = np.repeat(np.arange(len(docs)), docs["spans"].value_lengths().to_numpy())
-        starts = np.maximum(spans.field("start").to_numpy(), 0)
+        starts = spans.field("start").to_numpy()
         ends = np.minimum(spans.field("end").to_numpy(), words.counts[owners])
         first, last = words.bounds[owners] + starts, words.bounds[owners] + ends - 1
         texts = [words.joined[slice(*span)] for span in zip(words.starts[first], words.ends[last])]

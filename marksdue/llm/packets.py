@@ -32,7 +32,7 @@ def pack(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
 
 
 def per_group(
-    packets: DataFrame, records: pa.Schema, work: Callable[[pa.Table], pa.Table], result: str
+    packets: DataFrame, records: pa.Schema, work: Callable[[pa.Table], pa.RecordBatch], result: str
 ) -> DataFrame:
     """Bring each group's records together in a task, and return what ``work`` makes of them."""
 
@@ -41,6 +41,6 @@ def per_group(
             pa.ipc.read_record_batch(pa.decompress(packet.as_buffer(), size, "zstd"), records)
             for packet, size in zip(group["packet"], group["size"].to_pylist())
         ]
-        return work(pa.Table.from_batches(batches))
+        return pa.table(work(pa.Table.from_batches(batches)))
 
     return packets.groupBy("group").applyInArrow(unpack, result)

@@ -29,12 +29,20 @@ from marksdue.llm.anchors import possible_repeats
 from marksdue.llm.arrays import GOLDEN, in_company, run_heads, scramble
 from marksdue.llm.documents import group_count, identified, require
 from marksdue.llm.packets import PACKETS, pack, per_group
-from marksdue.llm.spans import SPANS, WINDOW_STARTS, cut_out, merge_windows, starts_by_document
+from marksdue.llm.spans import SPANS, cut_out, merge_stretches, pack_stretches, stretch_packets
 from marksdue.llm.words import AT_WHITESPACE, Words, row_portions
-from marksdue.runtime import MAX_BROADCAST_BYTES, broadcast_if_small, materialize, spread
+from marksdue.runtime import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    materialize,
+    size_in_bytes,
+    spread,
+)
 
 REPEAT_WORDS = 13
 GROUP_SUFFIXES = 100_000
+# The anchors, or the repeated windows, of this much text fit a task.
+GROUP_TEXT_BYTES = 12 * 2**20
 # Subtrees are dealt to groups at random, so each may only be a part of a group.
 SUBTREES_PER_GROUP = 4
 SAMPLES_PER_SUBTREE = 64
@@ -58,18 +66,20 @@ def find_repeats(
     require(min_words > 0, "a repeat needs at least one word")
     docs = identified(docs)
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
-    passages = materialize(possible_repeats(texts, min_words))
+    text_groups = group_count(docs, size_in_bytes(texts), GROUP_TEXT_BYTES)
+    passages = materialize(possible_repeats(texts, min_words, text_groups))
     prefixes = _crowded_prefixes(passages, min_words, max(1, group_suffixes // SUBTREES_PER_GROUP))
     crowded = docs.sparkSession.sparkContext.broadcast(np.sort(prefixes["prefix"].to_numpy()))
 
     suffixes = passages.agg(F.sum(F.col("n_words") - min_words + 1)).first()[0] or 0
     groups = group_count(docs, suffixes, group_suffixes)
     dealt = passages.mapInArrow(partial(_deal, min_words, crowded, groups), PACKETS)
-    windows = per_group(dealt, _SUFFIXES, partial(_later_leaves, min_words), WINDOW_STARTS)
+    repeated = per_group(dealt, _SUFFIXES, partial(_later_leaves, min_words, text_groups), PACKETS)
     if min_words in prefixes["depth"].to_numpy():
-        windows = windows.unionByName(_later_in_crowds(passages, min_words, crowded))
+        in_crowds = _later_in_crowds(passages, min_words, crowded)
+        repeated = repeated.union(pack_stretches(in_crowds, text_groups))
 
-    spans = broadcast_if_small(merge_windows(windows, min_words))
+    spans = broadcast_if_small(merge_stretches(repeated))
     found = docs.drop("spans").join(spans, "doc_id", "left")
     return found.withColumn("spans", F.ifnull("spans", F.array().cast(SPANS)))
 
@@ -170,14 +180,14 @@ def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return below, run_heads(nodes)
 
 
-def _later_leaves(depth: int, suffixes: pa.Table) -> pa.Table:
+def _later_leaves(depth: int, text_groups: int, suffixes: pa.Table) -> pa.RecordBatch:
     """The leaves of a group's deep nodes, but for those of each node's first document."""
     paths = Words.split(suffixes["suffix"], AT_WHITESPACE).symbols.reshape(-1, depth)
     leaves, opens_node = deep_nodes(paths)
     doc_ids, starts = suffixes["doc_id"].to_numpy()[leaves], suffixes["start"].to_numpy()[leaves]
     firsts = np.minimum.reduceat(doc_ids, np.flatnonzero(opens_node))
     later = doc_ids > firsts[np.cumsum(opens_node) - 1]
-    return starts_by_document(doc_ids[later], starts[later])
+    return stretch_packets(text_groups, doc_ids[later], starts[later], depth)
 
 
 def _later_in_crowds(passages: DataFrame, depth: int, crowded: Broadcast) -> DataFrame:
@@ -194,4 +204,4 @@ def _later_in_crowds(passages: DataFrame, depth: int, crowded: Broadcast) -> Dat
     leaves = passages.mapInArrow(crowds, "doc_id bigint, start int, suffix binary")
     firsts = broadcast_if_small(leaves.groupBy("suffix").agg(F.min("doc_id").alias("first")))
     later = leaves.join(firsts, "suffix").where("doc_id > first")
-    return later.select("doc_id", F.array("start").alias("starts"))
+    return later.withColumn("n_words", F.lit(depth))

@@ -1,43 +1,63 @@
 """Spans of a document's words, counted from 0 with the end left out, and their removal."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksdue.llm.arrays import run_heads
+from marksdue.llm.arrays import scramble
+from marksdue.llm.packets import PACKETS, pack, per_group
 from marksdue.llm.words import Words, text_portions
 
 SPANS = "array<struct<start: int, end: int>>"
-WINDOW_STARTS = "doc_id bigint, starts array<int>"
 
+_STRETCHES = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "n_words": pa.int32()})
+
+
+def merged_spans(texts: int, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """For each of so many texts, the maximal spans that the stretches which it owns cover."""
+    shifts = owners.astype(np.int64) << 32
+    starts, ends = np.sort(shifts + starts), np.sort(shifts + ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    edges = [starts.astype(np.int32), ends.astype(np.int32)]
+    bounds = np.searchsorted(starts >> 32, np.arange(texts + 1))
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(edges, ["start", "end"]))
+
+
+def stretch_packets(
+    groups: int, doc_ids: np.ndarray, starts: np.ndarray, n_words: np.ndarray | int
+) -> pa.RecordBatch:
+    """Stretches of words, packed for the groups that their documents are dealt to."""
+    columns = [doc_ids, starts, np.broadcast_to(n_words, len(starts))]
+    routes = scramble(doc_ids.view(np.uint64)) % groups
+    return pack(pa.record_batch(columns, schema=_STRETCHES), routes)
+
+
+def pack_stretches(stretches: DataFrame, groups: int) -> DataFrame:
+    """The ``stretch_packets`` of a table with ``doc_id``, ``start`` and ``n_words``."""
 
-def starts_by_document(doc_ids: np.ndarray, starts: np.ndarray) -> pa.Table:
-    """A task's windows as ``WINDOW_STARTS``, with one row per document."""
-    order = np.argsort(doc_ids)
-    firsts = np.flatnonzero(run_heads(doc_ids[order]))
-    lists = pa.ListArray.from_arrays(np.r_[firsts, len(order)], starts[order].astype(np.int32))
-    return pa.table({"doc_id": doc_ids[order[firsts]], "starts": lists})
+    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield stretch_packets(groups, *(column.to_numpy() for column in batch.columns))
 
+    return stretches.select(_STRETCHES.names).mapInArrow(packets, PACKETS)
 
-def merge_windows(windows: DataFrame, width: int) -> DataFrame:
-    """Each ``doc_id`` with the maximal ``spans`` that the windows at its ``starts`` cover."""
-    starts = F.col("starts")
 
-    def outermost(side: int) -> Column:
-        def apart(start: Column, at: Column) -> Column:
-            return F.ifnull(F.abs(F.get(starts, at + side) - start) > width, F.lit(True))
+def merge_stretches(packets: DataFrame) -> DataFrame:
+    """Each ``doc_id`` of some ``stretch_packets`` with the maximal ``spans`` that they cover."""
 
-        return F.filter(starts, apart)
+    def merge(stretches: pa.Table) -> pa.RecordBatch:
+        doc_ids, starts, n_words = (column.to_numpy() for column in stretches.columns)
+        doc_ids, owners = np.unique(doc_ids, return_inverse=True)
+        spans = merged_spans(len(doc_ids), owners, starts, starts + n_words)
+        return pa.record_batch({"doc_id": doc_ids, "spans": spans})
 
-    firsts, lasts = outermost(-1), outermost(1)
-    spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first, last + width))
-    return (
-        windows.groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list(starts))).alias("starts"))
-        .select("doc_id", spans.cast(SPANS).alias("spans"))
-    )
+    return per_group(packets, _STRETCHES, merge, f"doc_id bigint, spans {SPANS}")
 
 
 def covered_words(spans: Column) -> Column:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marksdue.llm import repeats
 from marksdue.llm.anchors import possible_repeats
@@ -50,8 +51,9 @@ def test_a_frequent_prefix_is_lengthened_until_its_subtrees_are_small(spark):
 
 def test_the_screen_sets_unique_text_aside(spark):
     texts = [f"{prose(seed, 2000)} {PASSAGE}" for seed in range(5)]
-    lengths = tuples(possible_repeats(documents(spark, texts), 13), "n_words")
-    assert len(lengths) == 5 and all(60 <= length <= 65 for (length,) in lengths)
+    passages = possible_repeats(documents(spark, texts), 13, groups=3).groupBy("doc_id")
+    windows = tuples(passages.agg(F.sum(F.col("n_words") - 12)))
+    assert len(windows) == 5 and all(48 <= count <= 53 for _, count in windows)
 
 
 def test_the_smallest_id_keeps_a_passage_whatever_else_the_rows_hold(spark):
