@@ -12,14 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marksdue.llm.arrays import in_company, run_heads, scramble
+from marksdue.llm.arrays import in_company, offsets, ranges, run_heads, scramble
 from marksdue.llm.packets import PACKETS, pack, per_group
 from marksdue.llm.spans import merge_stretches, stretch_packets
 from marksdue.llm.words import AT_WHITESPACE, Words, row_portions
 from marksdue.runtime import broadcast_if_small
 
+WINDOWS_PER_PASSAGE = 32
+
 _ANCHORS = pa.schema(
     {"key": pa.uint32(), "doc_id": pa.int64(), "start": pa.int32(), "repeated": pa.bool_()}
 )
@@ -28,17 +29,17 @@ _ANCHORS = pa.schema(
 def possible_repeats(docs: DataFrame, width: int, groups: int) -> DataFrame:
     """Passages that between them hold every occurrence of every repeated window of ``width`` words.
 
-    Returns ``doc_id``, the word at which the passage has its ``start``, and its ``text``. The
+    Returns ``doc_id``, the word at which the passage has its ``start``, ``n_words`` and ``text``.
+    The words themselves decide where a long stretch is cut, so its copies give equal passages. The
     anchors are compared in so many ``groups``.
     """
     choices = max(1, width // 2)
     anchors = docs.mapInArrow(partial(_anchors, width, choices, groups), PACKETS)
     shared = per_group(anchors, _ANCHORS, partial(_surroundings, width, choices, groups), PACKETS)
     stretches = broadcast_if_small(merge_stretches(shared))
-    passages = docs.join(stretches, "doc_id").mapInArrow(
-        _passages, "doc_id bigint, start int, n_words int, text string"
+    return docs.join(stretches, "doc_id").mapInArrow(
+        partial(_passages, width), "doc_id bigint, start int, n_words int, text string"
     )
-    return passages.where(F.col("n_words") >= width)
 
 
 def _anchors(
@@ -80,19 +81,23 @@ def _surroundings(width: int, choices: int, groups: int, anchors: pa.Table) -> p
     return stretch_packets(groups, doc_ids, places - before, before + width)
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in row_portions(batches):
         words, spans = Words.split(docs["text"], AT_WHITESPACE), docs["spans"].flatten()
         owners = np.repeat(np.arange(len(docs)), docs["spans"].value_lengths().to_numpy())
         starts = spans.field("start").to_numpy()
         ends = np.minimum(spans.field("end").to_numpy(), words.counts[owners])
-        first, last = words.bounds[owners] + starts, words.bounds[owners] + ends - 1
+        counts = ends - starts - width + 1
+        windows = ranges(words.bounds[owners] + starts, counts)
+        opens = words.window_hashes(min(width, 3))[windows] % WINDOWS_PER_PASSAGE == 0
+        opens[offsets(counts)[:-1]] = True
+        first, last = windows[opens], windows[np.roll(opens, -1)] + width - 1
         texts = [words.joined[slice(*span)] for span in zip(words.starts[first], words.ends[last])]
         yield pa.record_batch(
             {
-                "doc_id": docs["doc_id"].take(owners),
-                "start": starts,
-                "n_words": (ends - starts).astype(np.int32),
+                "doc_id": docs["doc_id"].take(words.owners[first]),
+                "start": (first - words.bounds[words.owners[first]]).astype(np.int32),
+                "n_words": (last + 1 - first).astype(np.int32),
                 "text": pa.array(texts, pa.string()),
             }
         )

@@ -3,7 +3,8 @@
 The suffix tree of a corpus fits no machine, but the subtrees below different prefixes can be built
 apart (Hunt, Atkinson and Irving, 2001; Mansour and others, 2011). The alphabet here is words.
 
-1. ``anchors`` sets aside the text in which no suffix can reach a deep node.
+1. ``anchors`` sets aside the text in which no suffix can reach a deep node. Of the passages that
+   are left, those that an earlier document holds to the letter are repeats without further ado.
 2. A prefix that too many suffixes start with is lengthened, word by word, until its subtree is
    small. The subtrees are dealt into groups that fit a task.
 3. Each task grows its subtrees from the top, down to the least length of a repeat. The leaves
@@ -11,7 +12,8 @@ apart (Hunt, Atkinson and Irving, 2001; Mansour and others, 2011). The alphabet
 4. A longer repeat passes through a deep node at each of its words, so these leaves are joined
    into maximal spans per document. Deeper trees would cost more and find no further word.
 
-The trees compare the words themselves. Hashes and samples only decide where work is done.
+Equal passages are known by 128-bit fingerprints, and the trees compare the words themselves. All
+other hashes, and the sample, only decide where work is done.
 """
 
 from collections.abc import Iterator
@@ -25,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marksdue.functions.values import fingerprint
 from marksdue.llm.anchors import possible_repeats
 from marksdue.llm.arrays import GOLDEN, in_company, run_heads, scramble
 from marksdue.llm.documents import group_count, identified, require
@@ -67,7 +70,7 @@ def find_repeats(
     docs = identified(docs)
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
     text_groups = group_count(docs, size_in_bytes(texts), GROUP_TEXT_BYTES)
-    passages = materialize(possible_repeats(texts, min_words, text_groups))
+    passages, copies = _originals_and_copies(possible_repeats(texts, min_words, text_groups))
     prefixes = _crowded_prefixes(passages, min_words, max(1, group_suffixes // SUBTREES_PER_GROUP))
     crowded = docs.sparkSession.sparkContext.broadcast(np.sort(prefixes["prefix"].to_numpy()))
 
@@ -76,10 +79,9 @@ def find_repeats(
     dealt = passages.mapInArrow(partial(_deal, min_words, crowded, groups), PACKETS)
     repeated = per_group(dealt, _SUFFIXES, partial(_later_leaves, min_words, text_groups), PACKETS)
     if min_words in prefixes["depth"].to_numpy():
-        in_crowds = _later_in_crowds(passages, min_words, crowded)
-        repeated = repeated.union(pack_stretches(in_crowds, text_groups))
+        copies = copies.union(_later_in_crowds(passages, min_words, crowded))
 
-    spans = broadcast_if_small(merge_stretches(repeated))
+    spans = broadcast_if_small(merge_stretches(repeated.union(pack_stretches(copies, text_groups))))
     found = docs.drop("spans").join(spans, "doc_id", "left")
     return found.withColumn("spans", F.ifnull("spans", F.array().cast(SPANS)))
 
@@ -90,6 +92,17 @@ def remove_repeats(docs: DataFrame, min_words: int = REPEAT_WORDS) -> DataFrame:
     return find_repeats(docs, min_words).withColumn("text", rest)
 
 
+def _originals_and_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passages that no earlier document has too, and where the others stand."""
+    hashes = fingerprint(["text"])
+    passages = materialize(passages.withColumns(hashes))
+    firsts = passages.groupBy(*hashes).agg(F.expr("nullif(min(doc_id), max(doc_id)) AS first"))
+    judged = passages.join(broadcast_if_small(firsts.dropna()), list(hashes), "left")
+    is_copy = F.expr("ifnull(doc_id > first, false)")
+    originals = materialize(judged.where(~is_copy).drop("first", *hashes).hint("rebalance"))
+    return originals, judged.where(is_copy).select("doc_id", "start", "n_words")
+
+
 @dataclass(frozen=True)
 class _Suffixes:
     """The suffixes of some passages that are long enough to reach a deep node."""
@@ -204,4 +217,4 @@ def _later_in_crowds(passages: DataFrame, depth: int, crowded: Broadcast) -> Dat
     leaves = passages.mapInArrow(crowds, "doc_id bigint, start int, suffix binary")
     firsts = broadcast_if_small(leaves.groupBy("suffix").agg(F.min("doc_id").alias("first")))
     later = leaves.join(firsts, "suffix").where("doc_id > first")
-    return later.withColumn("n_words", F.lit(depth))
+    return later.select("doc_id", "start", F.lit(depth).alias("n_words"))
