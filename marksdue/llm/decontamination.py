@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.llm.arrays import ranges
 from marksdue.llm.documents import require
 from marksdue.llm.fm_index import FMIndex
-from marksdue.llm.spans import SPANS, covered_words, cut_out
+from marksdue.llm.spans import SPANS, covered_words, cut_out, merged_spans
 from marksdue.llm.words import FOLDED_AT_PUNCTUATION, Words, text_portions
 from marksdue.runtime import materialize, size_in_bytes, spread
 
@@ -75,7 +76,7 @@ def find_overlap(
     nothing = F.struct(F.lit(0), F.array(), F.array()).cast(_OVERLAP)
     docs = spread(docs, "doc_id").withColumn(name, nothing)
     for block_no, items in enumerate(_blocks(benchmark, block_bytes)):
-        windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(items, window_words))
+        windows = docs.sparkSession.sparkContext.broadcast(vars(_Windows.of(items, window_words)))
         docs = materialize(docs) if block_no else docs
         docs = docs.withColumn(name, _search(F.col("text"), F.col(name), windows, shard_bytes))
     return docs
@@ -112,11 +113,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block_no).toArrow()
 
 
-def _search(text: Column, so_far: Column, windows, shard_bytes: int) -> Column:
+def _search(text: Column, so_far: Column, block: Broadcast, shard_bytes: int) -> Column:
     @F.arrow_udf(_OVERLAP)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        shards = text_portions(texts, shard_bytes)
-        found = [_search_shard(texts[shard], earlier[shard], windows.value) for shard in shards]
+        windows, shards = _Windows(**block.value), text_portions(texts, shard_bytes)
+        found = [_search_shard(texts[shard], earlier[shard], windows) for shard in shards]
         return pa.concat_arrays(found)
 
     # The mark keeps Spark from copying the search into filters on its result.
@@ -142,38 +143,30 @@ def _search_shard(texts: pa.Array, earlier: pa.StructArray, windows: _Windows) -
     holders = pa.table({"phrase": phrases, "owner": owners}).group_by(["phrase", "owner"])
     origins = pa.table({"phrase": phrase_of, "item": windows.item_ids.take(windows.items[found])})
     item_ids = _item_lists(holders.aggregate([]).join(origins, "phrase"), earlier.field("item_ids"))
-    starts = positions - owners
-    spans = _merged_spans(words, starts, starts + lengths[phrases], earlier.field("spans"))
+    starts = positions - owners - words.bounds[owners]
+    spans = _span_lists(owners, starts, starts + lengths[phrases], earlier.field("spans"))
     return pa.StructArray.from_arrays(
         [pa.array(words.counts), spans, item_ids], ["n_words", "spans", "item_ids"]
     )
 
 
-def _merged_spans(
-    words: Words, starts: np.ndarray, ends: np.ndarray, earlier: pa.Array
+def _span_lists(
+    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, earlier: pa.Array
 ) -> pa.Array:
-    """Per text, the maximal spans of its earlier ones and of stretches of the shard's words."""
-    shifts = np.repeat(words.bounds[:-1], earlier.value_lengths().to_numpy())
-    starts = np.sort(np.r_[starts, earlier.flatten().field("start").to_numpy() + shifts])
-    ends = np.sort(np.r_[ends, earlier.flatten().field("end").to_numpy() + shifts])
-    owners = words.owners[starts]
-    opens = np.ones(len(starts), bool)
-    opens[1:] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
-    owners = owners[opens]
-    edges = np.stack([starts[opens], ends[np.roll(opens, -1)]]) - words.bounds[owners]
-    spans = pa.StructArray.from_arrays(list(edges.astype(np.int32)), ["start", "end"])
-    return _per_text(spans, owners, len(earlier))
+    """Per text, the maximal spans of its earlier ones and of the occurrences that it owns."""
+    known = [_owners(earlier), *earlier.flatten().flatten()]
+    return merged_spans(len(earlier), *map(np.append, [owners, starts, ends], known))
 
 
 def _item_lists(found: pa.Table, earlier: pa.Array) -> pa.Array:
     """Per text, the distinct ids among its earlier ones and those that it is the ``owner`` of."""
-    owners = np.repeat(np.arange(len(earlier)), earlier.value_lengths().to_numpy())
-    known = pa.table({"owner": owners, "item": earlier.flatten()})
+    known = pa.table({"owner": _owners(earlier), "item": earlier.flatten()})
     pairs = pa.concat_tables([known, found.select(["owner", "item"]).cast(known.schema)])
     pairs = pairs.drop_null().group_by(["owner", "item"]).aggregate([])
     pairs = pairs.sort_by([("owner", "ascending"), ("item", "ascending")])
-    return _per_text(pairs["item"].combine_chunks(), pairs["owner"].to_numpy(), len(earlier))
+    bounds = np.searchsorted(pairs["owner"].to_numpy(), np.arange(len(earlier) + 1))
+    return pa.ListArray.from_arrays(bounds, pairs["item"].combine_chunks())
 
 
-def _per_text(values: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(texts + 1)), values)
+def _owners(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())

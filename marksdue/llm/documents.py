@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.errors import ConfigurationError
+from marksdue.runtime import shuffle_tasks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,8 +43,7 @@ def word_count(text: Column) -> Column:
 
 def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
     """Enough groups that each holds about ``per_group`` at most, and every task gets one."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(tasks, math.ceil(amount / per_group))
+    return max(shuffle_tasks(rows.sparkSession), math.ceil(amount / per_group))
 
 
 def quotient(dividend: Column, divisor: int) -> Column:

@@ -6,7 +6,6 @@ Malformed markup is read as a browser would roughly read it, and never raises an
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -137,7 +136,8 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
             element = _Element(name, role, current, _setting(name, current))
             elements.append(element)
             events.append((element, name, ""))
-            if name not in VOID and not (name not in BLOCKS | {"a"} and markup[0].endswith("/>")):
+            closes_itself = markup[0].endswith("/>") and name not in BLOCKS and name != "a"
+            if name not in VOID and not closes_itself:
                 current = element
                 open_names[name] += 1
     return elements, events
@@ -149,7 +149,6 @@ def _setting(name: str, parent: _Element) -> str:
     return {"a": "link", "p": "paragraph", "li": "item"}.get(name, parent.setting)
 
 
-@lru_cache(maxsize=4096)
 def _role(name: str, attribute_text: str) -> str:
     """What the author says an element is: hidden, furniture, header, content, or nothing."""
     if name in ("html", "body"):
