@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -40,11 +40,11 @@ OPTION_HELP = {
 _ALWAYS = {"strict": True, "header_gate": True}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="marksdue", description="Backlog reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         command = commands.add_parser(name, help=purpose(job), description=purpose(job))
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -54,9 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run one job and show or save its result. A failure that the user can mend gives status 1."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered or jobs()).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("marksdue").setLevel(logging.INFO)
     try:
