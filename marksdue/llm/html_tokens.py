@@ -30,6 +30,7 @@ FURNITURE_NAMES = frozenset(
     "signup social sponsor sponsored subscribe topbar widget".split()
 )
 CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
+LINKS_OF_A_MENU = 3
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -58,12 +59,14 @@ _ENDS = {
 class Token(NamedTuple):
     """A tag, or a run of ``text``, within the page's block number ``block``.
 
-    ``kind`` is a tag such as ``<p>``, or for text what it stands in, such as ``link``. ``place`` is
-    ``inside`` or ``outside`` the element that the page marks as its content, or ``unmarked``.
+    ``kind`` is a tag such as ``<p>``, or for text what it stands in, such as ``link``. ``zone`` is
+    ``core`` in the element that holds the page's densest prose and its title, else ``margin``.
+    ``mark`` is ``inside`` or ``outside`` the page's main ``<article>``, and empty if it has none.
     """
 
     kind: str
-    place: str
+    zone: str
+    mark: str
     block: int
     text: str
 
@@ -71,6 +74,7 @@ class Token(NamedTuple):
 @dataclass(eq=False, slots=True)
 class _Element:
     name: str
+    attributes: str
     role: str
     parent: "_Element | None"
     setting: str
@@ -78,34 +82,44 @@ class _Element:
     has_title: bool = False
     left_out: bool = False
     inside: bool = False
+    in_core: bool = False
     in_header: bool = False
 
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of a page. Menus, adverts, forms and the like are one ``<furniture>`` tag each."""
     elements, events = _parse(html)
-    content = _mark_content(elements, _mark_furniture(elements))
+    _mark_furniture(elements)
+    content = _mark_content(elements)
+    _mark_core(elements, content or elements[0])
+    marks = ("outside", "inside") if content and content.name == "article" else ("", "")
     tokens, block, line_breaks = [], 0, 0
     for element, tag, text in events:
-        place = "unmarked" if content is None else "inside" if element.inside else "outside"
+        place = "core" if element.in_core else "margin", marks[element.inside]
         if element.left_out:
             if tag == element.name and not element.parent.left_out:
                 block += element.name in BLOCKS
-                tokens.append(Token("<furniture>", place, block, ""))
+                tokens.append(Token("<furniture>", *place, block, ""))
         elif tag:
             line_breaks += tag == "br"
             block += element.name in BLOCKS or line_breaks == 2
             kind = f"<{tag}>" if element.name in BLOCKS or element.name == "a" else "<inline>"
-            tokens.append(Token(kind, place, block, " " if tag == "br" else ""))
-        elif not element.in_header or (element.inside and element.setting == "heading"):
+            tokens.append(Token(kind, *place, block, " " if tag == "br" else ""))
+        elif _is_shown(element):
             line_breaks *= text.isspace()
-            tokens.append(Token(element.setting, place, block, text))
+            tokens.append(Token(element.setting, *place, block, text))
     return tokens
 
 
+def _is_shown(element: _Element) -> bool:
+    """Of a header, only the headings count, and only if it is the content's own."""
+    is_title = element.inside and element.setting == "heading"
+    return not element.left_out and (not element.in_header or is_title)
+
+
 def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
     """All elements, parents first, and every tag or text in page order with its element."""
-    current = _Element("html", "", None, "loose")
+    current = _Element("html", "", "", None, "loose")
     elements, events, open_names, at = [current], [], Counter(), 0
 
     def close() -> str:
@@ -132,8 +146,8 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
         elif name:
             while (name in BLOCKS and open_names["p"]) or current.name in _ENDS.get(name, ()):
                 close()
-            role = _role(name, markup["attributes"])
-            element = _Element(name, role, current, _setting(name, current))
+            attributes, setting = markup["attributes"], _setting(name, current)
+            element = _Element(name, attributes, _role(name, attributes), current, setting)
             elements.append(element)
             events.append((element, name, ""))
             closes_itself = markup[0].endswith("/>") and name not in BLOCKS and name != "a"
@@ -177,30 +191,64 @@ def _totals(elements: list[_Element]) -> dict[_Element, int]:
     return totals
 
 
-def _mark_furniture(elements: list[_Element]) -> dict[_Element, int]:
-    """Leave out furniture, unless it wraps the page's title or content and most of its words."""
+def _mark_furniture(elements: list[_Element]) -> None:
+    """Leave out furniture, unless it wraps the page's title or content and most of its words.
+
+    A block with several links and fewer other words than links is a menu, whatever it is called.
+    """
+    totals, links = _totals(elements), Counter()
     for element in reversed(elements[1:]):
         element.parent.has_title |= element.has_title or element.name in ("h1", "main")
-    totals = _totals(elements)
+        mostly_links = links[element] >= max(LINKS_OF_A_MENU, totals[element] + 1)
+        if mostly_links and element.name in BLOCKS and not element.has_title:
+            element.role = "furniture"
+        else:
+            links[element.parent] += links[element] + (element.name == "a")
     for element in elements[1:]:
         wraps_page = element.has_title and 2 * totals[element] > totals[elements[0]]
         unwanted = element.role == "hidden" or (element.role == "furniture" and not wraps_page)
         element.left_out = element.parent.left_out or unwanted
         is_header = element.role == "header" and not wraps_page
         element.in_header = element.parent.in_header or is_header
-    return _totals(elements)
 
 
-def _mark_content(elements: list[_Element], totals: dict[_Element, int]) -> _Element | None:
+def _mark_content(elements: list[_Element]) -> _Element | None:
     """Find the element that the page marks as its content, if it is credible."""
+    totals = _totals(elements)
     marked = [element for element in elements if element.role == "content" and not element.left_out]
+    names = Counter(element.name for element in marked)
     credible = [
         element
         for element in marked
         if 2 * totals[element] > totals[elements[0]]
-        or (element.name in ("article", "main") and (element.has_title or len(marked) == 1))
+        or (element.name in ("article", "main") and (element.has_title or names[element.name] == 1))
     ]
     content = max(credible, key=lambda one: (one.name == "article", totals[one]), default=None)
     for element in elements[1:]:
         element.inside = element is content or element.parent.inside
     return content
+
+
+def _mark_core(elements: list[_Element], scope: _Element) -> None:
+    """Widen the holder of the most prose in ``scope`` until it has all its like, and its title."""
+    shown = [one for one in elements if _is_shown(one) and one.inside == scope.inside]
+    holders, prose = {}, Counter({scope: 0})
+    for element in elements:
+        holders[element] = element if element.name in LAYOUT_BLOCKS else holders[element.parent]
+    for element in shown:
+        prose[holders[element]] += element.words
+    core = max(prose, key=prose.get)
+    alike = Counter((element.parent, element.name, element.attributes) for element in shown)
+    titled = {element for element in shown if element.name == "h1"}
+    for element in reversed(elements[1:]):
+        if element in titled:
+            titled.add(element.parent)
+    while core is not scope and core not in titled:
+        if not titled and alike[core.parent, core.name, core.attributes] == 1:
+            break
+        core = core.parent
+    # Without a title to go by, a core that lacks most of the prose is no core.
+    totals = _totals(elements)
+    (core if titled or 2 * totals[core] > totals[scope] else scope).in_core = True
+    for element in elements[1:]:
+        element.in_core |= element.parent.in_core

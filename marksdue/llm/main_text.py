@@ -30,12 +30,16 @@ PRIOR_SHARES = {
     "<a>": 0.7,
     "</a>": 0.7,
     "<furniture>": 0.1,
-} | {tag: 0.1 for name in LAYOUT_BLOCKS for tag in (f"<{name}>", f"</{name}>")}
+} | {
+    tag: 0.1
+    for name in LAYOUT_BLOCKS - {"header", "hgroup", "section"}
+    for tag in (f"<{name}>", f"</{name}>")
+}
 PRIOR_SHARE_OF_OTHER_TAGS = 0.95
 # Shares are held within these bounds, which keeps words above zero and tags below.
 LEAST_SHARE, GREATEST_SHARE = 0.001, 0.995
 
-_PRIOR_BY_PLACE = {"inside": GREATEST_SHARE, "outside": LEAST_SHARE}
+_PRIOR_BY_PLACE = {"inside": GREATEST_SHARE, "outside": LEAST_SHARE, "margin": 0.02}
 
 
 @dataclass(frozen=True)
@@ -57,9 +61,9 @@ def fit_weights(pages: DataFrame, label: str | None = None) -> Weights:
     """Count the weights on all labelled pages (``html``).
 
     The column ``label`` may hold a page's true main text, in blocks as ``extract_main_text`` joins
-    them. A page without one is labelled by its author's content markup, such as ``<article>``, and
-    a page with neither teaches nothing. Every page also counts as if it had no such markup, which
-    is how the weights for unmarked pages are learned.
+    them. A page without one is labelled by its author's ``<article>`` element, and a page with
+    neither teaches nothing. Tokens are counted by their zone as well as by their mark, which is how
+    the weights for pages without such markup are learned.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +73,8 @@ def fit_weights(pages: DataFrame, label: str | None = None) -> Weights:
                 tokens = tokenize(html.as_py() or "")
                 article = _labelled_region(tokens, truth.as_py())
                 for at, token in enumerate(tokens if article else []):
-                    counts[token.kind, token.place, at in article] += _size(token)
+                    for place in filter(None, (token.zone, token.mark)):
+                        counts[token.kind, place, at in article] += _size(token)
         if counts:
             columns = [*map(list, zip(*counts)), list(counts.values())]
             yield pa.record_batch(columns, ["kind", "place", "within", "tokens"])
@@ -78,7 +83,6 @@ def fit_weights(pages: DataFrame, label: str | None = None) -> Weights:
     totals = (
         spread(labelled, "html")
         .mapInArrow(count, "kind string, place string, within boolean, tokens bigint")
-        .withColumn("place", F.explode(F.array_distinct(F.array("place", F.lit("unmarked")))))
         .groupBy("kind", "place")
         .agg(F.expr("sum(IF(within, tokens, 0))"), F.sum("tokens"))
     )
@@ -100,7 +104,7 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
         weight, texts = cache(weights.of), []
         for html in htmls:
             tokens = tokenize(html.as_py() or "")
-            scores = [weight(token.kind, token.place) * _size(token) for token in tokens]
+            scores = [weight(one.kind, one.mark or one.zone) * _size(one) for one in tokens]
             touched = {tokens[at].block for at in best_region(scores)}
             blocks = _block_texts([token for token in tokens if token.block in touched])
             texts.append("\n\n".join(blocks.values()).encode())
@@ -137,7 +141,7 @@ def _labelled_region(tokens: list[Token], truth: str | None) -> range:
     """The tokens from the article's first word to its last."""
     worded = [(at, token) for at, token in enumerate(tokens) if token.text.strip()]
     if truth is None:
-        within = [at for at, token in worded if token.place == "inside"]
+        within = [at for at, token in worded if token.mark == "inside"]
     else:
         texts, wanted = _block_texts(tokens), set(truth.split("\n\n"))
         within = [at for at, token in worded if texts[token.block] in wanted]

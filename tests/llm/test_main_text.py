@@ -4,6 +4,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marksdue.llm.html_tokens import tokenize
 from marksdue.llm.main_text import Weights, best_region, extract_main_text, fit_weights
@@ -25,6 +26,10 @@ LAYOUTS = {
     f'<div id="content">{BODY}</div><div class=sidebar><p>{CHATTER}</p></div></div>',
     "nameless": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}</div>"
     "<div>Fine print</div>",
+    "opaque": f'<div class="a"><p>{SECOND}</p></div><div class="b">{BODY}</div><div class="c">'
+    + f'<div class="d"><b>Kim</b><p>{FIRST}</p></div>' * 5,
+    "in sections": f'<main><div><h1>Title</h1><section><p>{FIRST}</section>{LINKS}<section><p>'
+    f'{SECOND}<p>End.</section></div><div class="x"><p>{SECOND}</div></main>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Fine print</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
     "interrupted": f"<article><header><h1>Title</h1></header><p>{FIRST}<div class='ad'>Buy</div><p>"
@@ -71,9 +76,9 @@ def test_hand_labels_teach_where_an_article_ends(spark):
     page = "<p>{}</p><p>Thanks.</p><hr><p>More soon</p>"
     rows = [(page.format(prose(at, 30)), f"{prose(at, 30)}\n\nThanks.") for at in range(400)]
     weights = fit_weights(small_table(spark, rows, "html string, truth string"), label="truth")
-    unseen = [f"<p>{FIRST}</p><p>Yes.</p><hr><p>Read on</p>"]
-    assert extracted(spark, unseen) == [f"{FIRST}\n\nYes.\n\nRead on"]
-    assert extracted(spark, unseen, weights) == [f"{FIRST}\n\nYes."]
+    unseen = [f"<p>{FIRST}</p><p>{SECOND}</p><hr><p>Read on</p>"]
+    assert extracted(spark, unseen) == [f"{FIRST}\n\n{SECOND}\n\nRead on"]
+    assert extracted(spark, unseen, weights) == [f"{FIRST}\n\n{SECOND}"]
 
 
 def test_text_is_decoded_and_tidied_and_odd_pages_give_a_defined_text(spark):
@@ -95,7 +100,7 @@ def test_repeated_rows_stay_and_a_text_column_is_replaced(spark):
     assert tuples(extract_main_text(pages, fit_weights(pages))) == [("new", "<p>new", None)] * 2
 
 
-def test_realistic_pages_give_their_whole_article(spark, medium):
+def test_realistic_pages_give_their_whole_article_even_when_unmarked(spark, medium, learned):
     expected = {}
     for page in table_rows(medium, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
@@ -103,3 +108,7 @@ def test_realistic_pages_give_their_whole_article(spark, medium):
         blocks = (" ".join(html.unescape(block).split()) for block in blocks)
         expected[page["page_id"]] = "\n\n".join(filter(None, blocks))
     assert dict(tuples(main_texts(spark, medium), "page_id", "text")) == expected
+    bare = F.regexp_replace("html", '(?<=<|</)(article|nav|footer|div class="ad")', "div")
+    pages = read(spark, medium, "pages").withColumn("html", bare)
+    found = tuples(extract_main_text(pages, learned), "page_id", "text")
+    assert sum(text == expected[page_id] for page_id, text in found) >= 0.97 * len(expected)
