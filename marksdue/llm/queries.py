@@ -165,3 +165,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+REPORTS = (
+    main_texts,
+    url_verdicts,
+    quality_scores,
+    near_duplicate_groups,
+    repeated_passages,
+    benchmark_overlap,
+    personal_data_spans,
+    source_mix,
+    shuffled_shards,
+    nearest_vectors,
+)
