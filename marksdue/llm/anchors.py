@@ -34,7 +34,9 @@ def possible_repeats(docs: DataFrame, width: int, groups: int) -> DataFrame:
     anchors are compared in so many ``groups``.
     """
     choices = max(1, width // 2)
-    anchors = docs.mapInArrow(partial(_anchors, width, choices, groups), PACKETS)
+    # Where an anchor goes depends on its neighbours, so a repeated task needs the same order.
+    in_order = docs.sortWithinPartitions("doc_id")
+    anchors = in_order.mapInArrow(partial(_anchors, width, choices, groups), PACKETS)
     shared = per_group(anchors, _ANCHORS, partial(_surroundings, width, choices, groups), PACKETS)
     stretches = broadcast_if_small(merge_stretches(shared))
     return docs.join(stretches, "doc_id").mapInArrow(
