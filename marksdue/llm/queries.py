@@ -88,7 +88,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many words repeat an earlier one, and a digest of those that stay."""
     rest = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
-    kept = F.regexp_extract_all("text", F.lit(WORD), 0)
+    kept = F.regexp_extract_all(F.ifnull("text", F.lit("")), F.lit(WORD), 0)
     counted = rest.withColumns({"kept": kept, "n_removed": covered_words(F.col("spans"))})
     return counted.selectExpr(
         "doc_id",
