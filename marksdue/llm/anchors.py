@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marksdue.llm.arrays import in_company, offsets, ranges, run_heads, scramble
-from marksdue.llm.packets import PACKETS, pack, per_group
+from marksdue.llm.packets import PACKETS, Exchange
 from marksdue.llm.spans import merge_stretches, stretch_packets
 from marksdue.llm.words import AT_WHITESPACE, Words, row_portions
 from marksdue.runtime import broadcast_if_small
@@ -33,19 +33,19 @@ def possible_repeats(docs: DataFrame, width: int, groups: int) -> DataFrame:
     The words themselves decide where a long stretch is cut, so its copies give equal passages. The
     anchors are compared in so many ``groups``.
     """
-    choices = max(1, width // 2)
+    choices, exchange = max(1, width // 2), Exchange(_ANCHORS, groups)
     # Where an anchor goes depends on its neighbours, so a repeated task needs the same order.
     in_order = docs.sortWithinPartitions("doc_id")
-    anchors = in_order.mapInArrow(partial(_anchors, width, choices, groups), PACKETS)
-    shared = per_group(anchors, _ANCHORS, partial(_surroundings, width, choices, groups), PACKETS)
-    stretches = broadcast_if_small(merge_stretches(shared))
+    anchors = in_order.mapInArrow(partial(_anchors, width, choices, exchange), PACKETS)
+    shared = exchange.receive(anchors, partial(_surroundings, width, choices, groups), PACKETS)
+    stretches = broadcast_if_small(merge_stretches(shared, groups))
     return docs.join(stretches, "doc_id").mapInArrow(
         partial(_passages, width), "doc_id bigint, start int, n_words int, text string"
     )
 
 
 def _anchors(
-    width: int, choices: int, groups: int, batches: Iterator[pa.RecordBatch]
+    width: int, choices: int, exchange: Exchange, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for docs in row_portions(batches):
         words = Words.split(docs["text"], AT_WHITESPACE)
@@ -58,10 +58,10 @@ def _anchors(
         first[by_hash] = heads = run_heads(hashes[by_hash])
         repeated[by_hash] = in_company(heads)
         # One occurrence speaks for all in this portion, so a frequent anchor crowds no group.
-        routes = np.where(first, hashes >> 32, scramble(doc_ids.view(np.uint64))) % groups
+        routes = np.where(first, hashes >> 32, scramble(doc_ids.view(np.uint64)))
         starts = (places - words.bounds[owners]).astype(np.int32)
         columns = [hashes.astype(np.uint32), doc_ids, starts, repeated]
-        yield pack(pa.record_batch(columns, schema=_ANCHORS), routes)
+        yield exchange.send(columns, routes)
 
 
 def _least_places(hashes: np.ndarray, starts: np.ndarray, choices: int) -> np.ndarray:
@@ -73,10 +73,10 @@ def _least_places(hashes: np.ndarray, starts: np.ndarray, choices: int) -> np.nd
     return np.flatnonzero(chosen)
 
 
-def _surroundings(width: int, choices: int, groups: int, anchors: pa.Table) -> pa.RecordBatch:
+def _surroundings(width: int, choices: int, groups: int, anchors: pa.RecordBatch) -> pa.RecordBatch:
     """For each anchor that recurs, the words of all the windows that could have chosen it."""
     keys = anchors["key"].to_numpy()
-    by_key, recurs = np.argsort(keys), anchors["repeated"].to_numpy()
+    by_key, recurs = np.argsort(keys), np.array(anchors["repeated"])
     recurs[by_key] |= in_company(run_heads(keys[by_key]))
     doc_ids, places = (anchors[name].to_numpy()[recurs] for name in ("doc_id", "start"))
     before = np.minimum(places, choices - 1)

@@ -1,46 +1,91 @@
 """Shuffling very many tiny records, such as one per word, in compressed packets.
 
 As Spark rows, such records would mostly consist of row overhead. A packet holds all the records
-that one portion of a task sends to one group.
+that one portion of a task sends to one address.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marksdue.llm.arrays import run_heads
 
-PACKETS = "group bigint, size bigint, packet binary"
+PACKETS = "address bigint, size bigint, packet binary"
+# A portion sends to this many addresses at most, so that its packets stay well filled.
+FAN_OUT = 1024
 
 
-def pack(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PACKETS`` for each group that some of the records go to."""
-    order = np.argsort(groups, kind="stable")
-    records, groups = records.take(order), groups[order]
-    firsts = np.flatnonzero(run_heads(groups))
+@dataclass(frozen=True)
+class Exchange:
+    """Deals records of one ``schema`` into so many ``groups``, each of which fits a task.
+
+    With more groups than ``FAN_OUT``, an address stands for a range of them. The packets then pass
+    through relays, each of which narrows the range by that factor at the price of a shuffle.
+    """
+
+    schema: pa.Schema
+    groups: int
+
+    def send(self, columns: list, hashes: np.ndarray) -> pa.RecordBatch:
+        """Within a task, pack records as ``PACKETS`` for the groups that their hashes choose."""
+        groups = pa.array(hashes % self.groups, pa.int32())
+        records = pa.record_batch(columns, schema=self.schema).append_column("group", groups)
+        return _pack(records, self._first_range)
+
+    def receive(
+        self, packets: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], result: str
+    ) -> DataFrame:
+        """Bring each group's records together in a task, and return what ``work`` makes of them."""
+
+        def deliver(group: pa.Table) -> pa.Table:
+            return pa.table(work(self._unpack(group).drop_columns("group")))
+
+        width = self._first_range
+        while width > 1:
+            packets, width = self._relay(packets, width), width // FAN_OUT
+        return packets.groupBy("address").applyInArrow(deliver, result)
+
+    @property
+    def _first_range(self) -> int:
+        width = 1
+        while width * FAN_OUT < self.groups:
+            width *= FAN_OUT
+        return width
+
+    def _relay(self, packets: DataFrame, width: int) -> DataFrame:
+        def forward(share: pa.Table) -> pa.Table:
+            return pa.table(_pack(self._unpack(share), width // FAN_OUT))
+
+        # A range is cut into as many shares as it has groups, so a share fits a task too.
+        shares = F.least(F.lit(width), self.groups - F.col("address") * width)
+        shared = packets.withColumn("share", F.pmod(F.xxhash64("packet"), shares))
+        return shared.groupBy("address", "share").applyInArrow(forward, PACKETS)
+
+    def _unpack(self, packets: pa.Table) -> pa.RecordBatch:
+        # In a fixed order, the packets give the same result when a lost task runs again.
+        packets, schema = packets.sort_by("packet"), self.schema.append(pa.field("group", "int32"))
+        messages = (
+            pa.decompress(packet.as_buffer(), size, "zstd")
+            for packet, size in zip(packets["packet"], packets["size"].to_numpy())
+        )
+        return pa.concat_batches([pa.ipc.read_record_batch(plain, schema) for plain in messages])
+
+
+def _pack(records: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    addresses = records["group"].to_numpy().astype(np.int64) // width
+    order = np.argsort(addresses, kind="stable")
+    records, addresses = records.take(order), addresses[order]
+    firsts = np.flatnonzero(run_heads(addresses))
     plain = [records[start:end].serialize() for start, end in zip(firsts, [*firsts[1:], None])]
     packets = [pa.compress(message, "zstd", asbytes=True) for message in plain]
     return pa.record_batch(
         {
-            "group": groups[firsts].astype(np.int64),
+            "address": addresses[firsts],
             "size": pa.array(map(len, plain), pa.int64()),
             "packet": pa.array(packets, pa.binary()),
         }
     )
-
-
-def per_group(
-    packets: DataFrame, records: pa.Schema, work: Callable[[pa.Table], pa.RecordBatch], result: str
-) -> DataFrame:
-    """Bring each group's records together in a task, and return what ``work`` makes of them."""
-
-    def unpack(group: pa.Table) -> pa.Table:
-        batches = [
-            pa.ipc.read_record_batch(pa.decompress(packet.as_buffer(), size, "zstd"), records)
-            for packet, size in zip(group["packet"], group["size"].to_pylist())
-        ]
-        return pa.table(work(pa.Table.from_batches(batches)))
-
-    return packets.groupBy("group").applyInArrow(unpack, result)

@@ -31,7 +31,7 @@ from marksdue.functions.values import fingerprint
 from marksdue.llm.anchors import possible_repeats
 from marksdue.llm.arrays import GOLDEN, in_company, run_heads, scramble
 from marksdue.llm.documents import group_count, identified, require
-from marksdue.llm.packets import PACKETS, pack, per_group
+from marksdue.llm.packets import PACKETS, Exchange
 from marksdue.llm.spans import SPANS, cut_out, merge_stretches, pack_stretches, stretch_packets
 from marksdue.llm.words import AT_WHITESPACE, Words, row_portions
 from marksdue.runtime import (
@@ -75,13 +75,14 @@ def find_repeats(
     crowded = docs.sparkSession.sparkContext.broadcast(np.sort(prefixes["prefix"].to_numpy()))
 
     suffixes = passages.agg(F.sum(F.col("n_words") - min_words + 1)).first()[0] or 0
-    groups = group_count(docs, suffixes, group_suffixes)
-    dealt = passages.mapInArrow(partial(_deal, min_words, crowded, groups), PACKETS)
-    repeated = per_group(dealt, _SUFFIXES, partial(_later_leaves, min_words, text_groups), PACKETS)
+    exchange = Exchange(_SUFFIXES, group_count(docs, suffixes, group_suffixes))
+    dealt = passages.mapInArrow(partial(_deal, min_words, crowded, exchange), PACKETS)
+    repeated = exchange.receive(dealt, partial(_later_leaves, min_words, text_groups), PACKETS)
     if min_words in prefixes["depth"].to_numpy():
         copies = copies.union(_later_in_crowds(passages, min_words, crowded))
 
-    spans = broadcast_if_small(merge_stretches(repeated.union(pack_stretches(copies, text_groups))))
+    stretches = repeated.union(pack_stretches(copies, text_groups))
+    spans = broadcast_if_small(merge_stretches(stretches, text_groups))
     found = docs.drop("spans").join(spans, "doc_id", "left")
     return found.withColumn("spans", F.ifnull("spans", F.array().cast(SPANS)))
 
@@ -168,12 +169,12 @@ def _crowded_prefixes(passages: DataFrame, depth: int, subtree_suffixes: int) ->
 
 
 def _deal(
-    depth: int, crowded: Broadcast, groups: int, batches: Iterator[pa.RecordBatch]
+    depth: int, crowded: Broadcast, exchange: Exchange, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for suffixes in _Suffixes.of(batches, depth):
         prefixes, in_crowds = suffixes.subtrees(crowded.value)
         chosen = np.delete(np.arange(len(prefixes)), in_crowds)
-        yield pack(suffixes.records(chosen), prefixes[chosen] % groups)
+        yield exchange.send(suffixes.records(chosen).columns, prefixes[chosen])
 
 
 def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +194,7 @@ def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return below, run_heads(nodes)
 
 
-def _later_leaves(depth: int, text_groups: int, suffixes: pa.Table) -> pa.RecordBatch:
+def _later_leaves(depth: int, text_groups: int, suffixes: pa.RecordBatch) -> pa.RecordBatch:
     """The leaves of a group's deep nodes, but for those of each node's first document."""
     paths = Words.split(suffixes["suffix"], AT_WHITESPACE).symbols.reshape(-1, depth)
     leaves, opens_node = deep_nodes(paths)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.llm.arrays import scramble
-from marksdue.llm.packets import PACKETS, pack, per_group
+from marksdue.llm.packets import PACKETS, Exchange
 from marksdue.llm.words import Words, text_portions
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -34,8 +34,7 @@ def stretch_packets(
 ) -> pa.RecordBatch:
     """Stretches of words, packed for the groups that their documents are dealt to."""
     columns = [doc_ids, starts, np.broadcast_to(n_words, len(starts))]
-    routes = scramble(doc_ids.view(np.uint64)) % groups
-    return pack(pa.record_batch(columns, schema=_STRETCHES), routes)
+    return Exchange(_STRETCHES, groups).send(columns, scramble(doc_ids.view(np.uint64)))
 
 
 def pack_stretches(stretches: DataFrame, groups: int) -> DataFrame:
@@ -45,19 +44,20 @@ def pack_stretches(stretches: DataFrame, groups: int) -> DataFrame:
         for batch in batches:
             yield stretch_packets(groups, *(column.to_numpy() for column in batch.columns))
 
-    return stretches.select(_STRETCHES.names).mapInArrow(packets, PACKETS)
+    in_order = stretches.select(_STRETCHES.names).sortWithinPartitions(_STRETCHES.names)
+    return in_order.mapInArrow(packets, PACKETS)
 
 
-def merge_stretches(packets: DataFrame) -> DataFrame:
+def merge_stretches(packets: DataFrame, groups: int) -> DataFrame:
     """Each ``doc_id`` of some ``stretch_packets`` with the maximal ``spans`` that they cover."""
 
-    def merge(stretches: pa.Table) -> pa.RecordBatch:
+    def merge(stretches: pa.RecordBatch) -> pa.RecordBatch:
         doc_ids, starts, n_words = (column.to_numpy() for column in stretches.columns)
         doc_ids, owners = np.unique(doc_ids, return_inverse=True)
         spans = merged_spans(len(doc_ids), owners, starts, starts + n_words)
         return pa.record_batch({"doc_id": doc_ids, "spans": spans})
 
-    return per_group(packets, _STRETCHES, merge, f"doc_id bigint, spans {SPANS}")
+    return Exchange(_STRETCHES, groups).receive(packets, merge, f"doc_id bigint, spans {SPANS}")
 
 
 def covered_words(spans: Column) -> Column:

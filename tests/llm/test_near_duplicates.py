@@ -99,8 +99,8 @@ def test_a_crowd_of_near_copies_is_compared_in_small_tiles_and_without_all_pairs
     with mock.patch.object(near_duplicates, "_compare", wraps=near_duplicates._compare) as compare:
         found = group_near_duplicates(documents(spark, texts), Likeness(2), block_bytes=200_000)
     assert tuples(found.select("component_id").distinct()) == [(0,)]
-    rounds = [call.args[0].groupBy("tile").count() for call in compare.call_args_list]
-    tiles = [size for sizes in rounds for _, size in sizes.collect()]
+    passes = [call.args[0].groupBy("tile").count() for call in compare.call_args_list]
+    tiles = [size for sizes in passes for _, size in sizes.collect()]
     assert max(tiles) < 150 and sum(tiles) < 10 * len(texts)
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marksdue.llm import repeats
+from marksdue.llm import packets, repeats
 from marksdue.llm.anchors import possible_repeats
 from marksdue.llm.repeats import deep_nodes, find_repeats, remove_repeats
 from marksdue.runtime import small_table
@@ -34,6 +34,14 @@ def test_spans_equal_brute_force_however_the_tree_is_split(spark, width, group_s
         assert all(one.end < other.start for one, other in zip(found[doc_id], found[doc_id][1:]))
 
 
+def test_relays_deliver_every_record_when_there_are_more_groups_than_addresses(spark, monkeypatch):
+    monkeypatch.setattr(packets, "FAN_OUT", 2)
+    texts = [f"{prose(seed, seed)} {edited(PASSAGE, seed, 2)}" for seed in range(30)]
+    found = sorted(tuples(find_repeats(documents(spark, texts)), "doc_id", "spans"))
+    removed = [{at for span in spans for at in range(*span)} for _, spans in found]
+    assert removed == brute_force(texts, 13)
+
+
 def test_deep_nodes_hold_the_suffixes_that_agree_all_the_way():
     leaves, opens = deep_nodes(np.array([[1, 2, 3], [0, 2, 3], [1, 2, 4], [1, 2, 3], [0, 2, 3]]))
     assert (list(leaves), list(opens)) == ([1, 4, 0, 3], [True, False, True, False])
