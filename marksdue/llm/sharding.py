@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.llm.documents import named, quotient, require
-from marksdue.runtime import collect_small, materialize, small_table
+from marksdue.runtime import collect_small, materialize, shuffle_tasks, small_table
 
 BUCKET_BYTES = 16 * 2**20
 # What a field takes up in a bucket, not counting any text that it holds.
 BYTES_PER_FIELD = 32
+COPIES_PER_BATCH = 4096
 
 
 def shuffle_into_shards(
@@ -36,21 +37,21 @@ def shuffle_into_shards(
         F.struct("*").alias("row"), _fingerprint(rows).alias("print"), _bytes(rows).alias("bytes")
     )
     census = materialize(records.groupBy("print", "bytes").agg(F.count("*").alias("copies")))
-    size, most_copies = census.agg(F.sum(F.col("bytes") * F.col("copies")), F.max("copies")).first()
-    buckets = math.ceil((size or 1) / bucket_bytes)
+    size, most_copies = census.selectExpr("sum(bytes * copies)", "max(copies)").fillna(1).first()
+    buckets = math.ceil(size / bucket_bytes)
 
-    counts = _scatter(census, seed, buckets).groupBy("bucket").count()
+    counts = _scatter(_each_copy(census, most_copies), seed, buckets).groupBy("bucket").count()
     counts = dict(sorted(collect_small(counts, "buckets; raise bucket_bytes")))
     *rows_before, total = accumulate(counts.values(), initial=0)
     firsts = small_table(rows.sparkSession, zip(counts, rows_before), "bucket int, first bigint")
 
     # Equal rows can only be told apart by counting them, which is spared where there are none.
-    if (most_copies or 1) > 1:
+    if most_copies > 1:
         records = records.groupBy("print", "row").agg(F.count("*").alias("copies"))
     else:
         records = records.withColumn("copies", F.lit(1).cast("bigint"))
-    placed = _shuffle_buckets(_scatter(records, seed, buckets), seed, buckets)
-    placed = placed.join(F.broadcast(firsts), "bucket")
+    scattered = _scatter(_each_copy(records, most_copies), seed, buckets)
+    placed = _shuffle_buckets(scattered, seed, buckets).join(F.broadcast(firsts), "bucket")
     shard, slot = _cut(F.col("first") + F.col("place"), total, shards)
     return placed.select("record.row.*", shard.cast("int").alias("shard"), slot.alias("slot"))
 
@@ -86,14 +87,17 @@ def _bytes(rows: DataFrame) -> Column:
     return F.octet_length(texts).cast("bigint") + BYTES_PER_FIELD * (len(rows.columns) + 1)
 
 
-def _scatter(records: DataFrame, seed: int, buckets: int) -> DataFrame:
-    """A row for each of the ``copies`` of a record, with its own random ``draw`` and ``bucket``."""
-    # Copies are numbered in two steps, so that no array grows with their count.
-    step = 65_536
-    copies = records.withColumn("from", F.expr(f"explode(sequence(1, copies, {step}))"))
-    copies = copies.withColumn(
-        "copy", F.explode(F.sequence("from", F.least("copies", F.col("from") + step - 1)))
-    )
+def _each_copy(records: DataFrame, most_copies: int) -> DataFrame:
+    """Each record once per ``copy``. Very many ``copies`` are made in batches, by many tasks."""
+    firsts = F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_BATCH))
+    batches = records.withColumn("from", F.explode(firsts))
+    if most_copies > COPIES_PER_BATCH:
+        batches = batches.repartition(shuffle_tasks(records.sparkSession), "print", "from")
+    last = F.least("copies", F.col("from") + COPIES_PER_BATCH - 1)
+    return batches.withColumn("copy", F.explode(F.sequence("from", last)))
+
+
+def _scatter(copies: DataFrame, seed: int, buckets: int) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), "print", "copy")
     return copies.withColumns({"draw": draw, "bucket": F.pmod(draw, buckets).cast("int")})
 
