@@ -66,7 +66,8 @@ def test_overlap_equals_brute_force_for_any_shards_and_blocks(spark, sizes):
     texts = [prose(seed, 200, vocabulary=2) for seed in range(20, 50)] + ODD_TEXTS
     texts += [QUESTION[:half], QUESTION[half:], f"{prose(1, 30_000)} ({QUESTION})"]
     texts += ["WITHOUT an id one"]
-    found = dict(tuples(find_overlap(documents(spark, texts), items(spark, benchmark), **sizes)))
+    overlap = find_overlap(documents(spark, texts), items(spark, benchmark), **sizes)
+    found = dict(tuples(overlap, "doc_id", "overlap"))
     for doc_id, text in enumerate(texts):
         count, spans, ids = found[doc_id]
         hit = [at for span in spans for at in range(*span)]
