@@ -100,7 +100,7 @@ def _originals_and_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = passages.groupBy(*hashes).agg(F.expr("nullif(min(doc_id), max(doc_id)) AS first"))
     judged = passages.join(broadcast_if_small(firsts.dropna()), list(hashes), "left")
     is_copy = F.expr("ifnull(doc_id > first, false)")
-    originals = materialize(judged.where(~is_copy).drop("first", *hashes).hint("rebalance"))
+    originals = materialize(judged.where(~is_copy).drop("first", *hashes))
     return originals, judged.where(is_copy).select("doc_id", "start", "n_words")
 
 
