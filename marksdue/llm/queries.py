@@ -26,6 +26,8 @@ from marksdue.llm.urls import Rule, fit_reputation, judge_urls, label_by_content
 from marksdue.runtime import output_folder
 from marksdue.sources.tables import table_path
 
+# Texts are long, and a Python worker holds several copies of the batch that it works on.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 SHARDS = 8
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -41,7 +43,9 @@ QUERY_EVERY, NEIGHBOURS = 50, 5
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
+    """One of the corpus tables. Unless the session says otherwise, it gets small Arrow batches."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
     return spark.read.parquet(table_path(data_dir, name))
 
 
