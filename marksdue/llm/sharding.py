@@ -2,22 +2,26 @@
 
 The first pass scatters the rows into buckets that fit into memory, by a seeded hash. The second
 shuffles each bucket by Fisher-Yates. Laid end to end, the buckets are then a uniformly random order
-of all rows (Rao, 1961; Sandelius, 1962). Everything runs as built-in Spark functions.
+of all rows (Rao, 1961; Sandelius, 1962). Everything runs as built-in Spark functions, and nothing
+that grows with the rows or the buckets is collected or broadcast.
 """
 
 import math
-from itertools import accumulate
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marksdue.llm.documents import named, quotient, require
-from marksdue.runtime import collect_small, materialize, shuffle_tasks, small_table
+from marksdue.runtime import materialize, materialize_by, shuffle_tasks
 
 BUCKET_BYTES = 16 * 2**20
 # What a field takes up in a bucket, not counting any text that it holds.
 BYTES_PER_FIELD = 32
 COPIES_PER_BATCH = 4096
+# One shuffle fills this many buckets at most. More are first parted into piles of that many.
+BUCKETS_PER_PILE = 2**15
+BUCKETS_PER_PILE_FILE = 128
 
 
 def shuffle_into_shards(
@@ -29,7 +33,7 @@ def shuffle_into_shards(
     depends on the rows' values, ``seed`` and ``bucket_bytes``, but not on how the input is
     partitioned. Nulls are values like any other, equal rows are all kept and scattered
     independently, and columns called ``shard`` or ``slot`` are replaced. A task needs about ten
-    times ``bucket_bytes`` of memory, and there can be a million buckets at most.
+    times ``bucket_bytes`` of memory, however many rows there are.
     """
     require(shards > 0, "there must be at least one shard")
     rows = rows.drop("shard", "slot")
@@ -37,13 +41,10 @@ def shuffle_into_shards(
         F.struct("*").alias("row"), _fingerprint(rows).alias("print"), _bytes(rows).alias("bytes")
     )
     census = materialize(records.groupBy("print", "bytes").agg(F.count("*").alias("copies")))
-    size, most_copies = census.selectExpr("sum(bytes * copies)", "max(copies)").fillna(1).first()
+    totals = census.selectExpr("sum(copies)", "sum(bytes * copies)", "max(copies)")
+    total, size, most_copies = totals.fillna(1).first()
     buckets = math.ceil(size / bucket_bytes)
-
-    counts = _scatter(_each_copy(census, most_copies), seed, buckets).groupBy("bucket").count()
-    counts = dict(sorted(collect_small(counts, "buckets; raise bucket_bytes")))
-    *rows_before, total = accumulate(counts.values(), initial=0)
-    firsts = small_table(rows.sparkSession, zip(counts, rows_before), "bucket int, first bigint")
+    firsts = _first_positions(_scatter(_each_copy(census, most_copies), seed, buckets))
 
     # Equal rows can only be told apart by counting them, which is spared where there are none.
     if most_copies > 1:
@@ -51,8 +52,10 @@ def shuffle_into_shards(
     else:
         records = records.withColumn("copies", F.lit(1).cast("bigint"))
     scattered = _scatter(_each_copy(records, most_copies), seed, buckets)
-    placed = _shuffle_buckets(scattered, seed, buckets).join(F.broadcast(firsts), "bucket")
-    shard, slot = _cut(F.col("first") + F.col("place"), total, shards)
+    # A bucket's first position travels with its records as one more entry, which spares a join.
+    entries = scattered.select("bucket", F.struct("draw", "row").alias("record"))
+    placed = _shuffle_piles(entries.unionByName(firsts, allowMissingColumns=True), seed, buckets)
+    shard, slot = _cut(F.col("position"), total, shards)
     return placed.select("record.row.*", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
@@ -102,25 +105,62 @@ def _scatter(copies: DataFrame, seed: int, buckets: int) -> DataFrame:
     return copies.withColumns({"draw": draw, "bucket": F.pmod(draw, buckets).cast("int")})
 
 
-def _shuffle_buckets(scattered: DataFrame, seed: int, buckets: int) -> DataFrame:
-    """Each ``record`` with its ``place`` in its ``bucket``.
+def _first_positions(scattered: DataFrame) -> DataFrame:
+    """Each ``bucket`` with the number of rows before its ``first``, added up pile by pile."""
+
+    def before(order: str, *group: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
+
+    counts = scattered.groupBy("bucket").count().withColumn("pile", _pile())
+    # This window has a single partition, but only a row for each pile.
+    piles = counts.groupBy("pile").agg(F.sum("count").alias("count"))
+    piles = piles.select("pile", before("pile").alias("pile_begins"))
+    within = counts.select("pile", "bucket", before("bucket", "pile").alias("within_pile"))
+    return within.join(piles, "pile").selectExpr("bucket", "pile_begins + within_pile AS first")
+
 
-    Spark's ``shuffle`` is a Fisher-Yates shuffle whose generator starts from the seed and the
+def _pile() -> Column:
+    return quotient(F.col("bucket"), BUCKETS_PER_PILE)
+
+
+def _shuffle_piles(entries: DataFrame, seed: int, buckets: int) -> DataFrame:
+    """Each ``record`` with its ``position`` in the whole order, which the piles do not affect.
+
+    A shuffle into millions of partitions would consist of tiny blocks. Several piles are therefore
+    stored first, in files of neighbouring buckets, and each is then read and shuffled on its own.
+    """
+    if buckets <= BUCKETS_PER_PILE:
+        return _shuffle_buckets(entries, seed, range(buckets))
+    file = quotient(F.col("bucket"), BUCKETS_PER_PILE_FILE).cast("int")
+    filed = entries.repartitionById(math.ceil(buckets / BUCKETS_PER_PILE_FILE), file)
+    stored = materialize_by(filed.withColumn("pile", _pile()), "pile")
+    shuffled = []
+    for pile, first in enumerate(range(0, buckets, BUCKETS_PER_PILE)):
+        held = range(first, min(first + BUCKETS_PER_PILE, buckets))
+        shuffled.append(_shuffle_buckets(stored.where(F.col("pile") == pile), seed, held))
+    return reduce(DataFrame.union, shuffled)
+
+
+def _shuffle_buckets(entries: DataFrame, seed: int, buckets: range) -> DataFrame:
+    """Each ``record`` of some neighbouring buckets with its ``position``.
+
+    Spark's ``shuffle`` is a Fisher-Yates shuffle whose generator starts from the seed plus the
     partition's number. Each bucket is a partition of its own, and is put into a fixed order first,
     so a task that runs again deals the same places.
     """
     held = (
-        scattered.select("bucket", F.struct("draw", "row").alias("record"))
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .agg(F.collect_list("record").alias("records"))
+        entries.withColumn("task", F.col("bucket") - buckets.start)
+        .repartitionById(len(buckets), "task")
+        .groupBy("task")
+        .agg(F.max("first").alias("first"), F.collect_list("record").alias("records"))
     )
     fixed = F.expr("array_sort(records, (a, b) -> int(a.draw > b.draw) - int(a.draw < b.draw))")
-    shuffled = held.select("bucket", F.shuffle(fixed, seed << 32).alias("records"))
-    return shuffled.select("bucket", F.posexplode("records").alias("place", "record"))
+    shuffled = held.select("first", F.shuffle(fixed, (seed << 32) + buckets.start).alias("records"))
+    placed = shuffled.select("first", F.posexplode("records").alias("place", "record"))
+    return placed.selectExpr("record", "first + place AS position")
 
 
 def _cut(position: Column, total: int, shards: int) -> tuple[Column, Column]:
     """The shard and slot of a position, if the whole order is cut into near-equal stretches."""
-    shard = quotient(position * shards, max(total, 1))
+    shard = quotient(position * shards, total)
     return shard, position - quotient(shard * total + shards - 1, shards)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from marksdue.llm import sharding
 from marksdue.llm.sharding import shuffle_into_shards, write_shards
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import tuples
@@ -31,6 +32,17 @@ def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark):
     assert order(rows, 1) == order(rows.orderBy(-rows.id).repartition(5), 1) != order(rows, 2)
 
 
+def test_buckets_in_several_piles_give_the_order_of_a_single_pile(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("nullif(id % 700, 5) AS `a.b`", "'x' AS pile")
+    single = in_order(shuffle_into_shards(rows, 4, 7, bucket_bytes=5000))
+    monkeypatch.setattr(sharding, "BUCKETS_PER_PILE", 8)
+    monkeypatch.setattr(sharding, "BUCKETS_PER_PILE_FILE", 4)
+    piled = shuffle_into_shards(rows, 4, 7, bucket_bytes=5000)
+    assert len({Path(file).parent for file in piled.inputFiles()}) == 3
+    assert in_order(piled) == single
+    assert set(tuples(piled, "shard", "slot")) == {divmod(at, 225) for at in range(900)}
+
+
 def test_the_place_of_a_row_says_nothing_of_where_it_came_from(spark):
     ids = np.ravel(in_order(shuffle_into_shards(spark.range(20_000), 8, bucket_bytes=100_000)))
     cells = np.histogram2d(ids, np.arange(len(ids)), bins=10)[0]
