@@ -6,9 +6,10 @@ pages. How strong each beta prior is follows from how much the groups of that le
 Everything runs as built-in Spark functions.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.functions.values import evaluated_once
+from marksdue.llm.beta import with_quantile
 from marksdue.llm.documents import require, word_count
 from marksdue.operators.joins import join_lookup
 from marksdue.runtime import broadcast_if_small, collect_small, materialize, small_table
@@ -25,6 +27,9 @@ SECOND_LEVEL_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 # A prior counts for so many pages at least and at most.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1000.0
 
+# A line of a public suffix list, and how many more labels than its ending the suffix then has.
+_SUFFIX_ENTRY = re.compile(r"(?P<mark>!|\*\.|)(?P<ending>[^\s/]+)")
+_MORE_LABELS = {"!": -1, "": 0, "*.": 1}
 _LEVELS = ("suffix", "domain", "site")
 _VERDICT_COLUMNS = ("host", "path", "rule", "bad_rate", "bad_rate_bound", "verdict")
 
@@ -64,16 +69,19 @@ def label_by_content(pages: DataFrame) -> DataFrame:
     return counts.select("url", F.when(F.col("words") > 0, bad).alias("bad"))
 
 
-def fit_reputation(outcomes: DataFrame) -> DataFrame:
+def fit_reputation(outcomes: DataFrame, public_suffixes: Sequence[str] = ()) -> DataFrame:
     """Beta posteriors of the share of bad pages, from labelled ones (``url``, boolean ``bad``).
 
     Returns each ``level`` (suffix, domain or site) and ``name`` with the posterior's ``mean`` and
     ``strength``, the sum of its two shapes. A row with a null name holds the level's prior strength
     and the overall mean. Every row is an observation, unless it lacks an outcome or a host.
+
+    ``public_suffixes`` are the lines of a public suffix list, wildcards and exceptions included.
+    Without them, a suffix is the last label, or a country's with one of ``SECOND_LEVEL_LABELS``.
     """
     seen = outcomes.select(host_and_path(F.col("url"))[0].alias("host"), F.col("bad").cast("int"))
     hosts = seen.groupBy("host").agg(F.count("bad").alias("n"), F.sum("bad").alias("bad"))
-    hosts = materialize(_with_ancestry(hosts.where("host <> '' AND n > 0")))
+    hosts = materialize(_with_ancestry(hosts.where("host <> '' AND n > 0"), public_suffixes))
     overall = hosts.selectExpr("(ifnull(sum(bad), 0) + 1) / (ifnull(sum(n), 0) + 2)").first()[0]
 
     fitted, priors = [], []
@@ -102,23 +110,25 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
+    public_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Add a url's ``host``, ``path``, ``rule``, ``bad_rate``, ``bad_rate_bound`` and ``verdict``.
 
     The longest rule that fits decides, and of equally long ones the first. Without a rule, a page
-    is blocked if its host's share of bad pages exceeds ``max_bad_rate`` with the given
-    ``confidence``, by a normal approximation to the posterior. An unlabelled host is judged by the
-    prior from its nearest labelled ancestor. A null or malformed url has an empty host and path,
-    and is allowed. Every row is kept, repeated or not, and columns with the names above are
-    replaced.
+    is blocked if the posterior puts its host's share of bad pages above ``max_bad_rate`` with the
+    given ``confidence``. An unlabelled host is judged by the prior from its nearest labelled
+    ancestor, so ``public_suffixes`` must be those of ``fit_reputation``. A null or malformed url
+    has an empty host and path, and is allowed. Every row is kept, repeated or not, and columns
+    with the names above are replaced.
     """
     require(all(rule.verdict in ("allow", "block") for rule in rules), "a rule allows or blocks")
+    require(0 < confidence < 1, "the confidence lies between 0 and 1")
     host, path = host_and_path(F.col("url"))
     rows = pages.drop(*_VERDICT_COLUMNS).select(
         F.struct("*").alias("page"), host.alias("host"), path.alias("path")
     )
-    rates = _rates(_with_ancestry(rows.select("host").distinct()), reputation, confidence)
-    rows = rows.join(broadcast_if_small(rates), "host", "left")
+    hosts = _with_ancestry(rows.select("host").distinct(), public_suffixes)
+    rows = rows.join(broadcast_if_small(_rates(hosts, reputation, confidence)), "host", "left")
     rule = _longest_fitting(rules)
     distrusted = (F.col("host") != "") & (F.col("bad_rate_bound") > max_bad_rate)
     verdict = F.coalesce(rule["verdict"], F.when(distrusted, "block").otherwise("allow"))
@@ -126,22 +136,38 @@ def judge_urls(
     return rows.select("page.*", *_VERDICT_COLUMNS)
 
 
-def _with_ancestry(hosts: DataFrame) -> DataFrame:
+def _with_ancestry(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
     """Add the ``site`` (the host less user, port and final dot), its ``domain`` and ``suffix``."""
-    site = F.regexp_replace("host", r"(?s)^.*@|\.?(:[0-9]*)?\z", "")
-    suffix = rf"(?:(?:{'|'.join(SECOND_LEVEL_LABELS)})\.[a-z]{{2}}|[^.]*+)\z"
-    numeric = site.rlike(r"^\[|^[0-9.]+\z")
-    domain = F.regexp_extract(site, rf"(?<![^.])(?:[^.]*+\.)?{suffix}", 0)
-    ending = F.regexp_extract(site, rf"(?<![^.]){suffix}", 0)
-    return hosts.withColumns(
+    site = F.col("site")
+    numeric, labels = site.rlike(r"^\[|^[0-9.]+\z"), _suffix_labels(site, public_suffixes)
+    bare = evaluated_once(F.regexp_replace("host", r"(?s)^.*@|\.?(:[0-9]*)?\z", ""))
+    return hosts.withColumn("site", bare).withColumns(
         {
-            "site": site,
-            "domain": F.when(numeric, site).otherwise(domain),
-            "suffix": F.when(numeric, "").otherwise(ending),
+            "domain": F.when(numeric, site).otherwise(_last_labels(site, labels + 1)),
+            "suffix": F.when(numeric, "").otherwise(_last_labels(site, labels)),
         }
     )
 
 
+def _last_labels(site: Column, count: Column | int) -> Column:
+    return F.call_function("substring_index", site, F.lit("."), -F.lit(count))
+
+
+def _suffix_labels(site: Column, public_suffixes: Sequence[str]) -> Column:
+    """How many labels a site's suffix has: as an exception says, or else the longest entry."""
+    if not public_suffixes:
+        under_country = rf"(?<![^.])(?:{'|'.join(SECOND_LEVEL_LABELS)})\.[a-z]{{2}}\z"
+        return F.when(site.rlike(under_country), 2).otherwise(1)
+    endings = defaultdict(list)
+    for entry in filter(None, map(_SUFFIX_ENTRY.match, public_suffixes)):
+        endings[entry["mark"], entry["ending"].count(".") + 1].append(entry["ending"])
+    exceptions, others = [], [F.lit(1)]
+    for (mark, labels), alike in endings.items():
+        fits = _last_labels(site, labels).isin(alike)
+        (exceptions if mark == "!" else others).append(F.when(fits, labels + _MORE_LABELS[mark]))
+    return F.coalesce(*exceptions, F.array_max(F.array(others)))
+
+
 def _prior_strength(groups: DataFrame) -> float:
     """The method of moments: a beta-binomial count has variance n p (1 - p) (1 + (n - 1) rho)."""
     excess, scale = groups.selectExpr(
@@ -164,9 +190,11 @@ def _rates(hosts: DataFrame, reputation: DataFrame, confidence: float) -> DataFr
         mean = F.coalesce(f"{level}_mean", mean)
         inherited = doubt + (1 - doubt) / (priors[level].strength + 1)
         doubt = F.coalesce(1 / (F.col(f"{level}_strength") + 1), inherited)
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) * doubt)
-    bound = F.greatest(mean - margin, F.lit(0.0))
-    return hosts.select("host", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
+    # The doubt is the variance as a share of mean * (1 - mean), which fixes the beta's strength.
+    hosts = hosts.select("host", mean.alias("bad_rate"), (1 / doubt - 1).alias("strength"))
+    alpha, beta = F.expr("bad_rate * strength"), F.expr("(1 - bad_rate) * strength")
+    bounded = with_quantile(hosts, alpha, beta, 1 - confidence)
+    return bounded.selectExpr("host", "bad_rate", "quantile AS bad_rate_bound")
 
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:

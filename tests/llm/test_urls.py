@@ -8,19 +8,20 @@ from tests.llm.support import prose
 from tests.support import tuples
 
 
-def fitted(spark, counts):
+def fitted(spark, counts, **options):
     rows = [
         (f"http://{host}/", at < bad)
         for host, (bad, pages) in counts.items()
         for at in range(pages)
     ]
     rows += [(None, True), ("no address", True), ("http://unrated.example/", None)]
-    return materialize(fit_reputation(small_table(spark, rows, "url string, bad boolean")))
+    outcomes = small_table(spark, rows, "url string, bad boolean")
+    return materialize(fit_reputation(outcomes, **options))
 
 
-def judged(spark, urls, reputation, rules=()):
+def judged(spark, urls, reputation, rules=(), **options):
     pages = small_table(spark, [(url,) for url in urls], "url string")
-    return {row.url: row for row in judge_urls(pages, reputation, rules).collect()}
+    return {row.url: row for row in judge_urls(pages, reputation, rules, **options).collect()}
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,28 @@ def test_hosts_borrow_evidence_from_their_domain_and_rules_come_first(spark, rep
     assert found["http://unlucky.good0.example/"].bad_rate < 0.2
 
 
+def test_the_bound_is_a_quantile_of_the_hosts_posterior(spark, reputation):
+    sites = {row["name"]: row for row in reputation.where("level = 'site' AND name > ''").collect()}
+    random = np.random.default_rng(0)
+    for row in judged(spark, [f"http://{name}/" for name in sites], reputation).values():
+        shapes = sites[row.host].strength * np.array([row.bad_rate, 1 - row.bad_rate])
+        drawn = np.quantile(random.beta(*shapes, 200_000), 0.05)
+        assert row.bad_rate_bound == pytest.approx(drawn, abs=0.001)
+
+
+def test_a_public_suffix_list_decides_what_a_registered_domain_is(spark):
+    listed = {"public_suffixes": ["// made up", "", "blogs.example ", "*.zz", "!city.zz"]}
+    counts = {f"{sub}.spam.blogs.example": (50, 50) for sub in "ab"}
+    counts |= dict.fromkeys(["ann.blogs.example", "a.b.c.zz", "a.city.zz", "a.b.test"], (0, 500))
+    posteriors = fitted(spark, counts, **listed)
+    domains = tuples(posteriors.where("level = 'domain'").dropna(), "name")
+    expected = ["ann.blogs.example", "b.c.zz", "b.test", "city.zz", "spam.blogs.example"]
+    assert sorted(name for (name,) in domains) == expected
+    verdicts = {"http://c.spam.blogs.example/": "block", "http://new.blogs.example/": "allow"}
+    found = judged(spark, verdicts, posteriors, **listed)
+    assert {url: row.verdict for url, row in found.items()} == verdicts
+
+
 def test_the_prior_strength_is_recovered_and_shrinking_beats_the_raw_shares(spark):
     random = np.random.default_rng(0)
     rates = random.beta(2, 8, 1500)
