@@ -1,12 +1,14 @@
 """Finding personal data by form, and more of it by bootstrapped context, in built-in functions.
 
-The identifiers that ``identifiers`` validates are the seeds. The words next to any candidate induce
-patterns such as ``reach me at _``, and patterns and candidates form a bipartite graph. Confidence
-flows through it in turns (Agichtein and Gravano, 2000): a pattern is as good as the candidates that
-it holds, and a candidate as good as the patterns that hold it. Trusted patterns thus reveal
-identifiers of forms that no rule knows, and these vouch for further patterns.
+The seeds are the identifiers that ``identifiers`` validates, and those that a text declares, as in
+``password: _``. The words next to any candidate induce patterns such as ``reach me at _``, and
+patterns and candidates form a bipartite graph. Confidence flows through it in turns (Agichtein and
+Gravano, 2000): a pattern is as good as the candidates that it holds, and a candidate as good as the
+patterns that hold it. Trusted patterns thus reveal identifiers of forms that no rule knows, and
+these vouch for further patterns.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,8 @@ from marksdue.runtime import broadcast_if_small, materialize
 LEARNED = "identifier"
 KINDS = (*FORMS, LEARNED)
 PATTERN_WORDS = (1, 2, 3)
+# Names of fields whose value identifies a person or opens their account.
+SEED_FIELDS = ("api key", "iban", "passport", "password", "secret", "ssn", "token")
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _PATTERN = ["side", "cue"]
@@ -27,18 +31,21 @@ _PATTERN = ["side", "cue"]
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted.
+    """Where discovery starts, and when a pattern is trusted.
 
-    It must hold ``min_support`` distinct candidates and reach ``min_confidence``. Its words must
-    also stand by a candidate in ``min_specificity`` of all their occurrences in the corpus, which
-    rules out words like "the". Confidence passes through the graph ``max_turns`` times at most, as
-    each turn drifts further from the seeds.
+    A candidate that a colon or an equals sign assigns to one of the ``seed_fields`` is a seed.
+
+    A pattern must hold ``min_support`` distinct candidates and reach ``min_confidence``. Its words
+    must also stand by a candidate in ``min_specificity`` of all their occurrences in the corpus,
+    which rules out words like "the". Confidence passes through the graph ``max_turns`` times at
+    most, as each turn drifts further from the seeds.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
     min_specificity: float = 0.2
     max_turns: int = 3
+    seed_fields: tuple[str, ...] = SEED_FIELDS
 
 
 def find_personal_data(
@@ -57,7 +64,8 @@ def find_personal_data(
     mentions = materialize(find_mentions(texts))
     by_form = mentions.where(F.col("kind") != CANDIDATE)
     candidates = mentions.where(F.col("kind") == CANDIDATE)
-    known = by_form.select("value").union((by_form if seeds is None else seeds).select("value"))
+    known = by_form.union(candidates.where(_is_declared(bootstrap.seed_fields))).select("value")
+    known = known if seeds is None else known.union(seeds.select("value"))
     trusted = discover(_graph(candidates, texts, bootstrap), known.dropna().distinct(), bootstrap)
     learned = join_lookup(candidates, trusted.select("value"), ["value"], "left_semi")
     spans = _span_lists(by_form.unionByName(learned.withColumn("kind", F.lit(LEARNED))))
@@ -106,6 +114,13 @@ def discover(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFr
     return trusted
 
 
+def _is_declared(fields: tuple[str, ...]) -> Column:
+    """Whether the text ``before`` a candidate assigns it to a field, as ``API_KEY = "`` does."""
+    names = "|".join("[ _-]?".join(map(re.escape, field.split())) for field in fields)
+    assignment = rf"""(?i)(?<!\p{{L}})(?:{names})["']?\s*[:=]\s*["']?\z"""
+    return F.col("before").rlike(assignment) if fields else F.lit(False)
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
 

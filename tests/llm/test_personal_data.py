@@ -41,6 +41,19 @@ def brute_force(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def access_tokens(text, by_form):
+    """The runs of 40 hexadecimal digits that touch no span found by form."""
+    return [
+        ("identifier", *match.span())
+        for match in re.finditer(r"(?i)\b[0-9a-f]{40}\b", text or "")
+        if not any(start < match.end() and match.start() < end for _, start, end in by_form)
+    ]
+
+
+def listed(spans):
+    return ",".join(":".join(map(str, span)) for span in spans)
+
+
 def learned(spark, texts, **options):
     found = tuples(find_personal_data(documents(spark, texts), **options), "text", "spans")
     marked = [(kind, text[start:end]) for text, spans in found for kind, start, end in spans]
@@ -97,6 +110,14 @@ def test_given_seeds_start_patterns_too(spark):
     assert learned(spark, texts, seeds=seeds) == {f"B-{at}0000" for at in range(10)}
 
 
+def test_declared_values_are_seeds_and_lead_to_undeclared_ones(spark):
+    keys = [f"k{at}f00ba2" for at in range(9)]
+    phrases = [f'SHOP_API_KEY = "{key}"' for key in keys[:8]] + [f"api key {keys[8]}"]
+    texts = within_prose([*phrases, "betoken: 2024-01-15", "the secret 1999-2004"])
+    assert learned(spark, texts) == set(keys)
+    assert learned(spark, texts, bootstrap=Bootstrap(seed_fields=())) == set()
+
+
 def test_redaction_masks_overlapping_spans_and_odd_rows_are_settled(spark):
     rows = [(1, "😀 192.0.2.1@mail.example, +1 555 010 0199.", 0, "a")] * 2
     rows += [(2, None, 0, None), (3, "clean", 0, "c"), (None, "a@b.example", 0, "d")]
@@ -112,6 +133,8 @@ def test_the_report_counts_and_digests_the_spans_of_realistic_texts(spark, mediu
     found = {row.doc_id: row for row in personal_data_spans(spark, medium).collect()}
     for doc in table_rows(medium, "documents"):
         spans = brute_force(doc["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMS]
-        assert tuple(found[doc["doc_id"]]) == (doc["doc_id"], *counts, sha256(listed), listed)
+        everything = sorted(spans + access_tokens(doc["text"], spans), key=lambda span: span[1])
+        expected = (doc["doc_id"], *counts, sha256(listed(spans)), listed(everything))
+        assert tuple(found[doc["doc_id"]]) == expected
+    assert any("identifier" in row.spans for row in found.values())
