@@ -36,6 +36,17 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def join_repeating(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a list in which one key may hold most of the entries. Null matches null.
+
+    Adaptive execution splits only the left side of a left join, but both sides of an inner one. The
+    rows without a match are therefore found apart, among the list's distinct keys.
+    """
+    unmatched = join_lookup(rows, listing.select(*keys).distinct(), keys, "left_anti")
+    matched = join_lookup(rows, listing, keys, "inner")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def per_distinct(
     rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -48,7 +59,8 @@ def per_distinct(
     originals = {key: f"_original_{key}" for key in keys}
     copies = {original: F.col(key) for key, original in originals.items()}
     derived = broadcast_if_small(derive(rows.select(*keys).distinct().withColumns(copies)))
-    return join_lookup(rows.withColumnsRenamed(originals), derived, list(copies)).drop(*copies)
+    keyed = rows.withColumnsRenamed(originals)
+    return join_lookup(keyed, derived, list(copies), "inner").drop(*copies)
 
 
 def with_tidy_names(rows: DataFrame, name: str = "teacher", into: str = "tidy_name") -> DataFrame:
@@ -86,14 +98,15 @@ def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     postings = roster.selectExpr(
         "roster_name AS teacher", "roster_month", *POSTING, "true AS listed"
     )
-    joined = rows.join(postings, ["teacher", "roster_month"], "left")
+    keys = ["teacher", "roster_month"]
+    joined = join_repeating(rows, postings.dropna(subset=keys), keys)
     return joined.withColumn("listed", F.isnotnull("listed"))
 
 
 def join_normalized_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join after title-casing and stripping ``key`` on both sides. Null matches null."""
     normalized = {key: evaluated_once(branch_key(F.col(key)))}
-    return join_lookup(rows.withColumns(normalized), dimension.withColumns(normalized), [key])
+    return join_repeating(rows.withColumns(normalized), dimension.withColumns(normalized), [key])
 
 
 def without_listed(rows: DataFrame, name: str, entries: DataFrame | None) -> DataFrame:

@@ -11,16 +11,16 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from marksdue.errors import ConfigurationError
 from marksdue.filesystem import FileSystem
 
 MAX_BROADCAST_BYTES = 128 * 2**20
-# What a field takes up in memory, not counting any text that it holds.
+# What a field takes up in memory, not counting any text or further fields that it holds.
 BYTES_PER_FIELD = 16
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_CONCURRENT_STEPS = 8
@@ -70,10 +70,30 @@ def materialize_by(rows: DataFrame, name: str) -> DataFrame:
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """Roughly the memory that rows of numbers, dates and texts take up. Reads them once."""
-    texts = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(rows.columns)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """Roughly the memory that the rows take up, nested values included. Reads them once."""
+    fields = [_field_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema)]
+    return rows.agg(F.sum(sum(fields))).first()[0] or 0
+
+
+def _field_bytes(value: Column, kind: DataType) -> Column:
+    zero = F.lit(0).cast("bigint")
+
+    def total(elements: Column, element_kind: DataType) -> Column:
+        return F.aggregate(elements, zero, lambda size, one: size + _field_bytes(one, element_kind))
+
+    match kind:
+        case StringType() | BinaryType():
+            held = F.octet_length(value)
+        case StructType():
+            held = sum((_field_bytes(value[field.name], field.dataType) for field in kind), zero)
+        case ArrayType():
+            held = total(value, kind.elementType)
+        case MapType():
+            keys, values = F.map_keys(value), F.map_values(value)
+            held = total(keys, kind.keyType) + total(values, kind.valueType)
+        case _:
+            held = zero
+    return F.coalesce(held, zero) + BYTES_PER_FIELD
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from marksdue.history.listings import listings, tracked_sessions
 from marksdue.history.roster import posting_at_class_time
 from marksdue.models.clearance import session_features
 from marksdue.operators.crosstab import Crosstab
-from marksdue.operators.joins import flag_listed, without_listed
+from marksdue.operators.joins import flag_listed, join_roster, without_listed
 from marksdue.plans.branch import branch_rows
 from marksdue.plans.detail import (
     detail_rows,
@@ -25,6 +25,7 @@ from marksdue.plans.detail import (
 )
 from marksdue.plans.summary import read_summary_counts
 from marksdue.quality.rows import flag_repeats
+from marksdue.schemas import POSTING
 from marksdue.sources.csv_exports import parse_csv_exports
 from marksdue.sources.tables import read_table
 from tests.samples import LAST_WEEK, MONTH, TODAY, numbered, row
@@ -103,6 +104,35 @@ def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, lopsided):
             assert "skew=true" in executed_plan(totals)
 
 
+def test_a_name_that_the_roster_repeats_very_often_is_split_too(spark):
+    name = "IF(id % 3 = 0, 'Pool', IF(id = 1, NULL, 'Teacher ' || id)) AS roster_name"
+    posting = [f"md5(string(id)) AS {column}" for column in POSTING]
+    roster = spark.range(30_000).selectExpr(name, "1 AS roster_month", *posting)
+    teachers = texts(spark, ["Pool", "Teacher 2", "Unlisted", None])
+    rows = teachers.selectExpr("text AS teacher", "1 AS roster_month").repartition(2)
+    with settings(spark, AS_IF_LARGE):
+        joined = join_roster(rows, roster)
+        assert "skew=true" in executed_plan(joined)
+        counts = set(tuples(joined.groupBy("teacher", "listed").count()))
+    listed = {("Pool", True, 10_000), ("Teacher 2", True, 1)}
+    assert counts == listed | {("Unlisted", False, 1), (None, False, 1)}
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "binary(repeat('x', {}))",
+        "array_repeat(struct(id, NULL), {})",
+        "struct(map(id, repeat('x', {})))",
+    ],
+)
+def test_nested_and_binary_values_count_towards_the_size_of_a_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1_000)
+    for length, join in {2: "BroadcastHashJoin", 1_000: "SortMergeJoin"}.items():
+        lookup = spark.range(2).selectExpr("id", f"IF(id = 0, {value.format(length)}, NULL) AS x")
+        assert join in executed_plan(spark.range(2).join(runtime.broadcast_if_small(lookup), "id"))
+
+
 def test_a_lookup_is_broadcast_only_if_its_text_fits(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1_000)
     for text, join in {"short": "BroadcastHashJoin", "long" * 300: "SortMergeJoin"}.items():
