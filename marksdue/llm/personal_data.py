@@ -156,9 +156,11 @@ def _occurrences(cues: DataFrame, texts: DataFrame) -> DataFrame:
     openings = cues.selectExpr("split_part(cue, ' ', 1) AS word", "size(split(cue, ' ')) AS length")
     words = texts.select(_words("text").alias("words"))
     words = words.select("words", F.posexplode_outer("words").alias("at", "word"))
+    # Too many cues to broadcast make this join shuffle, so a word must not carry its whole text.
+    words = words.selectExpr("word", f"slice(words, at + 1, {max(PATTERN_WORDS)}) AS onward")
     phrases = words.join(broadcast_if_small(openings.distinct()), "word")
-    phrases = phrases.where("at + length <= size(words)")
-    phrases = phrases.selectExpr("array_join(slice(words, at + 1, length), ' ') AS cue")
+    phrases = phrases.where("length <= size(onward)")
+    phrases = phrases.selectExpr("array_join(slice(onward, 1, length), ' ') AS cue")
     wanted = phrases.join(broadcast_if_small(cues), "cue", "left_semi")
     return wanted.groupBy("cue").agg(F.count("*").alias("occurrences"))
 

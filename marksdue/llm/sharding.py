@@ -2,8 +2,8 @@
 
 The first pass scatters the rows into buckets that fit into memory, by a seeded hash. The second
 shuffles each bucket by Fisher-Yates. Laid end to end, the buckets are then a uniformly random order
-of all rows (Rao, 1961; Sandelius, 1962). Everything runs as built-in Spark functions, and nothing
-that grows with the rows or the buckets is collected or broadcast.
+of all rows (Rao, 1961; Sandelius, 1962). Everything runs as built-in Spark functions, and only
+three totals are collected.
 """
 
 import math

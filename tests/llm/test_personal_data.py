@@ -3,6 +3,7 @@
 import random
 import re
 
+from marksdue import runtime
 from marksdue.llm.personal_data import Bootstrap, find_personal_data, redact
 from marksdue.llm.queries import personal_data_spans
 from marksdue.runtime import small_table
@@ -110,6 +111,12 @@ def test_given_seeds_start_patterns_too(spark):
     assert learned(spark, texts, seeds=seeds) == {f"B-{at}0000" for at in range(10)}
 
 
+def test_cues_too_many_to_broadcast_are_counted_in_a_very_long_text(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    phrases = [f"reach me at {word(at)}@mail.example" for at in range(9)] + ["reach me at MB-1771"]
+    assert learned(spark, [*within_prose(phrases), prose("long", 200_000)]) == {"MB-1771"}
+
+
 def test_declared_values_are_seeds_and_lead_to_undeclared_ones(spark):
     keys = [f"k{at}f00ba2" for at in range(9)]
     phrases = [f'SHOP_API_KEY = "{key}"' for key in keys[:8]] + [f"api key {keys[8]}"]

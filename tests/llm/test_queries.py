@@ -7,6 +7,7 @@ from zlib import crc32
 import pytest
 
 import corpus_pipeline
+from marksdue import runtime
 from marksdue.llm import queries
 from tests.llm.support import ODD_TEXTS, edited, prose, run_spec, write_corpus
 from tests.support import assert_same_rows, tuples
@@ -57,6 +58,19 @@ def test_reports_have_one_row_for_each_input_row(spark, odd):
         assert (row.size, row.text_crc32) == (len(text) + 1, crc32(text))
 
 
+def test_results_are_the_same_if_nothing_is_small_enough_to_broadcast(spark, small, monkeypatch):
+    def results():
+        found = side_by_side(spark, small, [corpus_pipeline.run, *queries.REPORTS])
+        return {query: Counter(map(rounded, rows)) for query, rows in found.items()}
+
+    def rounded(row):
+        return tuple(round(value, 9) if isinstance(value, float) else value for value in row)
+
+    by_broadcast = results()
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
+    assert results() == by_broadcast
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     functions = [*ONE_ROW_PER, queries.nearest_vectors, corpus_pipeline.run]
     assert side_by_side(spark, write_corpus(tmp_path), functions) == dict.fromkeys(functions, [])
