@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # An odd multiplier, 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -45,3 +46,8 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
+
+
+def release_memory() -> None:
+    """Hand Arrow's freed memory back. Workers outlive their tasks, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()

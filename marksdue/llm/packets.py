@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksdue.llm.arrays import run_heads
+from marksdue.llm.arrays import release_memory, run_heads
 
 PACKETS = "address bigint, size bigint, packet binary"
 # A portion sends to this many addresses at most, so that its packets stay well filled.
@@ -42,7 +42,9 @@ class Exchange:
         """Bring each group's records together in a task, and return what ``work`` makes of them."""
 
         def deliver(group: pa.Table) -> pa.Table:
-            return pa.table(work(self._unpack(group).drop_columns("group")))
+            made = pa.table(work(self._unpack(group).drop_columns("group")))
+            release_memory()
+            return made
 
         width = self._first_range
         while width > 1:

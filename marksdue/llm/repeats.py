@@ -51,6 +51,7 @@ SUBTREES_PER_GROUP = 4
 SAMPLES_PER_SUBTREE = 64
 # A suffix is as long as the tree is deep, so passages are expanded in small portions.
 PASSAGE_PORTION_BYTES = 2**20
+SUFFIXES_SPELLED_AT_ONCE = 8192
 
 _SUFFIXES = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "suffix": pa.binary()})
 
@@ -138,12 +139,16 @@ class _Suffixes:
 
     def records(self, chosen: np.ndarray) -> pa.RecordBatch:
         """Some suffixes, cut off at the depth of the trees, with one space between words."""
+        parts = np.array_split(chosen, len(chosen) // SUFFIXES_SPELLED_AT_ONCE + 1)
+        texts = pa.concat_arrays([self._spelled(part) for part in parts])
+        return pa.record_batch([self.doc_ids[chosen], self.starts[chosen], texts], schema=_SUFFIXES)
+
+    def _spelled(self, chosen: np.ndarray) -> pa.Array:
         symbols = self.words.symbols[self.places[chosen, None] + np.arange(self.depth)]
         paths = pa.LargeListArray.from_arrays(
             np.arange(len(chosen) + 1) * self.depth, self.words.vocabulary.take(symbols.ravel())
         )
-        texts = pc.binary_join(paths, pa.scalar(b" ", pa.large_binary()))
-        return pa.record_batch([self.doc_ids[chosen], self.starts[chosen], texts], schema=_SUFFIXES)
+        return pc.binary_join(paths, pa.scalar(b" ", pa.large_binary()))
 
 
 def _crowded_prefixes(passages: DataFrame, depth: int, subtree_suffixes: int) -> pa.Table:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marksdue.llm.arrays import GOLDEN, offsets, portions, ranges, scramble
+from marksdue.llm.arrays import GOLDEN, offsets, portions, ranges, release_memory, scramble
 
 SPACE = 0x20
 # A task's working memory is some tens of times the text that it holds at once.
@@ -31,7 +31,9 @@ FOLDED_AT_PUNCTUATION = _splitting(
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts with ``limit`` bytes at most. A longer text is a slice by itself."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    for portion in portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
+        yield portion
+        release_memory()
 
 
 def row_portions(
