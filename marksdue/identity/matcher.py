@@ -2,11 +2,12 @@
 
 from functools import partial
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
-from marksdue.functions.text import sorted_words, trigrams, words
+from marksdue.functions.text import sorted_words, trigrams, word_set, words
 from marksdue.functions.values import fill_default, jaccard
 from marksdue.identity.names import off_roster, unknown_names
 from marksdue.models.classifier import fit_classifier, probability
@@ -14,12 +15,14 @@ from marksdue.models.scores import record_accuracy
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.grouping import distinct_values
 from marksdue.operators.joins import with_tidy_names
-from marksdue.operators.name_joins import sharing_rare_clues, variants
-from marksdue.runtime import concurrently, materialize, output_folder
+from marksdue.operators.name_joins import MAX_EDITS, begun_words, similar_trigrams, variants
+from marksdue.runtime import broadcast_if_small, concurrently, make_room, materialize, output_folder
 from marksdue.sources.tables import read_tables
 
 FOLDS = 3
-NOMINATIONS = (variants, sharing_rare_clues)
+# From this Jaccard index of their trigrams on, two names resemble each other.
+SIMILARITY = 0.3
+NOMINATIONS = (variants, begun_words, partial(similar_trigrams, threshold=SIMILARITY))
 
 
 def names_to_match(exports: DataFrame, aliases: DataFrame, roster_names: DataFrame) -> DataFrame:
@@ -49,10 +52,41 @@ def pair_features() -> dict[str, Column]:
     }
 
 
+def stranger_ranges(most_words: int) -> dict[str, tuple]:
+    """The least and greatest of each of the ``pair_features`` where no nomination pairs ``name``.
+
+    Such a pair has no word in common, few trigrams, and more than ``MAX_EDITS`` edits.
+    """
+    own_words, edits = F.size(word_set("name")), MAX_EDITS + 1
+    return {
+        "edits": (edits / (F.length("name") + edits), 1),
+        "edits_in_any_order": (0, 1),
+        "shared_trigrams": (0, SIMILARITY),
+        "words_begun": (0, 0),
+        "words_added": (own_words, own_words),
+        "words_dropped": (1, most_words),
+        "same_first_word": (0, 0),
+        "untidy_roster_name": (0, 1),
+    }
+
+
+def stranger_ceiling(model: LogisticRegressionModel, most_words: int) -> Column:
+    """A chance that no roster name exceeds unless it is nominated for ``name``."""
+    ranges, log_odds = stranger_ranges(most_words), F.lit(model.intercept)
+    for feature, weight in zip(pair_features(), model.coefficients, strict=True):
+        least, greatest = ranges[feature]
+        log_odds += F.lit(greatest if weight > 0 else least) * float(weight)
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def tidied(rows: DataFrame, name: str, into: str) -> DataFrame:
+    """The rows whose ``name`` is not blank, with its tidied form."""
+    return materialize(with_tidy_names(rows, name, into).where(F.col(into) != ""))
+
+
 def candidate_matches(names: DataFrame, roster_names: DataFrame) -> DataFrame:
     """Each of ``names_to_match`` with the roster names that it resembles in whole or in part."""
-    names = materialize(with_tidy_names(names, into="name").where("name <> ''"))
-    roster = materialize(with_tidy_names(roster_names, "roster_name", "other").where("other <> ''"))
+    names, roster = tidied(names, "teacher", "name"), tidied(roster_names, "roster_name", "other")
     sides = names.select("name").distinct(), roster.select("other").distinct()
     found = concurrently(names.sparkSession, [partial(join, *sides) for join in NOMINATIONS])
     pairs = union_by_name(*found).distinct()
@@ -60,30 +94,55 @@ def candidate_matches(names: DataFrame, roster_names: DataFrame) -> DataFrame:
 
 
 def match_names(names: DataFrame, roster_names: DataFrame) -> DataFrame:
-    """Add the likeliest roster name and its ``score`` to ``names_to_match``.
+    """Add the likeliest of all roster names and its ``score`` to ``names_to_match``.
 
     The names are split into folds, and each is scored by a model that was trained on the others,
-    so no name's own alias has a part in its prediction. A name without candidates gets no guess.
+    so no name's own alias has a part in its prediction. Candidates are scored first. Unless one of
+    them beats the ``stranger_ceiling``, the name is compared with the whole roster. A blank name
+    gets no guess.
     """
     names, features = materialize(names), pair_features()
+    fold = F.pmod(F.hash("teacher"), F.lit(FOLDS))
     pairs = materialize(
         candidate_matches(names, roster_names)
         .withColumns(features)
-        .withColumn("fold", F.pmod(F.hash("teacher"), F.lit(FOLDS)))
         .withColumn("correct", F.col("roster_name") == F.col("known_match"))
-        .select("teacher", "roster_name", "fold", "correct", *features)
+        .select("teacher", "roster_name", "correct", *features)
     )
 
-    def chance_in(fold: int) -> Column:
-        examples = pairs.where(f"correct IS NOT NULL AND fold <> {fold}")
-        return probability(fit_classifier(examples, list(features), "correct"), list(features))
-
-    chances = concurrently(names.sparkSession, [partial(chance_in, fold) for fold in range(FOLDS)])
+    def model_for(held_out: int) -> LogisticRegressionModel:
+        examples = pairs.where("correct IS NOT NULL").where(fold != held_out)
+        return fit_classifier(examples, list(features), "correct")
+
+    models = concurrently(names.sparkSession, [partial(model_for, at) for at in range(FOLDS)])
+    chance = F.get(F.array([probability(model, list(features)) for model in models]), fold)
+    scored = pairs.select("teacher", "roster_name", chance.alias("chance"))
+    likeliest = F.expr("min_by(roster_name, struct(-chance, roster_name))")
+    best_chance = F.max("chance").alias("chance")
+
+    roster = tidied(make_room(roster_names), "roster_name", "other")
+    most_words = roster.agg(F.max(F.size(word_set("other")))).first()[0] or 1
+    ceiling = F.get(F.array([stranger_ceiling(model, most_words) for model in models]), fold)
+    unsettled = (
+        tidied(names.select("teacher"), "teacher", "name")
+        .join(scored.groupBy("teacher").agg(best_chance), "teacher", "left")
+        .where(F.isnull("chance") | (F.col("chance") <= ceiling))
+        .drop("chance")
+    )
+    best_of_all = (
+        roster.crossJoin(broadcast_if_small(unsettled))
+        .withColumns(features)
+        .withColumn("chance", chance)
+        .groupBy("teacher")
+        .agg(likeliest.alias("roster_name"), best_chance)
+    )
     guesses = (
-        pairs.withColumn("chance", F.get(F.array(chances), "fold"))
+        union_by_name(scored, best_of_all)
+        .groupBy("teacher", "roster_name")
+        .agg(best_chance)
         .groupBy("teacher")
         .agg(
-            F.expr("min_by(roster_name, struct(-chance, roster_name)) AS predicted_match"),
+            likeliest.alias("predicted_match"),
             # Only one candidate can be right, so several likely ones share their confidence.
             F.expr("max(chance) / greatest(sum(chance), 1D) AS score"),
         )

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksdue.functions.text import trigrams, word_set
-from marksdue.operators.grouping import count_by, keep_first
+from marksdue.functions.values import evaluated_once, jaccard
+from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import join_lookup
+from marksdue.operators.minhash import rarest_trigrams
 from marksdue.runtime import broadcast_if_small, make_room, materialize, shuffle_tasks
 
 MAX_EDITS = 2
@@ -168,34 +170,36 @@ def variants(names: DataFrame, others: DataFrame) -> DataFrame:
     return lookalikes(names, others).union(abbreviations(names, others)).distinct()
 
 
-def sharing_rare_clues(
-    names: DataFrame, others: DataFrame, clues: int = 8, rare: int = 100
-) -> DataFrame:
-    """Pairs in which ``other`` holds one of the ``clues`` rarest clues of ``name``.
+def similar_trigrams(names: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Pairs whose trigrams have a Jaccard index of at least ``threshold``, which is above zero.
 
-    A clue is a word, a trigram, or a word with the start of another, so some survive any few slips.
-    Those of two words stay rare in the largest list. One that over ``rare`` of the others hold says
-    nothing of who is meant, and does not count.
+    Such a pair shares one of the ``rarest_trigrams`` of both its names, however common that is.
     """
-    held = make_room(others.toDF("other")).withColumn("key", F.explode(_clues("other")))
-    counts = count_by(held, ["key"], "holders").where(F.col("holders") <= rare)
-    sought = make_room(names.toDF("name")).withColumn("key", F.explode(_clues("name")))
-    known = sought.join(broadcast_if_small(counts), "key")
-    rarest = broadcast_if_small(keep_first(known, ["name"], ["holders", "key"], clues))
-    return held.join(rarest, "key").select("name", "other").distinct()
-
-
-def _clues(name: str) -> Column:
-    words = word_set(name)
-    paired = F.when(F.size(words) <= MOST_PAIRED_WORDS, words).otherwise(F.array())
+    names, others = names.toDF("name"), others.toDF("name")
+    grams = rarest_trigrams(names.union(others).distinct(), threshold)
+    keyed = materialize(grams.toDF("name", "key"))
+    left, right = (keyed.join(side, "name", "left_semi") for side in (names, others))
+    similarity = evaluated_once(jaccard(trigrams("name"), trigrams("other")))
+    pairs = _sharing_a_key(left, right.toDF("other", "key")).withColumn("similarity", similarity)
+    return pairs.where(F.col("similarity") >= threshold).select("name", "other")
+
+
+def begun_words(names: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs in which a word of ``name`` is a word of ``other``, or the start of one."""
+    left = names.toDF("name").withColumn("key", F.explode(word_set("name")))
+    right = (
+        make_room(others.toDF("other"))
+        .withColumn("word", F.explode(word_set("other")))
+        .withColumn("size", F.expr("explode(sequence(1, length(word)))"))
+        .selectExpr("other", "substr(word, 1, size) AS key")
+    )
+    return _sharing_a_key(left, right)
 
-    def with_partners(word: Column) -> Column:
-        partners = F.array_remove(paired, word)
-        starts = F.concat(partners, F.transform(partners, lambda other: F.substring(other, 1, 3)))
-        return F.transform(starts, lambda start: F.concat_ws("\n", word, start))
 
-    of_two_words = F.flatten(F.transform(paired, with_partners))
-    return F.array_union(F.concat(words, trigrams(name)), of_two_words)
+def _sharing_a_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct pairs with a common ``key``. A key that many names hold is split over tasks."""
+    keys = _join_keys(count_by(left, ["key"], "ours"), count_by(right, ["key"], "theirs"))
+    return _salted_pairs(left, right, keys).distinct()
 
 
 def _join_keys(left: DataFrame, right: DataFrame) -> DataFrame:

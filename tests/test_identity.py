@@ -1,8 +1,13 @@
 """Who is who: planted cases, and accuracy on answers that the jobs are not shown."""
 
+import random
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
-from marksdue.identity.matcher import learned_name_matcher, match_names
+from marksdue.identity import matcher
+from marksdue.identity.matcher import candidate_matches, learned_name_matcher, match_names
 from marksdue.identity.people import teacher_entity_resolution
 from marksdue.identity.shared_accounts import SHARED_AREA, shared_account_attribution
 from marksdue.models.scores import read_scores
@@ -47,6 +52,42 @@ def test_a_name_with_two_kinds_of_slip_is_matched(spark):
     assert tuples(matches, "predicted_match") == [("Amelia Putri Hartono",)] * 3
 
 
+def test_a_slip_in_each_word_keeps_the_true_candidate_on_a_large_roster(spark):
+    # Names and slips are made up for the test, from so few syllables that every trigram is common.
+    chance = random.Random(1)
+    syllables = ["".join(letters) for letters in product("bdklmnrt", "aeiou")]
+
+    def word():
+        return "".join(chance.sample(syllables, 4)).title()
+
+    listed = sorted({f"{word()} {word()}" for _ in range(200_000)})
+    slips = [(f"X{name[1:9]}Zy{name[11:]}", name) for name in chance.sample(listed, 20)]
+    names = small_table(spark, slips, "teacher string, known_match string")
+    found = candidate_matches(names, texts(spark, listed).toDF("roster_name"))
+    true_ones = found.where("roster_name = known_match")
+    assert sorted(tuples(true_ones, "teacher", "roster_name")) == sorted(slips)
+
+
+def test_a_name_that_resembles_none_is_compared_with_the_whole_roster(spark):
+    # Names and slips are made up for the test. "Kmi Msos" has no trigram of any roster name.
+    firsts, lasts = ("Ada", "Bruno", "Carla", "Kim"), ("Lane", "Moss", "Hartono", "Wijaya")
+    listed = [f"{first} {last}" for first, last in product(firsts, lasts)]
+    rows = [*[(f"{name}e", name) for name in listed], ("Kmi Msos", None), ("", None)]
+    names = small_table(spark, rows, "teacher string, known_match string")
+    matches = match_names(names, texts(spark, listed).toDF("roster_name"))
+    guesses = tuples(matches.where("known_match IS NULL"), "teacher", "predicted_match")
+    assert dict(guesses) == {"Kmi Msos": "Kim Moss", "": None}
+
+
+def test_the_matches_are_those_of_scoring_every_pair(spark, medium, monkeypatch):
+    def matches():
+        return dict(tuples(learned_name_matcher(spark, medium), "teacher", "predicted_match"))
+
+    found = matches()
+    monkeypatch.setattr(matcher, "stranger_ceiling", lambda *_: F.lit(1.0))
+    assert found == matches()
+
+
 def test_behaviour_decides_between_names_that_look_alike(spark, tables):
     days = [f"2024-03-0{day}" for day in range(1, 5)]
     rows = [row("Ada Lane", day, code="1") for day in days]

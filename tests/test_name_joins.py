@@ -56,6 +56,25 @@ def test_no_pair_within_two_edits_is_missed(spark):
     assert sorted(tuples(found)) == sorted(expected)
 
 
+def test_no_pair_with_similar_trigrams_or_a_begun_word_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(name_joins, "PAIRS_PER_SALT", 50)
+    chance = random.Random(1)
+    others = {"".join(chance.choices("abc𝐀 ", k=size)) for size in [*range(22)] * 5}
+    names = {mistype(chance, other, edits) for other in others for edits in (0, 3)}
+
+    def is_similar(*pair):
+        ours, theirs = ({text[at : at + 3] for at in range(len(text) - 2)} for text in pair)
+        return len(ours & theirs) / max(len(ours | theirs), 1) >= 0.3
+
+    def is_begun(name, other):
+        return any(whole.startswith(word) for word, whole in product(words(name), words(other)))
+
+    sides, pairs = (texts(spark, names), texts(spark, others)), sorted(product(names, others))
+    by_trigrams, by_words = name_joins.similar_trigrams(*sides, 0.3), name_joins.begun_words(*sides)
+    assert sorted(tuples(by_trigrams)) == [pair for pair in pairs if is_similar(*pair)]
+    assert sorted(tuples(by_words)) == [pair for pair in pairs if is_begun(*pair)]
+
+
 def test_no_pair_is_missed_when_every_key_counts_as_crowded(spark, monkeypatch):
     monkeypatch.setattr(name_joins, "CROWD", 0)
     monkeypatch.setattr(name_joins, "PAIRS_PER_SALT", 2)
