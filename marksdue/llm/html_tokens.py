@@ -213,15 +213,20 @@ def _mark_furniture(elements: list[_Element]) -> None:
 
 
 def _mark_content(elements: list[_Element]) -> _Element | None:
-    """Find the element that the page marks as its content, if it is credible."""
+    """Find the element that the page marks as its content, if it is credible.
+
+    An ``<article>`` must hold most of the page's prose, or its main title. A teaser holds neither.
+    """
     totals = _totals(elements)
     marked = [element for element in elements if element.role == "content" and not element.left_out]
     names = Counter(element.name for element in marked)
+    titled = _around_main_title(elements, totals)
     credible = [
         element
         for element in marked
         if 2 * totals[element] > totals[elements[0]]
-        or (element.name in ("article", "main") and (element.has_title or names[element.name] == 1))
+        or (element.name == "article" and element in titled)
+        or (element.name == "main" and (element.has_title or names["main"] == 1))
     ]
     content = max(credible, key=lambda one: (one.name == "article", totals[one]), default=None)
     for element in elements[1:]:
@@ -229,6 +234,26 @@ def _mark_content(elements: list[_Element]) -> _Element | None:
     return content
 
 
+def _around_main_title(elements: list[_Element], totals: dict[_Element, int]) -> set[_Element]:
+    """The elements that hold the ``<h1>`` which heads the most prose."""
+    titles = [one for one in elements if one.name == "h1" and not one.left_out]
+    held, headed = Counter(titles), []
+    for element in reversed(elements[1:]):
+        if element in held:
+            held[element.parent] += held[element]
+    for title in titles:
+        holder = title.parent
+        # Outside the content, a header beside other titles names the site and heads no story.
+        while holder.in_header and (held[holder.parent] == 1 or holder.parent.role == "content"):
+            holder = holder.parent
+        headed.append(holder)
+    around, holder = set(), max(headed, key=totals.get, default=None)
+    while holder:
+        around.add(holder)
+        holder = holder.parent
+    return around
+
+
 def _mark_core(elements: list[_Element], scope: _Element) -> None:
     """Widen the holder of the most prose in ``scope`` until it has all its like, and its title."""
     shown = [one for one in elements if _is_shown(one) and one.inside == scope.inside]

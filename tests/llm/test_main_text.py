@@ -66,6 +66,21 @@ def test_the_article_is_found_in_layouts_that_the_weights_were_not_learned_on(sp
         assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def test_a_lone_teaser_article_does_not_displace_the_story(spark, learned):
+    # The pages are made up for the test.
+    teasers = [f"<article>{head}<p>Read this too</p></article>" for head in ("", "<h1>Next</h1>")]
+    stories = [f"<main>{BODY}</main>", f"<div>{BODY}</div>"]
+    pages = [page for one in teasers for story in stories for page in (one + story, story + one)]
+    for weights in (learned, Weights()):
+        assert extracted(spark, pages, weights) == [ARTICLE] * len(pages)
+
+
+def test_a_short_article_with_the_title_wins_over_longer_chatter(spark, learned):
+    chatter = f"<div><p>{CHATTER}</p></div>"
+    page = f"<header><h1>Site</h1></header><article>{BODY}</article>{chatter}"
+    assert extracted(spark, [page, f"<div>{page}</div>"], learned) == [ARTICLE] * 2
+
+
 def test_words_score_above_zero_and_tags_below(learned):
     assert learned.counts
     for kind, place in learned.counts:
