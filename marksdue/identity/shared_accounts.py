@@ -23,14 +23,20 @@ from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by
 from marksdue.operators.joins import flag_listed, join_lookup
 from marksdue.operators.ordering import number_rows
-from marksdue.runtime import concurrently, materialize, output_folder
+from marksdue.runtime import (
+    broadcast_if_small,
+    concurrently,
+    materialize,
+    output_folder,
+    shuffle_tasks,
+)
 from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
 from marksdue.sources.tables import periods, read_tables
 
 # The area under which the roster lists accounts that are not one person.
 SHARED_AREA = "Shared Account"
-# A code that more teachers than this have taught stands for many people, as a center does.
-MOST_TEACHERS_OF_A_STUDENT = 200
+# A student code that pairs more sessions and teachers than this is split over several tasks.
+PAIRS_PER_SALT = 100_000
 # Whole days are hidden, as a session that stands under two spellings would give itself away. The
 # step is not a multiple of seven, so all weekdays take their turn.
 HIDE_EVERY_DAYS = 8
@@ -91,21 +97,33 @@ def witnesses(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> Data
 
 
 def standings(known: DataFrame) -> DataFrame:
-    """Each witness's teachers as ``candidate``, with their ``sessions`` and ``share`` of them all.
-
-    ``is_place`` marks the centers, and the codes that cannot be one student's.
-    """
+    """Each witness's teachers as ``candidate``, with their ``sessions`` and ``share`` of all."""
     candidate = F.col("teacher").alias("candidate")
     meetings = materialize(count_by(drop_null_keys(known, "witness"), [*_WITNESS, candidate]))
-    is_place = ~F.col("is_student") | (F.count("*") > MOST_TEACHERS_OF_A_STUDENT)
-    totals = meetings.groupBy(*_WITNESS).agg(
-        F.sum("sessions").alias("total"), is_place.alias("is_place")
-    )
+    totals = meetings.groupBy(*_WITNESS).agg(F.sum("sessions").alias("total"))
     # Decimals add up to the same sum in any order, so ties always fall the same way.
     share = F.expr("CAST(sessions / total AS decimal(14, 12))")
     return join_lookup(meetings, totals, _WITNESS).withColumn("share", share).drop("total")
 
 
+def teachers_of_students(sought: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each student of a ``sought`` session with every one of their teachers.
+
+    The pairs of a code are spread by their number, which is more than its rows suggest.
+    """
+    seats, taught = sought.where("is_student"), meetings.where("is_student").drop("is_student")
+    ours, theirs = count_by(seats, ["witness"], "ours"), count_by(taught, ["witness"], "theirs")
+    needed = F.ceil(F.col("ours") * F.col("theirs") / PAIRS_PER_SALT).alias("salts")
+    hot = ours.join(theirs, "witness").select("witness", needed).where("salts > 1")
+    hot, salts = broadcast_if_small(hot), fill_default("salts", 1)
+    seats, taught = (side.join(hot, "witness", "left") for side in (seats, taught))
+    seats = seats.withColumn("salt", F.pmod(F.xxhash64(*SESSION_KEY), salts))
+    taught = taught.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    key, tasks = ["witness", "salt"], shuffle_tasks(sought.sparkSession)
+    seats, taught = (side.drop("salts").repartition(tasks, *key) for side in (seats, taught))
+    return seats.join(taught.hint("merge"), key).drop("salt")
+
+
 def best_free_teachers(slots: DataFrame, meetings: DataFrame, busy: DataFrame) -> DataFrame:
     """For each witness and time in ``slots``, its most frequent teacher who is not ``busy`` then.
 
@@ -157,9 +175,9 @@ def nominate(sought: DataFrame, known: DataFrame, employed: DataFrame) -> DataFr
     in_post = month.between(F.col("joined_in"), F.coalesce("left_after", month))
 
     nominee, slot = [*SESSION_KEY, "candidate"], [*_WITNESS, *_TIME]
-    by_students = join_lookup(sought, meetings.where("NOT is_place"), _WITNESS, "inner")
+    by_students = teachers_of_students(sought, meetings)
     by_students = materialize(by_students.join(busy, busy.columns, "left_anti"))
-    places = meetings.where("is_place")
+    places = meetings.where(~student)
     at_places = join_lookup(sought, places.select(*_WITNESS).distinct(), _WITNESS, "left_semi")
     free = best_free_teachers(at_places.select(*slot).distinct(), places, busy)
     nominees = at_places.join(free, slot).select(nominee).union(by_students.select(nominee))

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from marksdue.identity import matcher
+from marksdue.identity import matcher, shared_accounts
 from marksdue.identity.matcher import candidate_matches, learned_name_matcher, match_names
 from marksdue.identity.people import teacher_entity_resolution
 from marksdue.identity.shared_accounts import SHARED_AREA, shared_account_attribution
@@ -160,6 +160,20 @@ def test_a_center_of_any_size_offers_its_one_free_teacher(spark, tables):
     assert sorted(tuples(found, "suggested_teacher")) == [("Teacher 21 0",), ("Teacher 500 0",)]
 
 
+def test_a_student_nominates_all_free_teachers_however_many(spark, tables, monkeypatch):
+    monkeypatch.setattr(shared_accounts, "PAIRS_PER_SALT", 250)
+    rows, sizes = [], (200, 201, 600)
+    for size in sizes:
+        teachers = [f"Teacher {size} {at}" for at in range(size)]
+        student = {"code": str(size), "center_name": None}
+        rows += [row(name, "2024-03-01", **student) for name in teachers]
+        rows += [row(name, "2024-03-11", **student) for name in (teachers[0], f"Pool {size}")]
+    roster = [(MONTH, f"Pool {size}", None, None, SHARED_AREA) for size in sizes]
+    found = shared_account_attribution(spark, tables(raw_export=numbered(*rows), roster=roster))
+    expected = {f"Pool {size}": size - 1 for size in sizes}
+    assert dict(tuples(found, "shared_account", "candidates")) == expected
+
+
 def test_sessions_that_are_moved_to_a_shared_account_are_traced_back(spark, medium, tables, out):
     exports, aliases = table_rows(medium, "raw_export"), table_rows(medium, "teacher_aliases")
     roster = table_rows(medium, "roster")
