@@ -1,28 +1,42 @@
 """A matcher that learns from the existing aliases how names get mistyped."""
 
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksdue.catalog import job
-from marksdue.functions.text import sorted_words, trigrams, word_set, words
-from marksdue.functions.values import fill_default, jaccard
+from marksdue.functions.text import word_set
 from marksdue.identity.names import off_roster, unknown_names
-from marksdue.models.classifier import fit_classifier, probability
+from marksdue.models.classifier import fit_classifier
 from marksdue.models.scores import record_accuracy
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.grouping import distinct_values
 from marksdue.operators.joins import with_tidy_names
-from marksdue.operators.name_joins import MAX_EDITS, begun_words, similar_trigrams, variants
-from marksdue.runtime import broadcast_if_small, concurrently, make_room, materialize, output_folder
+from marksdue.operators.name_joins import MAX_EDITS
+from marksdue.operators.name_tiles import Holders, Spellings, in_tiles
+from marksdue.runtime import concurrently, materialize, materialize_by, output_folder
 from marksdue.sources.tables import read_tables
 
 FOLDS = 3
 # From this Jaccard index of their trigrams on, two names resemble each other.
 SIMILARITY = 0.3
-NOMINATIONS = (variants, begun_words, partial(similar_trigrams, threshold=SIMILARITY))
+FEATURES = [
+    "edits",
+    "edits_in_any_order",
+    "shared_trigrams",
+    "words_begun",
+    "words_added",
+    "words_dropped",
+    "same_first_word",
+    "untidy_roster_name",
+]
+PAIRS_PER_BATCH = 200_000
 
 
 def names_to_match(exports: DataFrame, aliases: DataFrame, roster_names: DataFrame) -> DataFrame:
@@ -35,21 +49,53 @@ def names_to_match(exports: DataFrame, aliases: DataFrame, roster_names: DataFra
     return both.groupBy("teacher").agg(F.max("known_match").alias("known_match"))
 
 
-def pair_features() -> dict[str, Column]:
-    """How the tidied ``name`` differs from ``other``, the tidied form of ``roster_name``."""
-    typed, listed = words("name"), words("other")
-    longer = F.greatest(F.length("name"), F.length("other"))
-    begun = F.filter(typed, lambda word: F.exists(listed, lambda whole: whole.startswith(word)))
-    return {
-        "edits": F.levenshtein("name", "other") / longer,
-        "edits_in_any_order": F.levenshtein(sorted_words("name"), sorted_words("other")) / longer,
-        "shared_trigrams": fill_default(jaccard(trigrams("name"), trigrams("other")), 0.0),
-        "words_begun": F.size(begun) / F.size(typed),
-        "words_added": F.size(F.array_except(typed, listed)).cast("double"),
-        "words_dropped": F.size(F.array_except(listed, typed)).cast("double"),
-        "same_first_word": (F.get(typed, 0) == F.get(listed, 0)).cast("double"),
-        "untidy_roster_name": (F.col("roster_name") != F.col("other")).cast("double"),
-    }
+def pair_features(
+    names: pa.Table, roster: pa.Table, strangers: bool = False
+) -> Iterator[tuple[dict, pa.Table]]:
+    """Each name of a tile with the ``FEATURES`` of the roster names that are ``nominated`` for it.
+
+    These have a word that begins with one of its words, similar trigrams, or at most ``MAX_EDITS``
+    edits, which covers all its ``variants``. With ``strangers``, the other roster names come too.
+    """
+    roster = roster.take(pc.array_sort_indices(pc.utf8_length(roster["text"]), order="descending"))
+    grams, words = Holders(roster["trigrams"]), Holders(roster["words"])
+    first_words = Holders(pc.list_slice(roster["words"], 0, 1))
+    spelt, reordered = Spellings(roster["text"]), Spellings(roster["sorted_words"])
+    listed = roster["roster_name"].combine_chunks()
+    untidy = pc.not_equal(roster["roster_name"], roster["text"]).to_numpy()
+    for name in names.to_pylist():
+        size, own_grams = len(name["text"]), len(name["trigrams"])
+        shared, begun = grams.count(name["trigrams"]), words.count(name["words"], as_start=True)
+        # An edit spoils at most three trigrams.
+        near = shared >= own_grams - 3 * MAX_EDITS
+        near &= (spelt.lengths >= size - MAX_EDITS) & (spelt.lengths <= size + MAX_EDITS)
+        similar = shared >= max(1, int(SIMILARITY * own_grams))
+        rows = np.arange(len(roster)) if strangers else np.flatnonzero((begun > 0) | similar | near)
+        jaccard = shared[rows] / np.maximum(own_grams + grams.sizes[rows] - shared[rows], 1)
+        resembling = (begun[rows] > 0) | (jaccard >= SIMILARITY)
+        if not strangers:
+            kept = resembling | near[rows]
+            rows, jaccard, resembling = rows[kept], jaccard[kept], resembling[kept]
+        begun, common = begun[rows], words.count(set(name["words"]))[rows]
+        edits, longer = spelt.edits(name["text"], rows), np.maximum(spelt.lengths[rows], size)
+        nominated = resembling | (edits <= MAX_EDITS)
+        pairs = pa.table(
+            {
+                "roster_name": pa.DictionaryArray.from_arrays(rows, listed),
+                "nominated": nominated,
+                "edits": edits / longer,
+                "edits_in_any_order": reordered.edits(name["sorted_words"], rows) / longer,
+                "shared_trigrams": jaccard,
+                "words_begun": begun / len(name["words"]),
+                "words_added": len(set(name["words"])) - common.astype(float),
+                "words_dropped": words.sizes[rows] - common.astype(float),
+                "same_first_word": first_words.count(name["words"][:1])[rows].astype(float),
+                "untidy_roster_name": untidy[rows].astype(float),
+            }
+        )
+        pairs = pairs if strangers or nominated.all() else pairs.filter(nominated)
+        if len(pairs):
+            yield name, pairs
 
 
 def stranger_ranges(most_words: int) -> dict[str, tuple]:
@@ -73,7 +119,7 @@ def stranger_ranges(most_words: int) -> dict[str, tuple]:
 def stranger_ceiling(model: LogisticRegressionModel, most_words: int) -> Column:
     """A chance that no roster name exceeds unless it is nominated for ``name``."""
     ranges, log_odds = stranger_ranges(most_words), F.lit(model.intercept)
-    for feature, weight in zip(pair_features(), model.coefficients, strict=True):
+    for feature, weight in zip(FEATURES, model.coefficients, strict=True):
         least, greatest = ranges[feature]
         log_odds += F.lit(greatest if weight > 0 else least) * float(weight)
     return 1 / (1 + F.exp(-log_odds))
@@ -86,11 +132,94 @@ def tidied(rows: DataFrame, name: str, into: str) -> DataFrame:
 
 def candidate_matches(names: DataFrame, roster_names: DataFrame) -> DataFrame:
     """Each of ``names_to_match`` with the roster names that it resembles in whole or in part."""
+
+    def nominate(*tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        for name, pairs in pair_features(*tile):
+            found = pairs["roster_name"].cast(pa.string()).combine_chunks()
+            yield pa.record_batch({"name": [name["text"]] * len(found), "roster_name": found})
+
     names, roster = tidied(names, "teacher", "name"), tidied(roster_names, "roster_name", "other")
-    sides = names.select("name").distinct(), roster.select("other").distinct()
-    found = concurrently(names.sparkSession, [partial(join, *sides) for join in NOMINATIONS])
-    pairs = union_by_name(*found).distinct()
-    return pairs.join(names, "name").join(roster, "other")
+    sides = names.select("name").distinct(), roster.distinct()
+    pairs = in_tiles(*sides, nominate, "name string, roster_name string")
+    return pairs.join(names, "name").join(roster, "roster_name")
+
+
+def counted_examples(labelled: DataFrame, roster: DataFrame) -> DataFrame:
+    """All candidates of the labelled names, as the number of ``pairs`` that a model sees alike."""
+    key = ["fold", "correct", *FEATURES]
+
+    def counted(examples: list[pa.Table]) -> list[pa.RecordBatch]:
+        groups = pa.concat_tables(examples).group_by(key, use_threads=False)
+        counts = groups.aggregate([([], "count_all")]).select([*key, "count_all"])
+        return counts.rename_columns([*key, "pairs"]).to_batches()
+
+    def count(names: pa.Table, roster: pa.Table) -> Iterator[pa.RecordBatch]:
+        # Names of one fold and length have the most examples in common.
+        order = np.lexsort([pc.utf8_length(names["text"]).to_numpy(), names["fold"].to_numpy()])
+        examples, held = [], 0
+        for name, pairs in pair_features(names.take(order), roster):
+            correct = pc.equal(pairs["roster_name"], name["known_match"])
+            fold = pa.array(np.full(len(pairs), name["fold"], np.int32))
+            examples.append(pa.table([fold, correct, *pairs.select(FEATURES).columns], key))
+            held += len(pairs)
+            if held >= PAIRS_PER_BATCH:
+                yield from counted(examples)
+                examples, held = [], 0
+        if examples:
+            yield from counted(examples)
+
+    features = ", ".join(f"{feature} double" for feature in FEATURES)
+    counts = in_tiles(labelled, roster, count, f"fold int, correct boolean, {features}, pairs long")
+    return counts.groupBy(key).agg(F.sum("pairs").alias("pairs")).sortWithinPartitions(key)
+
+
+def likeliest(
+    names: DataFrame,
+    roster: DataFrame,
+    models: Sequence[LogisticRegressionModel],
+    strangers: bool = False,
+) -> DataFrame:
+    """Each name's best candidate, its ``chance``, and the ``total`` chance of all candidates.
+
+    With ``strangers`` it is the best of the whole roster, and ``total`` what it adds to that sum.
+    """
+    weights = [(model.intercept, model.coefficients.toArray()) for model in models]
+
+    def choose(*tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        chosen = []
+        for name, pairs in pair_features(*tile, strangers):
+            intercept, coefficients = weights[name["fold"]]
+            terms = (pairs[one].to_numpy() * weight for one, weight in zip(FEATURES, coefficients))
+            chances = 1 / (1 + np.exp(-sum(terms, intercept)))
+            tied = np.flatnonzero(chances == chances.max())
+            roster_name, best = min(zip(pairs["roster_name"].take(tied).to_pylist(), tied))
+            added = 0.0 if pairs["nominated"][best].as_py() else chances[best]
+            chosen.append(
+                {
+                    "teacher": name["teacher"],
+                    "roster_name": roster_name,
+                    "chance": chances[best],
+                    "total": added if strangers else chances.sum(),
+                }
+            )
+        if chosen:
+            yield pa.RecordBatch.from_pylist(chosen)
+
+    schema = "teacher string, roster_name string, chance double, total double"
+    total = _of_best("total") if strangers else F.sum("total")
+    return _best_per_name(in_tiles(names, roster, choose, schema), total)
+
+
+def _of_best(name: str) -> Column:
+    return F.expr(f"min_by({name}, struct(-chance, roster_name))")
+
+
+def _best_per_name(scored: DataFrame, total: Column) -> DataFrame:
+    return scored.groupBy("teacher").agg(
+        _of_best("roster_name").alias("roster_name"),
+        F.max("chance").alias("chance"),
+        total.alias("total"),
+    )
 
 
 def match_names(names: DataFrame, roster_names: DataFrame) -> DataFrame:
@@ -101,51 +230,33 @@ def match_names(names: DataFrame, roster_names: DataFrame) -> DataFrame:
     them beats the ``stranger_ceiling``, the name is compared with the whole roster. A blank name
     gets no guess.
     """
-    names, features = materialize(names), pair_features()
-    fold = F.pmod(F.hash("teacher"), F.lit(FOLDS))
-    pairs = materialize(
-        candidate_matches(names, roster_names)
-        .withColumns(features)
-        .withColumn("correct", F.col("roster_name") == F.col("known_match"))
-        .select("teacher", "roster_name", "correct", *features)
-    )
+    names, fold = materialize(names), F.col("fold")
+    typed = tidied(names, "teacher", "name")
+    typed = typed.withColumn("fold", F.pmod(F.hash("teacher"), F.lit(FOLDS)))
+    roster = tidied(roster_names, "roster_name", "other")
+    labelled = typed.where("known_match IS NOT NULL")
+    examples = materialize_by(counted_examples(labelled, roster), "fold")
 
     def model_for(held_out: int) -> LogisticRegressionModel:
-        examples = pairs.where("correct IS NOT NULL").where(fold != held_out)
-        return fit_classifier(examples, list(features), "correct")
+        return fit_classifier(examples.where(fold != held_out), FEATURES, "correct", "pairs")
 
     models = concurrently(names.sparkSession, [partial(model_for, at) for at in range(FOLDS)])
-    chance = F.get(F.array([probability(model, list(features)) for model in models]), fold)
-    scored = pairs.select("teacher", "roster_name", chance.alias("chance"))
-    likeliest = F.expr("min_by(roster_name, struct(-chance, roster_name))")
-    best_chance = F.max("chance").alias("chance")
+    typed, roster = typed.select("teacher", "name", "fold").distinct(), roster.distinct()
+    scored = materialize(likeliest(typed, roster, models))
 
-    roster = tidied(make_room(roster_names), "roster_name", "other")
     most_words = roster.agg(F.max(F.size(word_set("other")))).first()[0] or 1
     ceiling = F.get(F.array([stranger_ceiling(model, most_words) for model in models]), fold)
-    unsettled = (
-        tidied(names.select("teacher"), "teacher", "name")
-        .join(scored.groupBy("teacher").agg(best_chance), "teacher", "left")
+    unsettled = materialize(
+        typed.join(scored, "teacher", "left")
         .where(F.isnull("chance") | (F.col("chance") <= ceiling))
-        .drop("chance")
-    )
-    best_of_all = (
-        roster.crossJoin(broadcast_if_small(unsettled))
-        .withColumns(features)
-        .withColumn("chance", chance)
-        .groupBy("teacher")
-        .agg(likeliest.alias("roster_name"), best_chance)
+        .select(typed.columns)
     )
-    guesses = (
-        union_by_name(scored, best_of_all)
-        .groupBy("teacher", "roster_name")
-        .agg(best_chance)
-        .groupBy("teacher")
-        .agg(
-            likeliest.alias("predicted_match"),
-            # Only one candidate can be right, so several likely ones share their confidence.
-            F.expr("max(chance) / greatest(sum(chance), 1D) AS score"),
-        )
+    best_of_all = likeliest(unsettled, roster, models, strangers=True)
+    guesses = _best_per_name(union_by_name(scored, best_of_all), F.sum("total")).selectExpr(
+        "teacher",
+        "roster_name AS predicted_match",
+        # Only one candidate can be right, so several likely ones share their confidence.
+        "chance / greatest(total, 1D) AS score",
     )
     return names.join(guesses, "teacher", "left")
 

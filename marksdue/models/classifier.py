@@ -11,22 +11,31 @@ RIDGE_PENALTY = 1e-3
 
 
 def fit_classifier(
-    examples: DataFrame, features: Sequence[str], label: str
+    examples: DataFrame, features: Sequence[str], label: str, copies: str | None = None
 ) -> LogisticRegressionModel:
-    """Learn the boolean ``label``.
+    """Learn the boolean ``label``. A row stands for one example, or for its number of ``copies``.
 
     One featureless example of each outcome is added as a prior, so that a table with one outcome,
     or none, still gives a model that is not certain.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.lit([0.0] * len(features)), F.col("id") == 1
+        F.lit([0.0] * len(features)), F.col("id") == 1, F.lit(1.0)
     )
-    rows = examples.select(F.array(*features).alias("values"), label).union(prior)
+    weight = (F.col(copies) if copies else F.lit(1)).cast("double").alias("weight")
+    rows = examples.select(F.array(*features).alias("values"), label, weight).union(prior)
     vectors = rows.select(
         array_to_vector(F.col("values")).alias("features"),
         F.col(label).cast("double").alias("label"),
+        "weight",
     )
-    return LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(vectors)
+    learner = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4)
+    if copies:
+        # The penalty scales with each feature's variance, which Spark estimates higher from
+        # weights than from as many copies.
+        total, squares = rows.selectExpr("sum(weight)", "sum(weight * weight)").first()
+        penalty = RIDGE_PENALTY * (total - squares / total) / (total - 1)
+        learner.setWeightCol("weight").setRegParam(penalty)
+    return learner.fit(vectors)
 
 
 def log_odds(model: LogisticRegressionModel, features: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -116,6 +117,22 @@ def settings(spark, changed):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_stages(spark):
+    """A list that afterwards holds Spark's metrics of each stage that ran within the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages.extend(map(engine.statusStore().lastStageAttempt, numbers))
+
+
 def plain_tidy(name):
     """Name tidying as Python's own string functions do it."""
     return " ".join(re.sub(r"\(.+\)", "", name.title()).split())
