@@ -2,14 +2,14 @@
 
 A sheet holds only so many rows, so a report is cut into volumes by row number. Every volume is a
 workbook with all of the report's tables as its sheets, and a small report has just one. Spark
-renders the rows and gathers each volume; a task only packs them into an archive.
+renders, gathers and sorts each volume's rows; a task only streams them into an archive.
 """
 
 import re
 from collections.abc import Sequence
+from functools import partial
 from xml.sax.saxutils import escape
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZType
@@ -43,15 +43,14 @@ def report_workbooks(reports: Reports, rows_per_volume: int = ROWS_PER_VOLUME) -
     """One row per ``snapshot_date`` and ``volume``, from 1, with the workbook as ``content``."""
     volume = F.expr(f"number div {rows_per_volume} + 1")
     rows = _detail_rows(reports).unionByName(_summary_rows(reports)).withColumn("volume", volume)
-    names = dict(zip(map(reports.folder_name, reports.tables), sheet_names(reports.tables)))
-
-    def pack(volume_rows: pa.Table) -> pa.Table:
-        return xlsx.pack_volume(names, volume_rows)
-
+    places = {reports.folder_name(table): place for place, table in enumerate(reports.tables)}
+    pack = partial(xlsx.pack_volumes, sheet_names(reports.tables))
     return (
         rows.unionByName(_header_rows(reports, rows.select(*_VOLUME)))
-        .groupBy(*_VOLUME)
-        .applyInArrow(pack, "snapshot_date date, volume bigint, content binary")
+        .select(*_VOLUME, lookup("table", places, "int").alias("sheet"), "number", "xml")
+        .repartition(*_VOLUME)
+        .sortWithinPartitions(*_VOLUME, "sheet", "number")
+        .mapInArrow(pack, "snapshot_date date, volume bigint, content binary")
     )
 
 

@@ -3,11 +3,16 @@
 import io
 import re
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from xml.sax.saxutils import quoteattr
 
+import numpy as np
 import pyarrow as pa
 
+ROWS_PER_PIECE = 1_000
+
 # Namespaces and media types of the Office Open XML standard.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -26,8 +31,11 @@ _STYLES = (
 _NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
-def pack(sheets: Mapping[str, str]) -> bytes:
-    """A workbook of sheets by name, each given as the XML of its rows. Equal input, equal bytes."""
+def pack(sheets: Sequence[str], rows: Iterable[Iterable[str]]) -> bytes:
+    """A workbook of the named sheets, given the XML of each one's rows in pieces of whole rows.
+
+    Each piece is compressed as it comes. Equal input, equal bytes.
+    """
     members = [f"sheet{number}.xml" for number in range(1, len(sheets) + 1)]
     kinds = {**dict.fromkeys(members, "worksheet"), "styles.xml": "styles"}
     tabs = "".join(
@@ -42,29 +50,54 @@ def pack(sheets: Mapping[str, str]) -> bytes:
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><sheets>{tabs}</sheets></workbook>'
         ),
         "xl/styles.xml": _STYLES,
-        **{f"xl/{member}": _sheet(rows) for member, rows in zip(members, sheets.values())},
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED, compresslevel=1)
+            _write(archive, name, [xml])
+        for member, pieces in zip(members, rows, strict=True):
+            _write(archive, f"xl/{member}", _sheet(pieces))
     return content.getvalue()
 
 
-def pack_volume(sheet_names: Mapping[str, str], rows: pa.Table) -> pa.Table:
-    """Turn one volume's rows of ``table``, ``number`` and ``xml`` into one row with ``content``."""
-    lines = {table: [] for table in sheet_names}
-    in_order = rows.sort_by("number")
-    for table, xml in zip(in_order["table"].to_pylist(), in_order["xml"].to_pylist()):
-        lines[table].append(xml)
-    content = pack({name: "".join(lines[table]) for table, name in sheet_names.items()})
-    volume = rows.select(["snapshot_date", "volume"]).slice(0, 1)
-    return volume.append_column("content", pa.array([content], pa.binary()))
+def pack_volumes(
+    sheets: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn the ``xml`` of rows into one row with ``content`` per ``snapshot_date`` and ``volume``.
+
+    The rows come sorted by those two and their ``sheet``, and each sheet has at least its header.
+    """
+    for (day, volume), pieces in groupby(_pieces(batches), itemgetter(0, 1)):
+        rows = (map(itemgetter(3), sheet) for _, sheet in groupby(pieces, itemgetter(2)))
+        yield pa.record_batch(
+            {"snapshot_date": [day], "volume": [volume], "content": [pack(sheets, rows)]}
+        )
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Short runs of rows of one sheet: their snapshot, volume, sheet and joint XML."""
+    for batch in batches:
+        keys = batch.select(["snapshot_date", "volume", "sheet"]).columns
+        is_start = np.arange(len(batch)) % ROWS_PER_PIECE == 0
+        for values in (key.to_numpy(zero_copy_only=False) for key in keys):
+            is_start[1:] |= values[1:] != values[:-1]
+        starts = np.flatnonzero(is_start).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            xml = "".join(batch["xml"][start:end].to_pylist())
+            yield *(key[start].as_py() for key in keys), xml
+
+
+def _write(archive: zipfile.ZipFile, name: str, pieces: Iterable[str]) -> None:
+    with archive.open(name, "w") as member:
+        for piece in pieces:
+            member.write(piece.encode())
 
 
-def _sheet(rows: str) -> str:
-    safe = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", rows)
-    return f'<worksheet xmlns="{_MAIN}"><sheetData>{safe}</sheetData></worksheet>'
+def _sheet(pieces: Iterable[str]) -> Iterator[str]:
+    yield f'<worksheet xmlns="{_MAIN}"><sheetData>'
+    for rows in pieces:
+        yield _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", rows)
+    yield "</sheetData></worksheet>"
 
 
 def _links(targets: Iterable[tuple[str, str]]) -> str:

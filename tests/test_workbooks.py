@@ -2,12 +2,14 @@
 
 import io
 import sys
+import tracemalloc
 import zipfile
 from collections import Counter
 from importlib.util import find_spec
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 
 from marksdue.errors import ConfigurationError, NoInputError, ReportExistsError
@@ -16,6 +18,7 @@ from marksdue.plans.area import AreaReports, AreaRules, area_report_workbooks, r
 from marksdue.plans.branch import branch_report
 from marksdue.quality.files import export_workbook_audit
 from marksdue.schemas import EXPORT_COLUMNS, TABLES
+from marksdue.sinks import xlsx
 from marksdue.sinks.reports import ReportFolder
 from marksdue.sinks.workbooks import report_workbooks, sheet_names
 from marksdue.sources.feeds import expected_files
@@ -233,6 +236,23 @@ def test_volumes_are_bounded_and_add_up_to_the_report(spark, tables):
         assert [line for volume in volumes for line in volume[name][1:]] == lines
 
 
+def test_a_volume_is_packed_without_holding_its_rows():
+    line = f'<row><c t="inlineStr"><is><t>𝐀{"x" * 500}</t></is></c></row>'
+    places = [(1, 0)] * 45_000 + [(1, 1)] * 30_001 + [(2, 0), (2, 1)]
+    rows = [dict(snapshot_date=TODAY, volume=at, sheet=sheet, xml=line) for at, sheet in places]
+    batches = pa.Table.from_pylist(rows).to_batches(10_000)
+    tracemalloc.start()
+    try:
+        volumes = list(xlsx.pack_volumes(["One", "Two"], batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(line) * len(rows) / 3
+    books = [zipfile.ZipFile(io.BytesIO(volume["content"][0].as_py())) for volume in volumes]
+    sizes = [book.read(f"xl/sheet{at}.xml").count(line.encode()) for book in books for at in (1, 2)]
+    assert sizes == [45_000, 30_001, 1, 1]
+
+
 def test_any_text_survives_a_report_in_workbooks(spark, tables, out):
     texts = ["a & <b>", " padded ", "one\r\ntwo\x1c", "_x0041_", "_x0041\r", "=1+1", "𝐀"]
     data_dir = tables(raw_export=samples.numbered(*[row("ada", class_type=text) for text in texts]))
