@@ -8,7 +8,7 @@ from marksdue.history.calendar import Calendar
 from marksdue.history.listings import listings, trackable
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.filters import drop_null_keys
-from marksdue.operators.grouping import count_by
+from marksdue.operators.grouping import count_by, reduce_in_place
 from marksdue.schemas import RAW_SESSION_KEY, SESSION_KEY
 from marksdue.sources.tables import periods, read_exports, read_tables
 
@@ -54,19 +54,23 @@ def first_rows(exports: DataFrame) -> DataFrame:
     """The first row of each session as typed, with the session's numbers of rows and students."""
     key = ["snapshot_date", *RAW_SESSION_KEY]
     carried = ["channel", "level_unit", "service_type", "center_name"]
-    return (
-        # Spark sorts to take the minimum of a struct, and a leading hash settles most comparisons.
-        exports.groupBy(F.xxhash64(*key).alias("lead"), *key, "code")
-        .agg(F.min(F.struct("src_order", *carried)).alias("first"), F.count("*").alias("rows"))
-        .groupBy("lead", *key)
-        .agg(
-            F.min("first").alias("first"),
-            F.sum("rows").alias("export_rows"),
-            F.count("code").alias("students"),
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return (
+            # Spark sorts for the minimum of a struct, and a leading hash settles most comparisons.
+            rows.groupBy(F.xxhash64(*key).alias("lead"), *key, "code")
+            .agg(F.min(F.struct("src_order", *carried)).alias("first"), F.count("*").alias("rows"))
+            .groupBy("lead", *key)
+            .agg(
+                F.min("first").alias("first"),
+                F.sum("rows").alias("export_rows"),
+                F.count("code").alias("students"),
+            )
+            .select("*", "first.*")
+            .select("src_order", *key, *carried, "export_rows", "students")
         )
-        .select("*", "first.*")
-        .select("src_order", *key, *carried, "export_rows", "students")
-    )
+
+    return reduce_in_place(exports, key, summarise)
 
 
 def class_mix(exports: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """Reductions that stay safe when one group holds much of the table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marksdue.runtime import collect_small, shuffle_tasks
+
+ROWS_PER_TASK = 500_000
+KEY_SLOTS = 4_096
+
 
 def count_by(rows: DataFrame, keys: Sequence, name: str = "sessions") -> DataFrame:
     """The number of rows per key. Null is a key like any other."""
@@ -16,6 +22,27 @@ def distinct_values(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(name).where(F.col(name).isNotNull()).distinct()
 
 
+def reduce_in_place(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The same as ``reduce(rows)`` for aggregations within ``keys``, where most groups are small.
+
+    Spark would hash or sort a whole input split before each shuffle, which gains little on small
+    groups. These are shuffled once instead, into tasks of about ``ROWS_PER_TASK`` rows at most.
+    Crowded keys are still combined first. Finding them takes a pass that runs right away.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    sizes = dict(collect_small(count_by(rows, [slot]), "key slots"))
+    total = sum(sizes.values())
+    tasks = max(shuffle_tasks(rows.sparkSession), math.ceil(total / ROWS_PER_TASK))
+    crowd = max(total / tasks / 2, 2 * total / KEY_SLOTS)
+    crowded = [number for number, size in sizes.items() if size > crowd]
+    if not crowded:
+        return reduce(rows.repartition(tasks, *keys))
+    ordinary = rows.where(~slot.isin(crowded)).repartition(tasks, *keys)
+    return reduce(ordinary).union(reduce(rows.where(slot.isin(crowded))))
+
+
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1
 ) -> DataFrame:
