@@ -48,17 +48,22 @@ def join_repeating(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) ->
 
 
 def per_distinct(
-    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """The same as ``derive(rows)`` for a step that looks only at ``keys``, but done once per key.
 
     A teacher's spelling recurs on dozens of sessions, and tidying it costs ten times as much as
     looking it up. Several joins within ``derive`` also cost the sessions just one. The keys take a
-    pass of their own over ``rows``, which runs right away and reads no other column.
+    pass of their own over ``rows``, which runs right away and reads no other column. A ``source``
+    with the same keys is read for that instead, if one is cheaper.
     """
     originals = {key: f"_original_{key}" for key in keys}
     copies = {original: F.col(key) for key, original in originals.items()}
-    derived = broadcast_if_small(derive(rows.select(*keys).distinct().withColumns(copies)))
+    source = rows if source is None else source
+    derived = broadcast_if_small(derive(source.select(*keys).distinct().withColumns(copies)))
     keyed = rows.withColumnsRenamed(originals)
     return join_lookup(keyed, derived, list(copies), "inner").drop(*copies)
 

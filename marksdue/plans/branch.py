@@ -15,7 +15,7 @@ from marksdue.catalog import job
 from marksdue.functions.values import fill_default
 from marksdue.operators.columns import label_columns, title_spaced
 from marksdue.operators.filters import filter_equal, filter_in
-from marksdue.operators.grouping import count_by
+from marksdue.operators.grouping import count_by, reduce_in_place
 from marksdue.operators.joins import join_normalized_key, per_distinct
 from marksdue.operators.ordering import number_rows, sort_rows
 from marksdue.operators.routing import Routes
@@ -53,13 +53,19 @@ BRANCH_ORDER = [
 ]
 
 
-def feed_sessions(exports: DataFrame) -> DataFrame:
-    """The distinct sessions of both feeds, as typed. Offline, the service type plays no role."""
+def feed_rows(exports: DataFrame) -> DataFrame:
+    """The session of each row of both feeds, as typed. Offline, the service type plays no role."""
     shared = ["snapshot_date", "channel", *RAW_SESSION_KEY, "level_unit"]
     require_columns(exports, [*shared, "service_type"], "the export")
     service_type = F.when(F.col("channel") == "online", F.col("service_type"))
     feeds = filter_in(exports, "channel", ["offline", "online"])
-    return feeds.select(*shared, service_type.alias("service_type")).distinct()
+    return feeds.select(*shared, service_type.alias("service_type"))
+
+
+def feed_sessions(exports: DataFrame) -> DataFrame:
+    """The distinct ``feed_rows``."""
+    rows = feed_rows(exports)
+    return reduce_in_place(rows, rows.columns, lambda some: some.distinct())
 
 
 def attach_branches(sessions: DataFrame, branch_roster: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def attach_branches(sessions: DataFrame, branch_roster: DataFrame) -> DataFrame:
 def branch_rows(exports: DataFrame, branch_roster: DataFrame) -> DataFrame:
     """The detail without its order: the sessions of both feeds with their branch."""
     attach = partial(attach_branches, branch_roster=branch_roster)
-    return per_distinct(feed_sessions(exports), ["teacher"], attach)
+    return per_distinct(feed_sessions(exports), ["teacher"], attach, feed_rows(exports))
 
 
 def branch_detail(exports: DataFrame, branch_roster: DataFrame, routes: Routes) -> DataFrame:

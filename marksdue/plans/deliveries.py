@@ -14,7 +14,7 @@ from marksdue.catalog import job
 from marksdue.operators.columns import union_by_name
 from marksdue.operators.filters import filter_in
 from marksdue.plans.area import AreaReports, AreaRules, record_statuses
-from marksdue.plans.branch import branch_detail, feed_sessions, publish_branch_reports
+from marksdue.plans.branch import branch_detail, feed_rows, feed_sessions, publish_branch_reports
 from marksdue.plans.detail import DETAIL_COLUMNS, raw_sessions
 from marksdue.plans.ingest import record_damaged
 from marksdue.quality.headers import require_headers
@@ -59,7 +59,8 @@ def _publish_branches(
     sessions, routes, branch_roster = concurrently(
         folder.spark,
         [
-            partial(materialize, feed_sessions(feeds)),
+            # The rows are read more than once, and the files should be parsed only once.
+            lambda: materialize(feed_sessions(materialize(feed_rows(feeds)))),
             partial(read_branch_routes, folder.spark, data_dir),
             partial(read_table, folder.spark, data_dir, "branch_roster"),
         ],
