repair_held_back_runs: shuffle only what the repairs use

Symptom: The job shuffled over eight times the 75 MB of its input tables.
Evidence: On the large input, 217 MB grouped every student's seat to date about 12,000 rows, 89 MB numbered an uncorrected detail that is never written, and 23 MB brought all roster months to a join that needs only those of the runs.
Fix: Leave unused rows out ahead of the shuffles: screen seats by the hashes of the undated ones (a million are broadcast at most, else all seats stay), check the uncorrected runs unnumbered, and select the roster months first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2460 -> 1968 s, shuffle 7.65 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 1.93 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 638 -> 319 MB; at 6 GB of input CPU 9370 -> 7245 s, shuffle 62.92 -> 36.69 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 11.61 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 2755 -> 2408 s, shuffle 9.57 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.50 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 407 MB.

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from marksdue.functions.text import branch_key, tidy_name
 from marksdue.functions.values import evaluated_once
 from marksdue.operators.grouping import distinct_values
-from marksdue.runtime import broadcast_if_small
+from marksdue.runtime import broadcast_if_small, materialize
 from marksdue.schemas import POSTING
 
+MAX_SCREENED_KEYS = 1_000_000
+
 
 def join_lookup(
     rows: DataFrame,
@@ -47,6 +49,19 @@ def join_repeating(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) ->
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def screen_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out ``rows`` ahead of a shuffle. All whose key is ``wanted`` stay, and others may.
+
+    One number per key is broadcast, and never more than ``MAX_SCREENED_KEYS``: beyond that, all
+    rows stay. The keys have the same types on both sides. Counting them runs right away.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = materialize(wanted.select(key_hash.alias("_key_hash")).distinct())
+    if hashes.count() > MAX_SCREENED_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
+
+
 def per_distinct(
     rows: DataFrame,
     keys: Sequence[str],

@@ -18,7 +18,7 @@ from marksdue.operators.columns import restyle_headers, stamp_export_date, title
 from marksdue.operators.crosstab import Crosstab
 from marksdue.operators.filters import filter_equal, filter_in
 from marksdue.operators.routing import Routes
-from marksdue.plans.detail import DETAIL_COLUMNS, CleaningRules, numbered_detail
+from marksdue.plans.detail import DETAIL_COLUMNS, CleaningRules, numbered_detail, unnumbered_detail
 from marksdue.plans.summary import summary_counts
 from marksdue.quality import gates
 from marksdue.runtime import collect_small, concurrently, output_folder, small_table
@@ -94,17 +94,27 @@ class Findings:
 class AreaReports:
     """The reports of all runs, built and checked together but not yet written."""
 
-    def __init__(self, exports: DataFrame, rules: AreaRules, damaged: Collection[date] = ()):
-        """``damaged`` names the snapshots for which a delivered file could not be read."""
+    def __init__(
+        self,
+        exports: DataFrame,
+        rules: AreaRules,
+        damaged: Collection[date] = (),
+        numbered: bool = True,
+    ):
+        """``damaged`` names the snapshots for which a delivered file could not be read.
+
+        Reports that are only checked and never written need not be ``numbered``.
+        """
         self.rules = rules
-        numbered, roster_months = concurrently(
+        build_detail = numbered_detail if numbered else unnumbered_detail
+        detail, roster_months = concurrently(
             exports.sparkSession,
             [
-                partial(numbered_detail, exports, rules.cleaning),
+                partial(build_detail, exports, rules.cleaning),
                 partial(periods, rules.runs.select_months(rules.cleaning.roster), "roster_month"),
             ],
         )
-        self.detail = rules.routes.route(numbered, "teacher_area")
+        self.detail = rules.routes.route(detail, "teacher_area")
         self.findings = {day: Findings() for day in rules.runs.dates}
         self._check_detail()
         self._check_inputs(exports, roster_months, damaged)

@@ -114,19 +114,29 @@ def detail_rows(exports: DataFrame, rules: CleaningRules) -> DataFrame:
     return without_listed(posted, "session_id", rules.excluded_sessions)
 
 
+def _flagged_sessions(sessions: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The ``posted_sessions`` with the flags ``excluded`` and ``bad_date``."""
+    # The spellings and any sort's sample each take a pass, and the exports should be read once.
+    stored = materialize(taught(rules.runs.select(sessions)).drop("export_rows"))
+    bad_date = F.col("class_date").isNotNull() & F.col("class_ts").isNull()
+    return flag_excluded(posted_sessions(stored, rules), rules).withColumn("bad_date", bad_date)
+
+
+def unnumbered_detail(exports: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The rows of ``numbered_detail`` in any order and without ``row_no``, which spares a sort."""
+    posted = _flagged_sessions(raw_sessions(exports).drop("src_order"), rules)
+    kept = posted.where(~F.col("excluded"))
+    return materialize(kept.select("snapshot_date", *DETAIL_FIELDS, "bad_date"))
+
+
 def numbered_detail(exports: DataFrame, rules: CleaningRules) -> DataFrame:
     """The detail in report order, with ``row_no`` and a ``bad_date`` flag for unreadable dates.
 
     Excluded sessions are removed after the numbering, so that adding an exclusion leaves a gap
     and does not renumber the rest.
     """
-    # The spellings and the sort's sample each take a pass, and the exports should be read once.
-    sessions = materialize(taught(rules.runs.select(raw_sessions(exports))).drop("export_rows"))
-    posted = flag_excluded(posted_sessions(sessions, rules), rules)
-    bad_date = F.col("class_date").isNotNull() & F.col("class_ts").isNull()
-    narrow = posted.select(
-        "snapshot_date", *DETAIL_FIELDS, "src_order", "excluded", bad_date.alias("bad_date")
-    )
+    posted = _flagged_sessions(raw_sessions(exports), rules)
+    narrow = posted.select("snapshot_date", *DETAIL_FIELDS, "src_order", "excluded", "bad_date")
     numbered = number_rows(narrow, DETAIL_ORDER, "row_no")
     return numbered.where(~F.col("excluded")).select("snapshot_date", *DETAIL_COLUMNS, "bad_date")
 

@@ -10,7 +10,7 @@ from marksdue.history.ledger import ledger_rows
 from marksdue.history.listings import read_history, trackable
 from marksdue.operators.filters import drop_null_keys
 from marksdue.operators.grouping import count_by
-from marksdue.operators.joins import flag_listed, join_lookup, with_clean_names
+from marksdue.operators.joins import flag_listed, join_lookup, screen_keys, with_clean_names
 from marksdue.plans.detail import taught, with_class_ts
 from marksdue.runtime import materialize
 from marksdue.schemas import RAW_SESSION_KEY
@@ -46,17 +46,25 @@ def month_fit(exports: DataFrame, aliases: DataFrame, roster: DataFrame) -> Data
     )
 
 
-def recover_dates(exports: DataFrame) -> DataFrame:
+def recover_dates(exports: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every session as typed whose date is unreadable, with a ``suggested_day`` and its ``basis``.
 
     The basis is ``text`` if the date can be made out after all. Otherwise it is ``students``: each
     student who is listed in that teacher's slot on just one readable day, in any export, votes for
-    that day. The later day wins a tie.
+    that day. The later day wins a tie. If ``exports`` are only some, ``history`` has them all.
     """
     session = ["snapshot_date", *RAW_SESSION_KEY]
     seat = ["code", "teacher", "class_type", "start_time"]
+    undated = materialize(
+        with_class_ts(taught(exports))
+        .where("class_date IS NOT NULL AND class_ts IS NULL")
+        .select(*session, "code")
+        .distinct()
+    )
+    students = drop_null_keys(exports if history is None else history, "code")
+    # Seats hardly combine before the shuffle, and only those of undated sessions get a vote.
     known_days = (
-        trackable(drop_null_keys(exports, "code"))
+        trackable(screen_keys(students, undated, seat))
         .groupBy(*seat)
         .agg(F.min("class_day").alias("day"), F.max("class_day").alias("last_day"))
         .where("day = last_day")
@@ -64,11 +72,7 @@ def recover_dates(exports: DataFrame) -> DataFrame:
     written = guess_day(F.col("class_date"))
     basis = F.when(written.isNotNull(), "text").when(F.col("day").isNotNull(), "students")
     return (
-        with_class_ts(taught(exports))
-        .where("class_date IS NOT NULL AND class_ts IS NULL")
-        .select(*session, "code")
-        .distinct()
-        .transform(join_lookup, known_days, seat)
+        join_lookup(undated, known_days, seat)
         .groupBy(*session, "day")
         .agg(F.count("day").alias("votes"))
         .groupBy(*session)

@@ -54,7 +54,7 @@ class Corrections:
             return Runs({**runs.roster_months, **dict(best)})
 
         def dates() -> DataFrame:
-            found = drop_null_keys(runs.select(recover_dates(exports)), "suggested_day")
+            found = drop_null_keys(recover_dates(runs.select(exports), exports), "suggested_day")
             return broadcast_if_small(found.drop("basis"))
 
         def areas() -> DataFrame:
@@ -97,7 +97,8 @@ class Corrections:
         teachers = materialize(teachers.distinct().join(self.names, "teacher", "left"))
         names = drop_null_keys(teachers, "suggested_name")
         posted = self.runs.with_roster_month(_take(teachers, "suggested_name", "teacher"))
-        postings = join_roster(posted, rules.cleaning.roster).select("snapshot_date", *_PLACE)
+        roster = self.runs.select_months(rules.cleaning.roster)
+        postings = join_roster(posted, roster).select("snapshot_date", *_PLACE)
         areas = join_lookup(postings.distinct(), self.areas, _PLACE, "inner")
         session = ["teacher", "class_type", "start_time"]
         return union_by_name(
@@ -144,7 +145,7 @@ def repair_runs(
     exports: DataFrame, rules: AreaRules, out: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Rerun the held-back runs with corrections, and return their faults before and after."""
-    spark, before = exports.sparkSession, AreaReports(exports, rules)
+    spark, before = exports.sparkSession, AreaReports(exports, rules, numbered=False)
     settled = (Status.PUBLISHED, Status.NO_EXPORT)
     held = [day for day, findings in before.findings.items() if findings.status not in settled]
     rules = rules.for_runs(Runs({day: rules.runs.roster_months[day] for day in held}))

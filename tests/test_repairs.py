@@ -1,8 +1,21 @@
 """Drafting held-back reports with the suggested corrections."""
 
+from unittest import mock
+
+import pytest
+
+from marksdue.operators import joins
+from marksdue.plans import detail
+from marksdue.quality.remedies import class_date_suggestions
 from marksdue.quality.repairs import applied_corrections, draft_reports, repair_held_back_runs
 from tests.samples import LAST_WEEK, MONTH, TODAY, numbered, row
-from tests.support import files_under, tuples
+from tests.support import (
+    assert_matches_spec,
+    assert_same_rows,
+    files_under,
+    measured_stages,
+    tuples,
+)
 
 
 def test_a_mended_run_is_drafted_and_the_other_says_what_is_left(spark, tables, out):
@@ -36,3 +49,46 @@ def test_a_mended_run_is_drafted_and_the_other_says_what_is_left(spark, tables,
     assert list(drafts.finished([LAST_WEEK, TODAY])) == [TODAY]
     assert tuples(drafts.read(TODAY, "All Area"), "Teacher") == [("Ada Lane",), ("Bo Moss",)]
     assert files_under(data_dir) == inputs
+
+
+def test_a_sound_run_helps_to_date_a_session_but_is_not_sorted(spark, tables, out):
+    rows = [row("Ada Lane", snapshot_date=LAST_WEEK), row("Ada Lane", "TBC")]
+    data_dir = tables(raw_export=numbered(*rows), report_runs=[(LAST_WEEK, MONTH), (TODAY, MONTH)])
+    with mock.patch.object(detail, "number_rows", wraps=detail.number_rows) as numbering:
+        faults = repair_held_back_runs(spark, data_dir, out)
+    assert tuples(faults) == [(TODAY, "bad_date", "TBC", 1, 0, True)]
+    assert [tuples(call.args[0], "snapshot_date") for call in numbering.mock_calls] == [[(TODAY,)]]
+
+
+def test_only_the_students_of_undated_sessions_are_shuffled(spark, tables):
+    rows = [row("Ada Lane", code=str(code)) for code in range(5_000)]
+    data_dir = tables(raw_export=numbered(*rows, row("Ada Lane", "TBC", code="7")))
+    with measured_stages(spark) as stages:
+        assert tuples(class_date_suggestions(spark, data_dir), "basis") == [("students",)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 50
+
+
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_null_and_repeated_seats_vote_alike_with_and_without_screening(
+    spark, tables, monkeypatch, most_keys
+):
+    monkeypatch.setattr(joins, "MAX_SCREENED_KEYS", most_keys)
+    seats = [{}, {}, *({name: None} for name in ("teacher", "code", "start_time", "class_type"))]
+    rows = [row("Ada", day) | seat for day in ("2024-03-05", "TBC", "", None) for seat in seats]
+    rows += [row("Ada", day, code="002") for day in ("2024-03-06", "2024-03-07", "TBC")]
+    data_dir = tables(raw_export=numbered(*rows))
+    assert_matches_spec(class_date_suggestions(spark, data_dir), data_dir, "class_date_suggestions")
+
+
+def test_too_many_keys_are_not_broadcast_for_screening(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SCREENED_KEYS", 3)
+    rows = spark.range(10)
+    assert joins.screen_keys(rows, spark.range(0), ["id"]).isEmpty()
+    assert joins.screen_keys(rows, spark.range(3), ["id"]).count() == 3
+    assert joins.screen_keys(rows, spark.range(4), ["id"]) is rows
+
+
+def test_the_unnumbered_detail_has_the_rows_of_the_numbered_one(spark, awkward):
+    inputs = detail.read_inputs(spark, awkward)
+    expected = detail.numbered_detail(*inputs).drop("row_no")
+    assert_same_rows(detail.unnumbered_detail(*inputs).toArrow(), expected.toArrow())
