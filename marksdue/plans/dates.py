normalize_class_dates: store converted rows without sorting them

Symptom: Each task that stored converted exports held its whole input split in memory, so large splits spill.
Evidence: The write is partitioned by snapshot, and Spark sorted all columns for it first: 168 MB in a task of about 500,000 rows on the large input, where no other stage reached 20 MB.
Fix: For this write, keep a file open per snapshot in the place of the sort. A task that meets 32 snapshots sorts its remaining rows as before. convert_class_dates shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2219 -> 2314 s, shuffle 0.00 -> 0.00 GB, spill 2.13 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 115 -> 116 s, peak JVM execution memory of a task 906 -> 36 MB; at 6 GB of input CPU 12349 -> 12608 s, shuffle 0.03 -> 0.03 GB, spill 12.04 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 124 -> 118 s, peak JVM execution memory of a task 940 -> 34 MB; with hot keys, at 1 GB of input CPU 2423 -> 2274 s, shuffle 0.00 -> 0.00 GB, spill 2.33 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 117 -> 119 s, peak JVM execution memory of a task 906 -> 36 MB.

@@ -12,7 +12,7 @@ from marksdue.catalog import job
 from marksdue.functions.dates import parse_timestamp, rewrite_as_iso
 from marksdue.functions.values import lookup, sum_if
 from marksdue.operators.grouping import count_by
-from marksdue.runtime import collect_small, output_folder
+from marksdue.runtime import collect_small, output_folder, unsorted_writes
 from marksdue.sinks.tables import StoredTable
 from marksdue.sources.tables import read_exports
 
@@ -88,7 +88,8 @@ def store_with_iso_dates(
     # A later load into this table numbers its rows on from here.
     last_row = exports.agg(F.max("src_order")).first()[0] or 0
     notes["rows_loaded"] = max(notes.get("rows_loaded", 0), last_row)
-    table.replace_splits(exports.withColumn("class_date", class_date), readings, **notes)
+    with unsorted_writes(exports.sparkSession):
+        table.replace_splits(exports.withColumn("class_date", class_date), readings, **notes)
     chosen = {day: reading.date_format for day, reading in readings.items()}
     return exports.select(
         "src_order",

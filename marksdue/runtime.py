@@ -5,8 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_FIELD = 16
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_CONCURRENT_STEPS = 8
+# By default, Spark packs at most this many input files into one task.
+MAX_OPEN_FILES = 32
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -69,6 +72,22 @@ def materialize_by(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Have the session's partitioned writes keep a file open per partition, and not sort for them.
+
+    A task then buffers encoded pages in the place of all its rows. Once it has ``MAX_OPEN_FILES``,
+    it sorts the remaining rows. A limit that the session already sets stays in force.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, int(before) or MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Roughly the memory that the rows take up, nested values included. Reads them once."""
     fields = [_field_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema)]
